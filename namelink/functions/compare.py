@@ -16,6 +16,14 @@ NAME_FIELDS = (*PLACES, "brand", "trade", "suffix", "core")
 DEFAULT_THRESHOLD = 0.3
 SIM_DECIMALS = 6
 
+# A cosine meets a threshold with this many decimals, so that floating-point noise cannot decide.
+THRESHOLD_DECIMALS = 9
+
+
+def vector_length(vector: str) -> Column:
+    """The Euclidean length of a SQL expression for an array of entries with a `weight`."""
+    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, entry) -> total + entry.weight * entry.weight))")
+
 
 def cosine(left: str, right: str) -> Column:
     """The dot product of the two sides' `vector`."""
@@ -23,14 +31,19 @@ def cosine(left: str, right: str) -> Column:
     return F.expr(f"aggregate({left}.vector, 0D, (total, entry) -> total + entry.weight * nvl({right_weight}, 0D))")
 
 
-def exceeds(score: Column | str, threshold: Column | float) -> Column:
-    """Whether a cosine is above the threshold. Nine decimals count, so floating-point noise cannot decide."""
-    return F.round(score, 9) > threshold
+def exceeds(score: str, threshold: Column | float) -> Column:
+    """Whether a cosine is above the threshold."""
+    return to_decimals(score, THRESHOLD_DECIMALS) > threshold
 
 
-def reported_sim(score: Column | str) -> Column:
+def reported_sim(score: str) -> Column:
     """A cosine as it is reported and ranked."""
-    return F.round(score, SIM_DECIMALS)
+    return to_decimals(score, SIM_DECIMALS)
+
+
+def to_decimals(score: str, decimals: int) -> Column:
+    """The nearest value with that many decimals, in plain arithmetic: the built-in takes a detour through text."""
+    return F.expr(f"floor({score} * 1e{decimals} + 0.5D) / 1e{decimals}")
 
 
 def compatible(left: str, right: str, fields: Sequence[str] = COMPOSITION) -> Column:

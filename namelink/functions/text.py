@@ -44,8 +44,9 @@ def normalize_name(name: Column | str) -> Column:
 
     A null name gives ''.
     """
-    bare = drop_trailing_note(drop_spaces(F.coalesce(name, F.lit(""))))
-    return F.upper(F.translate(bare, string.digits + IGNORED_CHARACTERS, NUMERALS))
+    name = F.coalesce(name, F.lit(""))
+    cleaned = F.translate(drop_trailing_note(drop_spaces(name)), string.digits + IGNORED_CHARACTERS, NUMERALS)
+    return F.when(name.rlike(rf"\A{HAN}*+\z"), name).otherwise(F.upper(cleaned))
 
 
 def index_terms(words: Column | str) -> Column:

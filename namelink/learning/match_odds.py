@@ -55,7 +55,8 @@ def fit_match_odds(pairs: DataFrame, iterations: int = 20) -> MatchOdds:
     iterations work on those counts.
     """
     outcomes = [F.expr(f"{_outcome(field)} AS {field}") for field in COMPARED_FIELDS]
-    counted = np.array(sorted(pairs.groupBy(*outcomes).count().collect()), dtype=np.int64).reshape(-1, len(outcomes) + 1)
+    patterns = sorted(pairs.groupBy(*outcomes).count().collect())
+    counted = np.array(patterns, dtype=np.int64).reshape(-1, len(outcomes) + 1)
     shown, counts = np.eye(len(OUTCOMES))[counted[:, :-1]], counted[:, -1]
 
     def likelihoods(chances: np.ndarray) -> np.ndarray:

@@ -31,7 +31,9 @@ def sector_examples(registry: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 def train_sector_model(examples: DataFrame, path: str) -> None:
     """Train on the examples that have a code and are not held out, and replace the model saved at `path`."""
-    clue_classifier.train_classifier(examples.where("NOT held_out AND industry_code IS NOT NULL"), "industry_code", path)
+    clue_classifier.train_classifier(
+        examples.where("NOT held_out AND industry_code IS NOT NULL"), "industry_code", path
+    )
 
 
 def predict_sectors(examples: DataFrame, path: str) -> DataFrame:

@@ -22,13 +22,18 @@ def labelled_characters(tagged_names: DataFrame) -> DataFrame:
     sound = f"""array_join(spans.word, '') = company_name
                 AND forall(spans, span -> span.word IS NOT NULL AND span.word_role IN {ROLES})"""
     roles = f"if({sound}, flatten(transform(spans, span -> array_repeat(span.word_role, length(span.word)))), NULL)"
-    names = spread(tagged_names).select("name_id", "company_name", is_held_out(F.col("name_id")), F.expr(roles).alias("roles"))
+    names = spread(tagged_names).select(
+        "name_id", "company_name", is_held_out(F.col("name_id")), F.expr(roles).alias("roles")
+    )
     return name_characters(names).withColumn("given_role", F.expr("get(roles, char_no - 1)")).drop("roles")
 
 
 def name_characters(names: DataFrame) -> DataFrame:
     """Turn each `company_name` into one row per character, with `char_no` from 1, `name_char` and its `clues`."""
-    clues = [f"'{offset},{length}:' || substr('^' || company_name, place + {offset + 2}, {length})" for offset, length in WINDOWS]
+    clues = [
+        f"'{offset},{length}:' || substr('^' || company_name, place + {offset + 2}, {length})"
+        for offset, length in WINDOWS
+    ]
     clues.append(f"'at:' || least(place + 1, {FAR_POSITION})")
     return names.select("*", F.posexplode(characters("company_name")).alias("place", "name_char")).selectExpr(
         *names.drop("company_name").columns, "place + 1 AS char_no", "name_char", f"array({', '.join(clues)}) AS clues"

@@ -67,7 +67,8 @@ def learn_segmenter(corpus: DataFrame, segmenter: Segmenter) -> Segmenter:
     }
     for name, part in parts.items():
         words = lookup_join(words.withColumn("part", F.expr(part)), counts.toDF("part", f"n_{name}"), "part")
-    expected = f"greatest(1D * n_first * n_after_first, 1D * n_last * n_before_last) / {sum(character_counts.values()) or 1}"
+    n_characters = sum(character_counts.values()) or 1
+    expected = f"greatest(1D * n_first * n_after_first, 1D * n_last * n_before_last) / {n_characters}"
     saving = f"count * ln(count / ({expected})) - length(gram) * ln({len(character_counts) + 1})"
     best = words.withColumn("saving", F.expr(saving)).where("saving > 0").orderBy(F.desc("saving"), "gram")
     return segmenter.refined(dict(best.limit(MAX_LEARNED_WORDS).select("gram", "count").collect()), character_counts)

@@ -57,7 +57,34 @@ def portfolios(attribution: DataFrame, patents: DataFrame, resolved: DataFrame)
     return (
         totals.join(spellings, "company_id")
         .join(main_classes, "company_id", "left")
-        .select("company_id", "company_name", "n_patents", "patent_credit", "n_spellings", "first_year", "last_year", "main_class")
+        .select(
+            "company_id",
+            "company_name",
+            "n_patents",
+            "patent_credit",
+            "n_spellings",
+            "first_year",
+            "last_year",
+            "main_class",
+        )
+    )
+
+
+def consolidate(attribution: DataFrame, owners: DataFrame) -> DataFrame:
+    """Sum up patents per `owner_id`, given (company_id, owner_id) for the companies that belong to another.
+
+    `n_companies` counts the holders rolled into an owner, and `n_own_patents` the patents it holds in its own name.
+    """
+    return (
+        lookup_join(attribution, owners, "company_id", "left")
+        .withColumn("owner_id", F.coalesce("owner_id", "company_id"))
+        .groupBy("owner_id")
+        .agg(
+            F.count_distinct("company_id").alias("n_companies"),
+            F.count_distinct("patent_id").alias("n_patents"),
+            F.expr("count_if(company_id = owner_id) AS n_own_patents"),
+            F.sum("credit").alias("patent_credit"),
+        )
     )
 
 
@@ -86,14 +113,17 @@ def leading_filers(attribution: DataFrame, registry: DataFrame, n: int = 10) ->
     return (
         top_per_key(filers, ["trade"], [F.desc("n_patents"), "company_id"], n)
         .join(filers.groupBy("trade").agg(F.sum("n_patents").alias("total")), "trade")
-        .selectExpr("trade", "rank AS trade_rank", "company_id", "company_name", "n_patents", "n_patents / total AS trade_share")
+        .selectExpr(
+            "trade", "rank AS trade_rank", "company_id", "company_name", "n_patents", "n_patents / total AS trade_share"
+        )
     )
 
 
 def co_assignees(patents: DataFrame, resolved: DataFrame) -> DataFrame:
     """(company_a, company_b, n_patents) for companies that are named together in one patent row."""
     joint = patents.where(F.size(assignee_list()) > 1)
-    named = mentions(joint, "patent_id", F.expr("unhex(sha2(patent_id || ';' || chr_assignee, 256)) AS block")).distinct()
+    row_key = F.expr("unhex(sha2(patent_id || ';' || chr_assignee, 256))")
+    named = mentions(joint, "patent_id", row_key.alias("block")).distinct()
     holders = lookup_join(named, resolved, "patent_company").select("block", "patent_id", "company_id").distinct()
     holders = materialize(holders, "holders")
     return (
@@ -141,7 +171,7 @@ def _borne_by_one_company(pairs: DataFrame, history: DataFrame) -> DataFrame:
         pairs = lookup_join(pairs, counts.toDF(side, f"n_{side}"), side)
     probes = materialize(pairs.selectExpr("old", "new", "if(n_old <= n_new, old, new) AS block"), "probes")
     return (
-        block_join(probes, bearers.toDF("block", "company_id"), F.lit(True))
+        block_join(probes, bearers.toDF("block", "company_id"))
         .selectExpr("old", "new", "if(l.block = old, new, old) AS company_name", "company_id")
         .transform(lookup_join, bearers, bearers.columns, "left_semi")
         .selectExpr("old", "new", "true AS renamed")

@@ -36,7 +36,7 @@ def conflict_free_groups(assignees: DataFrame, registry: DataFrame, links: DataF
 
 
 def master_records(entities: DataFrame, patents: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per entity of `cluster_names`, with the name on the most patents and its companies, patents and cities."""
+    """One row per entity of `cluster_names`, with its most used name and counts of companies, patents and cities."""
     members = entities.select("company_name", "entity_name")
     filings = mentions(patents, "patent_id").toDF("patent_id", "company_name").distinct()
 

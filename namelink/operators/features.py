@@ -12,6 +12,8 @@ from namelink.functions.text import normalize_name
 from namelink.operators.parsing import NameParser
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import with_vector
+from namelink.session import concurrently
+from namelink.sources.storage import materialize
 
 FEATURE_SCHEMA = (
     "company_name string, vector array<struct<term: string, weight: double>>, "
@@ -35,6 +37,11 @@ class Featurizer:
         """Add to each distinct `company_name` the vector of its normal form and the `fields` of the name as written."""
         return self.parser.parse(name_vectors(names, self.parser.segmenter, self.model), fields)
 
+    def store(self, *name_tables: DataFrame) -> list[DataFrame]:
+        """Featurize several tables of names at the same time, each into a scratch table."""
+        steps = (lambda names=names: materialize(self.featurize(names), "features") for names in name_tables)
+        return concurrently(self.model.sparkSession, *steps)
+
 
 def feature_terms(features: DataFrame) -> DataFrame:
     """Features as one row per name and term. An empty vector shows as the term '' with weight 0."""

@@ -84,7 +84,9 @@ def _contract(edges: DataFrame) -> DataFrame:
                     # A scrambled order makes long chains of similar names shrink as fast as any other shape.
                     sets.attach(*sorted(roots, key=lambda node: (zlib.crc32(node.encode()), node), reverse=True))
         nodes = list(sets.parents)
-        yield pa.record_batch([pa.array(nodes, pa.string()), pa.array(map(sets.find, nodes), pa.string())], ["node", "root"])
+        yield pa.record_batch(
+            [pa.array(nodes, pa.string()), pa.array(map(sets.find, nodes), pa.string())], ["node", "root"]
+        )
 
     return materialize(edges.mapInArrow(contract, "node string, root string"), "roots")
 
@@ -121,7 +123,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ends when no node's residual exceeds `tolerance` times the teleport share, which proves every score to be within
     that relative tolerance.
     """
-    ends = edges.selectExpr("inline(array(struct(a AS node, b AS target, weight), struct(b AS node, a AS target, weight)))")
+    ends = edges.selectExpr(
+        "inline(array(struct(a AS node, b AS target, weight), struct(b AS node, a AS target, weight)))"
+    )
     nodes = materialize(ends.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total")), "nodes")
     n_nodes, max_degree = nodes.selectExpr("count(*)", "nvl(max(degree), 0)").first()
 
@@ -134,10 +138,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     def step(scores: DataFrame, momentum: float) -> DataFrame:
         if max_degree > SLICE_EDGES:
-            sent = arcs.join(scores.selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS shard"), ["node", "shard"])
-        else:
-            sent = scores.join(arcs, "node")
-        own = [F.expr(f"max(if(node = target, {column}, NULL)) AS {column}") for column in ("degree", "score", "earlier")]
+            scores = scores.selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS shard")
+        sent = scores.hint("shuffle_hash").join(arcs, [key for key in ("node", "shard") if key in scores.columns])
+        own = [
+            F.expr(f"max(if(node = target, {column}, NULL)) AS {column}") for column in ("degree", "score", "earlier")
+        ]
         return (
             sent.groupBy("target")
             .agg(F.expr(f"{1 - damping}D + {damping}D * sum(share * score) AS received"), *own)

@@ -78,7 +78,9 @@ def _sweep(edges: DataFrame, decide: Callable[[pa.Table], pa.Table], schema: str
 
     def in_turn(table: pa.Table) -> pa.Table:
         turns = pa.Table.from_struct_array(table["turn"].combine_chunks())
-        order = turns.append_column("row", [range(len(turns))]).sort_by([(name, "ascending") for name in turns.schema.names])
+        order = turns.append_column("row", [range(len(turns))]).sort_by(
+            [(name, "ascending") for name in turns.schema.names]
+        )
         return decide(table.take(order["row"]).drop_columns("slice"))
 
     return materialize(sliced.groupBy("slice").applyInArrow(in_turn, schema), "decisions"), n_slices == 1
@@ -88,9 +90,9 @@ def _slice(edges: DataFrame, n_slices: int) -> DataFrame:
     """Add each edge's `slice`, and whether it is `clear`: ahead of all edges that its ends have in other slices."""
     sliced = edges.repartitionByRange(n_slices, "core", "turn").withColumn("slice", F.spark_partition_id())
     sliced = materialize(sliced, "slices")
-    entries = sliced.selectExpr("explode(array(a, b)) AS node", "slice", "turn").groupBy("node", "slice")
-    second_entries = top_per_key(entries.agg(F.min("turn").alias("horizon")), ["node"], ["horizon"], 2).where("rank = 2")
-    horizons = materialize(second_entries.select("node", "horizon"), "horizons")
+    ends = sliced.selectExpr("explode(array(a, b)) AS node", "slice", "turn")
+    entries = top_per_key(ends.groupBy("node", "slice").agg(F.min("turn").alias("horizon")), ["node"], ["horizon"], 2)
+    horizons = materialize(entries.where("rank = 2").select("node", "horizon"), "horizons")
     for end in ("a", "b"):
         sliced = lookup_join(sliced, horizons.toDF(end, f"{end}_horizon"), end, "left")
     return sliced.selectExpr(*edges.columns, "slice", "nvl(turn < least(a_horizon, b_horizon), true) AS clear")
@@ -123,6 +125,8 @@ def _unite_slice(edges: pa.Table) -> pa.Table:
             group_places[a] = tuple(one or other for one, other in levels)
         else:
             undecided.update((a, b))
-    rows = [(node, root, *group_places[root]) for node in list(sets.parents) if (root := sets.find(node)) in group_places]
+    rows = [
+        (node, root, *group_places[root]) for node in list(sets.parents) if (root := sets.find(node)) in group_places
+    ]
     names = ["node", "root", *PLACES]
     return pa.table([pa.array([row[index] for row in rows], pa.string()) for index in range(len(names))], names)

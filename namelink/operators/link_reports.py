@@ -25,7 +25,9 @@ def at_each_threshold(scores: DataFrame, percents: Sequence[int] = THRESHOLD_PER
     return repeated.withColumn("passes", exceeds("cosine", F.col("threshold_pct") / 100))
 
 
-def threshold_sweep(links: DataFrame, assignee_names: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
+def threshold_sweep(
+    links: DataFrame, assignee_names: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS
+) -> DataFrame:
     """How many pairs and names remain at each threshold, and the share of assignee names that they cover."""
 
     def best_scores(side: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.compare import COMPOSITION, DEFAULT_THRESHOLD, compatible, cosine, exceeds, reported_sim
+from namelink.functions.compare import COMPOSITION, DEFAULT_THRESHOLD, PLACES, compatible, cosine, exceeds, reported_sim
 from namelink.functions.text import normalize_name
 from namelink.operators.features import Featurizer, attach_features, paired_names
 from namelink.operators.parsing import NameParser
-from namelink.operators.postings import facing, score_postings, side_by_side, term_postings, whole_postings
+from namelink.operators.postings import exception_postings, side_by_side, term_postings
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
 from namelink.operators.sizing import compute_once, fits_broadcast
+from namelink.operators.skew import block_join
 from namelink.sources.storage import materialize
 
 PAIR = ["patent_company", "industry_company"]
@@ -23,7 +24,8 @@ def link(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_T
 
     The columns are patent_company, industry_company, patent_core, industry_core, cosine and sim.
     """
-    return _link(assignees, registry, threshold, extra=["l.core AS patent_core", "r.core AS industry_core"])
+    pairs = _link(assignees, registry, threshold)
+    return pairs.selectExpr(*PAIR, "patent.core AS patent_core", "industry.core AS industry_core", "cosine", "sim")
 
 
 def link_nearest(
@@ -37,7 +39,7 @@ def link_nearest(
 
 def link_within(features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """(name_a, name_b, sim) for the linked pairs of different names in one feature table, the smaller name first."""
-    pairs = _link(features, features, threshold, F.expr("l.company_name < r.company_name"))
+    pairs = _link(features, features, threshold, "l.company_name < r.company_name")
     return pairs.select(*MATCH_COLUMNS).toDF("name_a", "name_b", "sim")
 
 
@@ -50,14 +52,8 @@ def link_normal_forms(
         vectors = features.select("company_name", "vector", F.struct(*COMPOSITION).alias("written"))
         return materialize(parser.parse(vectors, COMPOSITION, normalize_name("company_name")), "features")
 
-    pairs = _link(
-        parsed_again(assignees),
-        parsed_again(registry),
-        threshold,
-        carried=["written"],
-        extra=["l.written AS patent", "r.written AS industry"],
-    )
-    return pairs.select(*MATCH_COLUMNS, (~compatible("patent", "industry")).alias("recovered"))
+    pairs = _link(parsed_again(assignees), parsed_again(registry), threshold, carried=["written"])
+    return pairs.select(*MATCH_COLUMNS, (~compatible("patent.written", "industry.written")).alias("recovered"))
 
 
 def score_pairs(pairs: DataFrame, featurizer: Featurizer, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -73,30 +69,35 @@ def score_pairs(pairs: DataFrame, featurizer: Featurizer, threshold: float = DEF
 
 
 def _link(
-    assignees: DataFrame,
-    registry: DataFrame,
-    threshold: float,
-    condition: Column | None = None,
-    carried: Sequence[str] = (),
-    extra: Sequence[str] = (),
+    assignees: DataFrame, registry: DataFrame, threshold: float, condition: str = "true", carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Linked names have equal cores unless one has none, so only names without a core need a similarity join."""
+    """The linked pairs, with the structs `patent` and `industry` that hold each name's core and `carried` columns.
+
+    Linked names have equal cores unless one has none. So names meet on their core, and only pairs with a name that
+    lacks one meet on their rarest shared term.
+    """
     left, right = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
-    left_cored, right_cored = left.where("core != ''"), right.where("core != ''")
-    left_coreless, right_coreless = (term_postings(side.where("core = ''"), threshold) for side in (left, right))
-    postings = side_by_side(
-        [
-            (_core_postings(left_cored, right_cored), _core_postings(right_cored, left_cored)),
-            (left_coreless, facing(term_postings(right, threshold), left_coreless)),
-            (facing(term_postings(left_cored, threshold), right_coreless), right_coreless),
-        ]
+    by_core = _filed_by_core(left, right), _filed_by_core(right, left)
+    by_term = (
+        term_postings(side, threshold).selectExpr(*side.columns, "block", "block AS term") for side in (left, right)
     )
-    agree = compatible("l", "r") if condition is None else condition & compatible("l", "r")
-    return score_postings(*postings, threshold, agree, extra).withColumn("sim", reported_sim("cosine"))
-
-
-def _core_postings(features: DataFrame, others: DataFrame) -> DataFrame:
-    """Postings by core. A large table that faces a small batch is first cut down to the batch's cores."""
+    filed = side_by_side(by_core, *exception_postings(*by_term, "core = ''"))
+    met_once = F.expr("l.term IS NULL OR l.term = get(array_intersect(l.vector.term, r.vector.term), 0)")
+    kept = [
+        column
+        for alias, side in (("l", "patent"), ("r", "industry"))
+        for column in (
+            F.col(f"{alias}.company_name").alias(f"{side}_company"),
+            F.struct(*(f"{alias}.{name}" for name in ("core", *carried))).alias(side),
+        )
+    ]
+    candidates = block_join(*filed, F.expr(condition), wildcards=PLACES)
+    scored = compute_once(candidates, kept, cosine=F.when(met_once, cosine("l", "r")))
+    return scored.where(exceeds("cosine", threshold)).withColumn("sim", reported_sim("cosine"))
+
+
+def _filed_by_core(features: DataFrame, others: DataFrame) -> DataFrame:
+    """A large table that faces a small batch is first cut down to the batch's cores."""
     if fits_broadcast(others) and not fits_broadcast(features):
         features = features.join(F.broadcast(others.select("core")), "core", "left_semi")
-    return whole_postings(features, "core")
+    return features.where("core != '' AND size(vector) > 0").selectExpr("*", "core AS block", "string(NULL) AS term")

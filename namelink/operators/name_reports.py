@@ -51,12 +51,12 @@ def suffix_usage(registry: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def unknown_terms(
-    registry_names: DataFrame, assignee_names: DataFrame, segmenter: Segmenter, model: DataFrame
+    assignee_names: DataFrame, registry_names: DataFrame, segmenter: Segmenter, model: DataFrame
 ) -> DataFrame:
     """The terms of current names that the model lacks, with how many names hold each, and one of those names."""
     terms = F.array_distinct(segmenter.terms(normalize_name("company_name")))
     return (
-        spread(_both_sides(registry_names, assignee_names, "company_name"))
+        spread(_both_sides(assignee_names, registry_names, "company_name"))
         .withColumn("term", F.explode(terms))
         .groupBy("term")
         .agg(*_names_per_side(), F.min("company_name").alias("example_name"))
@@ -64,21 +64,21 @@ def unknown_terms(
     )
 
 
-def parse_coverage(registry: DataFrame, assignees: DataFrame) -> DataFrame:
+def parse_coverage(assignees: DataFrame, registry: DataFrame) -> DataFrame:
     """For each side's parsed names: how many, and what share, have each combination of `filled_fields`."""
     filled = F.concat_ws(",", *(F.expr(f"if({field} = '', NULL, '{field}')") for field in NAME_FIELDS))
     return (
-        _both_sides(registry, assignees, *NAME_FIELDS)
+        _both_sides(assignees, registry, *NAME_FIELDS)
         .groupBy("side", filled.alias("filled_fields"))
         .agg(F.count("*").alias("n_names"))
         .withColumn("side_share", F.col("n_names") / F.sum("n_names").over(Window.partitionBy("side")))
     )
 
 
-def shared_cores(registry: DataFrame, assignees: DataFrame) -> DataFrame:
+def shared_cores(assignees: DataFrame, registry: DataFrame) -> DataFrame:
     """The cores that several parsed registry names have, with counts of names, cities and names without a place."""
     return (
-        _both_sides(registry, assignees, *NAME_FIELDS)
+        _both_sides(assignees, registry, *NAME_FIELDS)
         .groupBy("core")
         .agg(
             *_names_per_side(),
@@ -89,7 +89,7 @@ def shared_cores(registry: DataFrame, assignees: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(registry: DataFrame, assignees: DataFrame, *columns: str) -> DataFrame:
+def _both_sides(assignees: DataFrame, registry: DataFrame, *columns: str) -> DataFrame:
     return registry.selectExpr("'registry' AS side", *columns).union(assignees.selectExpr("'assignee'", *columns))
 
 

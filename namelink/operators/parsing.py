@@ -52,33 +52,37 @@ class NameParser:
 
     @cached_property
     def _place_steps(self) -> list[Step]:
-        """Each level takes the first word tagged for it that no higher level took. Positions count from 1; 0 is none."""
+        """Each level takes the first word tagged for it that no higher level took.
+
+        `_marks` spells out the roles in each word's tag with four characters, such as "pc--" for a word that can be
+        a province or a city, so finding a word is a search for a letter. Positions count from 1, and 0 is none.
+        """
+        marks = " || ".join(f"if(contains(tag, '{role}'), '{role[0]}', '-')" for role in (*PLACES, "trade"))
         steps = [
             *_ending_steps(self.suffixes),
             {"_words": self.segmenter.words(F.col("stem"))},
             {"_tags": self.segmenter.tags(F.col("_words"))},
+            {"_marks": F.expr(f"array_join(transform(_tags, tag -> {marks}), '')")},
         ]
-        taken = ["0"]
+        untaken = "'----' || _marks"
         for level in PLACES:
-            fits = f"transform(_tags, (tag, i) -> contains(tag, '{level}') AND i + 1 NOT IN ({', '.join(taken)}))"
-            steps.append({f"_{level}_at": F.expr(f"int(array_position({fits}, true))")})
-            taken.append(f"_{level}_at")
+            steps.append({f"_{level}_at": F.expr(f"int(instr({untaken}, '{level[0]}') DIV 4)")})
+            untaken = f"overlay({untaken}, '----', 4 * _{level}_at + 1)"
         words = {level: F.expr(f"nvl(get(_words, _{level}_at - 1), '')") for level in PLACES}
         full_names = {
             level: F.coalesce(lookup_in(self.gazetteer.full_names[level])(F.col(level)), level) for level in PLACES
         }
         return [
             *steps,
-            {**words, "_places_at": F.expr(f"sort_array(array_remove(array({', '.join(taken)}), 0))")},
-            {**full_names, "core": drop_brackets(F.expr(_stem_without("_places_at")))},
+            {**words, "_places_at": F.sort_array(F.array(*(f"_{level}_at" for level in PLACES)))},
+            {**full_names, "core": drop_brackets(F.expr(_stem_after("size(_words)")))},
         ]
 
     @cached_property
     def _brand_and_trade_steps(self) -> list[Step]:
-        """Spell the words' roles as a string of p(lace), t(rade) and b(rand), and take the first run of each letter."""
-        stem_so_far = _stem_without("filter(_places_at, earlier -> earlier <= i)")
+        """Spell the words' roles as a string of p(lace), t(rade) and b(rand), and take the first run of a letter."""
         role = f"""CASE WHEN array_contains(_places_at, i + 1) THEN 'p'
-                        WHEN contains(_tags[i], 'trade') AND contains({stem_so_far}, word) THEN 't'
+                        WHEN substr(_marks, 4 * i + 4, 1) = 't' AND contains({_stem_after("i")}, word) THEN 't'
                         ELSE 'b' END"""
 
         def first_run(letter: str) -> Column:
@@ -92,22 +96,25 @@ class NameParser:
 
     @cached_property
     def _inference_steps(self) -> list[Step]:
-        """A city implies its province. A district implies its only parent, or its first within a stated province."""
-        parents_of = lookup_in(self.gazetteer.district_parents, "array<array<string>>")
-        province_of = lookup_in(self.gazetteer.city_provinces)
-        parent = """CASE WHEN city != '' THEN NULL
-                         WHEN province != '' THEN get(filter(_parents, parent -> parent[0] = province), 0)
-                         WHEN size(_parents) = 1 THEN _parents[0] END"""
+        """A city implies its province. A district implies its only parent, or its first within a stated province.
+
+        `_parents` holds two parallel arrays: the provinces and the cities that have the district.
+        """
+        parents_of = lookup_in(
+            {district: list(zip(*parents)) for district, parents in self.gazetteer.district_parents.items()},
+            "array<array<string>>",
+        )
+        choice = "if(province = '' AND size(_parents[0]) = 1, 0, int(array_position(_parents[0], province)) - 1)"
+        implied_province, implied_city = (f"get(_parents[{level}], {choice})" for level in (0, 1))
         province = (
             F.when(F.expr("province != ''"), F.col("province"))
-            .when(F.expr("city != ''"), F.coalesce(province_of(F.col("city")), "city"))
-            .otherwise(F.expr("nvl(_parent[0], '')"))
+            .when(F.expr("city != ''"), F.coalesce(lookup_in(self.gazetteer.city_provinces)(F.col("city")), "city"))
+            .otherwise(F.expr(f"nvl({implied_province}, '')"))
         )
-        inferred = F.expr("_parent IS NOT NULL OR (province = '' AND city != '')")
+        inferred = F.expr(f"{implied_city} IS NOT NULL OR (province = '' AND city != '')")
         return [
-            {"_parents": parents_of(F.col("district"))},
-            {"_parent": F.expr(parent)},
-            {"province": province, "city": F.expr("nvl(_parent[1], city)"), "inferred": inferred},
+            {"_parents": F.when(F.expr("city = ''"), parents_of(F.col("district")))},
+            {"province": province, "city": F.expr(f"nvl({implied_city}, city)"), "inferred": inferred},
         ]
 
 
@@ -121,9 +128,12 @@ def _ending_steps(suffixes: Sequence[str]) -> list[Step]:
     ]
 
 
-def _stem_without(positions: str) -> str:
-    """SQL for the stem after every occurrence of the words at `positions` has been deleted, one word after another."""
-    return f"aggregate({positions}, stem, (remainder, place) -> replace(remainder, _words[place - 1]))"
+def _stem_after(n_words: str) -> str:
+    """SQL for the stem once each place among its first `n_words` has, in turn, been deleted wherever it occurs."""
+    remainder = "stem"
+    for place in (f"_places_at[{index}]" for index in range(len(PLACES))):
+        remainder = f"replace({remainder}, if({place} > 0 AND {place} <= {n_words}, _words[{place} - 1], ''))"
+    return remainder
 
 
 def _apply(names: DataFrame, name: Column | str, steps: list[Step], fields: Sequence[str]) -> DataFrame:

@@ -1,141 +1,96 @@
 """Postings: the rows through which two sets of vectors are joined without comparing all pairs.
 
-A posting files a name under a `block` and stands for the pairs of that name whose shared terms begin with the block's
-terms. It holds
-
-* `vector`: the part of the name's vector that such a pair can share,
-* `skipped`: the name's other terms. Two postings that skip the same term leave their pair to another block, so each
-  pair is scored exactly once and needs no de-duplication,
-* `head` and `rest`: the Euclidean lengths of the block's terms and of the remainder of `vector`. By Cauchy-Schwarz a
-  pair scores at most `head * head + rest * rest`,
-* `rest_bits`: a 64-bit sketch of the remainder's terms. Without a common bit, the second product is out of reach.
-
-The bounds follow Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and Anastasiu and Karypis,
-"L2AP" (2014). They never lose a pair.
+A posting files a name under a `block` of `n_keys` of its terms, whose weights have the Euclidean length `head`. It
+stands for the pairs that share, among the first `cut` terms of its vector, exactly those of the block. Every pair thus
+belongs to one block and needs no de-duplication, and by Cauchy-Schwarz its score is bounded by what the two postings
+can share: their heads and the terms after their cuts.
+
+This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), with the
+Euclidean bounds of Anastasiu and Karypis, "L2AP" (2014). It never loses a pair.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.compare import cosine, exceeds
+from namelink.functions.compare import vector_length
 from namelink.operators.sizing import compute_once, settle
-from namelink.operators.skew import block_join, lookup_join
+from namelink.operators.skew import lookup_join
 
 # Bounds are loosened by this much, which covers floating-point error and the nine decimals of a threshold test.
-SLACK = 1e-8
+SLACK = 1e-7
 
-_OWN_COLUMNS = ("block", "vector", "skipped", "head", "rest", "rest_bits")
+Sides = tuple[DataFrame, DataFrame]
 
 
 def term_postings(vectors: DataFrame, threshold: float) -> DataFrame:
     """File each name under every term that could be the rarest it shares with a name similar to it.
 
     A tail of common terms too light to reach the threshold is left out, which keeps legal forms out of the join.
-    Columns other than `vector` are carried along.
     """
     if threshold < 0:
         raise ValueError(f"The threshold must not be negative: {threshold}")
-    after = "slice(vector, position + 2, size(vector))"
-    entries = vectors.selectExpr("*", "posexplode(vector.term) AS (position, block)")
-    return (
-        compute_once(entries, entries.columns, head=F.expr("vector[position].weight"), rest=_length(after))
-        .where(f"sqrt(head * head + rest * rest) > {threshold - SLACK}D")
-        .selectExpr(
-            *_carried(vectors),
-            "block",
-            "slice(vector, position + 1, size(vector)) AS vector",
-            "slice(vector.term, 1, position) AS skipped",
-            "head",
-            "rest",
-            f"aggregate({after}, 0L, (bits, e) -> bits | shiftleft(1L, hash(e.term) & 63)) AS rest_bits",
-        )
+    count_on = f"struct(seen.n + int(seen.rest > {threshold**2 - SLACK}D) AS n, seen.rest - weight * weight AS rest)"
+    n_leading = f"aggregate(vector.weight, struct(0 AS n, 1D AS rest), (seen, weight) -> {count_on}).n"
+    leading = vectors.selectExpr("*", f"posexplode(slice(vector, 1, {n_leading}))")
+    return leading.selectExpr(
+        *vectors.columns, "col.term AS block", "1 AS n_keys", "col.weight AS head", "pos + 1 AS cut"
     )
 
 
 def subset_postings(postings: DataFrame, threshold: float) -> DataFrame:
     """Split term postings by the exact set of terms shared, with one posting per set that can reach the threshold.
 
-    In the resulting blocks a pair's score depends on the block's terms alone. A posting with n further terms has 2^n
-    such sets, so this is for short vectors.
+    In the resulting blocks a pair's score depends on the `key_weights` alone. A posting with n terms after its cut
+    has 2^n such sets, so this is for short vectors.
     """
-    chosen = (
-        postings.selectExpr("*", "explode(sequence(1, shiftleft(1, size(vector)) - 1, 2)) AS choice")
-        .withColumn("chosen", F.expr("filter(vector, (e, i) -> bit_get(choice, i) = 1)"))
+    chosen = postings.selectExpr("*", "explode(sequence(1, shiftleft(2, size(vector) - cut), 2)) AS choice").withColumn(
+        "keys", F.expr("filter(slice(vector, cut, size(vector)), (entry, i) -> bit_get(choice, i) = 1)")
     )
     return (
-        compute_once(chosen, [*_carried(postings), "vector", "skipped", "chosen"], head=_length("chosen"))
+        compute_once(chosen, ["company_name", "vector", "keys"], head=vector_length("keys"))
         .where(f"head > {threshold - SLACK}D")
         .selectExpr(
-            *_carried(postings),
-            "array_join(chosen.term, ' ') AS block",
-            "chosen AS vector",
-            "concat(skipped, array_except(vector.term, chosen.term)) AS skipped",
+            "company_name",
+            "vector",
+            "array_join(keys.term, ' ') AS block",
+            "size(keys) AS n_keys",
             "head",
-            "0D AS rest",
-            "0L AS rest_bits",
+            "size(vector) AS cut",
+            "keys.weight AS key_weights",
         )
     )
 
 
-def whole_postings(vectors: DataFrame, block: str) -> DataFrame:
-    """File each name with a non-empty vector once, under the value of its column `block`."""
-    return vectors.where("size(vector) > 0").selectExpr(
-        *_carried(vectors),
-        f"{block} AS block",
-        "vector",
-        "CAST(array() AS array<string>) AS skipped",
-        "1D AS head",
-        "0D AS rest",
-        "0L AS rest_bits",
-    )
+def exception_postings(left: DataFrame, right: DataFrame, exception: str) -> list[Sides]:
+    """The postings for just the pairs in which a name meets the SQL condition `exception`; no join if none does.
+
+    Exceptions are expected to be few. Other names stay only under terms that an exception on the opposite side has,
+    so most of them are never shuffled.
+    """
+    terms = [
+        side.where(exception).selectExpr("block", f"{flag} AS from_left")
+        for side, flag in ((left, True), (right, False))
+    ]
+    wanted = settle(terms[0].union(terms[1]).distinct())
+    if wanted.isEmpty():
+        return []
 
+    def needed(postings: DataFrame, condition: str) -> DataFrame:
+        kept = lookup_join(postings, wanted, "block").where(condition)
+        return kept.withColumn("block", F.expr("if(from_left, '<', '>') || block")).drop("from_left")
 
-def facing(postings: DataFrame, others: DataFrame) -> DataFrame:
-    """The postings whose block occurs in `others`. Against few others, this spares the shuffle of all the rest."""
-    blocks = settle(others.select("block").distinct())
-    return postings.limit(0) if blocks.isEmpty() else lookup_join(postings, blocks, "block", "left_semi")
+    return [(needed(left, f"from_left = ({exception})"), needed(right, f"from_left OR ({exception})"))]
 
 
-def side_by_side(joins: Sequence[tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+def side_by_side(*joins: Sides) -> Sides:
     """Fold several joins of left and right postings into one, by keeping their blocks apart."""
 
     def stack(sides: Sequence[DataFrame]) -> DataFrame:
-        apart = [side.withColumn("block", F.expr(f"concat('{number}:', block)")) for number, side in enumerate(sides)]
+        apart = [side.withColumn("block", F.expr(f"'{number}:' || block")) for number, side in enumerate(sides)]
         return reduce(DataFrame.unionByName, apart)
 
     lefts, rights = zip(*joins)
     return stack(lefts), stack(rights)
-
-
-def score_postings(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    condition: Column | None = None,
-    extra: Sequence[str] = (),
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """(patent_company, industry_company, cosine) for the pairs of postings that score above the threshold.
-
-    `condition` and the `extra` output expressions can use carried columns through the aliases `l` and `r`. Most
-    candidates fail on the bound, which is plain arithmetic inside the join; only the others are multiplied out.
-    """
-    bound = "l.head * r.head + if(l.rest_bits & r.rest_bits = 0, 0D, l.rest * r.rest)"
-    promising = F.expr(f"{bound} > {threshold - SLACK}D")
-    candidates = block_join(left, right, promising if condition is None else promising & condition, sizes)
-    outputs = ["l.company_name AS patent_company", "r.company_name AS industry_company", *extra]
-    score = F.when(F.expr("NOT arrays_overlap(l.skipped, r.skipped)"), cosine("l", "r"))
-    scored = compute_once(candidates, [F.expr(output) for output in outputs], cosine=score)
-    near, clear = (F.expr(f"cosine > {threshold + margin}D") for margin in (-SLACK, SLACK))
-    return scored.where(clear | (near & exceeds("cosine", threshold)))
-
-
-def _carried(rows: DataFrame) -> list[str]:
-    return [column for column in rows.columns if column not in _OWN_COLUMNS]
-
-
-def _length(vector: str) -> Column:
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, e) -> total + e.weight * e.weight))")

@@ -21,7 +21,7 @@ def best_links(links: DataFrame, registry_names: DataFrame) -> DataFrame:
     return _with_company_id(best, registry_names).select("patent_company", "industry_company", "company_id", "sim")
 
 
-def best_matches(assignee_names: DataFrame, links: DataFrame, registry_names: DataFrame) -> DataFrame:
+def best_matches(assignee_names: DataFrame, registry_names: DataFrame, links: DataFrame) -> DataFrame:
     """Every assignee name with its best link, if any; `runner_up_sim` and `n_links` show how clear the choice is."""
     leaders = (
         top_per_key(links, ["patent_company"], [F.desc("sim"), "industry_company"], 2)
@@ -36,12 +36,14 @@ def best_matches(assignee_names: DataFrame, links: DataFrame, registry_names: Da
         assignee_names.selectExpr("company_name AS patent_company")
         .join(links.groupBy("patent_company").count(), "patent_company", "left")
         .join(_with_company_id(leaders, registry_names), "patent_company", "left")
-        .selectExpr("patent_company", "industry_company", "company_id", "sim", "runner_up_sim", "nvl(count, 0) AS n_links")
+        .selectExpr(
+            "patent_company", "industry_company", "company_id", "sim", "runner_up_sim", "nvl(count, 0) AS n_links"
+        )
     )
 
 
-def tiered_matches(assignee_names: DataFrame, links: DataFrame, registry_names: DataFrame) -> DataFrame:
-    """Match every assignee name in the first `tier` that finds something: 'exact', 'normalized', 'similar' or 'none'."""
+def tiered_matches(assignee_names: DataFrame, registry_names: DataFrame, links: DataFrame) -> DataFrame:
+    """Match every assignee in the first `tier` that finds a name: 'exact', 'normalized', 'similar' or 'none'."""
     registry = registry_names.select("company_name", normalize_name("company_name").alias("normal_form"))
     exact = registry.selectExpr("company_name AS bare_name", "struct('exact', company_name, 1L) AS exact")
     normalized = (
@@ -67,31 +69,37 @@ def tiered_matches(assignee_names: DataFrame, links: DataFrame, registry_names:
 def resolve_as_of(publications: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
     """Give each distinct (patent_id, published_at, patent_company) the best linked name in use at that time.
 
-    Candidates are weeded out per name and month before they meet the publications: a period that loses to one
-    lasting the whole month can never be chosen in it.
+    Candidates are weeded out before they meet the publications, first per name and then per name and month: a
+    period that loses to one lasting throughout can never be chosen.
     """
     publications = publications.withColumn("month", F.expr("trunc(date(published_at), 'month')"))
     periods = history.groupBy(F.col("company_name").alias("block"), "valid_from", "valid_to").agg(
         F.min("company_id").alias("company_id")
     )
-    candidates = block_join(links.withColumn("block", F.col("industry_company")), periods, F.lit(True)).selectExpr(
+    candidates = block_join(links.withColumn("block", F.col("industry_company")), periods).selectExpr(
         "patent_company", "valid_from", "valid_to", f"struct({_PREFERENCE}, company_id) AS candidate"
     )
     slot = ["patent_company", "month"]
     start, end = (F.expr(f"CAST(add_months(month, {months}) AS timestamp_ntz)") for months in (0, 1))
+    candidates = _contenders(candidates, ["patent_company"], F.expr("valid_from IS NULL AND valid_to IS NULL"))
     monthly = lookup_join(candidates, publications.select(*slot).distinct(), "patent_company")
-    monthly = materialize(monthly.where(_valid(since=end, until=start)), "candidates")
-    lasting = monthly.where(_valid(since=start, until=end)).groupBy(*slot).agg(F.min("candidate").alias("lasting"))
-    contenders = lookup_join(monthly, lasting, slot, "left").where("lasting IS NULL OR candidate <= lasting")
+    contenders = _contenders(monthly.where(_valid(since=end, until=start)), slot, _valid(since=start, until=end))
     moment = F.col("published_at")
     return (
-        lookup_join(publications, contenders.drop("lasting"), slot, "left")
+        lookup_join(publications, contenders, slot, "left")
         .groupBy("patent_id", "published_at", "patent_company")
         .agg(F.min(F.when(_valid(since=moment, until=moment), F.col("candidate"))).alias("best"))
         .selectExpr("* EXCEPT (best)", "best.company_id", "best.industry_company", "-best.negated_sim AS sim")
     )
 
 
+def _contenders(candidates: DataFrame, keys: list[str], lasts: Column) -> DataFrame:
+    """Each key's candidates that are no worse than its best one that `lasts`."""
+    candidates = materialize(candidates, "candidates")
+    lasting = candidates.where(lasts).groupBy(*keys).agg(F.min("candidate").alias("lasting"))
+    return lookup_join(candidates, lasting, keys, "left").where("nvl(candidate <= lasting, true)").drop("lasting")
+
+
 def _valid(since: Column, until: Column) -> Column:
     """Whether a period has begun by `since` and has not ended by `until`."""
     begun, running = F.col("valid_from") <= since, F.col("valid_to") > until

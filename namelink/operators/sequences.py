@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.operators.sizing import is_small
+from namelink.operators.sizing import as_table, is_small
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -15,11 +15,13 @@ def with_neighbours(rows: DataFrame, key: str, time: str, value: str) -> DataFra
     if is_small(rows):
         return _within(rows, [key], time, value)
     minute = f"nvl(unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time}), {-(2**62)}L)"
-    rows = rows.withColumn("_minute", F.expr(minute))
+    rows = as_table(rows).withColumn("_minute", F.expr(minute))
     minutes = Window.partitionBy(key).orderBy("_minute")
     borders = (
         rows.groupBy(key, "_minute")
-        .agg(F.count("*").alias("n"), F.min(time).alias("opening"), F.max(F.struct(time, value))[value].alias("closing"))
+        .agg(
+            F.count("*").alias("n"), F.min(time).alias("opening"), F.max(F.struct(time, value))[value].alias("closing")
+        )
         .select(
             key,
             "_minute",

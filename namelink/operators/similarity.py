@@ -1,84 +1,72 @@
 """Exact cosine joins between two tables of (company_name, vector).
 
 Names meet under the rarest term they share. A term that is crowded on both sides, such as a large city, would still
-pair too many names, so its postings are split by the exact set of terms shared. There the work follows the size of
-the result, and a search for the nearest names needs only the few best names of each set.
+bring too many names together, so its postings are split by the exact set of terms shared. There the work follows the
+size of the result, and a search for the nearest names needs only the few best names of each set, which keeps that
+search linear in the number of names.
 """
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, reported_sim
-from namelink.operators.postings import SLACK, facing, score_postings, side_by_side, subset_postings, term_postings
-from namelink.operators.skew import large_blocks, lookup_join, top_per_key
+from namelink.operators.posting_search import oversized_blocks, search_postings
+from namelink.operators.postings import Sides, exception_postings, side_by_side, subset_postings, term_postings
+from namelink.operators.skew import lookup_join, top_per_key
+from namelink.sources.storage import materialize
 
 DEFAULT_CANDIDATES = 10
 
 # A term is crowded once both sides have more postings than this under it.
-CROWDED_POSTINGS = 1024
-
-# Postings with more terms than this have too many subsets, and are compared directly even under a crowded term.
-MAX_SPLIT_TERMS = 8
+CROWDED_POSTINGS = 20_000
 
-Pruning = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+# Names with more terms than this have too many subsets, and are searched unsplit even under a crowded term.
+MAX_SPLIT_TERMS = 9
 
 
 def similar_pairs(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """(patent_company, industry_company, sim) for every pair whose cosine exceeds the threshold."""
-    return _join(assignees, registry, threshold, lambda left, right: _pair_with_heavy(left, right, threshold))
+    return _search(assignees, registry, threshold, None, threshold)
 
 
 def nearest_pairs(
-    assignees: DataFrame, registry: DataFrame, n: int = DEFAULT_CANDIDATES, threshold: float = DEFAULT_THRESHOLD
+    assignees: DataFrame,
+    registry: DataFrame,
+    n: int = DEFAULT_CANDIDATES,
+    threshold: float = DEFAULT_THRESHOLD,
+    min_reach: float = 0.0,
 ) -> DataFrame:
     """Each assignee's `n` most similar registry names above the threshold, with `sim` and `candidate_rank`.
 
-    The ranking covers the whole registry, and ties go to the smaller name.
+    The ranking covers the whole registry, and ties go to the smaller name. A `min_reach` above the threshold makes
+    the search approximate: it skips pairs that share only a tail of common terms no longer than that in one vector.
     """
-    pairs = _join(assignees, registry, threshold, lambda left, right: (left, _front_runners(right, n, threshold)))
+    if n < 1:
+        raise ValueError(f"The number of candidates must be positive: {n}")
+    pairs = _search(assignees, registry, threshold, n, max(min_reach, threshold))
     ranked = top_per_key(pairs, ["patent_company"], [F.desc("sim"), "industry_company"], n)
     return ranked.withColumnRenamed("rank", "candidate_rank")
 
 
-def _join(assignees: DataFrame, registry: DataFrame, threshold: float, prune: Pruning) -> DataFrame:
-    left, right = (term_postings(side.select("company_name", "vector"), threshold) for side in (assignees, registry))
-    sizes = large_blocks(left, right)
+def _search(assignees: DataFrame, registry: DataFrame, threshold: float, limit: int | None, reach: float) -> DataFrame:
+    left, right = (term_postings(side.select("company_name", "vector"), reach) for side in (assignees, registry))
+    sizes = oversized_blocks(left, right)
     crowded = sizes.where(f"least(n_left, n_right) > {CROWDED_POSTINGS}").select("block")
     if not crowded.isEmpty():
-        (left_split, left_whole), (right_split, right_whole) = _divide(left, crowded), _divide(right, crowded)
-        left, right = side_by_side(
-            [
-                prune(subset_postings(left_split, threshold), subset_postings(right_split, threshold)),
-                (left_whole, right_whole.unionByName(facing(right_split, _long(left)))),
-                (facing(left_split, _long(right)), _long(right)),
-            ]
-        )
-        sizes = None
-    pairs = score_postings(left, right, threshold, sizes=sizes)
+        (left, right), sizes = _split_crowded((left, right), crowded, threshold, limit), None
+    pairs = search_postings(left, right, threshold, limit, sizes=sizes)
     return pairs.select("patent_company", "industry_company", reported_sim("cosine").alias("sim"))
 
 
-def _divide(postings: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The postings to split, which are short and lie under a crowded term, and all others."""
-    marked = lookup_join(postings, crowded.withColumn("crowded", F.lit(True)), "block", "left")
-    split = F.expr(f"crowded IS NOT NULL AND size(vector) <= {MAX_SPLIT_TERMS}")
-    return marked.where(split).drop("crowded"), marked.where(~split).drop("crowded")
-
-
-def _long(postings: DataFrame) -> DataFrame:
-    return postings.where(f"size(vector) > {MAX_SPLIT_TERMS}")
-
-
-def _pair_with_heavy(left: DataFrame, right: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Keep light postings, the great majority, from meeting: one of two heads must exceed the threshold's root."""
-    heavy = f"head > {math.sqrt(max(threshold - SLACK, 0))}D"
-    return (
-        left.withColumn("block", F.expr(f"explode(if({heavy}, array(block || '+', block || '-'), array(block || '+')))")),
-        right.withColumn("block", F.expr(f"block || if({heavy}, '+', '-')")),
-    )
+def _split_crowded(postings: Sides, crowded: DataFrame, threshold: float, limit: int | None) -> Sides:
+    too_long = f"size(vector) > {MAX_SPLIT_TERMS}"
+    short = [side.where(f"NOT {too_long}") for side in postings]
+    unsplit = tuple(lookup_join(side, crowded, "block", "left_anti") for side in short)
+    left, right = (subset_postings(lookup_join(side, crowded, "block", "left_semi"), threshold) for side in short)
+    if limit:
+        right = materialize(_front_runners(right, limit, threshold), "postings")
+    split = left.drop("key_weights"), right.drop("key_weights")
+    return side_by_side(unsplit, split, *exception_postings(*postings, too_long))
 
 
 def _front_runners(postings: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -88,10 +76,10 @@ def _front_runners(postings: DataFrame, n: int, threshold: float) -> DataFrame:
     scores higher; it is sure to rank higher once it leads by a whole step, which shows in the reported decimals.
     """
     step = f"floor(head * {threshold * 10**SIM_DECIMALS / 4}D)"
-    direction = "transform(vector, e -> bigint(e.weight / head * 1e9 + 0.5D))"
+    direction = "transform(key_weights, weight -> floor(weight / head * 1e9 + 0.5D))"
     by_head = Window.partitionBy("block", "direction").orderBy(F.desc("step"))
     leading = (
-        top_per_key(postings, ["block", F.col("vector.weight")], ["company_name"], n)
+        top_per_key(postings, ["block", "key_weights"], ["company_name"], n)
         .selectExpr("*", f"{step} AS step", f"{direction} AS direction")
         .withColumn("rank", F.dense_rank().over(by_head))
         .where(f"rank <= {n + 1}")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from namelink.sources.storage import materialize
 
 # Inputs below this size cannot overload a task, however their keys are distributed.
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 128 << 20
 
 # Summaries with more rows than this are kept in the scratch folder instead of in memory.
 MAX_LOCAL_ROWS = 20_000
 
-_MIN_TASK_BYTES = 128 << 10
+_SCAN_NODES = {"Project", "Filter", "SubqueryAlias", "LogicalRelation", "HiveTableRelation", "LocalRelation"}
+_MIN_TASK_BYTES = 768 << 10
 _MAX_TASK_BYTES = 128 << 20
 
 
@@ -34,13 +35,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again and whose size is known: written out, unless they are a mere scan."""
+    node = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() in _SCAN_NODES:
+        if node.children().isEmpty():
+            return rows
+        node = node.children().head()
+    return materialize(rows, "rows")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a modest input among the cores before costly work per row. Large inputs are already well divided."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     if size > cores * _MAX_TASK_BYTES:
         return rows
-    return rows.repartition(max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES))), *keys)
+    # With the keys named only once, Spark would drop this shuffle after an aggregate on them and merge the tasks.
+    return rows.repartition(max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES))), *keys, *keys)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

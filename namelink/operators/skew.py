@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.operators.sizing import fits_broadcast, is_small, settle
+from namelink.functions.compare import compatible
+from namelink.operators.sizing import as_table, fits_broadcast, is_small, settle
 
 # A lookup sends about this many rows of one key to a task.
 ROWS_PER_SALT = 200_000
@@ -14,11 +15,13 @@ ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 10_000
 
 # A many-to-many join gives a task about TILE_ROWS x TILE_ROWS pairs of one key.
-TILE_ROWS = 1024
+TILE_ROWS = 2048
 
 # A row is copied at most this often before its copies are shared among tasks.
 MAX_COPIES = 4096
 
+_SAMPLED_ROWS = 100
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with one row, or a few, per key.
@@ -30,43 +33,56 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(rows):
-        return rows.join(table.hint("merge"), keys, how)
-    salts = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        # An inner join could broadcast the rows, which Spark underestimates if they were exploded.
+        return rows.join(table.hint("merge") if how == "inner" else table, keys, how)
+    rows = as_table(rows)
+    sample, rate = _sample_for(rows.select(*keys), ROWS_PER_SALT)
+    salts = settle(
+        sample.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (rate * ROWS_PER_SALT)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    dealt = rows.join(salts, keys, "left").withColumn("_salt", _one_of("_salts", rows.columns)).drop("_salts")
-    copied = table.join(salts, keys, "left").withColumn("_salt", _each_of("_salts")).drop("_salts")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if salts.isEmpty():
+        return rows.join(table, keys, how)
+    salts = F.broadcast(salts.select(F.struct(*keys).alias("_key"), "_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(salts, F.struct(*keys) == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt, copied = salted(rows, _one_of("_salts", rows.columns)), salted(table, _each_of("_salts"))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
 
+def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
+    """The values of `block` with more than `tile_rows` rows on a side, as estimated from a sample.
 
-def large_blocks(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(block, n_left, n_right) for the values of `block` that are too much for one task of a join."""
+    Each comes with its `n_left` and `n_right`, and the `_height` and `_width` of the grid of tiles that it needs.
+    """
     sides = left.selectExpr("block", "true AS is_left").union(right.selectExpr("block", "false"))
+    sample, rate = _sample_for(sides, tile_rows)
     return settle(
-        sides.groupBy("block")
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where(f"double(greatest(n_left, 1)) * greatest(n_right, 1) > {TILE_ROWS**2}")
+        sample.groupBy("block")
+        .agg(F.expr(f"count_if(is_left) / {rate}D AS n_left"), F.expr(f"count_if(NOT is_left) / {rate}D AS n_right"))
+        .where(f"greatest(n_left, n_right) > {tile_rows}")
+        .selectExpr(
+            "*",
+            f"greatest(ceil(n_left / {tile_rows}), 1) AS _height",
+            f"greatest(ceil(n_right / {tile_rows}), 1) AS _width",
+        )
     )
 
 
-def cut_into_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def cut_into_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a `tile` to both sides, such that two rows of one `block` meet in exactly one tile of bounded size.
 
-    A large block becomes a grid: a left row lies in one of its rows and is copied along it, and a right row in one
-    of its columns. `sizes` is the result of `large_blocks`, if the caller has it already.
+    Each of the `large_blocks` becomes a grid: a left row lies in one of its rows and is copied along it, and a right
+    row in one of its columns.
     """
-    sizes = large_blocks(left, right) if sizes is None else sizes
     if sizes.isEmpty():
         return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0))
-    grids = sizes.selectExpr(
-        "block",
-        f"greatest(ceil(n_left * least(n_right + 1, {TILE_ROWS}) / {TILE_ROWS**2}), 1) AS _height",
-        f"greatest(ceil(n_right * least(n_left + 1, {TILE_ROWS}) / {TILE_ROWS**2}), 1) AS _width",
-    )
+    grids = sizes.select("block", "_height", "_width")
 
     def place(side: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = lookup_join(side, grids, "block", "left").select("*", row.alias("_row"), column.alias("_column"))
@@ -78,14 +94,42 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame | None =
     )
 
 
-def block_join(left: DataFrame, right: DataFrame, condition: Column, sizes: DataFrame | None = None) -> DataFrame:
+def block_join(
+    left: DataFrame, right: DataFrame, condition: Column | None = None, wildcards: Sequence[str] = ()
+) -> DataFrame:
     """Many-to-many join on the column `block` and a `condition`, with large blocks cut into tiles.
 
-    In the condition and the result, the sides go by the aliases `l` and `r`.
+    Each of the string columns `wildcards` must be equal, or empty on either side. In the condition and the result,
+    the sides go by the aliases `l` and `r`.
     """
+    sizes = large_blocks(left, right, TILE_ROWS)
+    crowded = sizes.where(f"least(n_left, n_right) > {TILE_ROWS / 4}").select("block")
+    if wildcards and not crowded.isEmpty():
+        left = _divide_blocks(left, crowded, wildcards, if_filled="empty", if_empty=["any"])
+        right = _divide_blocks(right, crowded, wildcards, if_filled="any", if_empty=["any", "empty"])
+        sizes = large_blocks(left, right, TILE_ROWS)
     left, right = cut_into_tiles(left, right, sizes)
+    conditions = [
+        F.expr("l.block = r.block AND l.tile = r.tile"), *(compatible("l", "r", [name]) for name in wildcards)
+    ]
     # Spark underestimates exploded rows, so it is told not to broadcast them.
-    return left.alias("l").join(right.hint("merge").alias("r"), F.expr("l.block = r.block AND l.tile = r.tile") & condition)
+    joined = left.alias("l").join(right.hint("merge").alias("r"), conditions)
+    return joined if condition is None else joined.where(condition)
+
+
+def _divide_blocks(
+    side: DataFrame, crowded: DataFrame, wildcards: Sequence[str], if_filled: str, if_empty: list[str]
+) -> DataFrame:
+    """Extend the crowded blocks' keys so that only rows that agree in the wildcard columns meet, and meet once.
+
+    Per column, a filled left value looks for its equal and for an 'empty' one, and an empty left value for 'any'.
+    """
+    divided = lookup_join(side, crowded.withColumn("_crowded", F.lit(True)), "block", "left")
+    for name in wildcards:
+        keys = F.when(F.col(name) == "", F.lit(if_empty)).otherwise(F.expr(f"array('=' || {name}, '{if_filled}')"))
+        divided = divided.withColumn(f"_{name}", F.explode_outer(F.when(F.col("_crowded"), keys)))
+    extended = F.to_json(F.array("block", *(f"_{name}" for name in wildcards)))
+    return divided.withColumn("block", extended).select(*side.columns)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -111,6 +155,12 @@ def repeat_rows(rows: DataFrame, count: str, max_count: int) -> DataFrame:
     return rows.withColumn(count, F.expr(f"explode(sequence(1L, {count}))")).drop(count)
 
 
+def _sample_for(rows: DataFrame, group_rows: int) -> tuple[DataFrame, float]:
+    """A sample that is large enough to reveal the groups of about `group_rows` rows or more, and its rate."""
+    rate = min(1.0, _SAMPLED_ROWS / group_rows)
+    return rows.sample(rate, seed=0), rate
+
+
 def _one_of(count: str, columns: Sequence[str]) -> Column:
     """A number below `count`, taken from the row's content so that a retried task deals its rows the same way."""
     return F.when(F.col(count) > 1, F.pmod(F.xxhash64(*columns), F.col(count))).otherwise(0)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from namelink.functions.compare import vector_length
 from namelink.functions.segment import Segmenter
 from namelink.functions.text import strip_white_space
 from namelink.operators.sizing import spread
@@ -22,38 +23,37 @@ def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
 
 
 def term_weights(texts: DataFrame, key: str, terms: Column, model: DataFrame) -> DataFrame:
-    """One row (key, term, term_count, weight) per known term of each text. `key` must be unique."""
-    counted = _count_terms(texts, [key], terms, model).where("idf IS NOT NULL")
-    weight = F.col("term_count") * F.col("idf")
+    """One row (key, term, term_count, weight) per known term of each text, however long. `key` must be unique."""
+    counted = spread(texts, key).select(key, F.explode(terms).alias("term")).groupBy(key, "term").count()
+    weight = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return counted.select(key, "term", F.col("term_count").cast("int"), (weight / length).alias("weight"))
+    return lookup_join(counted, model.select("term", "idf"), "term").select(
+        key, "term", F.expr("int(count) AS term_count"), (weight / length).alias("weight")
+    )
 
 
-def with_vector(texts: DataFrame, terms: Column, model: DataFrame) -> DataFrame:
+def with_vector(names: DataFrame, terms: Column, model: DataFrame) -> DataFrame:
     """Add to distinct rows the unit `vector` of their `terms`; unknown terms are dropped before it is scaled.
 
     A vector lists its terms from the rarest to the most common. Similarity joins rely on both sides having this
     order, so both must be vectorised with the same model.
     """
-    entry = "if(idf IS NULL, NULL, struct(df, term, term_count * idf AS weight))"
+    keys = names.columns
+    counted = (
+        spread(names, *keys)
+        .withColumn("_terms", terms)
+        .selectExpr("*", "explode_outer(array_distinct(_terms)) AS term")
+        .selectExpr(*keys, "term", "size(_terms) - size(array_remove(_terms, term)) AS term_count")
+    )
+    scaled = "transform(_entries, e -> struct(e.term AS term, e.weight / _length AS weight))"
     return (
-        _count_terms(texts, texts.columns, terms, model)
-        .groupBy(*texts.columns)
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS _entries"))
-        .withColumn("_length", F.expr("sqrt(aggregate(_entries, 0D, (total, e) -> total + e.weight * e.weight))"))
-        .select(
-            *texts.columns,
-            F.expr("if(_length = 0, array(), transform(_entries, e -> struct(e.term AS term, e.weight / _length AS weight))) AS vector"),
+        lookup_join(counted, model.select("term", "df", "idf"), "term", "left")
+        .groupBy(*keys)
+        .agg(
+            F.expr(
+                "sort_array(collect_list(nvl2(idf, struct(df, term, term_count * idf AS weight), NULL))) AS _entries"
+            )
         )
+        .withColumn("_length", vector_length("_entries"))
+        .selectExpr(*keys, f"if(_length = 0, array(), {scaled}) AS vector")
     )
-
-
-def _count_terms(texts: DataFrame, keys: list[str], terms: Column, model: DataFrame) -> DataFrame:
-    """Each text's terms with their counts and model entries. A text without terms keeps one row."""
-    counted = (
-        spread(texts, *keys)
-        .select(*keys, F.explode_outer(terms).alias("term"))
-        .groupBy(*keys, "term")
-        .agg(F.count("*").alias("term_count"))
-    )
-    return lookup_join(counted, model.select("term", "df", "idf"), "term", "left")

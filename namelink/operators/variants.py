@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.compare import PLACES, compatible
+from namelink.functions.compare import COMPOSITION, PLACES
+from namelink.functions.lookup import lookup_in
 from namelink.functions.text import character_grams, characters, drop_spaces, normalize_name
 from namelink.operators.parsing import split_legal_form
 from namelink.operators.sizing import compute_once, spread
@@ -16,34 +17,33 @@ from namelink.sources.storage import materialize
 MIN_MISSPELLED_LENGTH = 4
 MIN_BRAND_LENGTH = 2
 
+_SAMPLED_NAMES = 100_000
+_COUNTED_BIGRAMS = 15_000
+
 
 def misspelled_cores(assignees: DataFrame, registry: DataFrame) -> DataFrame:
     """Pairs of parsed names with agreeing places whose cores differ by one inserted, deleted or replaced character.
 
-    Distinct cores meet where they leave the same text on both sides of a gap: a left-out character in both is a
-    replacement, and a left-out character in one only is an insertion.
+    Distinct cores meet on the text before and after a gap. The gap either stands for one of a core's characters or
+    lies between two of them, so one key finds replacements as well as insertions on either side.
     """
 
-    def gaps(names: DataFrame, own_only: int, other_only: int) -> DataFrame:
+    def gaps(names: DataFrame) -> DataFrame:
         cores = names.where(F.length("core") >= MIN_MISSPELLED_LENGTH).select("core").distinct()
-        skipping, keeping = (f"left(core, gap), substr(core, gap + {start})" for start in (2, 1))
-        blocks = f"""concat(
-            array(xxhash64({other_only}, gap, {keeping})),
-            if(gap < length(core), array(xxhash64(0, gap, {skipping}), xxhash64({own_only}, gap, {skipping})), array())
-        )"""
-        positions = spread(cores, "core").selectExpr("core", "explode(sequence(0, length(core))) AS gap")
-        return positions.selectExpr("core", f"explode({blocks}) AS block")
+        places = spread(cores, "core").selectExpr("core", "explode(sequence(0, 2 * length(core))) AS gap")
+        before, after = "left(core, shiftright(gap, 1))", "substr(core, shiftright(gap + 1, 1) + 1)"
+        return places.selectExpr("core", f"xxhash64({before}, {after}) AS block")
 
     one_edit = F.expr("l.core != r.core AND levenshtein(l.core, r.core, 1) = 1")
-    near = block_join(gaps(assignees, 1, 2), gaps(registry, 2, 1), one_edit).selectExpr("l.core AS block", "r.core")
-    near = materialize(near.distinct(), "cores")
-    left, right = (side.selectExpr("core AS block", "company_name", *PLACES) for side in (assignees, registry))
-    seeking = block_join(left, near, F.lit(True)).selectExpr("core AS block", "l.block AS core", "company_name", *PLACES)
-    return block_join(seeking, right, compatible("l", "r", PLACES)).selectExpr(
+    near = block_join(gaps(assignees), gaps(registry), one_edit).selectExpr("l.core AS block", "r.core AS near_core")
+    left, right = (side.selectExpr("core AS block", "company_name", *COMPOSITION) for side in (assignees, registry))
+    seeking = block_join(left, materialize(near.distinct(), "cores"))
+    seeking = seeking.selectExpr("near_core AS block", "company_name", *COMPOSITION)
+    return block_join(seeking, right, wildcards=PLACES).selectExpr(
         "l.company_name AS patent_company",
         "r.company_name AS industry_company",
         "l.core AS patent_core",
-        "r.block AS industry_core",
+        "r.core AS industry_core",
     )
 
 
@@ -61,7 +61,9 @@ def abbreviations(assignee_names: DataFrame, registry: DataFrame) -> DataFrame:
     openings = (
         registry.where(F.length("brand") >= MIN_BRAND_LENGTH)
         .withColumn("following", F.explode(F.array_append(F.array_distinct(characters("trade")), "")))
-        .selectExpr("company_name", "brand", "trade", "following", "xxhash64(length(brand), brand || following) AS block")
+        .selectExpr(
+            "company_name", "brand", "trade", "following", "xxhash64(length(brand), brand || following) AS block"
+        )
     )
     search_from = F.aggregate(
         characters(F.expr("substr(bare, cut + 1)")),
@@ -70,7 +72,9 @@ def abbreviations(assignee_names: DataFrame, registry: DataFrame) -> DataFrame:
     )
     opens_alike = F.expr("left(bare, cut) = brand AND substr(bare, cut + 1, 1) = following AND bare != r.company_name")
     pairs = block_join(splits, openings, opens_alike & search_from.isNotNull())
-    pairs = materialize(pairs.selectExpr("l.company_name AS patent_company", "r.company_name AS industry_company"), "pairs")
+    pairs = materialize(
+        pairs.selectExpr("l.company_name AS patent_company", "r.company_name AS industry_company"), "pairs"
+    )
     return lookup_join(pairs, pairs.groupBy("patent_company").agg(F.count("*").alias("n_candidates")), "patent_company")
 
 
@@ -81,7 +85,9 @@ def branch_parents(registry_names: DataFrame, suffixes: Sequence[str]) -> DataFr
     head_offices = names.where("branch_tail = ''").selectExpr("company_name AS parent_name", "company_id AS parent_id")
     prefixes = (
         names.where("branch_tail != ''")
-        .selectExpr("company_name AS branch_name", "branch_tail", "explode(sequence(1, length(company_name) - 1)) AS cut")
+        .selectExpr(
+            "company_name AS branch_name", "branch_tail", "explode(sequence(1, length(company_name) - 1)) AS cut"
+        )
         .withColumn("parent_name", F.left("branch_name", "cut"))
     )
     return (
@@ -103,14 +109,10 @@ def character_links(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1: {threshold}")
     above, below = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-    names = assignee_names.selectExpr("company_name", "true AS is_assignee").union(
-        registry_names.selectExpr("company_name", "false")
-    )
-    bigrams = F.array_distinct(character_grams(normalize_name("company_name"), 2))
-    held = spread(names, "company_name").select("*", F.explode(bigrams).alias("bigram"))
-    counts = materialize(held.groupBy("bigram").count(), "bigrams")
-    ordered = lookup_join(held, counts, "bigram").groupBy(*names.columns)
-    sets = materialize(ordered.agg(F.expr("sort_array(collect_list(struct(count, bigram))).bigram AS bigrams")), "bigrams")
+    names = assignee_names.selectExpr("company_name", "true AS is_assignee")
+    names = spread(names.union(registry_names.selectExpr("company_name", "false")), "company_name")
+    names = materialize(names.withColumn("form", normalize_name("company_name")), "names")
+    sets = materialize(names.withColumn("bigrams", _bigrams_rarest_first(names)).drop("form"), "bigrams")
     prefixes = sets.selectExpr("*", "bigint(size(bigrams)) AS n").selectExpr(
         "*", f"posexplode(slice(bigrams, 1, int(n * {below - above} DIV {below}) + 1)) AS (skipped, block)"
     )
@@ -130,3 +132,13 @@ def character_links(
         "r.company_name AS industry_company",
         "shared / (l.n + r.n - shared) AS jaccard",
     )
+
+
+def _bigrams_rarest_first(names: DataFrame) -> Column:
+    """The distinct bigrams of `form`. Any fixed order finds all pairs, so a rough count of the common ones will do."""
+    bigrams = F.array_distinct(character_grams("form", 2))
+    sample = names.sample(min(1.0, _SAMPLED_NAMES / max(names.count(), 1)), seed=0)
+    counts = sample.select(F.explode(bigrams)).groupBy("col").count().where("count > 2")
+    count_of = lookup_in(dict(counts.orderBy(F.desc("count")).limit(_COUNTED_BIGRAMS).collect()), "int")
+    counted = F.transform(bigrams, lambda bigram: F.struct(count_of(bigram), bigram.alias("bigram")))
+    return F.sort_array(counted)["bigram"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namelink.functions.compare import DEFAULT_THRESHOLD
+from namelink.functions.compare import DEFAULT_THRESHOLD, to_decimals
 from namelink.operators.features import FEATURE_SCHEMA, attach_features
 from namelink.operators.linking import MATCH_COLUMNS, PAIR, link, link_nearest
 from namelink.operators.names import distinct_assignee_names, distinct_registry_names
@@ -59,8 +59,7 @@ def link_assignees(
 ) -> DataFrame:
     """Overwrite a table with every pair of assignee and registry name that passes the link rule."""
     sides = _assignee_names(spark, patent_table), _registry_names(spark, registry_table)
-    featurizer = resources.load(spark)
-    assignees, registry = (materialize(featurizer.featurize(names), "features") for names in sides)
+    assignees, registry = resources.load(spark).store(*sides)
     return overwrite_table(link(assignees, registry, threshold).select(*MATCH_COLUMNS), match_table)
 
 
@@ -73,10 +72,11 @@ def link_name_files(
     The dictionaries and the model lie in the base folder too, unless other `resources` are given.
     """
     lists = [read_name_list(spark, f"{base_folder}/{name}") for name in NAME_LISTS]
-    featurizer = (resources or Resources.in_folder(base_folder)).load(spark)
-    assignees, registry = (materialize(featurizer.featurize(names), "features") for names in lists)
+    assignees, registry = (resources or Resources.in_folder(base_folder)).load(spark).store(*lists)
     pairs = attach_features(link(assignees, registry, threshold), assignees, registry, ["n_lines"])
-    pairs = pairs.select(*PAIR, F.round("cosine", 2).alias("sim"), F.expr("patent.n_lines * industry.n_lines AS copies"))
+    pairs = pairs.select(
+        *PAIR, to_decimals("cosine", 2).alias("sim"), F.expr("patent.n_lines * industry.n_lines AS copies")
+    )
     pairs = materialize(pairs, "pairs")
     n_matches, most_copies = pairs.selectExpr("nvl(sum(copies), 0)", "nvl(max(copies), 1)").first()
     matches = repeat_rows(pairs, "copies", most_copies)

@@ -21,7 +21,9 @@ def quarantine_records(registry: DataFrame, patents: DataFrame, folder: str) ->
     """Overwrite `registry` and `patents` in a quarantine folder with the unusable rows of each source."""
     require_columns(registry, "company_id bigint, company_name string", "registry")
     require_columns(patents, "patent_id bigint, chr_assigneetype string, chr_assignee string", "patent table")
-    return _set_aside(screen_registry(registry), f"{folder}/registry"), _set_aside(screen_patents(patents), f"{folder}/patents")
+    return _set_aside(
+        screen_registry(registry), f"{folder}/registry"
+    ), _set_aside(screen_patents(patents), f"{folder}/patents")
 
 
 def count_rejections(registry: Screening, patents: Screening) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from namelink.functions.segment import Tokenizer
+from namelink.functions.segment import Segmenter, Tokenizer
 from namelink.operators.dictionaries import to_gazetteer, to_segmenter, to_suffix_list
 from namelink.operators.features import Featurizer
 from namelink.operators.parsing import NameParser
 from namelink.plans.term_model import fit_model, has_model, load_model
+from namelink.session import concurrently
 from namelink.sources.dictionary_files import read_gazetteer, read_lexicon, read_suffixes
 from namelink.sources.text_files import read_corpus
 
@@ -35,9 +36,17 @@ class Resources:
 
     def load(self, spark: SparkSession) -> Featurizer:
         """Load the dictionaries and the saved model, training and saving it first if there is none."""
-        segmenter = to_segmenter(read_lexicon(spark, self.lexicon), self.tokenizer)
-        gazetteer = to_gazetteer(read_gazetteer(spark, self.gazetteer))
-        parser = NameParser(segmenter, gazetteer, to_suffix_list(read_suffixes(spark, self.suffixes)))
-        if self.corpus and not has_model(spark, self.model):
-            fit_model(read_corpus(spark, self.corpus), segmenter, self.model)
-        return Featurizer(parser, load_model(spark, self.model))
+
+        def words_and_model() -> tuple[Segmenter, DataFrame]:
+            segmenter = to_segmenter(read_lexicon(spark, self.lexicon), self.tokenizer)
+            if self.corpus and not has_model(spark, self.model):
+                return segmenter, fit_model(read_corpus(spark, self.corpus), segmenter, self.model)
+            return segmenter, load_model(spark, self.model)
+
+        (segmenter, model), gazetteer, suffixes = concurrently(
+            spark,
+            words_and_model,
+            lambda: to_gazetteer(read_gazetteer(spark, self.gazetteer)),
+            lambda: to_suffix_list(read_suffixes(spark, self.suffixes)),
+        )
+        return Featurizer(NameParser(segmenter, gazetteer, suffixes), model)

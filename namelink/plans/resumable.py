@@ -37,11 +37,17 @@ def run_linkage(
     `check` sees each new output before it is recorded, and can stop the run by raising.
     """
     catalog.create_database(spark, database, f"{run_folder}/tables")
-    registry, assignees, matches = (f"{database}.{name}" for name in ("registry_features", "assignee_features", "matches"))
+    registry, assignees, matches = (
+        f"{database}.{name}" for name in ("registry_features", "assignee_features", "matches")
+    )
     stages: dict[str, tuple[Callable[[], DataFrame], Callable[[], DataFrame | None]]] = {
         "train_tfidf_model": (
-            lambda: term_model.train_model(spark, resources.corpus, resources.lexicon, resources.model, resources.tokenizer),
-            lambda: term_model.load_model(spark, resources.model) if term_model.has_model(spark, resources.model) else None,
+            lambda: term_model.train_model(
+                spark, resources.corpus, resources.lexicon, resources.model, resources.tokenizer
+            ),
+            lambda: term_model.load_model(
+                spark, resources.model
+            ) if term_model.has_model(spark, resources.model) else None,
         ),
         "vectorize_registry": (
             lambda: linkage.vectorize_registry(spark, registry_table, registry, resources),
@@ -58,7 +64,9 @@ def run_linkage(
     }
 
     paths = [resources.corpus, resources.lexicon, resources.gazetteer, resources.suffixes, resources.model]
-    journal = _Journal(spark, f"{run_folder}/journal", [patent_table, registry_table, database, *paths, threshold, n_candidates])
+    journal = _Journal(
+        spark, f"{run_folder}/journal", [patent_table, registry_table, database, *paths, threshold, n_candidates]
+    )
     report = []
     for stage, (make, reopen) in stages.items():
         output = reopen() if stage in journal.finished else None
@@ -103,4 +111,6 @@ def _reopen(spark: SparkSession, table: str, file_format: str) -> DataFrame | No
     location = catalog.table_location(spark, table)
     if not storage.exists(spark, location):
         return None
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.catalog.createTable(table, location, file_format)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.catalog.createTable(
+        table, location, file_format
+    )

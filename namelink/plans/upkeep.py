@@ -66,8 +66,8 @@ class StoredMatches:
         """
         names = materialize(registry.selectExpr("company_name AS industry_company").distinct(), "names")
         before = self._table.read()
-        new_names = names.join(before.where("patent_company = ''"), "industry_company", "left_anti").toDF("company_name")
-        features = materialize(self._featurizer.featurize(new_names), "features")
+        new_names = names.join(before.where("patent_company = ''"), "industry_company", "left_anti")
+        features = materialize(self._featurizer.featurize(new_names.toDF("company_name")), "features")
         added = materialize(_with_markers(link(self._assignees, features, self._threshold), features), "added")
         removed, kept = (lookup_join(before, names, "industry_company", how) for how in ("left_anti", "left_semi"))
         self._table.upsert(added, deletes=removed)

@@ -22,7 +22,7 @@ def entity_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflict_free_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked names grouped so that a name without a place cannot fuse namesakes from different places."""
     workspace = Workspace.of(spark, data_dir)
-    return entities.conflict_free_groups(workspace.assignees.features, workspace.registry.features, workspace.links)
+    return entities.conflict_free_groups(*workspace.features, workspace.links)
 
 
 def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Extracting, cleaning, cutting, parsing and vectorising names."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION, PLACES, composition_from_json, composition_to_json
 from namelink.functions.segment import Tokenizer, most_probable_cut
@@ -25,7 +24,9 @@ def assignee_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry record's name in the normal form on which similarity is scored."""
-    return read_table(spark, data_dir, REGISTRY).select("company_id", normalize_name("company_name").alias("normalized_name"))
+    return read_table(spark, data_dir, REGISTRY).select(
+        "company_id", normalize_name("company_name").alias("normalized_name")
+    )
 
 
 def segment_names(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
@@ -43,7 +44,8 @@ def segment_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_legal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry name without development zones, split into stem, legal form and branch tail."""
-    return parsing.split_legal_form(_records(spark, data_dir), Workspace.of(spark, data_dir).suffixes).drop("company_name")
+    suffixes = Workspace.of(spark, data_dir).suffixes
+    return parsing.split_legal_form(_records(spark, data_dir), suffixes).drop("company_name")
 
 
 def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry name's places, with a missing province or city completed from the place hierarchy."""
-    return Workspace.of(spark, data_dir).parser.parse(_records(spark, data_dir), [*PLACES, "inferred"]).drop("company_name")
+    parser = Workspace.of(spark, data_dir).parser
+    return parser.parse(_records(spark, data_dir), [*PLACES, "inferred"]).drop("company_name")
 
 
 def parse_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,9 @@ def export_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each assignee name's places and core as JSON text for other systems, and read them back from it."""
     workspace = Workspace.of(spark, data_dir)
     parsed = workspace.parser.parse(spread(workspace.assignees.names.select("company_name")), COMPOSITION)
-    stored = workspace.store(parsed.select("company_name", composition_to_json().alias("composition_json")), "compositions")
+    stored = workspace.store(
+        parsed.select("company_name", composition_to_json().alias("composition_json")), "compositions"
+    )
     return stored.withColumn("parts", composition_from_json("composition_json")).select(*stored.columns, "parts.*")
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namelink.operators import attribution
 from namelink.operators.graph import page_rank
+from namelink.operators.registry_changes import merger_successors
+from namelink.operators.variants import branch_parents
 from namelink.sources.storage import materialize
-from namelink.sources.tables import PATENTS
+from namelink.sources.tables import CHANGES, PATENTS
 from namelink.workspace import Workspace
 
 
@@ -21,6 +23,22 @@ def company_patent_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.portfolios(workspace.attribution, workspace.table(PATENTS), workspace.resolved)
 
 
+def patents_by_successor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents summed up under the company that holds them after all mergers. Those in a merger cycle stay put."""
+    workspace = Workspace.of(spark, data_dir)
+    successors = merger_successors(workspace.table(CHANGES)).selectExpr("company_id", "final_id AS owner_id")
+    return attribution.consolidate(workspace.attribution, successors)
+
+
+def patents_by_head_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents summed up per head office, including those that its registered branches filed."""
+    workspace = Workspace.of(spark, data_dir)
+    names = workspace.registry.features.select("company_name", "company_id")
+    branches = branch_parents(names, workspace.suffixes).join(names.toDF("branch_name", "company_id"), "branch_name")
+    head_offices = materialize(branches.selectExpr("company_id", "parent_id AS owner_id"), "head_offices")
+    return attribution.consolidate(workspace.attribution, head_offices)
+
+
 def regional_patent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked patents and filing companies per year for each city, each province and the whole country."""
     workspace = Workspace.of(spark, data_dir)

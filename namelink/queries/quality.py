@@ -28,45 +28,49 @@ def rejected_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignees that got no link, why not, and how many patents that leaves unattributed."""
     workspace = Workspace.of(spark, data_dir)
-    return link_reports.unmatched_assignees(workspace.assignees.features, workspace.registry.features, workspace.links)
+    return link_reports.unmatched_assignees(*workspace.features, workspace.links)
 
 
 def explain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's score broken down by shared term, which shows links that rest only on places or legal forms."""
     workspace = Workspace.of(spark, data_dir)
-    sides = workspace.assignees.features, workspace.registry.features
-    return link_reports.explain_links(workspace.links, *sides, workspace.segmenter)
+    return link_reports.explain_links(workspace.links, *workspace.features, workspace.segmenter)
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of current names that the model lacks and therefore drops, to judge when to train again."""
     workspace = Workspace.of(spark, data_dir)
-    return name_reports.unknown_terms(workspace.registry.names, workspace.assignees.names, workspace.segmenter, workspace.model)
+    names = workspace.assignees.names, workspace.registry.names
+    return name_reports.unknown_terms(*names, workspace.segmenter, workspace.model)
 
 
 def parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the parser fills on each side. Empty fields act as wildcards in matching."""
     workspace = Workspace.of(spark, data_dir)
-    return name_reports.parse_coverage(workspace.registry.parsed, workspace.assignees.parsed)
+    return name_reports.parse_coverage(*workspace.parsed)
 
 
 def shared_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cores that several registry names share: groups, namesakes in other cities, and sources of ambiguous links."""
     workspace = Workspace.of(spark, data_dir)
-    return name_reports.shared_cores(workspace.registry.parsed, workspace.assignees.parsed)
+    return name_reports.shared_cores(*workspace.parsed)
 
 
 def retrained_model_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that would be kept, gained and lost with a model fitted on today's normalised names."""
     workspace = Workspace.of(spark, data_dir)
-    sides = [side.features.select("company_name", *COMPOSITION) for side in (workspace.assignees, workspace.registry)]
+    sides = [side.select("company_name", *COMPOSITION) for side in workspace.features]
     documents = sides[0].union(sides[1]).select(normalize_name("company_name").alias("text"))
     trial_model = fit_model(documents, workspace.segmenter, workspace.new_path("trial_model"))
-    assignees, registry = (materialize(name_vectors(side, workspace.segmenter, trial_model), "features") for side in sides)
+    assignees, registry = (
+        materialize(name_vectors(side, workspace.segmenter, trial_model), "features") for side in sides
+    )
     return link_reports.compare_links(workspace.links, link(assignees, registry))
 
 
 def evaluate_link_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against human judgements at each threshold, with and without the conflict check."""
     workspace = Workspace.of(spark, data_dir)
-    return judgements.evaluate_link_rule(score_pairs(judgements.judged_pairs(workspace.table(REVIEWS)), workspace.featurizer))
+    return judgements.evaluate_link_rule(
+        score_pairs(judgements.judged_pairs(workspace.table(REVIEWS)), workspace.featurizer)
+    )

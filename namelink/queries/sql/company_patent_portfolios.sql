@@ -7,5 +7,8 @@ WITH main_classes AS (
 ), spellings AS (SELECT company_id, count(*) AS n_spellings FROM best_match GROUP BY 1)
 SELECT company_id, company_name, count(*) AS n_patents, sum(credit) AS patent_credit, n_spellings,
     min(patent_year) AS first_year, max(patent_year) AS last_year, main_class
-FROM attribute_patents JOIN registry_names USING (company_id) JOIN spellings USING (company_id) LEFT JOIN main_classes USING (company_id)
+FROM attribute_patents
+JOIN registry_names USING (company_id)
+JOIN spellings USING (company_id)
+LEFT JOIN main_classes USING (company_id)
 GROUP BY ALL

@@ -1,4 +1,6 @@
-SELECT company_name, json_object('province', province, 'city', city, 'district', district, 'core', core)::VARCHAR AS composition_json,
+SELECT company_name, json_object(
+    'province', province, 'city', city, 'district', district, 'core', core
+)::VARCHAR AS composition_json,
     province, city, district, core
 FROM assignee_names
 JOIN name_fields ON name = company_name

@@ -6,10 +6,15 @@ WITH marked AS (
     FROM (SELECT DISTINCT unnest([name, form]) AS name FROM normal_forms)
 ), branched AS (
     SELECT name,
-        if(regexp_matches(text, branch_words) AND regexp_matches(remainder, '(' || branch_words || '|分厂)$'), remainder, '') AS branch_tail,
+        if(
+            regexp_matches(text, branch_words) AND regexp_matches(remainder, '(' || branch_words || '|分厂)$'), remainder,
+            ''
+        ) AS branch_tail,
         text[:length(text) - length(branch_tail)] AS head_office
     FROM marked
 )
 SELECT name, head_office, branch_tail,
-    coalesce((SELECT arg_min(suffix, list_pos) FROM legal_suffixes WHERE suffix != '' AND ends_with(head_office, suffix)), '') AS legal_form
+    coalesce(
+        (SELECT arg_min(suffix, list_pos) FROM legal_suffixes WHERE suffix != '' AND ends_with(head_office, suffix)), ''
+    ) AS legal_form
 FROM branched

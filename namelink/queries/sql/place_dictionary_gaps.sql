@@ -5,7 +5,9 @@ FROM (
     UNION ALL
     SELECT 'no_parent', district FROM extract_places WHERE district NOT IN (SELECT district FROM district_index)
     UNION ALL
-    SELECT 'several_parents', district FROM extract_places WHERE district IN (SELECT district FROM district_index WHERE n_parents > 1)
+    SELECT 'several_parents', district
+    FROM extract_places
+    WHERE district IN (SELECT district FROM district_index WHERE n_parents > 1)
 )
 WHERE place_name != ''
 GROUP BY 1, 2

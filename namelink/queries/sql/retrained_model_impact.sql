@@ -1,5 +1,7 @@
 WITH counted AS (
-    SELECT *, term_count * (ln((1 + (SELECT count(*) FROM parsed_sides)) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS raw
+    SELECT *, term_count * (
+        ln((1 + (SELECT count(*) FROM parsed_sides)) / (1 + count(*) OVER (PARTITION BY term))) + 1
+    ) AS raw
     FROM parsed_sides JOIN normal_forms USING (name) JOIN text_terms ON text = form
 ), weights AS (
     SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY side, name)) AS weight FROM counted
@@ -13,5 +15,6 @@ WITH counted AS (
     HAVING round(sum(a.weight * b.weight), 9) > 0.3
 )
 SELECT patent_company, industry_company,
-    CASE WHEN sim IS NULL THEN 'gained' WHEN new_sim IS NULL THEN 'lost' ELSE 'kept' END AS link_status, sim AS old_sim, new_sim
+    CASE WHEN sim IS NULL THEN 'gained' WHEN new_sim IS NULL THEN 'lost' ELSE 'kept' END AS link_status, sim AS old_sim,
+        new_sim
 FROM link_assignees FULL JOIN relinked USING (patent_company, industry_company)

@@ -12,7 +12,10 @@ possible AS (
 )
 SELECT name_a, name_b, cosine, round(cosine, 6) AS sim,
     list_filter(
-        [['province', a.province, b.province], ['city', a.city, b.city], ['district', a.district, b.district], ['core', a.core, b.core]],
+        [
+            ['province', a.province, b.province], ['city', a.city, b.city], ['district', a.district, b.district],
+            ['core', a.core, b.core]
+        ],
         lambda field: field[2] != '' AND field[3] != '' AND field[2] != field[3]
     )[1] AS clash
 FROM scored JOIN name_fields a ON a.name = name_a JOIN name_fields b ON b.name = name_b

@@ -1,6 +1,7 @@
 -- One pass over each stem's tokens that fills the place levels, shortens the working text and gives each token a role.
 WITH RECURSIVE pass AS (
-    SELECT DISTINCT stem, 0 AS token_no, '' AS token, '' AS role, stem AS working, []::VARCHAR[] AS filled FROM name_stems
+    SELECT DISTINCT stem, 0 AS token_no, '' AS token, '' AS role, stem AS working, []::VARCHAR[] AS filled
+    FROM name_stems
     UNION ALL
     SELECT stem, token_no, token,
         coalesce(level, if(contains(tag, 'trade') AND contains(working, token), 'trade', 'brand')),
@@ -8,7 +9,10 @@ WITH RECURSIVE pass AS (
         if(level IS NULL, filled, list_append(filled, level))
     FROM (
         SELECT stem, working, filled, t.token_no, t.token, t.tag,
-            list_filter(['province', 'city', 'district'], lambda place: contains(t.tag, place) AND NOT list_contains(filled, place))[1] AS level
+            list_filter(
+                ['province', 'city', 'district'],
+                lambda place: contains(t.tag, place) AND NOT list_contains(filled, place)
+            )[1] AS level
         FROM pass JOIN text_tokens t ON t.text = pass.stem AND t.token_no = pass.token_no + 1
     )
 ), runs AS (

@@ -23,7 +23,9 @@ def merge_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each company's names with their periods of validity, so that former names can be matched."""
     workspace = Workspace.of(spark, data_dir)
-    return workspace.store(registry_changes.name_history(workspace.table(REGISTRY), workspace.table(CHANGES)), "history")
+    return workspace.store(
+        registry_changes.name_history(workspace.table(REGISTRY), workspace.table(CHANGES)), "history"
+    )
 
 
 def merger_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +46,6 @@ def update_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.of(spark, data_dir)
     path = workspace.new_path("model")
     term_model.fit_model(workspace.corpus, workspace.segmenter, path)
-    return term_model.add_documents(registry_changes.new_name_documents(workspace.table(CHANGES)), workspace.segmenter, path)
+    return term_model.add_documents(
+        registry_changes.new_name_documents(workspace.table(CHANGES)), workspace.segmenter, path
+    )

@@ -1,13 +1,18 @@
-"""A Spark session with the settings these jobs run best with. Any other session works too."""
+"""A Spark session with the settings these jobs run best with, and a way to keep it busy. Any session works."""
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Iterations and stream batches repeat their plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +24,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("namelink").config(map=options | dict(settings or {})).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, so that one is planned while another runs, and list their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+        return [step.result() for step in running]

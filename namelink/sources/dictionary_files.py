@@ -13,7 +13,9 @@ from namelink.sources import storage
 MAX_FILE_BYTES = 256 << 20
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-GAZETTEER_SCHEMA = ", ".join([*(f"{name} map<string, string>" for name in TEXT_MAPS), f"{HIERARCHY} map<string, array<string>>"])
+GAZETTEER_SCHEMA = ", ".join(
+    [*(f"{name} map<string, string>" for name in TEXT_MAPS), f"{HIERARCHY} map<string, array<string>>"]
+)
 SUFFIXES_SCHEMA = "suffix array<string>"
 
 
@@ -21,14 +23,17 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file of `word [freq] [tag]` lines as (word, freq, tag)."""
     _check_size(spark, path)
     lines = F.split(F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", ""), r"\r\n|\r|\n")
-    return parse_lexicon(spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("line_no", "line_text")))
+    return parse_lexicon(
+        spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("line_no", "line_text"))
+    )
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """Read the JSON document of five maps as (map_name, map_key, map_value, districts), one row per entry."""
 
     def entries(name: str, value: str, districts: str) -> str:
-        return f"transform(map_entries(nvl({name}, map())), e -> named_struct('map_name', '{name}', 'map_key', e.key, 'map_value', {value}, 'districts', {districts}))"
+        row = f"struct('{name}' AS map_name, e.key AS map_key, {value} AS map_value, {districts} AS districts)"
+        return f"transform(map_entries(nvl({name}, map())), e -> {row})"
 
     maps = [entries(name, "e.value", "CAST(NULL AS array<string>)") for name in TEXT_MAPS]
     maps.append(entries(HIERARCHY, "CAST(NULL AS string)", "e.value"))

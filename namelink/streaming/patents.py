@@ -71,7 +71,9 @@ def start_catalog(inbox: str, table: UpsertTable, parser: NameParser, settings:
 
 def match_rate_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `start_match_rate` keeps."""
-    return UpsertTable(spark, path, ["published_on"], "published_on date, n_mentions bigint, n_linked bigint, match_rate double")
+    return UpsertTable(
+        spark, path, ["published_on"], "published_on date, n_mentions bigint, n_linked bigint, match_rate double"
+    )
 
 
 def start_match_rate(

@@ -14,11 +14,13 @@ from namelink.sources.storage import make_folder, materialize
 from namelink.sources.tables import CHANGES, PATENTS
 from namelink.streaming.files import StreamSettings
 
-FILINGS_SCHEMA = "change_id bigint, patent_id bigint, published_at timestamp_ntz, company_id bigint, changed_at timestamp_ntz"
+FILINGS_SCHEMA = (
+    "change_id bigint, patent_id bigint, published_at timestamp_ntz, company_id bigint, changed_at timestamp_ntz"
+)
 
 
 class RegistryFeatures:
-    """Each company's current name with its features. A removed company leaves a row behind that outranks late changes."""
+    """Each company's current name and features. A removed company leaves a row that outranks late changes."""
 
     def __init__(self, spark: SparkSession, path: str, featurizer: Featurizer):
         schema = f"company_id bigint, changed_at timestamp_ntz, change_id bigint, {FEATURE_SCHEMA}"
@@ -70,7 +72,11 @@ def start_new_name_filings(
         mentions(patents, "patent_id", "published_at")
         .select("patent_id", "published_at", normalize_name("patent_company").alias("name"))
         .dropDuplicates()
-        .selectExpr("*", f"floor(unix_date(date(published_at)) / {days}) AS slot", f"pmod(hash(patent_id, published_at), {n_salts}) AS salt")
+        .selectExpr(
+            "*",
+            f"floor(unix_date(date(published_at)) / {days}) AS slot",
+            f"pmod(hash(patent_id, published_at), {n_salts}) AS salt",
+        )
     )
     adoptions = (
         settings.read(spark, change_inbox, CHANGES)

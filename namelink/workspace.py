@@ -4,10 +4,11 @@ Reports build on links, links on features, and features on the model. A workspac
 session, in the scratch folder, and is abandoned for a new one as soon as an input table changes.
 """
 
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,25 @@ from namelink.operators.similarity import nearest_pairs
 from namelink.operators.sizing import spread
 from namelink.plans import linkage, term_model
 from namelink.plans.resources import Resources
+from namelink.session import concurrently
 from namelink.sources import catalog, dictionary_files, storage, tables, text_files
 from namelink.sources.storage import materialize
 
 
+def _made_once(make: Callable) -> property:
+    """A cached property for which threads wait on each other instead of each making their own."""
+
+    @wraps(make)
+    def get(owner):
+        state = vars(owner)
+        with state.setdefault(f"_{make.__name__}_lock", threading.Lock()):
+            if make.__name__ not in state:
+                state[make.__name__] = make(owner)
+            return state[make.__name__]
+
+    return property(get)
+
+
 class Workspace:
     """Input tables, dictionaries and stored intermediate results for one data folder."""
 
@@ -101,7 +117,7 @@ class Workspace:
         dictionary_files.write_suffixes(self.table(tables.SUFFIXES), suffixes)
         return gazetteer, suffixes
 
-    @cached_property
+    @_made_once
     def _exported(self) -> Resources:
         return Resources(self.export_lexicon(), *self.export_name_dictionaries(), self.model_path)
 
@@ -121,58 +137,76 @@ class Workspace:
         """(word, freq, tag)."""
         return dictionaries.parse_lexicon(self.table(tables.LEXICON))
 
-    @cached_property
+    @_made_once
     def segmenter(self) -> Segmenter:
         """The default segmenter for the lexicon."""
         return dictionaries.to_segmenter(self.lexicon)
 
-    @cached_property
+    @_made_once
     def suffixes(self) -> list[str]:
         """The legal forms, in order."""
         return dictionaries.to_suffix_list(self.table(tables.SUFFIXES))
 
-    @cached_property
+    @_made_once
     def parser(self) -> NameParser:
         """The parser for the three dictionaries."""
-        return NameParser(self.segmenter, dictionaries.to_gazetteer(self.table(tables.GAZETTEER)), self.suffixes)
+        places = self.table(tables.GAZETTEER)
+        steps = lambda: self.segmenter, lambda: dictionaries.to_gazetteer(places), lambda: self.suffixes
+        return NameParser(*concurrently(self.spark, *steps))
 
-    @cached_property
+    @_made_once
     def model(self) -> DataFrame:
         """The saved term model, trained on the corpus if it is missing."""
         if term_model.has_model(self.spark, self.model_path):
             return term_model.load_model(self.spark, self.model_path)
         return term_model.fit_model(self.corpus, self.segmenter, self.model_path)
 
-    @property
+    @_made_once
     def featurizer(self) -> Featurizer:
         """The parser and the model together."""
-        return Featurizer(self.parser, self.model)
+        return Featurizer(*concurrently(self.spark, lambda: self.parser, lambda: self.model))
+
+    @_made_once
+    def parsed(self) -> list[DataFrame]:
+        """The parsed names of the assignees and of the registry."""
+        return concurrently(self.spark, lambda: self.assignees.parsed, lambda: self.registry.parsed)
+
+    @_made_once
+    def vectors(self) -> list[DataFrame]:
+        """The vectors of the assignees and of the registry."""
+        return concurrently(self.spark, lambda: self.assignees.vectors, lambda: self.registry.vectors)
+
+    @_made_once
+    def features(self) -> list[DataFrame]:
+        """The features of the assignees and of the registry."""
+        return concurrently(self.spark, lambda: self.assignees.features, lambda: self.registry.features)
 
-    @cached_property
+    @_made_once
     def links(self) -> DataFrame:
         """All pairs of assignee and registry name that pass the link rule."""
-        return materialize(link(self.assignees.features, self.registry.features), "links")
+        return materialize(link(*self.features), "links")
 
-    @cached_property
+    @_made_once
     def candidates(self) -> DataFrame:
         """Each assignee's nearest registry names, with both names' fields in the structs `patent` and `industry`."""
-        sides = self.assignees.features, self.registry.features
-        return attach_features(materialize(nearest_pairs(*sides), "nearest"), *sides, NAME_FIELDS)
+        return attach_features(materialize(nearest_pairs(*self.features), "nearest"), *self.features, NAME_FIELDS)
 
-    @cached_property
+    @_made_once
     def resolved(self) -> DataFrame:
         """The best link of each linked assignee."""
         return materialize(best_links(self.links, self.registry.features), "resolved")
 
-    @cached_property
+    @_made_once
     def attribution(self) -> DataFrame:
         """Which companies each patent belongs to."""
         return materialize(attribution.attribute_patents(self.table(tables.PATENTS), self.resolved), "attribution")
 
-    @cached_property
+    @_made_once
     def history(self) -> DataFrame:
         """Every company's periods under each of its names."""
-        return materialize(registry_changes.name_history(self.table(tables.REGISTRY), self.table(tables.CHANGES)), "history")
+        return materialize(
+            registry_changes.name_history(self.table(tables.REGISTRY), self.table(tables.CHANGES)), "history"
+        )
 
 
 class NameSource:
@@ -190,17 +224,19 @@ class NameSource:
         """The names, with the registry's ids or the assignees' patent counts."""
         return self._extract(self._workspace.table(self._table))
 
-    @cached_property
+    @_made_once
     def parsed(self) -> DataFrame:
         """The names with all parsed fields. This needs no model."""
         return materialize(self._workspace.parser.parse(spread(self.names, "company_name")), "parsed")
 
-    @cached_property
+    @_made_once
     def vectors(self) -> DataFrame:
         """The names with their vectors. This needs no gazetteer."""
-        return materialize(name_vectors(self.names.select("company_name"), self._workspace.segmenter, self._workspace.model), "vectors")
+        return materialize(
+            name_vectors(self.names.select("company_name"), self._workspace.segmenter, self._workspace.model), "vectors"
+        )
 
-    @cached_property
+    @_made_once
     def features(self) -> DataFrame:
         """The names with their vectors and all parsed fields."""
         return materialize(self._workspace.featurizer.featurize(self.names, NAME_FIELDS), "features")
