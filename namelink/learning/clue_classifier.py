@@ -15,7 +15,8 @@ log = logging.getLogger(__name__)
 
 # Together these bound the size of a model, whatever the size of its training data.
 MAX_CLUES = 1 << 18
-MAX_LABELS = 1000
+MAX_LABELS = 10_000
+MAX_PARAMETERS = 1 << 24
 
 
 def train_classifier(examples: DataFrame, label: str, path: str) -> None:
@@ -24,7 +25,8 @@ def train_classifier(examples: DataFrame, label: str, path: str) -> None:
     labels = sorted(collect_bounded(examples.select(label).distinct(), MAX_LABELS, "set of labels")[0].to_pylist())
     part = None
     if len(labels) > 1:
-        counter = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_CLUES, binary=True)
+        n_clues = min(MAX_CLUES, MAX_PARAMETERS // len(labels))
+        counter = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=n_clues, binary=True)
         numbered = examples.select("clues", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"))
         part = folder.new_part()
         Pipeline(stages=[counter, NaiveBayes(smoothing=0.1)]).fit(numbered).save(f"{folder.path}/{part}")

@@ -7,6 +7,7 @@ from namelink.functions.text import characters
 from namelink.learning import clue_classifier
 from namelink.learning.judgements import is_held_out
 from namelink.operators.sizing import spread
+from namelink.sources.storage import materialize
 
 ROLES = ("province", "city", "district", "brand", "trade", "suffix", "other")
 
@@ -22,7 +23,7 @@ def labelled_characters(tagged_names: DataFrame) -> DataFrame:
     sound = f"""array_join(spans.word, '') = company_name
                 AND forall(spans, span -> span.word IS NOT NULL AND span.word_role IN {ROLES})"""
     roles = f"if({sound}, flatten(transform(spans, span -> array_repeat(span.word_role, length(span.word)))), NULL)"
-    names = spread(tagged_names).select(
+    names = spread(tagged_names, "name_id", effort=6).select(
         "name_id", "company_name", is_held_out(F.col("name_id")), F.expr(roles).alias("roles")
     )
     return name_characters(names).withColumn("given_role", F.expr("get(roles, char_no - 1)")).drop("roles")
@@ -40,9 +41,13 @@ def name_characters(names: DataFrame) -> DataFrame:
     )
 
 
-def train_tagger(labelled: DataFrame, path: str) -> None:
-    """Train on the labelled characters that are not held out, and replace the tagger saved at `path`."""
-    clue_classifier.train_classifier(labelled.where("NOT held_out AND given_role IS NOT NULL"), "given_role", path)
+def train_tagger(tagged_names: DataFrame, path: str) -> None:
+    """Train on the distinct sound annotations that are not held out, and replace the tagger saved at `path`."""
+    training = tagged_names.where(~is_held_out(F.col("name_id"))).groupBy("company_name", "spans")
+    labelled = labelled_characters(training.agg(F.min("name_id").alias("name_id"))).where("given_role IS NOT NULL")
+    clue_classifier.train_classifier(
+        materialize(labelled.select("clues", "given_role"), "examples"), "given_role", path
+    )
 
 
 def tag_characters(rows: DataFrame, path: str) -> DataFrame:

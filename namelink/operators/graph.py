@@ -16,7 +16,7 @@ from namelink.sources.storage import materialize
 SLICE_EDGES = 250_000
 
 _JUMPS_PER_PASS = 4
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 8
 
 
 class DisjointSets:

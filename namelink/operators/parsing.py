@@ -1,7 +1,7 @@
 """Parsing names into places, brand, trade, legal suffix and core. All of it is one projection, without a shuffle."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,12 @@ class NameParser:
     def __init__(self, segmenter: Segmenter, gazetteer: Gazetteer, suffixes: Sequence[str]):
         self.segmenter = segmenter
         self.gazetteer = gazetteer
-        self.suffixes = suffixes
+        self._written = [*_ending_steps(suffixes), *_place_steps(segmenter, gazetteer)]
+        self._complete = [*self._written, *_brand_and_trade_steps(), *_inference_steps(gazetteer)]
 
     def written_places(self, names: DataFrame, name: Column | str = "company_name") -> DataFrame:
         """Add the full names of the places that a name states, and as `core` the stem without them."""
-        return _apply(names, name, self._place_steps, COMPOSITION)
+        return _apply(names, name, self._written, COMPOSITION)
 
     def parse(
         self, names: DataFrame, fields: Sequence[str] = NAME_FIELDS, name: Column | str = "company_name"
@@ -48,74 +49,7 @@ class NameParser:
 
         Besides the seven name fields there is `inferred`, which tells whether a place was filled in.
         """
-        return _apply(names, name, [*self._place_steps, *self._brand_and_trade_steps, *self._inference_steps], fields)
-
-    @cached_property
-    def _place_steps(self) -> list[Step]:
-        """Each level takes the first word tagged for it that no higher level took.
-
-        `_marks` spells out the roles in each word's tag with four characters, such as "pc--" for a word that can be
-        a province or a city, so finding a word is a search for a letter. Positions count from 1, and 0 is none.
-        """
-        marks = " || ".join(f"if(contains(tag, '{role}'), '{role[0]}', '-')" for role in (*PLACES, "trade"))
-        steps = [
-            *_ending_steps(self.suffixes),
-            {"_words": self.segmenter.words(F.col("stem"))},
-            {"_tags": self.segmenter.tags(F.col("_words"))},
-            {"_marks": F.expr(f"array_join(transform(_tags, tag -> {marks}), '')")},
-        ]
-        untaken = "'----' || _marks"
-        for level in PLACES:
-            steps.append({f"_{level}_at": F.expr(f"int(instr({untaken}, '{level[0]}') DIV 4)")})
-            untaken = f"overlay({untaken}, '----', 4 * _{level}_at + 1)"
-        words = {level: F.expr(f"nvl(get(_words, _{level}_at - 1), '')") for level in PLACES}
-        full_names = {
-            level: F.coalesce(lookup_in(self.gazetteer.full_names[level])(F.col(level)), level) for level in PLACES
-        }
-        return [
-            *steps,
-            {**words, "_places_at": F.sort_array(F.array(*(f"_{level}_at" for level in PLACES)))},
-            {**full_names, "core": drop_brackets(F.expr(_stem_after("size(_words)")))},
-        ]
-
-    @cached_property
-    def _brand_and_trade_steps(self) -> list[Step]:
-        """Spell the words' roles as a string of p(lace), t(rade) and b(rand), and take the first run of a letter."""
-        role = f"""CASE WHEN array_contains(_places_at, i + 1) THEN 'p'
-                        WHEN substr(_marks, 4 * i + 4, 1) = 't' AND contains({_stem_after("i")}, word) THEN 't'
-                        ELSE 'b' END"""
-
-        def first_run(letter: str) -> Column:
-            start, length = f"instr(_roles, '{letter}')", f"length(regexp_extract(_roles, '{letter}+', 0))"
-            return F.expr(f"array_join(slice(_words, greatest({start}, 1), {length}), '')")
-
-        return [
-            {"_roles": F.expr(f"array_join(transform(_words, (word, i) -> {role}), '')")},
-            {"brand": first_run("b"), "trade": first_run("t")},
-        ]
-
-    @cached_property
-    def _inference_steps(self) -> list[Step]:
-        """A city implies its province. A district implies its only parent, or its first within a stated province.
-
-        `_parents` holds two parallel arrays: the provinces and the cities that have the district.
-        """
-        parents_of = lookup_in(
-            {district: list(zip(*parents)) for district, parents in self.gazetteer.district_parents.items()},
-            "array<array<string>>",
-        )
-        choice = "if(province = '' AND size(_parents[0]) = 1, 0, int(array_position(_parents[0], province)) - 1)"
-        implied_province, implied_city = (f"get(_parents[{level}], {choice})" for level in (0, 1))
-        province = (
-            F.when(F.expr("province != ''"), F.col("province"))
-            .when(F.expr("city != ''"), F.coalesce(lookup_in(self.gazetteer.city_provinces)(F.col("city")), "city"))
-            .otherwise(F.expr(f"nvl({implied_province}, '')"))
-        )
-        inferred = F.expr(f"{implied_city} IS NOT NULL OR (province = '' AND city != '')")
-        return [
-            {"_parents": F.when(F.expr("city = ''"), parents_of(F.col("district")))},
-            {"province": province, "city": F.expr(f"nvl({implied_city}, city)"), "inferred": inferred},
-        ]
+        return _apply(names, name, self._complete, fields)
 
 
 def _ending_steps(suffixes: Sequence[str]) -> list[Step]:
@@ -128,6 +62,70 @@ def _ending_steps(suffixes: Sequence[str]) -> list[Step]:
     ]
 
 
+def _place_steps(segmenter: Segmenter, gazetteer: Gazetteer) -> list[Step]:
+    """Each level takes the first word tagged for it that no higher level took.
+
+    `_marks` spells out the roles in each word's tag with four characters, such as "pc--" for a word that can be
+    a province or a city, so finding a word is a search for a letter. Positions count from 1, and 0 is none.
+    """
+    marks = " || ".join(f"if(contains(tag, '{role}'), '{role[0]}', '-')" for role in (*PLACES, "trade"))
+    steps = [
+        {"_words": segmenter.words(F.col("stem"))},
+        {"_tags": segmenter.tags(F.col("_words"))},
+        {"_marks": F.expr(f"array_join(transform(_tags, tag -> {marks}), '')")},
+    ]
+    untaken = "'----' || _marks"
+    for level in PLACES:
+        steps.append({f"_{level}_at": F.expr(f"int(instr({untaken}, '{level[0]}') DIV 4)")})
+        untaken = f"overlay({untaken}, '----', 4 * _{level}_at + 1)"
+    words = {level: F.expr(f"nvl(get(_words, _{level}_at - 1), '')") for level in PLACES}
+    full_names = {level: F.coalesce(lookup_in(gazetteer.full_names[level])(F.col(level)), level) for level in PLACES}
+    return [
+        *steps,
+        {**words, "_places_at": F.sort_array(F.array(*(f"_{level}_at" for level in PLACES)))},
+        {**full_names, "core": drop_brackets(F.expr(_stem_after("size(_words)")))},
+    ]
+
+
+def _brand_and_trade_steps() -> list[Step]:
+    """Spell the words' roles as a string of p(lace), t(rade) and b(rand), and take the first run of a letter."""
+    role = f"""CASE WHEN array_contains(_places_at, i + 1) THEN 'p'
+                    WHEN substr(_marks, 4 * i + 4, 1) = 't' AND contains({_stem_after("i")}, word) THEN 't'
+                    ELSE 'b' END"""
+
+    def first_run(letter: str) -> Column:
+        start, length = f"instr(_roles, '{letter}')", f"length(regexp_extract(_roles, '{letter}+', 0))"
+        return F.expr(f"array_join(slice(_words, greatest({start}, 1), {length}), '')")
+
+    return [
+        {"_roles": F.expr(f"array_join(transform(_words, (word, i) -> {role}), '')")},
+        {"brand": first_run("b"), "trade": first_run("t")},
+    ]
+
+
+def _inference_steps(gazetteer: Gazetteer) -> list[Step]:
+    """A city implies its province. A district implies its only parent, or its first within a stated province.
+
+    `_parents` holds two parallel arrays: the provinces and the cities that have the district.
+    """
+    parents_of = lookup_in(
+        {district: list(zip(*parents)) for district, parents in gazetteer.district_parents.items()},
+        "array<array<string>>",
+    )
+    choice = "if(province = '' AND size(_parents[0]) = 1, 0, int(array_position(_parents[0], province)) - 1)"
+    implied_province, implied_city = (f"get(_parents[{level}], {choice})" for level in (0, 1))
+    province = (
+        F.when(F.expr("province != ''"), F.col("province"))
+        .when(F.expr("city != ''"), F.coalesce(lookup_in(gazetteer.city_provinces)(F.col("city")), "city"))
+        .otherwise(F.expr(f"nvl({implied_province}, '')"))
+    )
+    inferred = F.expr(f"{implied_city} IS NOT NULL OR (province = '' AND city != '')")
+    return [
+        {"_parents": F.when(F.expr("city = ''"), parents_of(F.col("district")))},
+        {"province": province, "city": F.expr(f"nvl({implied_city}, city)"), "inferred": inferred},
+    ]
+
+
 def _stem_after(n_words: str) -> str:
     """SQL for the stem once each place among its first `n_words` has, in turn, been deleted wherever it occurs."""
     remainder = "stem"
@@ -137,6 +135,12 @@ def _stem_after(n_words: str) -> str:
 
 
 def _apply(names: DataFrame, name: Column | str, steps: list[Step], fields: Sequence[str]) -> DataFrame:
-    worked = reduce(DataFrame.withColumns, steps, names.withColumn("_name", F.coalesce(name, F.lit(""))))
-    kept = [column for column in names.columns if column not in fields]
-    return compute_once(worked, kept, **{field: F.col(field) for field in fields})
+    """Run the steps and add their `fields`. Other input columns are renamed meanwhile, so that no step hides one."""
+    kept = {f"_kept_{number}": column for number, column in enumerate(names.columns) if column not in fields}
+    start = names.select(
+        *(names[column].alias(safe) for safe, column in kept.items()), F.nvl(name, F.lit("")).alias("_name")
+    )
+    restored = [F.col(safe).alias(column) for safe, column in kept.items()]
+    return compute_once(
+        reduce(DataFrame.withColumns, steps, start), restored, **{field: F.col(field) for field in fields}
+    )

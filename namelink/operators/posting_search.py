@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from namelink.functions.compare import SIM_DECIMALS, THRESHOLD_DECIMALS
 from namelink.operators.postings import SLACK
+from namelink.operators.sizing import spread_widely
 from namelink.operators.skew import cut_into_tiles, large_blocks
 
 # A task holds about this many postings of one block from each side.
@@ -25,25 +26,25 @@ _STEP_LEFT_TERMS = 1500
 _STEP_RIGHT_TERMS = 200_000
 
 
-def oversized_blocks(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(block, n_left, n_right) for the blocks that a search must cut into tiles."""
+def oversized_blocks(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """The `large_blocks` that a search must cut into tiles, if any."""
     return large_blocks(left, right, TILE_ROWS)
 
 
 def search_postings(
     left: DataFrame,
     right: DataFrame,
+    sizes: DataFrame | None,
     threshold: float,
     limit: int | None = None,
     carried: Sequence[str] = (),
-    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """(patent_company, industry_company, cosine) above the threshold, and `carried` columns as left_* and right_*.
 
-    With a `limit`, pairs that cannot be among that many best of their left name may be left out. `sizes` is the
-    result of `oversized_blocks`, if the caller has it already.
+    `sizes` holds the `oversized_blocks`. With a `limit`, pairs that cannot be among that many best of their left
+    name may be left out.
     """
-    left, right = cut_into_tiles(left, right, oversized_blocks(left, right) if sizes is None else sizes)
+    left, right = cut_into_tiles(left, right, sizes)
     columns = ["block", "tile", "company_name", "n_keys", "head", "cut", *carried]
     columns += ["vector.term AS terms", "vector.weight AS weights"]
     postings = left.selectExpr("true AS is_left", *columns).union(right.selectExpr("false", *columns))
@@ -60,7 +61,8 @@ def search_postings(
                 found = [batch[column].take(rows) for column in ("company_name", *carried) for rows in sides]
                 yield pa.record_batch([*found, scores], schema.names)
 
-    return postings.repartition("block", "tile").sortWithinPartitions("block", "tile").mapInArrow(search, schema)
+    gathered = postings.repartition("block", "tile") if sizes is None else spread_widely(postings, "block", "tile")
+    return gathered.sortWithinPartitions("block", "tile").mapInArrow(search, schema)
 
 
 class _Probes(NamedTuple):

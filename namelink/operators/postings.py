@@ -75,7 +75,7 @@ def exception_postings(left: DataFrame, right: DataFrame, exception: str) -> lis
         for side, flag in ((left, True), (right, False))
     ]
     wanted = settle(terms[0].union(terms[1]).distinct())
-    if wanted.isEmpty():
+    if wanted is None:
         return []
 
     def needed(postings: DataFrame, condition: str) -> DataFrame:

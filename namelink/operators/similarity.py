@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, reported_sim
 from namelink.operators.posting_search import oversized_blocks, search_postings
 from namelink.operators.postings import Sides, exception_postings, side_by_side, subset_postings, term_postings
-from namelink.operators.skew import lookup_join, top_per_key
+from namelink.operators.skew import crowded_blocks, lookup_join, top_per_key
 from namelink.sources.storage import materialize
 
 DEFAULT_CANDIDATES = 10
@@ -51,10 +51,11 @@ def nearest_pairs(
 def _search(assignees: DataFrame, registry: DataFrame, threshold: float, limit: int | None, reach: float) -> DataFrame:
     left, right = (term_postings(side.select("company_name", "vector"), reach) for side in (assignees, registry))
     sizes = oversized_blocks(left, right)
-    crowded = sizes.where(f"least(n_left, n_right) > {CROWDED_POSTINGS}").select("block")
-    if not crowded.isEmpty():
-        (left, right), sizes = _split_crowded((left, right), crowded, threshold, limit), None
-    pairs = search_postings(left, right, threshold, limit, sizes=sizes)
+    crowded = crowded_blocks(sizes, CROWDED_POSTINGS)
+    if crowded is not None:
+        left, right = _split_crowded((left, right), crowded, threshold, limit)
+        sizes = oversized_blocks(left, right)
+    pairs = search_postings(left, right, sizes, threshold, limit)
     return pairs.select("patent_company", "industry_company", reported_sim("cosine").alias("sim"))
 
 

@@ -32,7 +32,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within the session's broadcast limit. It must be no larger than the tables it reads."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def as_table(rows: DataFrame) -> DataFrame:
@@ -45,14 +45,24 @@ def as_table(rows: DataFrame) -> DataFrame:
     return materialize(rows, "rows")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a modest input among the cores before costly work per row. Large inputs are already well divided."""
+def spread(rows: DataFrame, *keys: str, effort: float = 1) -> DataFrame:
+    """Share a modest input among the cores before costly work per row. Large inputs are already well divided.
+
+    `effort` is the work per row, relative to cutting one name into words.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     if size > cores * _MAX_TASK_BYTES:
         return rows
     # With the keys named only once, Spark would drop this shuffle after an aggregate on them and merge the tasks.
-    return rows.repartition(max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES))), *keys, *keys)
+    return rows.repartition(max(1, min(cores, math.ceil(size * effort / _MIN_TASK_BYTES))), *keys, *keys)
+
+
+def spread_widely(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the session's full number of tasks, for rows that cause far more work than their size suggests."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, _sql_settings(rows).numShufflePartitions())
+    return rows.repartition(n_tasks, *keys)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -63,12 +73,12 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for repeated use: in memory if it turns out small, else as a scratch table."""
+def settle(summary: DataFrame) -> DataFrame | None:
+    """Compute a summary for repeated use: in memory if it is small, else as a scratch table. None if it is empty."""
     head = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if head.num_rows > MAX_LOCAL_ROWS:
         return materialize(summary, "summary")
-    return summary.sparkSession.createDataFrame(head)
+    return summary.sparkSession.createDataFrame(head) if head.num_rows else None
 
 
 def compute_once(rows: DataFrame, keep: list[Column | str], **columns: Column) -> DataFrame:
@@ -79,3 +89,7 @@ def compute_once(rows: DataFrame, keep: list[Column | str], **columns: Column) -
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*keep, F.inline(F.array(computed)))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import compatible
-from namelink.operators.sizing import as_table, fits_broadcast, is_small, settle
+from namelink.operators.sizing import as_table, fits_broadcast, is_small, settle, spread_widely
 
 # A lookup sends about this many rows of one key to a task.
 ROWS_PER_SALT = 200_000
@@ -44,7 +44,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    if salts.isEmpty():
+    if salts is None:
         return rows.join(table, keys, how)
     salts = F.broadcast(salts.select(F.struct(*keys).alias("_key"), "_salts"))
 
@@ -55,13 +55,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
-    """The values of `block` with more than `tile_rows` rows on a side, as estimated from a sample.
+def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int, exact: bool = False) -> DataFrame | None:
+    """The values of `block` with more than `tile_rows` rows on a side, if any, going by a sample unless `exact`.
 
     Each comes with its `n_left` and `n_right`, and the `_height` and `_width` of the grid of tiles that it needs.
     """
     sides = left.selectExpr("block", "true AS is_left").union(right.selectExpr("block", "false"))
-    sample, rate = _sample_for(sides, tile_rows)
+    sample, rate = (sides, 1.0) if exact else _sample_for(sides, tile_rows)
     return settle(
         sample.groupBy("block")
         .agg(F.expr(f"count_if(is_left) / {rate}D AS n_left"), F.expr(f"count_if(NOT is_left) / {rate}D AS n_right"))
@@ -74,13 +74,21 @@ def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame
     )
 
 
-def cut_into_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crowded_blocks(sizes: DataFrame | None, min_rows: int) -> DataFrame | None:
+    """Those of the `large_blocks` that have more than `min_rows` rows on both sides, if any."""
+    if sizes is None:
+        return None
+    crowded = sizes.where(f"least(n_left, n_right) > {min_rows}").select("block")
+    return None if crowded.isEmpty() else crowded
+
+
+def cut_into_tiles(left: DataFrame, right: DataFrame, sizes: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Add a `tile` to both sides, such that two rows of one `block` meet in exactly one tile of bounded size.
 
     Each of the `large_blocks` becomes a grid: a left row lies in one of its rows and is copied along it, and a right
     row in one of its columns.
     """
-    if sizes.isEmpty():
+    if sizes is None:
         return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0))
     grids = sizes.select("block", "_height", "_width")
 
@@ -103,17 +111,17 @@ def block_join(
     the sides go by the aliases `l` and `r`.
     """
     sizes = large_blocks(left, right, TILE_ROWS)
-    crowded = sizes.where(f"least(n_left, n_right) > {TILE_ROWS / 4}").select("block")
-    if wildcards and not crowded.isEmpty():
+    if wildcards and (crowded := crowded_blocks(sizes, TILE_ROWS // 4)) is not None:
         left = _divide_blocks(left, crowded, wildcards, if_filled="empty", if_empty=["any"])
         right = _divide_blocks(right, crowded, wildcards, if_filled="any", if_empty=["any", "empty"])
         sizes = large_blocks(left, right, TILE_ROWS)
     left, right = cut_into_tiles(left, right, sizes)
-    conditions = [
-        F.expr("l.block = r.block AND l.tile = r.tile"), *(compatible("l", "r", [name]) for name in wildcards)
-    ]
+    if sizes is not None:
+        left, right = (spread_widely(side, "block", "tile") for side in (left, right))
+    same_tile = F.expr("l.block = r.block AND l.tile = r.tile")
+    agreements = [compatible("l", "r", [name]) for name in wildcards]
     # Spark underestimates exploded rows, so it is told not to broadcast them.
-    joined = left.alias("l").join(right.hint("merge").alias("r"), conditions)
+    joined = left.alias("l").join(right.hint("merge").alias("r"), [same_tile, *agreements])
     return joined if condition is None else joined.where(condition)
 
 
@@ -143,14 +151,10 @@ def repeat_rows(rows: DataFrame, count: str, max_count: int) -> DataFrame:
     share = 1
     while share * MAX_COPIES < max_count:
         share *= MAX_COPIES
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     while share > 1:
-        rows = (
-            rows.withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {share}L))"))
-            .withColumn(count, F.expr(f"least({count} - _done, {share}L)"))
-            .repartition(cores, *rows.columns, "_done")
-            .drop("_done")
-        )
+        shares = rows.withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {share}L))"))
+        shares = shares.withColumn(count, F.expr(f"least({count} - _done, {share}L)"))
+        rows = spread_widely(shares, *shares.columns).drop("_done")
         share //= MAX_COPIES
     return rows.withColumn(count, F.expr(f"explode(sequence(1L, {count}))")).drop(count)
 

@@ -40,7 +40,7 @@ def with_vector(names: DataFrame, terms: Column, model: DataFrame) -> DataFrame:
     """
     keys = names.columns
     counted = (
-        spread(names, *keys)
+        spread(names, *keys, effort=2)
         .withColumn("_terms", terms)
         .selectExpr("*", "explode_outer(array_distinct(_terms)) AS term")
         .selectExpr(*keys, "term", "size(_terms) - size(array_remove(_terms, term)) AS term_count")

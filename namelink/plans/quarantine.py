@@ -18,12 +18,11 @@ class Screening:
 
 
 def quarantine_records(registry: DataFrame, patents: DataFrame, folder: str) -> tuple[Screening, Screening]:
-    """Overwrite `registry` and `patents` in a quarantine folder with the unusable rows of each source."""
+    """Write each source's unusable rows to the new folders `registry` and `patents` within a quarantine folder."""
     require_columns(registry, "company_id bigint, company_name string", "registry")
     require_columns(patents, "patent_id bigint, chr_assigneetype string, chr_assignee string", "patent table")
-    return _set_aside(
-        screen_registry(registry), f"{folder}/registry"
-    ), _set_aside(screen_patents(patents), f"{folder}/patents")
+    screened = {"registry": screen_registry(registry), "patents": screen_patents(patents)}
+    return tuple(_set_aside(rows, f"{folder}/{source}") for source, rows in screened.items())
 
 
 def count_rejections(registry: Screening, patents: Screening) -> DataFrame:
@@ -37,6 +36,6 @@ def count_rejections(registry: Screening, patents: Screening) -> DataFrame:
 
 
 def _set_aside(screened: DataFrame, path: str) -> Screening:
-    screened.where("reason IS NOT NULL").write.parquet(path, mode="overwrite")
+    screened.where("reason IS NOT NULL").write.parquet(path)
     rejected = screened.sparkSession.read.schema(screened.schema).parquet(path)
     return Screening(screened.where("reason IS NULL").drop("reason"), rejected)

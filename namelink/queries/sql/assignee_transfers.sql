@@ -10,8 +10,8 @@ publications AS (
 )
 SELECT *,
     CASE WHEN EXISTS (
-        SELECT 1 FROM similar_names WHERE name_a = old_name AND name_b = new_name AND clash IS NULL
-    ) THEN 'respelled'
+             SELECT 1 FROM similar_names WHERE name_a = old_name AND name_b = new_name AND clash IS NULL
+         ) THEN 'respelled'
          WHEN EXISTS (
              SELECT 1 FROM registry_name_history a JOIN registry_name_history b USING (company_id)
              WHERE a.company_name = replace(old_name, ' ', '') AND b.company_name = replace(new_name, ' ', '')

@@ -6,10 +6,12 @@ WITH completed AS (
             FROM gazetteer
             WHERE map_name = 'city_province_map' AND map_key = p.city AND map_value != ''
         ) AS of_city,
-        (SELECT min([i.province, i.city]) FROM district_index i
-         WHERE p.city = '' AND i.district = p.district AND if(
-             p.province = '', i.n_parents = 1, i.province = p.province
-         )) AS parent
+        (
+            SELECT min([i.province, i.city])
+            FROM district_index i
+            WHERE p.city = '' AND i.district = p.district
+                AND if(p.province = '', i.n_parents = 1, i.province = p.province)
+        ) AS parent
     FROM stem_parts p
 )
 SELECT name,

@@ -60,3 +60,9 @@ def test_the_first_listed_legal_form_wins(spark):
     suffixes = ["股份有限公司", "有限公司", "控股有限公司", "(有限合伙)", "", "公司"]
     names = frame(spark, "company_name string", [row[0] for row in table(SPLIT)])
     assert_same_rows(split_legal_form(names, suffixes), table(SPLIT))
+
+
+def test_other_columns_pass_through_unchanged(spark, odd_dir):
+    names = frame(spark, "title string, city string, stem int", [("深圳星河公司", "as registered", 1)])
+    parsed = Workspace.of(spark, odd_dir).parser.parse(names, ["core"], name="title")
+    assert_same_rows(parsed, [("深圳星河公司", "as registered", 1, "星河")])
