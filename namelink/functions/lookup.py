@@ -5,6 +5,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ def longest_word_pattern(words: Iterable[str]) -> str:
 
 def _continuations(words: list[str]) -> str:
     """Match the longest of the sorted `words`, the first of which may be empty."""
+    if shared := commonprefix(words):
+        return "".join(map(_escape, shared)) + _continuations([word[len(shared) :] for word in words])
     branches = [
         (_escape(first), _continuations([word[1:] for word in group]))
         for first, group in itertools.groupby(filter(None, words), key=lambda word: word[0])

@@ -151,7 +151,7 @@ def _word_ends(text: str, start: int, prefixes: Mapping[str, bool]) -> list[int]
 def _join_unknown(pieces: list[str], prefixes: Mapping[str, bool]) -> list[str]:
     words, joining = [], False
     for piece in pieces:
-        unknown_han = not prefixes.get(piece) and "一" <= piece <= "鿿"
+        unknown_han = not prefixes.get(piece) and "\u4e00" <= piece <= "\u9fff"
         if unknown_han and joining:
             words[-1] += piece
         else:

@@ -1,11 +1,12 @@
 """Cleaning of names and the terms that similarity is scored on."""
 
+import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HAN = r"[一-鿿]"
+HAN = r"[\u4e00-\u9fff]"
 
 # Characters that carry no meaning in a name: ASCII punctuation except the backslash, and common wide symbols.
 IGNORED_CHARACTERS = string.punctuation.replace("\\", "") + "，。、【】“”：；（）《》‘’？！⑦℃￥＄º"
@@ -39,14 +40,25 @@ def drop_trailing_note(text: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"\([^(]*\)\z", ""), r"（[^（]*）\z", "")
 
 
+def drop_punctuation(text: Column | str) -> Column:
+    """Remove the characters that carry no meaning in a name."""
+    return F.regexp_replace(text, f"[{re.escape(IGNORED_CHARACTERS)}]", "")
+
+
+def spell_digits(text: Column | str) -> Column:
+    """Replace ASCII digits, one by one, with Chinese numerals."""
+    return F.translate(text, string.digits, NUMERALS)
+
+
 def normalize_name(name: Column | str) -> Column:
     """The normal form of a name: no spaces, trailing note or punctuation, in upper case, with Chinese numerals.
 
     A null name gives ''.
     """
     name = F.coalesce(name, F.lit(""))
-    cleaned = F.translate(drop_trailing_note(drop_spaces(name)), string.digits + IGNORED_CHARACTERS, NUMERALS)
-    return F.when(name.rlike(rf"\A{HAN}*+\z"), name).otherwise(F.upper(cleaned))
+    cleaned = spell_digits(F.upper(drop_punctuation(drop_trailing_note(drop_spaces(name)))))
+    # Most names are Han characters only, and those are in normal form already.
+    return F.when(name.rlike(rf"\A{HAN}*+\z"), name).otherwise(cleaned)
 
 
 def index_terms(words: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from namelink.operators.sizing import collect_bounded
 from namelink.sources.state import StateFolder
+from namelink.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +21,22 @@ MAX_PARAMETERS = 1 << 24
 
 
 def train_classifier(examples: DataFrame, label: str, path: str) -> None:
-    """Train on rows with non-empty `clues` and a non-null `label` column, and replace the model saved at `path`."""
+    """Train on rows with non-empty `clues` and a non-null `label` column, and replace the model saved at `path`.
+
+    Equal examples weigh the square root of their number: a very frequent name is learned well, but cannot drown out
+    all others.
+    """
     folder = StateFolder(examples.sparkSession, path)
+    examples = materialize(examples.groupBy("clues", label).agg(F.sqrt(F.count("*")).alias("weight")), "examples")
     labels = sorted(collect_bounded(examples.select(label).distinct(), MAX_LABELS, "set of labels")[0].to_pylist())
     part = None
     if len(labels) > 1:
         n_clues = min(MAX_CLUES, MAX_PARAMETERS // len(labels))
         counter = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=n_clues, binary=True)
-        numbered = examples.select("clues", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"))
+        pipeline = Pipeline(stages=[counter, NaiveBayes(smoothing=0.1, weightCol="weight")])
         part = folder.new_part()
-        Pipeline(stages=[counter, NaiveBayes(smoothing=0.1)]).fit(numbered).save(f"{folder.path}/{part}")
+        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
+        pipeline.fit(numbered).save(f"{folder.path}/{part}")
     folder.commit({"labels": labels, "classifier": part})
 
 

@@ -9,11 +9,10 @@ from namelink.functions.text import normalize_name
 from namelink.learning import clue_classifier
 from namelink.learning.judgements import is_held_out
 from namelink.operators.sizing import compute_once, spread
-from namelink.sources.storage import materialize
 
 
 def sector_examples(registry: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """(company_id, industry_code, held_out, words, clues) for each company whose normal form is not empty.
+    """(company_id, industry_code, held_out, clues) for each company whose normal form is not empty.
 
     Places say nothing about a sector and are left out. Of an untagged word only the ending counts, since that is
     where a trade missing from the lexicon follows the brand. Every name has the empty clue, so none is without.
@@ -26,19 +25,16 @@ def sector_examples(registry: DataFrame, segmenter: Segmenter) -> DataFrame:
         .where("size(words) > 0")
         .withColumn("tags", segmenter.tags(F.col("words")))
         .withColumn("clues", F.expr(f"array_union(array(''), zip_with(words, tags, (word, tag) -> {clue}))"))
-        .drop("tags")
+        .drop("words", "tags")
     )
 
 
 def train_sector_model(examples: DataFrame, path: str) -> None:
-    """Train on the examples that have a code and are not held out, and replace the model saved at `path`.
-
-    A name counts once per code, so that one registered very often cannot outweigh all others.
-    """
-    coded = examples.where("NOT held_out AND industry_code IS NOT NULL").drop("company_id").distinct()
-    clue_classifier.train_classifier(materialize(coded, "examples"), "industry_code", path)
+    """Train on the examples that have a code and are not held out, and replace the model saved at `path`."""
+    coded = examples.where("NOT held_out AND industry_code IS NOT NULL")
+    clue_classifier.train_classifier(coded, "industry_code", path)
 
 
 def predict_sectors(examples: DataFrame, path: str) -> DataFrame:
     """Add the saved model's `predicted_code`."""
-    return clue_classifier.classify(examples.drop("words"), path, "predicted_code")
+    return clue_classifier.classify(examples, path, "predicted_code")

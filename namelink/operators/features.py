@@ -12,8 +12,7 @@ from namelink.functions.text import normalize_name
 from namelink.operators.parsing import NameParser
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import with_vector
-from namelink.session import concurrently
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize_all
 
 FEATURE_SCHEMA = (
     "company_name string, vector array<struct<term: string, weight: double>>, "
@@ -39,8 +38,7 @@ class Featurizer:
 
     def store(self, *name_tables: DataFrame) -> list[DataFrame]:
         """Featurize several tables of names at the same time, each into a scratch table."""
-        steps = (lambda names=names: materialize(self.featurize(names), "features") for names in name_tables)
-        return concurrently(self.model.sparkSession, *steps)
+        return materialize_all([self.featurize(names) for names in name_tables], "features")
 
 
 def feature_terms(features: DataFrame) -> DataFrame:

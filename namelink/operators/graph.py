@@ -46,7 +46,7 @@ def count_slices(edges: DataFrame) -> int:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for the string nodes of the edges (a, b). Nodes share a root exactly if they are connected.
 
-    Each task contracts the neighbourhoods in its slice of the graph. A node seen by several tasks ties their roots
+    Each task unites the neighbourhoods in its slice of the graph. A node seen by several tasks ties their roots
     together, and those ties form a much smaller graph for the next pass.
     """
     levels = []
@@ -54,10 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges, "edges")
         n_slices = count_slices(edges)
         if n_slices == 1:
-            return compose_roots([*levels, _contract(edges.repartition(1))])
+            # What is left has been counted, and fits one slice.
+            return compose_roots([*levels, _local_roots(edges.repartition(1))])
         arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         # Ranges rather than hashes: they keep a neighbourhood together, yet split that of a hub.
-        local = _contract(arcs.repartitionByRange(2 * n_slices, F.crc32("a"), "b"))
+        local = _local_roots(arcs.repartitionByRange(2 * n_slices, F.crc32("a"), "b"))
         roots = materialize(local.groupBy("node").agg(F.expr("min(struct(crc32(root), root)).root AS root")), "roots")
         levels.append(roots)
         ties = lookup_join(local.toDF("node", "a"), roots.toDF("node", "b"), "node")
@@ -74,8 +75,8 @@ def compose_roots(levels: list[DataFrame]) -> DataFrame:
     return final
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(edges: DataFrame) -> DataFrame:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = DisjointSets()
         for batch in batches:
             for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
@@ -84,11 +85,10 @@ def _contract(edges: DataFrame) -> DataFrame:
                     # A scrambled order makes long chains of similar names shrink as fast as any other shape.
                     sets.attach(*sorted(roots, key=lambda node: (zlib.crc32(node.encode()), node), reverse=True))
         nodes = list(sets.parents)
-        yield pa.record_batch(
-            [pa.array(nodes, pa.string()), pa.array(map(sets.find, nodes), pa.string())], ["node", "root"]
-        )
+        columns = {"node": nodes, "root": [sets.find(node) for node in nodes]}
+        yield pa.record_batch(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
 
-    return materialize(edges.mapInArrow(contract, "node string, root string"), "roots")
+    return materialize(edges.mapInArrow(unite, "node string, root string"), "roots")
 
 
 def follow_to_end(successors: DataFrame) -> DataFrame:
@@ -155,6 +155,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             )
         )
 
+    # Scores are kept at a mean of 1, and scaled to a sum of 1 at the end.
     scores = nodes.selectExpr("node", "degree", "1D AS score", "1D AS earlier")
     momenta = _chebyshev_momenta(damping)
     while True:

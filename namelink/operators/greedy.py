@@ -8,6 +8,7 @@ slice. Undecided links wait for the next pass. Few names have links outside thei
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +79,8 @@ def _sweep(edges: DataFrame, decide: Callable[[pa.Table], pa.Table], schema: str
 
     def in_turn(table: pa.Table) -> pa.Table:
         turns = pa.Table.from_struct_array(table["turn"].combine_chunks())
-        order = turns.append_column("row", [range(len(turns))]).sort_by(
-            [(name, "ascending") for name in turns.schema.names]
-        )
-        return decide(table.take(order["row"]).drop_columns("slice"))
+        order = pc.sort_indices(turns, [(name, "ascending") for name in turns.column_names])
+        return decide(table.take(order).drop_columns("slice"))
 
     return materialize(sliced.groupBy("slice").applyInArrow(in_turn, schema), "decisions"), n_slices == 1
 

@@ -13,7 +13,7 @@ from namelink.operators.postings import exception_postings, side_by_side, term_p
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
 from namelink.operators.sizing import compute_once, fits_broadcast
 from namelink.operators.skew import block_join
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize, materialize_all
 
 PAIR = ["patent_company", "industry_company"]
 MATCH_COLUMNS = [*PAIR, "sim"]
@@ -50,9 +50,10 @@ def link_normal_forms(
 
     def parsed_again(features: DataFrame) -> DataFrame:
         vectors = features.select("company_name", "vector", F.struct(*COMPOSITION).alias("written"))
-        return materialize(parser.parse(vectors, COMPOSITION, normalize_name("company_name")), "features")
+        return parser.parse(vectors, COMPOSITION, normalize_name("company_name"))
 
-    pairs = _link(parsed_again(assignees), parsed_again(registry), threshold, carried=["written"])
+    sides = materialize_all([parsed_again(assignees), parsed_again(registry)], "features")
+    pairs = _link(*sides, threshold, carried=["written"])
     return pairs.select(*MATCH_COLUMNS, (~compatible("patent.written", "industry.written")).alias("recovered"))
 
 
@@ -78,20 +79,15 @@ def _link(
     """
     left, right = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
     by_core = _filed_by_core(left, right), _filed_by_core(right, left)
-    by_term = (
-        term_postings(side, threshold).selectExpr(*side.columns, "block", "block AS term") for side in (left, right)
-    )
-    filed = side_by_side(by_core, *exception_postings(*by_term, "core = ''"))
-    met_once = F.expr("l.term IS NULL OR l.term = get(array_intersect(l.vector.term, r.vector.term), 0)")
+    by_term = exception_postings(_filed_by_term(left, threshold), _filed_by_term(right, threshold), "core = ''")
+    candidates = block_join(*side_by_side(by_core, *by_term), F.expr(condition), wildcards=PLACES)
     kept = [
-        column
-        for alias, side in (("l", "patent"), ("r", "industry"))
-        for column in (
-            F.col(f"{alias}.company_name").alias(f"{side}_company"),
-            F.struct(*(f"{alias}.{name}" for name in ("core", *carried))).alias(side),
-        )
+        F.col("l.company_name").alias("patent_company"),
+        F.col("r.company_name").alias("industry_company"),
+        F.struct("l.core", *(f"l.{name}" for name in carried)).alias("patent"),
+        F.struct("r.core", *(f"r.{name}" for name in carried)).alias("industry"),
     ]
-    candidates = block_join(*filed, F.expr(condition), wildcards=PLACES)
+    met_once = F.expr("l.term IS NULL OR l.term = get(array_intersect(l.vector.term, r.vector.term), 0)")
     scored = compute_once(candidates, kept, cosine=F.when(met_once, cosine("l", "r")))
     return scored.where(exceeds("cosine", threshold)).withColumn("sim", reported_sim("cosine"))
 
@@ -101,3 +97,7 @@ def _filed_by_core(features: DataFrame, others: DataFrame) -> DataFrame:
     if fits_broadcast(others) and not fits_broadcast(features):
         features = features.join(F.broadcast(others.select("core")), "core", "left_semi")
     return features.where("core != '' AND size(vector) > 0").selectExpr("*", "core AS block", "string(NULL) AS term")
+
+
+def _filed_by_term(features: DataFrame, threshold: float) -> DataFrame:
+    return term_postings(features, threshold).selectExpr(*features.columns, "block", "block AS term")

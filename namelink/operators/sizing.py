@@ -16,7 +16,8 @@ MAX_LOCAL_ROWS = 20_000
 
 _SCAN_NODES = {"Project", "Filter", "SubqueryAlias", "LogicalRelation", "HiveTableRelation", "LocalRelation"}
 _MIN_TASK_BYTES = 768 << 10
-_MAX_TASK_BYTES = 128 << 20
+_MAX_TASK_BYTES = 32 << 20
+_MIN_PARTITION_BYTES = 2 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -65,6 +66,12 @@ def spread_widely(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys)
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the tables are too small to fill them."""
+    needed = math.ceil(sum(map(input_bytes, tables)) / _MIN_PARTITION_BYTES)
+    return max(1, min(needed, _sql_settings(tables[0]).numShufflePartitions()))
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that is small by nature, such as a dictionary; an error if it is not."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from namelink.sources.state import StateFolder
 
 log = logging.getLogger(__name__)
 
+OUTPUT_TABLES = ("registry_features", "assignee_features", "matches")
+
 _REPORT_SCHEMA = pa.schema({"stage": pa.string(), "made_in_attempt": pa.int32(), "n_items": pa.int64()})
 
 
@@ -31,42 +34,38 @@ def run_linkage(
 ) -> DataFrame:
     """Train, vectorise both sides and match; return (stage, made_in_attempt, n_items).
 
-    The tables `registry_features`, `assignee_features` and `matches` go to `database`, which is created inside
-    `run_folder` if it is missing. A journal there records each stage once its output is complete. Another call with
-    the same arguments reuses recorded stages and makes the others anew, whatever a stopped attempt left behind.
-    `check` sees each new output before it is recorded, and can stop the run by raising.
+    The OUTPUT_TABLES go to `database`, which is created inside `run_folder` if it is missing. A journal there records
+    each stage once its output is complete. Another call with the same arguments reuses recorded stages and makes the
+    others anew, whatever a stopped attempt left behind. `check` sees each new output before it is recorded, and can
+    stop the run by raising.
     """
+    if resources.corpus is None:
+        raise ValueError("A run trains its model, so its resources must name a corpus")
+    training = resources.corpus, resources.lexicon, resources.model
+    inputs = [patent_table, registry_table, *training, resources.gazetteer, resources.suffixes]
+    journal = _Journal(spark, f"{run_folder}/journal", [*inputs, database, threshold, n_candidates])
     catalog.create_database(spark, database, f"{run_folder}/tables")
-    registry, assignees, matches = (
-        f"{database}.{name}" for name in ("registry_features", "assignee_features", "matches")
-    )
-    stages: dict[str, tuple[Callable[[], DataFrame], Callable[[], DataFrame | None]]] = {
+    registry, assignees, matches = (f"{database}.{name}" for name in OUTPUT_TABLES)
+
+    # For each stage: how to make its output, and how to find that output again.
+    stages = {
         "train_tfidf_model": (
-            lambda: term_model.train_model(
-                spark, resources.corpus, resources.lexicon, resources.model, resources.tokenizer
-            ),
-            lambda: term_model.load_model(
-                spark, resources.model
-            ) if term_model.has_model(spark, resources.model) else None,
+            partial(term_model.train_model, spark, *training, resources.tokenizer),
+            partial(_reopen_model, spark, resources.model),
         ),
         "vectorize_registry": (
-            lambda: linkage.vectorize_registry(spark, registry_table, registry, resources),
-            lambda: _reopen(spark, registry, "orc"),
+            partial(linkage.vectorize_registry, spark, registry_table, registry, resources),
+            partial(_reopen_table, spark, registry, "orc"),
         ),
         "vectorize_assignees": (
-            lambda: linkage.vectorize_assignees(spark, patent_table, assignees, resources),
-            lambda: _reopen(spark, assignees, "orc"),
+            partial(linkage.vectorize_assignees, spark, patent_table, assignees, resources),
+            partial(_reopen_table, spark, assignees, "orc"),
         ),
         "match_feature_tables": (
-            lambda: linkage.match_feature_tables(spark, assignees, registry, matches, threshold, n_candidates),
-            lambda: _reopen(spark, matches, "parquet"),
+            partial(linkage.match_feature_tables, spark, assignees, registry, matches, threshold, n_candidates),
+            partial(_reopen_table, spark, matches, "parquet"),
         ),
     }
-
-    paths = [resources.corpus, resources.lexicon, resources.gazetteer, resources.suffixes, resources.model]
-    journal = _Journal(
-        spark, f"{run_folder}/journal", [patent_table, registry_table, database, *paths, threshold, n_candidates]
-    )
     report = []
     for stage, (make, reopen) in stages.items():
         output = reopen() if stage in journal.finished else None
@@ -106,11 +105,15 @@ class _Journal:
         self.finished = finished
 
 
-def _reopen(spark: SparkSession, table: str, file_format: str) -> DataFrame | None:
+def _reopen_model(spark: SparkSession, path: str) -> DataFrame | None:
+    return term_model.load_model(spark, path) if term_model.has_model(spark, path) else None
+
+
+def _reopen_table(spark: SparkSession, table: str, file_format: str) -> DataFrame | None:
     """A finished table, entered into the catalog again if that did not outlive the session; None if it is gone."""
     location = catalog.table_location(spark, table)
     if not storage.exists(spark, location):
         return None
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.catalog.createTable(
-        table, location, file_format
-    )
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, file_format)
+    return spark.table(table)

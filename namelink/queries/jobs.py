@@ -1,10 +1,13 @@
 """The whole jobs, run on a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.operators.features import feature_terms
 from namelink.plans import linkage, quarantine, term_model
+from namelink.session import concurrently
 from namelink.sources import tables
 from namelink.sources.text_files import write_name_list
 from namelink.workspace import Workspace
@@ -45,9 +48,12 @@ def link_name_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link two lists of names that come as text files, and write the matches as tab-separated text."""
     workspace = Workspace.of(spark, data_dir)
     folder, lines = workspace.new_path("name_files"), workspace.table(tables.NAME_FILES)
-    for name in linkage.NAME_LISTS:
-        write_name_list(lines.where(F.col("list_name") == name), f"{folder}/{name}")
-    return linkage.link_name_files(spark, folder, resources=workspace.resources())
+    exports = [
+        partial(write_name_list, lines.where(F.col("list_name") == name), f"{folder}/{name}")
+        for name in linkage.NAME_LISTS
+    ]
+    resources, *_ = concurrently(spark, workspace.resources, *exports)
+    return linkage.link_name_files(spark, folder, resources=resources)
 
 
 def quarantine_unusable_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from namelink.operators import link_reports, name_reports
 from namelink.operators.features import name_vectors
 from namelink.operators.linking import link, score_pairs
 from namelink.plans.term_model import fit_model
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize_all
 from namelink.sources.tables import REVIEWS
 from namelink.workspace import Workspace
 
@@ -62,10 +62,8 @@ def retrained_model_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = [side.select("company_name", *COMPOSITION) for side in workspace.features]
     documents = sides[0].union(sides[1]).select(normalize_name("company_name").alias("text"))
     trial_model = fit_model(documents, workspace.segmenter, workspace.new_path("trial_model"))
-    assignees, registry = (
-        materialize(name_vectors(side, workspace.segmenter, trial_model), "features") for side in sides
-    )
-    return link_reports.compare_links(workspace.links, link(assignees, registry))
+    features = materialize_all([name_vectors(side, workspace.segmenter, trial_model) for side in sides], "features")
+    return link_reports.compare_links(workspace.links, link(*features))
 
 
 def evaluate_link_rule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the queries return, stated in plain DuckDB SQL without any of the shortcuts that make them scale.
 
-Each file defines one relation, named after the file, in terms of the input tables and of other files.
+Each file defines one relation, named after the file, in terms of the input tables and of other files. Those on
+similar names compare nearly all pairs, so they are for samples of a few thousand names only.
 """
 
 import functools

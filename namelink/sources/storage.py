@@ -5,12 +5,14 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namelink.session import concurrently
+
 _SCRATCH_FOLDER = ContextVar("scratch_folder", default=f"namelink-{uuid.uuid4().hex}")
 
 
@@ -125,3 +127,8 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(tables: Sequence[DataFrame], label: str) -> list[DataFrame]:
+    """Materialize several tables at the same time."""
+    return concurrently(tables[0].sparkSession, *(functools.partial(materialize, rows, label) for rows in tables))

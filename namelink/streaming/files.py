@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from namelink.sources.storage import materialize, temporary_scratch
 from namelink.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -16,21 +18,30 @@ class StreamSettings:
 
     Without an `interval`, such as "1 minute", a stream works off the files that have arrived and then stops.
     `max_batch_bytes` bounds a batch, and with it the rows of a hot key that one stateful task can be given.
+    State is divided into `state_partitions`, by default the session's shuffle partitions; each costs every batch a
+    few files, and their number is fixed when the checkpoint is created.
     """
 
     checkpoint: str
     interval: str | None = None
     max_batch_bytes: int = 4 << 30
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, inbox: str, table: str) -> DataFrame:
         """Stream the files under `inbox` with the declared schema of an input table, however old they are."""
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or continue it from its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        # A stream copies the session's settings as it starts, so the session can have its own back at once.
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
     def start_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each batch of new or changed rows and its id. After a crash a batch can come again.
@@ -44,4 +55,4 @@ class StreamSettings:
             with temporary_scratch(spark):
                 handle(materialize(batch, "batch", spark), batch_id)
 
-        return self.start(rows.writeStream.outputMode("update").foreachBatch(run))
+        return self.start(spark, rows.writeStream.outputMode("update").foreachBatch(run))

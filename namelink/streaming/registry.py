@@ -93,7 +93,7 @@ def start_new_name_filings(
         .where(f"published_at >= changed_at AND published_at <= changed_at + INTERVAL {days} DAYS")
         .select("change_id", "patent_id", "published_at", "company_id", "changed_at")
     )
-    return settings.start(hits.writeStream.format("parquet").option("path", make_folder(spark, path)))
+    return settings.start(spark, hits.writeStream.format("parquet").option("path", make_folder(spark, path)))
 
 
 def read_new_name_filings(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ LEXICON = [
     *(f"{word} district" for word in "南山 南山区 天河区 西湖区 朝阳区 孤岛区 新城区".split()),
     *(f"{word} 90 trade" for word in "科技 技术 电子 机械 贸易 深圳锦 C++".split()),
     *(f"{word} n" for word in "有限公司 股份有限公司 集团有限公司 研究院 分公司 经济技术开发区".split()),
-    "　北京 7 provincecity\t",
+    "\u3000北京 7 provincecity\t",
     "商贸 5 n",
     "商贸 ntrade",
     "电子 99999999999999999999",
@@ -91,7 +91,7 @@ NAMES = [
     "Straße 3D打印 C++ Co Ltd",
     "𠮷野𠀀贸易有限公司",
     "ｚ野贸易有限公司",
-    '"云海",\\电子\t公司　',
+    '"云海",\\电子\t公司\u3000',
     "云海\n电子(甲\n乙)",
     "无人知晓",
     "(甲)",
@@ -178,7 +178,7 @@ _FILES = {
     ("registry", "a.csv"): ["\N{BYTE ORDER MARK}名称", *NAMES[:20], "", NAMES[0], f" {NAMES[0]}\t"],
     ("registry", "_名单 b.csv"): ["", NAMES[3], NAMES[33]],
     ("registry", "c.csv"): [NAMES[0]],
-    ("assignee", "d.csv"): [NAMES[0], NAMES[0], NAMES[0], NAMES[10], NAMES[25], NAMES[33], "　"],
+    ("assignee", "d.csv"): [NAMES[0], NAMES[0], NAMES[0], NAMES[10], NAMES[25], NAMES[33], "\u3000"],
     ("other", "e.csv"): ["name", NAMES[0]],
 }
 
@@ -212,7 +212,7 @@ _ANNOTATIONS = [
 ]
 
 _FILE_LINES = [(*file, number, line) for file, lines in _FILES.items() for number, line in enumerate(lines, 1)]
-_CORPUS = [*NAMES[:34], NAMES[0], "", "　", " TCL三六零科技 ", "STRASSE a_b x", "深圳市云海科技有限公司"]
+_CORPUS = [*NAMES[:34], NAMES[0], "", "\u3000", " TCL三六零科技 ", "STRASSE a_b x", "深圳市云海科技有限公司"]
 
 ROWS = {
     tables.REGISTRY: REGISTRY,

@@ -58,3 +58,17 @@ def test_filings_are_found_when_all_changes_arrive_last(spark, odd_dir, tmp_path
         registry.start_new_name_filings(spark, *paths, StreamSettings(f"{tmp_path}/progress")).awaitTermination()
     expected = PlainSql.of(odd_dir).rows("stream_new_name_filings")
     assert_same_rows(registry.read_new_name_filings(spark, paths[2]), expected)
+
+
+def test_a_stream_has_its_own_number_of_state_partitions(spark, odd_dir, tmp_path):
+    odd, usual = Workspace.of(spark, odd_dir), spark.conf.get("spark.sql.shuffle.partitions")
+    odd.table(PATENTS).write.parquet(f"{tmp_path}/inbox")
+    table = patents.catalog_table(spark, f"{tmp_path}/table")
+    settings = StreamSettings(f"{tmp_path}/progress", interval="1 second", state_partitions=3)
+    stream = patents.start_catalog(f"{tmp_path}/inbox", table, odd.parser, settings)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+        stream.processAllAvailable()
+        assert {state.numShufflePartitions for state in stream.recentProgress[0].stateOperators} == {3}
+    finally:
+        stream.stop()

@@ -30,7 +30,7 @@ def segmenter(spark, request, monkeypatch) -> Segmenter:
 
 def test_normal_forms(spark):
     expected = {
-        "星河 科技\t　": "星河科技\t　",
+        "星河 科技\t\u3000": "星河科技\t\u3000",
         "星河科技(有限合伙)": "星河科技",
         "星河(北京)科技": "星河北京科技",
         "甲(乙)(丙)": "甲乙",
@@ -50,7 +50,7 @@ def test_normal_forms(spark):
 
 
 def test_stripping_covers_unicode_white_space(spark):
-    expected = {"\t 甲 乙　 ": "甲 乙", " ": "", "​甲": "​甲"}
+    expected = {"\t\u00a0甲 乙\u3000 ": "甲 乙", " ": "", "\u200b甲": "\u200b甲"}
     assert apply(spark, strip_white_space, expected) == expected
 
 
@@ -94,6 +94,11 @@ def test_word_pattern_agrees_with_trying_every_word(spark):
     assert found == {text: max(words & {text[:1], text[:2], text[:3]}, default="") for text in texts}
 
 
+def test_very_long_lexicon_words(spark):
+    words = ["星" * 3000, "星" * 3000 + "河"]
+    assert apply(spark, Segmenter(dict.fromkeys(words)).words, ["".join(words)]) == {"".join(words): words}
+
+
 def test_lookup_finds_every_key_and_nothing_else(spark):
     entries = {f'键"{number}\\': number for number in range(500)}
     assert apply(spark, lookup_in(entries, "int"), [*entries, "", None]) == {**entries, "": None, None: None}
