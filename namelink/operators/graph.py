@@ -2,10 +2,8 @@
 
 import itertools
 import math
-import zlib
 from collections.abc import Hashable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from namelink.sources.storage import materialize
 SLICE_EDGES = 250_000
 
 _JUMPS_PER_PASS = 4
+_JUMPS_PER_STAR = 2
 _STEPS_PER_PASS = 8
 
 
@@ -44,25 +43,28 @@ def count_slices(edges: DataFrame) -> int:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for the string nodes of the edges (a, b). Nodes share a root exactly if they are connected.
+    """(node, root) for the nodes of the edges (a, b), where the root is the smallest node that can be reached.
 
-    Each task unites the neighbourhoods in its slice of the graph. A node seen by several tasks ties their roots
-    together, and those ties form a much smaller graph for the next pass.
+    Every edge points from its larger end to its smaller. In each pass, a node hands all the nodes it points to over
+    to the smallest of them, and every edge then jumps on along such smallest targets, until only stars are left
+    (after Kiveris et al., 2014). The number of edges never grows, and no task holds a whole neighbourhood.
     """
-    levels = []
+    arcs = materialize(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct(), "arcs")
+    stars = arcs.where("node != root")
     while True:
-        edges = materialize(edges, "edges")
-        n_slices = count_slices(edges)
-        if n_slices == 1:
-            # What is left has been counted, and fits one slice.
-            return compose_roots([*levels, _local_roots(edges.repartition(1))])
-        arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        # Ranges rather than hashes: they keep a neighbourhood together, yet split that of a hub.
-        local = _local_roots(arcs.repartitionByRange(2 * n_slices, F.crc32("a"), "b"))
-        roots = materialize(local.groupBy("node").agg(F.expr("min(struct(crc32(root), root)).root AS root")), "roots")
-        levels.append(roots)
-        ties = lookup_join(local.toDF("node", "a"), roots.toDF("node", "b"), "node")
-        edges = ties.where("a != b").select("a", "b").distinct()
+        lowest = stars.groupBy("node").agg(F.min("root").alias("lowest"))
+        moved = lookup_join(stars.select("node", "root"), lowest, "node").selectExpr(
+            "if(root = lowest, node, root) AS node", "lowest AS root", "root != lowest AS changed"
+        )
+        for _ in range(_JUMPS_PER_STAR):
+            moved = lookup_join(moved, lowest.toDF("root", "lowest"), "root", "left").selectExpr(
+                "node", "nvl(lowest, root) AS root", "changed OR lowest IS NOT NULL AS changed"
+            )
+        stars = materialize(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")), "stars")
+        if stars.where("changed").isEmpty():
+            centres = stars.select("root").union(arcs.where("node = root").select("root"))
+            members = stars.select("node", "root").union(centres.select("root", "root"))
+            return materialize(members.groupBy("node").agg(F.min("root").alias("root")), "roots")
 
 
 def compose_roots(levels: list[DataFrame]) -> DataFrame:
@@ -75,22 +77,6 @@ def compose_roots(levels: list[DataFrame]) -> DataFrame:
     return final
 
 
-def _local_roots(edges: DataFrame) -> DataFrame:
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = DisjointSets()
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                roots = {sets.find(node) for node in ends}
-                if len(roots) == 2:
-                    # A scrambled order makes long chains of similar names shrink as fast as any other shape.
-                    sets.attach(*sorted(roots, key=lambda node: (zlib.crc32(node.encode()), node), reverse=True))
-        nodes = list(sets.parents)
-        columns = {"node": nodes, "root": [sets.find(node) for node in nodes]}
-        yield pa.record_batch(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
-
-    return materialize(edges.mapInArrow(unite, "node string, root string"), "roots")
-
-
 def follow_to_end(successors: DataFrame) -> DataFrame:
     """Follow (node, target), with one row per node, to a target that is no node: (node, target, n_steps).
 
