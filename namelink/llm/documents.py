@@ -23,7 +23,7 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key(*columns: str) -> Column:
     """What tells documents apart: the id, and a hash of the text and any further `columns`. It is never null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text", *columns).alias("content"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *columns).alias("content"))
 
 
 def unused_name(rows: DataFrame) -> str:
