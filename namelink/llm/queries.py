@@ -1,14 +1,52 @@
 """Ready-made reports: each applies one operator, with its production settings, to the documents of a data folder."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm.documents import read_table
+from namelink.llm.decontamination import find_leaks
+from namelink.llm.documents import read_table, whole_text
 from namelink.llm.license_templates import BASE_TEMPLATES
 from namelink.llm.licenses import scan_licenses
+from namelink.llm.mixing import Mix, mix_sources
 from namelink.llm.pseudonyms import pseudonymize
+from namelink.llm.quality import grade_documents, grades_from_labels, train_quality_model
+from namelink.llm.repeats import remove_repeats
+from namelink.llm.secret_examples import starter_findings
+from namelink.llm.secret_scan import redact_secrets, train_secret_model
+from namelink.llm.simhash import near_duplicate_groups
+from namelink.llm.token_counts import count_tokens, tokenizer_path
 
 PSEUDONYM_SECRET_SETTING = "spark.namelink.pseudonym.secret"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with its secrets redacted, how many candidates and secrets it had, and where those stood."""
+    model = train_secret_model(starter_findings(spark))
+    return redact_secrets(read_table(spark, data_dir, "documents"), model, "source").select(
+        "doc_id", "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), "secrets", "text"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated, with the benchmark items in it and the least of their edit distances."""
+    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.distance").alias("min_distance"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and the smallest id reachable over links of up to 2 bits."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +75,40 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeats of 400 bytes or more are removed, and a digest of what it keeps."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the `standard_mix` takes from each document, beside its source's size and target."""
+    return standard_mix(read_table(spark, data_dir, "documents")).usage()
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """Sources in order weigh 3, 1, 2, 3, ... and share 150% of all words. No document is used more than twice."""
+    return mix_sources(docs, lambda _: itertools.cycle([3, 1, 2]), scale=1.5, max_repeats=2)
+
+
+def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER_FILE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from 0 (junk) over 1 (toxic) to 2 (good), and whether it is likely to be good."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, grades_from_labels(read_table(spark, data_dir, "labels")))
+    return grade_documents(docs, model).select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
 def _listed(labels: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
