@@ -120,8 +120,9 @@ def close_paths(left: np.ndarray, right: np.ndarray, depth: int, errors: int, ma
         # Below two nodes with one path each nothing branches any more, so their remaining bits are counted at once.
         single = (frontier[1] - frontier[0] == 1) & (frontier[3] - frontier[2] == 1)
         ends = paths[frontier[[0, 2]][:, single].T]
-        distances = np.bitwise_count(ends[:, 0] ^ ends[:, 1])
-        yield ends[(distances > 0) & (distances <= max_distance)]
+        differing = ends[:, 0] ^ ends[:, 1]
+        on_top, in_all = np.bitwise_count(differing >> np.uint64(32)), np.bitwise_count(differing)
+        yield ends[(in_all > 0) & (in_all <= max_distance) & (on_top <= _budget(max_distance, 32))]
         if single.all():
             continue
         if depth not in ones_before:
