@@ -1,4 +1,4 @@
-"""Small dictionaries as column expressions, usable inside array functions where a join cannot reach."""
+"""Dictionaries and named values as column expressions, usable inside array functions where a join cannot reach."""
 
 import itertools
 import json
@@ -29,6 +29,11 @@ def lookup_in(entries: Mapping[str, object], value_type: str = "string") -> Call
     return lambda key: F.try_element_at(F.get(constant, (F.crc32(key) % len(buckets)).cast("int")), key)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often and in whatever loops it is mentioned."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def longest_word_pattern(words: Iterable[str]) -> str:
     """A Java regular expression for the longest of `words` that starts at the current position.
 

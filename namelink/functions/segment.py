@@ -1,24 +1,27 @@
-"""Cutting text into words with a lexicon."""
+"""Cutting text into words with a lexicon of any size, in the JVM.
+
+The lexicon is a hash table inside the query plan. At each place, the next two characters tell which word lengths are
+worth trying, so the work per character does not grow with the lexicon.
+"""
 
 import math
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from namelink.functions.lookup import longest_word_pattern, lookup_in
-from namelink.functions.text import HAN, index_terms
+from namelink.functions.lookup import let, lookup_in
+from namelink.functions.text import characters, index_terms
 
 Tokenizer = Callable[[Column], Column]
 """Turns a text column into an array of words. Any expression or pandas UDF of that shape will do."""
 
-# Up to this many words are compiled into the query plan; larger lexicons go to Python workers once per executor.
-MAX_COMPILED_WORDS = 50_000
+# Characters that end a clause. Long texts are worked on clause by clause, unless a word contains the character.
+_CLAUSE_ENDS = "，。；、,;. \t\n"
+
+_OTHER, _UNKNOWN_HAN, _ASCII_RUN = range(3)
 
 
 class Segmenter:
@@ -31,14 +34,17 @@ class Segmenter:
 
     def __init__(self, tags: Mapping[str, str | None], tokenizer: Tokenizer | None = None):
         """`tags` holds every lexicon word with its tag, if any; `tokenizer` replaces the default one."""
-        self._tags = {word: tag or "" for word, tag in tags.items()}
-        self._compiled = len(tags) <= MAX_COMPILED_WORDS
-        self._tokenizer = tokenizer or (compiled_tokenizer if self._compiled else broadcast_tokenizer)(self._tags)
+        self._lookup = lookup_in({word: tag or "" for word, tag in tags.items()})
+        self._tokenizer = tokenizer or _longest_match(tags, self.knows)
 
     def words(self, text: Column) -> Column:
         """The words of a text. With the default tokenizer they join to the text again."""
         return self._tokenizer(text)
 
+    def with_words(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+        """Add the words of a text as a column. A segmenter whose vocabulary is a table does this with joins."""
+        return rows.withColumn(output, self.words(text))
+
     def terms(self, text: Column) -> Column:
         """The terms of a text, in order and with repeats."""
         return index_terms(self.words(text))
@@ -53,54 +59,47 @@ class Segmenter:
 
     def tags(self, words: Column) -> Column:
         """The tag of each word in an array."""
-        if self._compiled:
-            return F.transform(words, self.tag)
-        tags = self._broadcast_tags
-        return _each_value(lambda row: [tags.value.get(word, "") for word in row], "array<string>")(words)
+        return F.transform(words, self.tag)
 
-    def refined(self, word_counts: Mapping[str, int], character_counts: Mapping[str, int]) -> "Segmenter":
-        """A segmenter that goes on to cut unknown runs of Han characters into their most probable pieces."""
-        cut, tags, han_run = _unigram_cutter(word_counts, character_counts), self._broadcast_tags, re.compile(f"{HAN}+")
 
-        def pieces(word: str) -> list[str]:
-            return cut(word)["words"] if word not in tags.value and han_run.fullmatch(word) else [word]
+def _longest_match(words: Collection[str], is_word: Callable[[Column], Column]) -> Tokenizer:
+    """The default tokenizer: a fold that moves a cursor over the UTF-8 bytes and notes where each word starts."""
+    sizes_after = _by_opening(words, lambda word: len(word.encode()))
+    size_alone = lookup_in({word: len(word.encode()) for word in words if len(word) == 1}, "int")
+    ends = set(_CLAUSE_ENDS).difference("".join(words))
+    clause = F.lit(f"(?s).[^{re.escape(''.join(sorted(ends)))}]*+" if ends else "(?s).+")
+    beginning = F.expr(f"named_struct('at', 1, 'kind', {_OTHER}, 'starts', CAST(array() AS array<int>))")
 
-        recut = _each_value(lambda words: [piece for word in words for piece in pieces(word)], "array<string>")
-        return Segmenter(self._tags, lambda text: recut(self.words(text)))
+    def cut(data: Column) -> Column:
+        def part(at: Column, size: Column | int) -> Column:
+            return F.substring(data, at, size).cast("string")
 
-    @cached_property
-    def _lookup(self) -> Callable[[Column], Column]:
-        if self._compiled:
-            return lookup_in(self._tags)
-        tags = self._broadcast_tags
-        return _each_value(lambda word: tags.value.get(word), "string")
+        def step(state: Column, _: Column) -> Column:
+            at, last_kind, starts = state["at"], state["kind"], state["starts"]
+            ahead = part(at, 8)
+            character = F.substring(ahead, 1, 1)
+            is_ascii = character.between("0", "9") | character.between("A", "Z") | character.between("a", "z")
 
-    @cached_property
-    def _broadcast_tags(self):
-        return _broadcast(self._tags)
+            def moved(size: Column, kind: Column, opens_word: Column) -> Column:
+                noted = F.when(opens_word, F.concat(starts, F.array(at))).otherwise(starts)
+                return F.struct((at + size).alias("at"), kind.alias("kind"), noted.alias("starts"))
 
+            def take(size: Column) -> Column:
+                kind = F.when(_is_han(character), _UNKNOWN_HAN).when(is_ascii, _ASCII_RUN).otherwise(_OTHER)
+                single = moved(F.octet_length(character), kind, (last_kind == _OTHER) | (last_kind != kind))
+                return F.when(size.isNull(), single).otherwise(moved(size, F.lit(_OTHER), F.lit(True)))
 
-def compiled_tokenizer(words: Iterable[str]) -> Tokenizer:
-    """The default tokenizer as one regular expression, which runs in the JVM."""
-    word = longest_word_pattern(words)
-    pattern = F.lit(f"(?s){word}|[A-Za-z0-9]++|{HAN}(?:(?!{word}){HAN})*+|.")
-    return lambda text: F.regexp_extract_all(text, pattern, 0)
+            fitting = F.filter(sizes_after(F.substring(ahead, 1, 2)), lambda size: is_word(part(at, size)))
+            longest = F.coalesce(F.array_max(fitting), size_alone(character))
+            word_size = F.when((last_kind != _ASCII_RUN) | ~is_ascii, longest)
+            return F.when(at > F.length(data), state).otherwise(let(word_size, take))
 
+        def pieces(state: Column) -> Column:
+            return _between(state["starts"], F.length(data), part)
 
-def broadcast_tokenizer(words: Collection[str]) -> Tokenizer:
-    """The default tokenizer for lexicons too large to compile."""
-    prefixes = _broadcast(_prefixes(words))
-    fallback = re.compile("(?s)[A-Za-z0-9]+|.")
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(data.cast("string"))), beginning, step, pieces)
 
-    def cut(text: str) -> list[str]:
-        pieces, start = [], 0
-        while start < len(text):
-            end = max(_word_ends(text, start, prefixes.value), default=0) or fallback.match(text, start).end()
-            pieces.append(text[start:end])
-            start = end
-        return _join_unknown(pieces, prefixes.value)
-
-    return _each_value(cut, "array<string>")
+    return lambda text: F.flatten(F.transform(F.regexp_extract_all(text, clause, 0).cast("array<binary>"), cut))
 
 
 def most_probable_cut(word_counts: Mapping[str, int]) -> Callable[[Column], Column]:
@@ -109,67 +108,73 @@ def most_probable_cut(word_counts: Mapping[str, int]) -> Callable[[Column], Colu
     A piece is a word, whose probability is its share of all counts, or a single character, which counts as seen
     once. Adjacent Han characters that are not words are joined afterwards.
     """
-    return _each_value(_unigram_cutter(word_counts, {}), "struct<words: array<string>, log_prob: double>")
+    unseen = -math.log(max(sum(word_counts.values()), 1))
+    score_of = lookup_in({word: math.log(count) + unseen for word, count in word_counts.items()}, "double")
+    lengths_after = _by_opening(word_counts, len)
+
+    def cut(text: Column) -> Column:
+        def choices(character: Column, place: Column) -> Column:
+            def word(length: Column) -> Column:
+                return piece_choice(length, score_of(F.substring(text, place + 1, length)), F.lit(False))
 
+            known = score_of(character)
+            single = piece_choice(F.lit(1), F.coalesce(known, F.lit(unseen)), known.isNull() & _is_han(character))
+            longer = F.transform(F.coalesce(lengths_after(F.substring(text, place + 1, 2)), F.array()), word)
+            return F.concat(F.array(single), longer)
 
-def _unigram_cutter(word_counts: Mapping[str, int], character_counts: Mapping[str, int]) -> Callable[[str], dict]:
-    counts = {**character_counts, **word_counts}
-    unseen = -math.log(max(sum(counts.values()), 1))
-    model = _broadcast((_prefixes(word_counts), {piece: math.log(count) + unseen for piece, count in counts.items()}))
+        return best_cut(text, F.transform(characters(text), choices))
 
-    def cut(text: str) -> dict:
-        prefixes, scores = model.value
-        best = [(0.0, 0)] * (len(text) + 1)
-        for start in reversed(range(len(text))):
-            ends = (start + 1, *_word_ends(text, start, prefixes))
-            best[start] = max([(scores.get(text[start:end], unseen) + best[end][0], end) for end in ends])
-        pieces, start = [], 0
-        while start < len(text):
-            pieces.append(text[start : best[start][1]])
-            start = best[start][1]
-        return {"words": _join_unknown(pieces, prefixes), "log_prob": best[0][0]}
+    return lambda text: let(text, cut)
 
-    return cut
 
+def piece_choice(length: Column, score: Column, joins: Column) -> Column:
+    """A piece that could start at some character. Adjacent chosen pieces that both say `joins` become one word."""
+    return F.struct(score.alias("score"), length.alias("length"), joins.alias("joins"))
+
+
+def best_cut(text: Column, choices: Column) -> Column:
+    """struct(words, log_prob) for the pieces of the greatest total score, given each character's `piece_choice`s.
+
+    Every character needs a choice of length 1. Choices with a null score, or that run past the end, are ignored.
+    """
+
+    def extend(later: Column, here: Column) -> Column:
+        def total(choice: Column) -> Column:
+            return choice.withField("score", choice["score"] + F.get(later, choice["length"] - 1)["score"])
 
-def _prefixes(words: Collection[str]) -> dict[str, bool]:
-    """Every prefix of a word, and whether it is a word itself."""
-    return {word[:end]: False for word in words for end in range(1, len(word))} | dict.fromkeys(words, True)
+        return F.concat(F.array(F.array_max(F.transform(here, total))), later)
 
+    def follow(state: Column, choice: Column) -> Column:
+        at, starts = state["at"] + 1, state["starts"]
+        noted = F.when(state["joins"] & choice["joins"], starts).otherwise(F.concat(starts, F.array(at)))
+        fields = at.alias("at"), (at + choice["length"]).alias("next"), choice["joins"].alias("joins")
+        begins = (at == state["next"]) & (choice["length"] > 0)
+        return F.when(begins, F.struct(*fields, noted.alias("starts"))).otherwise(state.withField("at", at))
 
-def _word_ends(text: str, start: int, prefixes: Mapping[str, bool]) -> list[int]:
-    ends = []
-    for end in range(start + 1, len(text) + 1):
-        is_word = prefixes.get(text[start:end])
-        if is_word is None:
-            break
-        if is_word:
-            ends.append(end)
-    return ends
+    def read_off(best: Column) -> Column:
+        def words(state: Column) -> Column:
+            return _between(state["starts"], F.length(text), lambda start, size: F.substring(text, start, size))
 
+        beginning = F.expr("named_struct('at', 0, 'next', 1, 'joins', false, 'starts', CAST(array() AS array<int>))")
+        return F.struct(F.aggregate(best, beginning, follow, words).alias("words"), best[0]["score"].alias("log_prob"))
 
-def _join_unknown(pieces: list[str], prefixes: Mapping[str, bool]) -> list[str]:
-    words, joining = [], False
-    for piece in pieces:
-        unknown_han = not prefixes.get(piece) and "\u4e00" <= piece <= "\u9fff"
-        if unknown_han and joining:
-            words[-1] += piece
-        else:
-            words.append(piece)
-        joining = unknown_han
-    return words
+    end = F.array(piece_choice(F.lit(0), F.lit(0.0), F.lit(False)))
+    return let(F.aggregate(F.reverse(choices), end, extend), read_off)
 
 
-def _broadcast(value):
-    return SparkSession.active().sparkContext.broadcast(value)
+def _by_opening(words: Collection[str], size_of: Callable[[str], int]) -> Callable[[Column], Column]:
+    """A lookup from two characters to the sizes of the words that begin with them."""
+    sizes = defaultdict(set)
+    for word in words:
+        if len(word) > 1:
+            sizes[word[:2]].add(size_of(word))
+    return lookup_in({opening: sorted(found) for opening, found in sizes.items()}, "array<int>")
 
 
-def _each_value(function: Callable, return_type: str) -> Callable[[Column], Column]:
-    """Apply a Python function to the non-null values of a column, in Arrow batches."""
-    data_type = DataType.fromDDL(return_type)
-    arrow_type = to_arrow_type(data_type)
+def _between(starts: Column, size: Column, part: Callable[[Column, Column], Column]) -> Column:
+    """The `part(start, size)` from each of the `starts`, which count from 1, up to the next or to the end."""
+    return F.transform(starts, lambda start, at: part(start, F.coalesce(F.get(starts, at + 1), size + 1) - start))
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.array([None if value is None else function(value) for value in values.to_pylist()], arrow_type)
 
-    return F.arrow_udf(apply, data_type)
+def _is_han(character: Column) -> Column:
+    return character.between("\u4e00", "\u9fff")

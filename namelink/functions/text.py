@@ -45,6 +45,16 @@ def drop_punctuation(text: Column | str) -> Column:
     return F.regexp_replace(text, f"[{re.escape(IGNORED_CHARACTERS)}]", "")
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case by the Unicode rules alone. The plain built-in follows the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def lower_case(text: Column | str) -> Column:
+    """Lower case by the Unicode rules alone."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def spell_digits(text: Column | str) -> Column:
     """Replace ASCII digits, one by one, with Chinese numerals."""
     return F.translate(text, string.digits, NUMERALS)
@@ -56,14 +66,14 @@ def normalize_name(name: Column | str) -> Column:
     A null name gives ''.
     """
     name = F.coalesce(name, F.lit(""))
-    cleaned = spell_digits(F.upper(drop_punctuation(drop_trailing_note(drop_spaces(name)))))
+    cleaned = spell_digits(upper_case(drop_punctuation(drop_trailing_note(drop_spaces(name)))))
     # Most names are Han characters only, and those are in normal form already.
     return F.when(name.rlike(rf"\A{HAN}*+\z"), name).otherwise(cleaned)
 
 
 def index_terms(words: Column | str) -> Column:
     """The terms of an array of words: their runs of two or more letters, numbers or underscores, in lower case."""
-    return F.regexp_extract_all(F.lower(F.array_join(words, " ")), F.lit(r"[\p{L}\p{N}_]{2,}+"), 0)
+    return F.regexp_extract_all(lower_case(F.array_join(words, " ")), F.lit(r"[\p{L}\p{N}_]{2,}+"), 0)
 
 
 def characters(text: Column | str) -> Column:

@@ -2,11 +2,11 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.functions import segment
 from namelink.functions.lookup import longest_word_pattern, lookup_in
 from namelink.functions.segment import Segmenter, most_probable_cut
 from namelink.functions.text import character_grams, normalize_name, strip_white_space
@@ -21,10 +21,8 @@ def apply(spark, function, texts) -> dict:
     return dict(rows(frame(spark, "text string", texts).select("text", function(F.col("text")))))
 
 
-@pytest.fixture(params=["compiled", "broadcast"])
-def segmenter(spark, request, monkeypatch) -> Segmenter:
-    if request.param == "broadcast":
-        monkeypatch.setattr(segment, "MAX_COMPILED_WORDS", 0)
+@pytest.fixture
+def segmenter(spark) -> Segmenter:
     return Segmenter(TAGS)
 
 
@@ -49,6 +47,17 @@ def test_normal_forms(spark):
     assert apply(spark, normalize_name, expected) == expected
 
 
+def test_case_does_not_follow_the_locale(spark, segmenter):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales("tr", "TR"))
+    try:
+        assert apply(spark, normalize_name, ["intel", "intel中国ß"]) == {"intel": "INTEL", "intel中国ß": "INTEL中国SS"}
+        assert apply(spark, segmenter.terms, ["IBM中国"]) == {"IBM中国": ["ibm", "中国"]}
+    finally:
+        locales.setDefault(usual)
+
+
 def test_stripping_covers_unicode_white_space(spark):
     expected = {"\t\u00a0甲 乙\u3000 ": "甲 乙", " ": "", "\u200b甲": "\u200b甲"}
     assert apply(spark, strip_white_space, expected) == expected
@@ -78,6 +87,15 @@ def test_longest_match_keeps_unknown_runs_together(spark, segmenter):
     assert apply(spark, segmenter.words, expected) == expected
 
 
+def test_longest_match_agrees_with_trying_every_word(spark):
+    chance, alphabet = random.Random(2), "星河科技𠮷éa1, ，"
+    words = {"".join(chance.choices(alphabet[:-1], k=chance.randint(1, 4))) for _ in range(60)} - set("星河a")
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 30))) for _ in range(500)]
+    word = "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
+    token = re.compile(f"{word}|[a1]+|(?:(?!{word})[星河科技])+|.")
+    assert apply(spark, Segmenter(dict.fromkeys(words)).words, texts) == {text: token.findall(text) for text in texts}
+
+
 def test_tags_and_terms(spark, segmenter):
     assert apply(spark, segmenter.tag, ["深圳", "厂", "星河"]) == {"深圳": "city", "厂": "", "星河": ""}
     assert apply(spark, segmenter.knows, ["厂", "星河"]) == {"厂": True, "星河": False}
