@@ -1,54 +1,82 @@
-"""A naive Bayes classifier from an array of string `clues` to a string label. Training is only counting."""
+"""A naive Bayes classifier from an array of string `clues` to a string label.
+
+Training is only counting, and the model is a table with a row for every clue, which is joined for scoring.
+"""
 
 import logging
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.lookup import lookup_in
 from namelink.operators.sizing import collect_bounded
+from namelink.operators.skew import lookup_join
 from namelink.sources.state import StateFolder
 from namelink.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# Together these bound the size of a model, whatever the size of its training data.
-MAX_CLUES = 1 << 18
+# More labels than this are an error.
 MAX_LABELS = 10_000
-MAX_PARAMETERS = 1 << 24
+
+SMOOTHING = 0.1
+
+_WEIGHTS_SCHEMA = "clue string, weights array<struct<label: string, weight: double>>"
 
 
 def train_classifier(examples: DataFrame, label: str, path: str) -> None:
     """Train on rows with non-empty `clues` and a non-null `label` column, and replace the model saved at `path`.
 
     Equal examples weigh the square root of their number: a very frequent name is learned well, but cannot drown out
-    all others.
+    all others. A clue's weight for a label is how much more likely it is there than a clue never seen with it.
     """
     folder = StateFolder(examples.sparkSession, path)
-    examples = materialize(examples.groupBy("clues", label).agg(F.sqrt(F.count("*")).alias("weight")), "examples")
-    labels = sorted(collect_bounded(examples.select(label).distinct(), MAX_LABELS, "set of labels")[0].to_pylist())
-    part = None
-    if len(labels) > 1:
-        n_clues = min(MAX_CLUES, MAX_PARAMETERS // len(labels))
-        counter = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=n_clues, binary=True)
-        pipeline = Pipeline(stages=[counter, NaiveBayes(smoothing=0.1, weightCol="weight")])
-        part = folder.new_part()
-        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
-        pipeline.fit(numbered).save(f"{folder.path}/{part}")
-    folder.commit({"labels": labels, "classifier": part})
+    distinct = examples.groupBy(F.array_distinct("clues").alias("clues"), F.col(label).alias("label"))
+    examples = materialize(distinct.agg(F.sqrt(F.count("*")).alias("mass")), "examples")
+    weights = folder.write(
+        examples.selectExpr("explode(clues) AS clue", "label", "mass")
+        .groupBy("clue", "label")
+        .agg(F.log1p(F.sum("mass") / SMOOTHING).alias("weight"))
+        .groupBy("clue")
+        .agg(F.collect_list(F.struct("label", "weight")).alias("weights"))
+    )
+    n_clues = folder.read(_WEIGHTS_SCHEMA, weights).count()
+    totals = examples.groupBy("label").agg(F.sum("mass"), F.expr("sum(mass * size(clues))"))
+    labels = {
+        name: {"prior": math.log(mass), "unseen": -math.log(clue_mass / SMOOTHING + n_clues)}
+        for name, mass, clue_mass in zip(*collect_bounded(totals, MAX_LABELS, "set of labels").to_pydict().values())
+    }
+    folder.commit({"labels": labels, "weights": weights})
 
 
 def classify(rows: DataFrame, path: str, output: str, default: str | None = None) -> DataFrame:
-    """Replace `clues` by the saved model's prediction, which is `default` if the model had nothing to learn from."""
+    """Replace `clues` by the saved model's choice among the labels that were seen with any of them.
+
+    Without a known clue that is the most frequent label, or `default` if the model had nothing to learn from.
+    """
     folder = StateFolder(rows.sparkSession, path)
     saved = folder.require_manifest("classifier")
-    kept = rows.drop("clues").columns
-    if saved["classifier"] is None:
-        return rows.select(*kept, F.lit(next(iter(saved["labels"]), default)).cast("string").alias(output))
-    predicted = PipelineModel.load(f"{folder.path}/{saved['classifier']}").transform(rows)
-    return predicted.select(*kept, F.lit(saved["labels"])[F.col("prediction").cast("int")].alias(output))
+    constants_of = lookup_in(saved["labels"], "struct<prior: double, unseen: double>")
+    usual = max(sorted(saved["labels"]), key=lambda name: saved["labels"][name]["prior"], default=default)
+
+    def ranked(entry: Column) -> Column:
+        constants = constants_of(entry["key"])
+        score = constants["prior"] + F.size("found") * constants["unseen"] + entry["value"]
+        # Rounded, so that the order of summing cannot break a tie.
+        return F.struct(F.floor(score * -1e6).alias("rank"), entry["key"].alias("label"))
+
+    summed = """aggregate(found, CAST(map() AS map<string, double>), (total, weights) ->
+                    map_zip_with(total, map_from_entries(weights), (label, a, b) -> nvl(a, 0D) + nvl(b, 0D)))"""
+    clues = rows.select("clues").distinct().selectExpr("clues", "explode(array_distinct(clues)) AS clue")
+    choices = (
+        lookup_join(clues, folder.read(_WEIGHTS_SCHEMA, saved["weights"]), "clue")
+        .groupBy("clues")
+        .agg(F.collect_list("weights").alias("found"))
+        .select("clues", F.array_min(F.transform(F.map_entries(F.expr(summed)), ranked))["label"].alias(output))
+    )
+    predicted = lookup_join(rows, materialize(choices, "choices"), "clues", "left")
+    return predicted.select(*rows.drop("clues").columns, F.coalesce(output, F.lit(usual)).alias(output))
 
 
 def report_accuracy(rows: DataFrame, given: str, predicted: str) -> float | None:

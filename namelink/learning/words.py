@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter
+from namelink.functions.segment import Segmenter, best_cut, piece_choice
 from namelink.functions.text import HAN, character_grams
-from namelink.operators.sizing import spread
+from namelink.operators.sizing import compute_once, spread
 from namelink.operators.skew import lookup_join
+from namelink.sources.state import StateFolder
 from namelink.sources.storage import materialize
 
 MIN_TOKENS = 3
@@ -18,14 +19,12 @@ MAX_RARITY = 5000
 
 MAX_WORD_LENGTH = 5
 
-# The capacity of a learned vocabulary.
-MAX_LEARNED_WORDS = 500_000
+_PIECES_SCHEMA = "piece string, count bigint"
 
 
 def unknown_tokens(texts: DataFrame, text: Column, segmenter: Segmenter) -> DataFrame:
     """Each distinct `token` of the texts that consists of Han characters and is not in the lexicon."""
-    tokens = texts.select(F.explode(segmenter.words(text)).alias("token"))
-    return tokens.where(F.col("token").rlike(rf"\A{HAN}++\z") & ~segmenter.knows(F.col("token"))).distinct()
+    return _unknown(texts.select(F.explode(segmenter.words(text)).alias("token")), segmenter)
 
 
 def shared_endings(tokens: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ def shared_endings(tokens: DataFrame) -> DataFrame:
     return endings.join(endings.selectExpr("substr(word, 2) AS word", "n_tokens"), ["word", "n_tokens"], "left_anti")
 
 
-def learn_segmenter(corpus: DataFrame, segmenter: Segmenter) -> Segmenter:
-    """Extend a segmenter with a model of the words inside the unknown tokens of a corpus's `text`.
+def learn_words(corpus: DataFrame, segmenter: Segmenter, path: str) -> None:
+    """Count the words inside the unknown tokens of a corpus's `text`, and replace those saved at `path`.
 
     A string becomes a word if that shortens the description of the tokens: it must be so much more frequent than
     its parts predict that the saving pays for spelling it out once. Chance pairings in brands fail this test, so
@@ -53,22 +52,78 @@ def learn_segmenter(corpus: DataFrame, segmenter: Segmenter) -> Segmenter:
     """
     tokens = unknown_tokens(spread(corpus), F.col("text"), segmenter)
     grams = F.concat(*(character_grams("token", length) for length in range(1, MAX_WORD_LENGTH + 1)))
-    counts = spread(tokens).select(F.explode(grams).alias("gram")).groupBy("gram").count()
-    counts = materialize(counts.where(f"count >= {MIN_TOKENS} OR length(gram) = 1"), "grams")
-    # There are only some twenty thousand Han characters.
-    character_counts = dict(counts.where("length(gram) = 1").collect())
+    counts = spread(tokens).select(F.explode(grams).alias("piece")).groupBy("piece").count()
+    counts = materialize(counts.where(f"count >= {MIN_TOKENS} OR length(piece) = 1"), "grams")
+    alphabet = counts.where("length(piece) = 1")
+    n_letters, n_characters = alphabet.selectExpr("count(*)", "nvl(sum(count), 1)").first()
 
-    words = counts.where("length(gram) > 1")
+    words = counts.where("length(piece) > 1")
     parts = {
-        "first": "left(gram, 1)",
-        "after_first": "substr(gram, 2)",
-        "last": "right(gram, 1)",
-        "before_last": "left(gram, length(gram) - 1)",
+        "first": "left(piece, 1)",
+        "after_first": "substr(piece, 2)",
+        "last": "right(piece, 1)",
+        "before_last": "left(piece, length(piece) - 1)",
     }
     for name, part in parts.items():
         words = lookup_join(words.withColumn("part", F.expr(part)), counts.toDF("part", f"n_{name}"), "part")
-    n_characters = sum(character_counts.values()) or 1
     expected = f"greatest(1D * n_first * n_after_first, 1D * n_last * n_before_last) / {n_characters}"
-    saving = f"count * ln(count / ({expected})) - length(gram) * ln({len(character_counts) + 1})"
-    best = words.withColumn("saving", F.expr(saving)).where("saving > 0").orderBy(F.desc("saving"), "gram")
-    return segmenter.refined(dict(best.limit(MAX_LEARNED_WORDS).select("gram", "count").collect()), character_counts)
+    words = words.where(f"count * ln(count / ({expected})) > length(piece) * ln({n_letters + 1})")
+
+    folder = StateFolder(corpus.sparkSession, path)
+    pieces = folder.write(alphabet.union(words.select("piece", "count")))
+    total = folder.read(_PIECES_SCHEMA, pieces).selectExpr("nvl(sum(count), 1)").first()[0]
+    folder.commit({"pieces": pieces, "total": total})
+
+
+def has_learned_words(spark: SparkSession, path: str) -> bool:
+    """Whether a complete vocabulary is saved at the path."""
+    return StateFolder(spark, path).manifest() is not None
+
+
+class LearnedSegmenter(Segmenter):
+    """A segmenter whose `with_words` goes on to cut unknown runs of Han characters into their most probable pieces.
+
+    The saved vocabulary grows with the corpus, so it stays a table, to which the substrings of each distinct unknown
+    token are joined. Expressions such as `words` cannot reach it and stop at the lexicon. That is enough for parsing:
+    the pieces have no tag, just like the token they come from, so every parsed field is the same with either cut.
+    """
+
+    def __init__(self, spark: SparkSession, base: Segmenter, path: str):
+        vars(self).update(vars(base))
+        folder = StateFolder(spark, path)
+        saved = folder.require_manifest("learned vocabulary")
+        self._pieces, self._total = folder.read(_PIECES_SCHEMA, saved["pieces"]), saved["total"]
+        # Where the term model belongs that is trained on exactly this cut.
+        self.model_path = f"{folder.path}/model-of-{saved['pieces']}"
+
+    def with_words(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+        plain = materialize(super().with_words(rows, text, output), "words")
+        tokens = plain.select(output).distinct().select(output, F.explode(F.array_distinct(output)).alias("token"))
+        cuts = materialize(self._cut(_unknown(tokens.select("token"), self)), "cuts")
+        patch = F.map_from_entries(F.collect_list(F.struct("token", "pieces"))).alias("_pieces")
+        patches = materialize(lookup_join(tokens, cuts, "token").groupBy(output).agg(patch), "patches")
+        patched = F.transform(output, lambda word: F.coalesce(F.try_element_at("_pieces", word), F.array(word)))
+        return lookup_join(plain, patches, output, "left").withColumn(output, F.flatten(patched)).select(*plain.columns)
+
+    def _cut(self, tokens: DataFrame) -> DataFrame:
+        """(token, pieces) for the tokens that fall apart. A character that was never seen counts as seen once."""
+        substrings = (
+            tokens.selectExpr("token", "explode(sequence(1, length(token))) AS start")
+            .selectExpr("*", f"explode(sequence(1, least({MAX_WORD_LENGTH}, length(token) - start + 1))) AS length")
+            .selectExpr("*", "substr(token, start, length) AS piece")
+        )
+        choice = piece_choice(F.col("length"), F.expr(f"ln(nvl(count, 1) / {self._total})"), F.col("length") == 1)
+        choices = (
+            lookup_join(substrings, self._pieces, "piece", "left")
+            .where("length = 1 OR count IS NOT NULL")
+            .groupBy("token", "start")
+            .agg(F.collect_list(choice).alias("choices"))
+            .groupBy("token")
+            .agg(F.expr("sort_array(collect_list(struct(start, choices))).choices AS choices"))
+        )
+        cut = compute_once(choices, ["token"], pieces=best_cut(F.col("token"), F.col("choices"))["words"])
+        return cut.where("size(pieces) > 1")
+
+
+def _unknown(tokens: DataFrame, segmenter: Segmenter) -> DataFrame:
+    return tokens.where(F.col("token").rlike(rf"\A{HAN}++\z") & ~segmenter.knows(F.col("token"))).distinct()

@@ -25,7 +25,8 @@ def split_legal_form(names: DataFrame, suffixes: Sequence[str], name: Column | s
 
 def tagged_tokens(names: DataFrame, segmenter: Segmenter, key: str, name: str = "company_name") -> DataFrame:
     """One row (key, token_no, token, tag) per word of each name, counted from 1."""
-    words = names.select(key, F.posexplode(segmenter.words(F.col(name))).alias("position", "token"))
+    cut = segmenter.with_words(names.select(key, name), F.col(name), name)
+    words = cut.select(key, F.posexplode_outer(name).alias("position", "token")).where("position IS NOT NULL")
     return words.select(key, F.expr("position + 1 AS token_no"), "token", segmenter.tag(F.col("token")).alias("tag"))
 
 
@@ -35,6 +36,7 @@ class NameParser:
     def __init__(self, segmenter: Segmenter, gazetteer: Gazetteer, suffixes: Sequence[str]):
         self.segmenter = segmenter
         self.gazetteer = gazetteer
+        self.suffixes = suffixes
         self._written = [*_ending_steps(suffixes), *_place_steps(segmenter, gazetteer)]
         self._complete = [*self._written, *_brand_and_trade_steps(), *_inference_steps(gazetteer)]
 

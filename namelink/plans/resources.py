@@ -1,16 +1,19 @@
 """The files that every job needs besides its input: dictionaries and the term model."""
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from namelink.functions.segment import Segmenter, Tokenizer
+from namelink.functions.segment import Tokenizer
+from namelink.learning.words import LearnedSegmenter, has_learned_words, learn_words
 from namelink.operators.dictionaries import to_gazetteer, to_segmenter, to_suffix_list
 from namelink.operators.features import Featurizer
 from namelink.operators.parsing import NameParser
 from namelink.plans.term_model import fit_model, has_model, load_model
 from namelink.session import concurrently
 from namelink.sources.dictionary_files import read_gazetteer, read_lexicon, read_suffixes
+from namelink.sources.storage import size_and_time
 from namelink.sources.text_files import read_corpus
 
 
@@ -18,7 +21,9 @@ from namelink.sources.text_files import read_corpus
 class Resources:
     """Paths of the dictionaries, the model, and the corpus on which a missing model is trained.
 
-    `tokenizer` replaces the default one; the model must have been trained with the same.
+    `tokenizer` replaces the default one; the model must have been trained with the same. With a folder for
+    `learned_words`, text outside the lexicon is cut by the vocabulary saved there, and the term model that belongs to
+    that cut is kept there too, in place of `model`.
     """
 
     lexicon: str
@@ -27,6 +32,7 @@ class Resources:
     model: str
     corpus: str | None = None
     tokenizer: Tokenizer | None = None
+    learned_words: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "Resources":
@@ -35,18 +41,32 @@ class Resources:
         return cls(*(f"{folder.rstrip('/')}/{name}" for name in names))
 
     def load(self, spark: SparkSession) -> Featurizer:
-        """Load the dictionaries and the saved model, training and saving it first if there is none."""
+        """Load the dictionaries and the saved models, training and saving first what is missing."""
+        parser, model = self.load_parser(spark), self.model
+        if self.learned_words:
+            if self.corpus and not has_learned_words(spark, self.learned_words):
+                learn_words(read_corpus(spark, self.corpus), parser.segmenter, self.learned_words)
+            segmenter = LearnedSegmenter(spark, parser.segmenter, self.learned_words)
+            parser, model = NameParser(segmenter, parser.gazetteer, parser.suffixes), segmenter.model_path
+        if self.corpus and not has_model(spark, model):
+            return Featurizer(parser, fit_model(read_corpus(spark, self.corpus), parser.segmenter, model))
+        return Featurizer(parser, load_model(spark, model))
 
-        def words_and_model() -> tuple[Segmenter, DataFrame]:
-            segmenter = to_segmenter(read_lexicon(spark, self.lexicon), self.tokenizer)
-            if self.corpus and not has_model(spark, self.model):
-                return segmenter, fit_model(read_corpus(spark, self.corpus), segmenter, self.model)
-            return segmenter, load_model(spark, self.model)
+    def load_parser(self, spark: SparkSession) -> NameParser:
+        """Load just the dictionaries. Consecutive jobs of a session share them until one of the files changes."""
+        paths = self.lexicon, self.gazetteer, self.suffixes
+        return _parser(spark, *paths, self.tokenizer, tuple(size_and_time(spark, path) for path in paths))
 
-        (segmenter, model), gazetteer, suffixes = concurrently(
+
+@functools.lru_cache(maxsize=1)
+def _parser(
+    spark: SparkSession, lexicon: str, gazetteer: str, suffixes: str, tokenizer: Tokenizer | None, _file_states: tuple
+) -> NameParser:
+    return NameParser(
+        *concurrently(
             spark,
-            words_and_model,
-            lambda: to_gazetteer(read_gazetteer(spark, self.gazetteer)),
-            lambda: to_suffix_list(read_suffixes(spark, self.suffixes)),
+            lambda: to_segmenter(read_lexicon(spark, lexicon), tokenizer),
+            lambda: to_gazetteer(read_gazetteer(spark, gazetteer)),
+            lambda: to_suffix_list(read_suffixes(spark, suffixes)),
         )
-        return Featurizer(NameParser(segmenter, gazetteer, suffixes), model)
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.segment import Segmenter
 from namelink.learning import clue_classifier, embeddings, judgements, pair_classifier, words
-from namelink.queries import learning
+from namelink.queries import jobs, learning
 from namelink.sources.storage import materialize
 from namelink.workspace import Workspace
 from tests.support import PlainSql, assert_same_rows, frame, rows
@@ -126,19 +126,29 @@ def test_a_classifier_with_little_to_learn_from(spark, tmp_path, examples, expec
     assert rows(clue_classifier.classify(unseen, str(tmp_path), "role", "fallback")) == [(expected,)]
 
 
+def test_the_rarest_of_very_many_clues_still_decides(spark, tmp_path):
+    common = spark.range(600).selectExpr("transform(sequence(1, 900), n -> id DIV 2 || '-' || n)", "'usual'")
+    examples = frame(spark, "clues array<string>, role string", [(["rare"], "special")]).union(common)
+    clue_classifier.train_classifier(examples, "role", str(tmp_path))
+    asked = frame(spark, "id int, clues array<string>", [(1, ["rare"]), (2, ["299-900"]), (3, ["new"])])
+    found = clue_classifier.classify(asked, str(tmp_path), "role")
+    assert_same_rows(found, [(1, "special"), (2, "usual"), (3, "usual")])
+
+
 def test_a_shorter_ending_yields_to_the_word_it_is_part_of(spark):
     brands = ["星河", "远山", "云海"]
     tokens = [brand + trade for brand in brands for trade in ("菌业", "物联网")] + ["青松菌业", "松菌业", "白石渔网"]
     assert_same_rows(words.shared_endings(frame(spark, "token string", tokens)), [("菌业", 4), ("物联网", 3)])
 
 
-def test_learned_words_bring_cuts_closer_to_those_made_by_hand(workspace):
+def test_learned_words_bring_cuts_closer_to_those_made_by_hand(spark, workspace, tmp_path):
     def boundaries(pieces: list[str]) -> set[int]:
         return set(itertools.accumulate(map(len, pieces)))
 
-    learned, name = words.learn_segmenter(workspace.corpus, workspace.segmenter), F.col("company_name")
+    words.learn_words(workspace.corpus, workspace.segmenter, str(tmp_path))
+    learned, name = words.LearnedSegmenter(spark, workspace.segmenter, str(tmp_path)), F.col("company_name")
     annotated = workspace.table("tagged_names").where("array_join(spans.word, '', '?') = company_name")
-    cuts = rows(annotated.select("spans.word", workspace.segmenter.words(name), learned.words(name)))
+    cuts = rows(learned.with_words(annotated, name, "cut").select("spans.word", workspace.segmenter.words(name), "cut"))
     new_cuts = [
         at in boundaries(by_hand) for by_hand, plain, ours in cuts for at in boundaries(ours) - boundaries(plain)
     ]
@@ -156,6 +166,24 @@ def test_learned_cuts_join_to_the_names_and_keep_lexicon_words(spark, request, f
     assert [row[2:4] for row in ours if row[4]] == [row[2:] for row in expected if row[2] in lexicon]
 
 
+def test_linking_with_learned_words(spark, data_dir):
+    plain, found = PlainSql.of(data_dir), rows(jobs.link_with_learned_words(spark, data_dir))
+    forms, cores = dict(plain.rows("normal_forms")), dict(plain.rows("name_fields", "name, core"))
+    before = {row[:2] for row in plain.rows("link_assignees")}
+    for a, b, sim, a_tokens, b_tokens, gained in found:
+        assert (a_tokens.replace(" ", ""), b_tokens.replace(" ", "")) == (forms[a], forms[b])
+        assert gained == ((a, b) not in before) and sim > 0.3 and (sim == 1 or forms[a] != forms[b])
+    cored = {(a, b) for a, b in before if cores[a] and cores[b]}
+    assert len(cored & {row[:2] for row in found}) >= 0.98 * len(cored)
+
+
+def test_every_term_of_a_large_vocabulary_gets_a_meaning(spark):
+    corpus = spark.range(11_000 * 5).selectExpr("'a' || id DIV 5 || '科 技b' || id DIV 5 AS text")
+    halves = Segmenter({}, tokenizer=lambda text: F.split(text, "科技"))
+    terms = embeddings.learn_term_embeddings(corpus, halves).terms
+    assert rows(terms.selectExpr("count(*)", "count(meaning)", "count(DISTINCT idf)")) == [(22_000, 22_000, 1)]
+
+
 def test_embeddings_retrieve_names_judged_the_same(workspace):
     judged = judgements.judged_pairs(workspace.table("reviewed_pairs"))
     respelled = judged.where("verdict AND patent_company != industry_company").drop("verdict", "held_out")
