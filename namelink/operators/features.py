@@ -22,7 +22,7 @@ FEATURE_SCHEMA = (
 
 def name_vectors(names: DataFrame, segmenter: Segmenter, model: DataFrame) -> DataFrame:
     """Add to each distinct `company_name` the `vector` of its normal form."""
-    return with_vector(names, segmenter.terms(normalize_name("company_name")), model)
+    return with_vector(names, normalize_name("company_name"), segmenter, model)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from namelink.operators.postings import exception_postings, side_by_side, term_p
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
 from namelink.operators.sizing import compute_once, fits_broadcast
 from namelink.operators.skew import block_join
+from namelink.operators.tfidf import require_one_model
 from namelink.sources.storage import materialize, materialize_all
 
 PAIR = ["patent_company", "industry_company"]
@@ -28,6 +29,12 @@ def link(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_T
     return pairs.selectExpr(*PAIR, "patent.core AS patent_core", "industry.core AS industry_core", "cosine", "sim")
 
 
+def link_lines(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The linked pairs of names that stand on `n_lines` lines each, with `cosine` and `copies`: pairs of lines."""
+    pairs = _link(assignees, registry, threshold, carried=["n_lines"])
+    return pairs.selectExpr(*PAIR, "cosine", "patent.n_lines * industry.n_lines AS copies")
+
+
 def link_nearest(
     assignees: DataFrame, registry: DataFrame, n: int = DEFAULT_CANDIDATES, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -77,6 +84,7 @@ def _link(
     Linked names have equal cores unless one has none. So names meet on their core, and only pairs with a name that
     lacks one meet on their rarest shared term.
     """
+    require_one_model(assignees, registry)
     left, right = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
     by_core = _filed_by_core(left, right), _filed_by_core(right, left)
     by_term = exception_postings(_filed_by_term(left, threshold), _filed_by_term(right, threshold), "core = ''")

@@ -13,6 +13,7 @@ from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, reported
 from namelink.operators.posting_search import oversized_blocks, search_postings
 from namelink.operators.postings import Sides, exception_postings, side_by_side, subset_postings, term_postings
 from namelink.operators.skew import crowded_blocks, lookup_join, top_per_key
+from namelink.operators.tfidf import require_one_model
 from namelink.sources.storage import materialize
 
 DEFAULT_CANDIDATES = 10
@@ -49,6 +50,7 @@ def nearest_pairs(
 
 
 def _search(assignees: DataFrame, registry: DataFrame, threshold: float, limit: int | None, reach: float) -> DataFrame:
+    require_one_model(assignees, registry)
     left, right = (term_postings(side.select("company_name", "vector"), reach) for side in (assignees, registry))
     sizes = oversized_blocks(left, right)
     crowded = crowded_blocks(sizes, CROWDED_POSTINGS)

@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import vector_length
 from namelink.functions.segment import Segmenter
-from namelink.functions.text import strip_white_space
-from namelink.operators.sizing import spread
+from namelink.functions.text import index_terms, strip_white_space
+from namelink.operators.sizing import fits_broadcast, spread
 from namelink.operators.skew import lookup_join
+from namelink.sources.storage import materialize
+
+# Of a model that is too large to broadcast, this many of the most common terms of bounded size still are.
+COMMON_TERMS = 200_000
+_COMMON_TERM_BYTES = 64
+
+# The key under which a model's `idf` column, and each `vector` column made from it, name the model's version.
+MODEL_VERSION = "term_model"
 
 
 def document_frequencies(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
     """(term, df): how many documents hold each term in their `text`, which is stripped but not normalised."""
-    terms = F.array_distinct(segmenter.terms(strip_white_space("text")))
-    held = spread(documents.select("text")).select(F.explode(terms).alias("term"))
+    cut = segmenter.with_words(spread(documents.select("text")), strip_white_space("text"), "text")
+    held = cut.select(F.explode(F.array_distinct(index_terms("text"))).alias("term"))
     return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
@@ -32,22 +40,18 @@ def term_weights(texts: DataFrame, key: str, terms: Column, model: DataFrame) ->
     )
 
 
-def with_vector(names: DataFrame, terms: Column, model: DataFrame) -> DataFrame:
-    """Add to distinct rows the unit `vector` of their `terms`; unknown terms are dropped before it is scaled.
+def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: DataFrame) -> DataFrame:
+    """Add to distinct rows the unit `vector` of their text's terms; unknown terms are dropped before it is scaled.
 
     A vector lists its terms from the rarest to the most common. Similarity joins rely on both sides having this
-    order, so both must be vectorised with the same model.
+    order, so the column records the model's version, and they refuse vectors of different versions.
     """
     keys = names.columns
-    counted = (
-        spread(names, *keys, effort=2)
-        .withColumn("_terms", terms)
-        .selectExpr("*", "explode_outer(array_distinct(_terms)) AS term")
-        .selectExpr(*keys, "term", "size(_terms) - size(array_remove(_terms, term)) AS term_count")
-    )
+    cut = segmenter.with_words(spread(names, *keys, effort=2), text, "_terms")
     scaled = "transform(_entries, e -> struct(e.term AS term, e.weight / _length AS weight))"
+    vector = F.expr(f"if(_length = 0, array(), {scaled})")
     return (
-        lookup_join(counted, model.select("term", "df", "idf"), "term", "left")
+        _with_term_statistics(cut.withColumn("_terms", index_terms("_terms")), keys, model.select("term", "df", "idf"))
         .groupBy(*keys)
         .agg(
             F.expr(
@@ -55,5 +59,36 @@ def with_vector(names: DataFrame, terms: Column, model: DataFrame) -> DataFrame:
             )
         )
         .withColumn("_length", vector_length("_entries"))
-        .selectExpr(*keys, f"if(_length = 0, array(), {scaled}) AS vector")
+        .select(*keys, vector.alias("vector", metadata=model.schema["idf"].metadata))
     )
+
+
+def model_version(table: DataFrame) -> str | None:
+    """The version of a saved model, or of the model that made a table's vectors; None for one that was never saved."""
+    return table.schema["vector" if "vector" in table.columns else "idf"].metadata.get(MODEL_VERSION)
+
+
+def require_one_model(*tables: DataFrame) -> None:
+    """Refuse vectors, or models, of different versions: their scores would be wrong and pairs would be missed."""
+    if len(versions := set(map(model_version, tables)) - {None}) > 1:
+        raise ValueError(f"The vectors come from different term models {sorted(versions)}; renew the older ones")
+
+
+def _with_term_statistics(cut: DataFrame, keys: list[str], model: DataFrame) -> DataFrame:
+    """The keys with each distinct one of their `_terms`, its `term_count`, and its `df` and `idf` if it has any.
+
+    Common terms are looked up where the rows lie. Only rare ones, which cannot be hot, are shuffled to meet the model.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "explode_outer(array_distinct(_terms)) AS term").selectExpr(
+            *keys, "term", "size(_terms) - size(array_remove(_terms, term)) AS term_count"
+        )
+
+    if fits_broadcast(model):
+        return counted(cut).join(F.broadcast(model), "term", "left")
+    short = model.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+    common = materialize(short.orderBy(F.desc("df"), "term").limit(COMMON_TERMS), "terms")
+    looked_up = counted(materialize(cut, "terms")).join(F.broadcast(common), "term", "left")
+    rare = looked_up.where("idf IS NULL").drop("df", "idf").join(model.hint("merge"), "term")
+    return looked_up.unionByName(rare)

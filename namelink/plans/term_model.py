@@ -1,7 +1,8 @@
 """Training, storing and extending the TF-IDF model.
 
 The model is a table (term, df, added_df, idf), since its vocabulary grows with the corpus. `added_df` is the part of
-`df` that came from documents added after training. Readers see the old model until a new one is complete.
+`df` that came from documents added after training. Readers see the old model until a new one is complete. A model's
+version is a digest of its counts, so training again on the same corpus leaves stored vectors valid.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.segment import Segmenter, Tokenizer
 from namelink.operators.dictionaries import to_segmenter
-from namelink.operators.tfidf import document_frequencies, with_idf
+from namelink.operators.tfidf import MODEL_VERSION, document_frequencies, with_idf
 from namelink.sources.dictionary_files import read_lexicon
 from namelink.sources.state import StateFolder
 from namelink.sources.text_files import read_corpus
@@ -63,11 +64,14 @@ def has_model(spark: SparkSession, model_path: str) -> bool:
 def load_model(spark: SparkSession, model_path: str) -> DataFrame:
     """The saved model."""
     folder = StateFolder(spark, model_path)
-    return folder.read(_TERMS_SCHEMA, folder.require_manifest("term model")["terms"])
+    manifest = folder.require_manifest("term model")
+    version = manifest.get("version", manifest["terms"])
+    return folder.read(_TERMS_SCHEMA, manifest["terms"]).withMetadata("idf", {MODEL_VERSION: version})
 
 
 def _save(frequencies: DataFrame, n_documents: int, added: list[str], model_path: str) -> DataFrame:
     folder = StateFolder(frequencies.sparkSession, model_path)
     terms = folder.write(with_idf(frequencies, n_documents))
-    folder.commit({"terms": terms, "n_documents": n_documents, "added": added})
+    digest = folder.read(_TERMS_SCHEMA, terms).selectExpr("hex(nvl(bit_xor(xxhash64(term, df)), 0))").first()[0]
+    folder.commit({"terms": terms, "n_documents": n_documents, "added": added, "version": f"{n_documents}-{digest}"})
     return load_model(folder.spark, model_path)

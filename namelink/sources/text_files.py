@@ -27,9 +27,9 @@ def read_name_list(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path, recursiveFileLookup=True)
     headers = (
-        lines.selectExpr("value", "_metadata AS file", "monotonically_increasing_id() AS position")
-        .where("file.file_block_start = 0")
-        .groupBy("file.file_path")
+        lines.where("_metadata.file_block_start = 0")
+        .selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS position")
+        .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("value"))
     )
     return (

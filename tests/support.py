@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from namelink.operators import graph, posting_search, similarity, sizing, skew
+from namelink.operators import graph, posting_search, similarity, sizing, skew, tfidf
 from namelink.queries import sql
 from namelink.sources.tables import SCHEMAS, table_path
 
@@ -81,6 +81,7 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "MAX_COPIES", 3)
         patch.setattr(similarity, "CROWDED_POSTINGS", 3)
         patch.setattr(similarity, "MAX_SPLIT_TERMS", 4)
+        patch.setattr(tfidf, "COMMON_TERMS", 3)
         patch.setattr(graph, "SLICE_EDGES", 60)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:

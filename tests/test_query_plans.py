@@ -1,14 +1,20 @@
 """The properties of physical plans on which speed at scale depends."""
 
+import itertools
 import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from namelink.functions.segment import Segmenter, most_probable_cut
 from namelink.operators.linking import link
+from namelink.operators.parsing import NameParser, tagged_tokens
 from namelink.operators.similarity import nearest_pairs
 from namelink.sources.tables import REGISTRY
+from namelink.sources.text_files import read_name_list
 from namelink.workspace import Workspace
+from tests.support import frame, rows
 
 ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
 PYTHON = "Python|Arrow|Pandas"
@@ -49,3 +55,27 @@ def test_featurizing_and_linking_stay_in_the_jvm_and_use_equi_joins(workspace, p
 def test_nearest_names_are_trimmed_before_they_are_shuffled(workspace, plan_of):
     plan = plan_of(nearest_pairs(*workspace.features))
     assert re.search("WindowGroupLimit.*Partial", plan) and not re.search(ALL_PAIRS, plan)
+
+
+def test_a_lexicon_of_300000_words_is_applied_in_the_jvm(spark, workspace, plan_of):
+    filler = map("".join, itertools.product(map(chr, range(0x9000, 0x9000 + 67)), repeat=3))
+    tags = dict.fromkeys(filler) | {"深圳": "city", "科技": "trade"}
+    segmenter, names = Segmenter(tags), frame(spark, "id int, company_name string", [(1, "深圳星河科技有限公司")])
+    results = [
+        tagged_tokens(names, segmenter, "id").select("token"),
+        NameParser(segmenter, workspace.parser.gazetteer, ["有限公司"]).parse(names, ["trade"]).select("trade"),
+        names.select(F.explode(most_probable_cut(dict.fromkeys(tags, 9))(F.col("company_name"))["words"])),
+    ]
+    tokens = [("深圳",), ("星河",), ("科技",), ("有限公司",)]
+    assert len(tags) > 300_000 and list(map(rows, results)) == [tokens, [("科技",)], tokens]
+    assert not any(re.search(PYTHON, plan_of(result)) for result in results)
+
+
+def test_headers_are_looked_for_in_the_first_blocks_only(spark, tmp_path, plan_of):
+    (tmp_path / "names.csv").write_text("name\n")
+    assert re.search(r"DataFilters: \[[^\]]*file_block_start", plan_of(read_name_list(spark, str(tmp_path))))
+
+
+def test_the_common_terms_of_a_large_model_are_still_broadcast(workspace, as_if_large, plan_of):
+    plan = plan_of(workspace.featurizer.featurize(workspace.registry.names))
+    assert plan.count("SortMergeJoin") == 1 and re.search(r"SortMergeJoin.*isnull\(idf.*BroadcastHashJoin", plan, re.S)

@@ -105,7 +105,7 @@ def test_weights_and_cosines_worked_by_hand(spark):
     model = with_idf(document_frequencies(documents, segmenter), len(texts))
     rare = [(term, 1, 1.916291) for term in ("电子", "远山", "深圳")]
     assert_same_rows(model, [("有限公司", 4, 1.0), ("星河", 3, 1.223144), ("科技", 3, 1.223144), *rare], 1e-6)
-    vectors = with_vector(documents, segmenter.terms(F.col("text")), model).toDF("company_name", "vector")
+    vectors = with_vector(documents, F.col("text"), segmenter, model).toDF("company_name", "vector")
     found = {(texts.index(a), texts.index(b)): sim for a, b, sim in rows(similar_pairs(vectors, vectors))}
     expected = {(0, 1): 0.503006, (0, 2): 0.503006, (0, 3): 0.721717, (1, 3): 0.363028, (2, 3): 0.363028}
     assert {pair: sim for pair, sim in found.items() if pair[0] < pair[1]} == expected
