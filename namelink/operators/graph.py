@@ -1,7 +1,6 @@
 """Graph algorithms over edge tables. Every iteration ends in a written table, so a lost executor repeats only one."""
 
 import itertools
-import math
 from collections.abc import Hashable, Iterator
 
 from pyspark.sql import DataFrame
@@ -37,11 +36,6 @@ class DisjointSets:
         self.parents[root] = new_root
 
 
-def count_slices(edges: DataFrame) -> int:
-    """Into how many slices of bounded size a stored edge table must be cut."""
-    return max(1, math.ceil(edges.count() / SLICE_EDGES))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for the nodes of the edges (a, b), where the root is the smallest node that can be reached.
 

@@ -1,24 +1,31 @@
 """Decisions defined by going through all links from the best to the worst, made in parallel with the same outcome.
 
-Links are cut into slices of bounded size, by core and then by rank, and a task goes through each slice in order. A
-link can be decided there if neither of its names has a better link in another slice, or one left undecided in this
-slice. Undecided links wait for the next pass. Few names have links outside their core, so few passes are needed.
+Links are cut into slices of bounded size by core, and those of a hot core also by rank. A task goes through each slice
+in order. A link can be decided there if neither of its names has a better link in another slice, or one left undecided
+in this slice. Undecided links wait for the next pass. Few names have links outside their core, and the links of a hot
+core are thinned out between passes, so few passes are needed.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import PLACES, compatible
+from namelink.operators import graph
 from namelink.operators.features import attach_features
-from namelink.operators.graph import DisjointSets, compose_roots, count_slices
+from namelink.operators.graph import DisjointSets, compose_roots
 from namelink.operators.skew import lookup_join, top_per_key
 from namelink.sources.storage import materialize
 
 _TURN = "struct(-sim AS negated_sim, patent_company, industry_company)"
+_DECISIONS = (
+    "core string, turn struct<negated_sim: double, patent_company: string, industry_company: string>, "
+    "a string, b string, kept boolean"
+)
 
 
 def one_to_one(links: DataFrame) -> DataFrame:
@@ -29,9 +36,9 @@ def one_to_one(links: DataFrame) -> DataFrame:
         "'assignee ' || patent_company AS a",
         "'registry ' || industry_company AS b",
     )
-    kept = None
+    edges, kept = materialize(edges, "edges"), None
     while True:
-        swept, finished = _sweep(edges, _match_slice, f"{edges.schema.toDDL()}, kept boolean")
+        swept, finished = _sweep(edges, _match_slice, _DECISIONS, _without_hopeless)
         chosen = swept.where("kept")
         kept = chosen if kept is None else kept.union(chosen)
         if finished:
@@ -57,7 +64,7 @@ def unite_without_conflict(links: DataFrame, assignees: DataFrame, registry: Dat
         "industry AS b_places",
     )
     schema = ", ".join(f"{column} string" for column in ("node", "root", *PLACES))
-    levels = []
+    edges, levels = materialize(edges, "edges"), []
     while True:
         groups, finished = _sweep(edges, _unite_slice, schema)
         levels.append(groups.select("node", "root"))
@@ -72,29 +79,73 @@ def unite_without_conflict(links: DataFrame, assignees: DataFrame, registry: Dat
         edges = materialize(first, "edges")
 
 
-def _sweep(edges: DataFrame, decide: Callable[[pa.Table], pa.Table], schema: str) -> tuple[DataFrame, bool]:
+def _sweep(
+    edges: DataFrame,
+    decide: Callable[[pa.Table], pa.Table],
+    schema: str,
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, bool]:
     """Run `decide` on each slice of (core, turn, a, b, ...), and tell whether that has decided every edge."""
-    n_slices = count_slices(edges)
-    sliced = edges.selectExpr("*", "0 AS slice", "true AS clear") if n_slices == 1 else _slice(edges, n_slices)
+    n_edges, has_hot_core = _measure(edges)
+    if has_hot_core and thin_out:
+        edges = materialize(thin_out(edges), "edges")
+        n_edges, has_hot_core = _measure(edges)
+    sliced = _slice(edges, n_edges, has_hot_core)
+
+    # An edge is clear if it comes before the horizons of its ends: their first edges outside their leading slices.
+    ends = sliced.selectExpr("explode(array(a, b)) AS node", "slice", "turn")
+    entries = top_per_key(ends.groupBy("node", "slice").agg(F.min("turn").alias("horizon")), ["node"], ["horizon"], 2)
+    horizons = materialize(entries.where("rank = 2").select("node", "horizon"), "horizons")
+    for end in ("a", "b"):
+        sliced = lookup_join(sliced, horizons.toDF(end, f"{end}_horizon"), end, "left")
+    sliced = sliced.selectExpr(*edges.columns, "slice", "nvl(turn < least(a_horizon, b_horizon), true) AS clear")
 
     def in_turn(table: pa.Table) -> pa.Table:
         turns = pa.Table.from_struct_array(table["turn"].combine_chunks())
         order = pc.sort_indices(turns, [(name, "ascending") for name in turns.column_names])
         return decide(table.take(order).drop_columns("slice"))
 
-    return materialize(sliced.groupBy("slice").applyInArrow(in_turn, schema), "decisions"), n_slices == 1
+    return materialize(sliced.groupBy("slice").applyInArrow(in_turn, schema), "decisions"), horizons.isEmpty()
 
 
-def _slice(edges: DataFrame, n_slices: int) -> DataFrame:
-    """Add each edge's `slice`, and whether it is `clear`: ahead of all edges that its ends have in other slices."""
-    sliced = edges.repartitionByRange(n_slices, "core", "turn").withColumn("slice", F.spark_partition_id())
-    sliced = materialize(sliced, "slices")
-    ends = sliced.selectExpr("explode(array(a, b)) AS node", "slice", "turn")
-    entries = top_per_key(ends.groupBy("node", "slice").agg(F.min("turn").alias("horizon")), ["node"], ["horizon"], 2)
-    horizons = materialize(entries.where("rank = 2").select("node", "horizon"), "horizons")
+def _measure(edges: DataFrame) -> tuple[int, bool]:
+    """The number of edges, and whether any core has more than a slice of them."""
+    sizes = edges.groupBy("core").count()
+    return tuple(sizes.selectExpr("nvl(sum(count), 0)", f"nvl(max(count), 0) > {graph.SLICE_EDGES}").first())
+
+
+def _slice(edges: DataFrame, n_edges: int, has_hot_core: bool) -> DataFrame:
+    """Add each edge's `slice`. There is one for every task that can run, or more, and only hot cores are divided."""
+    n_slices = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / graph.SLICE_EDGES))
+    order, sized = ["core"], edges
+    if has_hot_core:
+        hot = edges.groupBy("core").count().where(F.col("count") > graph.SLICE_EDGES)
+        order, sized = ["core", F.expr("nvl2(count, turn, NULL)")], lookup_join(edges, hot, "core", "left")
+    sliced = sized.repartitionByRange(n_slices, *order).select(*edges.columns, F.spark_partition_id().alias("slice"))
+    return materialize(sliced, "slices")
+
+
+def _without_hopeless(edges: DataFrame) -> DataFrame:
+    """Drop edges between classes of twins that a one-to-one matching can never keep.
+
+    Twins are names with the same partners and scores, and they find their matches in the order of their names. So the
+    i-th of one class and the j-th of another are paired only if i - j of the first class went elsewhere before, which
+    takes that many other partners with a score at least as high. Of two fully linked classes one diagonal remains.
+    """
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "turn.negated_sim AS level")
+    hashes = [F.expr(f"bit_xor(xxhash64({seed}, partner, level)) AS hash_{seed}") for seed in range(2)]
+    twins = Window.partitionBy("hash_0", "hash_1")
+    places = ends.groupBy("node").agg(*hashes).select(
+        "node", F.row_number().over(twins.orderBy("node")).alias("place"), F.count("*").over(twins).alias("n_twins")
+    )
+    n_as_good = F.sum("count").over(Window.partitionBy("node").orderBy("level")).alias("n_as_good")
+    levels = ends.groupBy("node", "level").count().select("node", "level", n_as_good).join(places, "node")
+    levels = materialize(levels.select("node", "level", F.struct("place", "n_twins", "n_as_good").alias("of")), "twins")
+    described = edges.withColumn("level", F.col("turn.negated_sim"))
     for end in ("a", "b"):
-        sliced = lookup_join(sliced, horizons.toDF(end, f"{end}_horizon"), end, "left")
-    return sliced.selectExpr(*edges.columns, "slice", "nvl(turn < least(a_horizon, b_horizon), true) AS clear")
+        described = lookup_join(described, levels.toDF(end, "level", f"of_{end}"), [end, "level"])
+    possible = "of_a.place - of_b.place BETWEEN of_a.n_twins - of_b.n_as_good AND of_a.n_as_good - of_b.n_twins"
+    return described.where(possible).select(*edges.columns)
 
 
 def _match_slice(edges: pa.Table) -> pa.Table:

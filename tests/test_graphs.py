@@ -1,6 +1,8 @@
 """Graph and greedy algorithms against their sequential definitions, on made-up graphs and on the sample."""
 
+import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -65,6 +67,25 @@ def test_one_to_one(spark, either_size, tangle):
     assert_same_rows(greedy.one_to_one(frame(spark, LINK_SCHEMA, links)), sequential_crosswalk(links))
 
 
+def test_one_to_one_accepts_columns_that_cannot_be_null(spark):
+    links = spark.sql("VALUES ('a', 'b', 1D, 'core', 'core')").toDF(*LINK_SCHEMA.split()[::2])
+    assert rows(greedy.one_to_one(links)) == [("a", "b", 1.0)]
+
+
+def test_a_larger_hot_core_takes_no_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SLICE_EDGES", 100)
+    monkeypatch.setattr(greedy, "_sweep", sweep := Mock(wraps=greedy._sweep))
+
+    def passes(size: int) -> int:
+        pairs = itertools.product(range(size), repeat=2)
+        links = [(f"a{a}", f"b{b}", 1.0 if a % 2 and not b % 3 else 0.5, "hot", "hot") for a, b in pairs]
+        sweep.reset_mock()
+        assert_same_rows(greedy.one_to_one(frame(spark, LINK_SCHEMA, links)), sequential_crosswalk(links))
+        return sweep.call_count
+
+    assert passes(120) <= passes(60) + 1 <= 5
+
+
 def test_conflict_free_groups(spark, either_size, tangle):
     parts, links = tangle
     names = frame(spark, NAME_SCHEMA, [(name, *values) for name, values in parts.items()])
