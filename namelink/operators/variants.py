@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION, PLACES
-from namelink.functions.lookup import lookup_in
 from namelink.functions.text import character_grams, characters, drop_spaces, normalize_name
 from namelink.operators.parsing import split_legal_form
 from namelink.operators.sizing import compute_once, spread
@@ -17,9 +16,6 @@ from namelink.sources.storage import materialize
 MIN_MISSPELLED_LENGTH = 4
 MIN_BRAND_LENGTH = 2
 
-_SAMPLED_NAMES = 100_000
-_COUNTED_BIGRAMS = 15_000
-
 
 def misspelled_cores(assignees: DataFrame, registry: DataFrame) -> DataFrame:
     """Pairs of parsed names with agreeing places whose cores differ by one inserted, deleted or replaced character.
@@ -112,7 +108,7 @@ def character_links(
     names = assignee_names.selectExpr("company_name", "true AS is_assignee")
     names = spread(names.union(registry_names.selectExpr("company_name", "false")), "company_name")
     names = materialize(names.withColumn("form", normalize_name("company_name")), "names")
-    sets = materialize(names.withColumn("bigrams", _bigrams_rarest_first(names)).drop("form"), "bigrams")
+    sets = materialize(_with_bigrams_rarest_first(names), "bigrams")
     prefixes = sets.selectExpr("*", "bigint(size(bigrams)) AS n").selectExpr(
         "*", f"posexplode(slice(bigrams, 1, int(n * {below - above} DIV {below}) + 1)) AS (skipped, block)"
     )
@@ -134,11 +130,11 @@ def character_links(
     )
 
 
-def _bigrams_rarest_first(names: DataFrame) -> Column:
-    """The distinct bigrams of `form`. Any fixed order finds all pairs, so a rough count of the common ones will do."""
-    bigrams = F.array_distinct(character_grams("form", 2))
-    sample = names.sample(min(1.0, _SAMPLED_NAMES / max(names.count(), 1)), seed=0)
-    counts = sample.select(F.explode(bigrams)).groupBy("col").count().where("count > 2")
-    count_of = lookup_in(dict(counts.orderBy(F.desc("count")).limit(_COUNTED_BIGRAMS).collect()), "int")
-    counted = F.transform(bigrams, lambda bigram: F.struct(count_of(bigram), bigram.alias("bigram")))
-    return F.sort_array(counted)["bigram"]
+def _with_bigrams_rarest_first(names: DataFrame) -> DataFrame:
+    """(company_name, is_assignee, bigrams): the distinct bigrams of each `form`, by their counts in all names."""
+    held = names.withColumn("bigram", F.explode(F.array_distinct(character_grams("form", 2)))).drop("form")
+    return (
+        lookup_join(held, materialize(held.groupBy("bigram").count(), "counts"), "bigram")
+        .groupBy("company_name", "is_assignee")
+        .agg(F.expr("sort_array(collect_list(struct(count, bigram))).bigram AS bigrams"))
+    )
