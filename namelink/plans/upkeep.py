@@ -7,6 +7,7 @@ from namelink.operators import registry_changes
 from namelink.operators.features import Featurizer
 from namelink.operators.linking import MATCH_COLUMNS, PAIR, link
 from namelink.operators.skew import lookup_join
+from namelink.operators.tfidf import model_version, require_one_model
 from namelink.sources.state import UpsertTable
 from namelink.sources.storage import materialize
 from namelink.sources.tables import CHANGES, SCHEMAS
@@ -15,9 +16,10 @@ from namelink.sources.tables import CHANGES, SCHEMAS
 class StoredRegistry:
     """The current registry. A removed company leaves a row behind, so that a late, older change cannot revive it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._states = UpsertTable(spark, f"{folder}/companies", ["company_id"], registry_changes.STATE_SCHEMA)
-        self._ignored = UpsertTable(spark, f"{folder}/ignored_changes", ["change_id"], SCHEMAS[CHANGES])
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
+        schema = registry_changes.STATE_SCHEMA
+        self._states = UpsertTable(spark, f"{folder}/companies", ["company_id"], schema, n_buckets)
+        self._ignored = UpsertTable(spark, f"{folder}/ignored_changes", ["change_id"], SCHEMAS[CHANGES], n_buckets)
 
     def load_snapshot(self, registry: DataFrame) -> None:
         """Start from a snapshot of the registry."""
@@ -43,27 +45,34 @@ class StoredMatches:
     """Links of fixed assignees to a changing set of registry names.
 
     Beside its pairs, every name that has been matched has a row with the empty assignee. Both are thus committed
-    together, and a name without links is not tried again.
+    together, and a name without links is not tried again. All scores come from one version of the term model.
     """
 
     def __init__(
-        self, folder: str, assignees: DataFrame, featurizer: Featurizer, threshold: float = DEFAULT_THRESHOLD
+        self,
+        folder: str,
+        assignees: DataFrame,
+        featurizer: Featurizer,
+        threshold: float = DEFAULT_THRESHOLD,
+        n_buckets: int | None = None,
     ):
+        require_one_model(assignees, featurizer.model)
         schema = "patent_company string, industry_company string, sim double"
-        self._table = UpsertTable(assignees.sparkSession, folder, PAIR, schema)
+        self._table = UpsertTable(assignees.sparkSession, folder, PAIR, schema, n_buckets)
         self._assignees = assignees
         self._featurizer = featurizer
         self._threshold = threshold
 
     def load_links(self, links: DataFrame, registry_names: DataFrame) -> None:
         """Start from the links that were found for the given distinct registry names."""
-        self._table.overwrite(_with_markers(links, registry_names))
+        self._table.overwrite(_with_markers(links, registry_names), model_version(self._featurizer.model))
 
     def refresh(self, registry: DataFrame) -> DataFrame:
         """Match the new names of `registry` and delete the pairs of names that are gone.
 
         Returns every pair from before or after, with the `link_status` 'kept', 'added' or 'removed'.
         """
+        self._table.require_model(model_version(self._featurizer.model))
         names = materialize(registry.selectExpr("company_name AS industry_company").distinct(), "names")
         before = self._table.read()
         new_names = names.join(before.where("patent_company = ''"), "industry_company", "left_anti")

@@ -7,9 +7,9 @@ cleared by ordinary retention rules.
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,60 +62,138 @@ class StateFolder:
         return [name for name in storage.list_folder(self.spark, f"{self.path}/manifests") if name.endswith(".json")]
 
 
-class UpsertTable:
-    """A table with one row per key. An upsert writes only the changed rows; reading takes each key's newest."""
+class BatchId(NamedTuple):
+    """Names one batch of a stream. Every new checkpoint starts counting at 0, so the number alone is not enough."""
+
+    stream: str
+    number: int
 
-    MAX_PARTS = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+class UpsertTable:
+    """A table with one row per key, in which a change costs about as much as the buckets that it touches.
+
+    Rows are divided into buckets by a hash of their key. An upsert adds a part to each bucket that it has rows for,
+    and reading takes each key's newest row. A bucket with too many parts has its newer ones merged, and its older
+    ones only once the newer have grown to a comparable size.
+    """
+
+    MAX_PARTS = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        n_buckets: int | None = None,
+        one_stream: bool = False,
+    ):
+        """`n_buckets`, by default the session's shuffle partitions, is fixed when the table is first written.
+
+        With `one_stream`, the rows are totals that depend on a stream's own state, so no other stream may add to them.
+        """
         self.spark = spark
         self.folder = StateFolder(spark, path)
         self.keys = list(keys)
-        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean")
-        self.columns = self._stored_schema.names[:-1]
+        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean, version bigint")
+        self.columns = self._stored_schema.names[:-2]
+        self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._one_stream = one_stream
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self._manifest()["parts"])
+        return self._current(self._manifest()["buckets"])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `wanted`."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The current rows whose key occurs in `wanted`. Only their buckets are read."""
+        manifest, keys = self._manifest(), wanted.select(*self.keys).distinct()
+        needed = {f"bucket={number}" for (number,) in wanted.select(self._bucket(manifest)).distinct().collect()}
+        buckets = {bucket: parts for bucket, parts in manifest["buckets"].items() if bucket in needed}
+        return self._current(buckets, keys)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.folder.commit({"parts": [self.folder.write(self._stored(rows, deleted=False))], "batch_id": None})
+    def overwrite(self, rows: DataFrame, model: str | None = None) -> None:
+        """Replace all rows, and note the version of the term `model` that they were made with, if any."""
+        self.folder.commit(self._with_part(self._blank() | {"model": model}, self._stored(rows, deleted=False)))
 
-    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, batch_id: BatchId | None = None) -> None:
         """Insert or replace `rows` and remove the rows `deletes`, all at once. No key may occur twice.
 
         A stream passes its `batch_id`, so that a batch replayed after a restart is not applied again.
         """
         manifest = self._manifest()
-        if batch_id is not None and batch_id == manifest["batch_id"]:
-            return
+        if batch_id is not None:
+            applied = manifest["batches"]
+            if batch_id.number <= applied.get(batch_id.stream, -1):
+                return
+            if self._one_stream and applied and batch_id.stream not in applied:
+                raise ValueError(
+                    f"The totals in {self.folder.path} were counted by a stream with another checkpoint. Restart that "
+                    "stream, or let this one count all input into a new table"
+                )
+            applied[batch_id.stream] = batch_id.number
         changes = self._stored(rows, deleted=False)
         if deletes is not None:
             changes = changes.unionByName(self._stored(deletes, deleted=True))
-        parts = [*manifest["parts"], self.folder.write(changes)]
-        if len(parts) > self.MAX_PARTS:
-            parts = [self.folder.write(self._stored(self._merge(parts), deleted=False))]
-        self.folder.commit({"parts": parts, "batch_id": manifest["batch_id"] if batch_id is None else batch_id})
+        self.folder.commit(self._compacted(self._with_part(manifest, changes)))
+
+    def require_model(self, model: str | None) -> None:
+        """Tie the table to a version of the term model; an error if its rows were made with another."""
+        manifest = self._manifest()
+        if model is None or manifest["model"] == model:
+            return
+        if manifest["model"] is not None:
+            raise ValueError(f"{self.folder.path} was made with the term model {manifest['model']}, not with {model}")
+        self.folder.commit(manifest | {"model": model})
+
+    def _blank(self) -> dict:
+        return {"n_buckets": self.n_buckets, "version": 0, "buckets": {}, "batches": {}, "model": None}
 
     def _manifest(self) -> dict:
-        return self.folder.manifest() or {"parts": [], "batch_id": None}
+        return self.folder.manifest() or self._blank()
+
+    def _bucket(self, manifest: dict) -> Column:
+        keys = (F.col(key).cast(self._stored_schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), manifest["n_buckets"]).alias("bucket")
 
     def _stored(self, rows: DataFrame, deleted: bool) -> DataFrame:
         return rows.select(*self.columns, F.lit(deleted).alias("deleted"))
 
-    def _merge(self, parts: list[str]) -> DataFrame:
-        if len(parts) <= 1:
-            rows = self.folder.read(self._stored_schema, *parts)
-        else:
-            versions = [
-                self.folder.read(self._stored_schema, part).withColumn("_version", F.lit(version))
-                for version, part in enumerate(parts)
-            ]
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            rows = reduce(DataFrame.union, versions).withColumn("_age", age).where("_age = 1")
-        return rows.where("NOT deleted").select(*self.columns)
+    def _with_part(self, manifest: dict, changes: DataFrame) -> dict:
+        """Write a part that is newer than all others, and return the manifest that includes it."""
+        part, version, buckets = self.folder.new_part(), manifest["version"] + 1, dict(manifest["buckets"])
+        placed = changes.select("*", F.lit(version).cast("bigint").alias("version"), self._bucket(manifest))
+        placed.hint("rebalance", "bucket").write.parquet(f"{self.folder.path}/{part}", partitionBy="bucket")
+        for name in storage.list_folder(self.spark, f"{self.folder.path}/{part}"):
+            if name.startswith("bucket="):
+                buckets[name] = [*buckets.get(name, []), part]
+        return manifest | {"version": version, "buckets": buckets}
+
+    def _compacted(self, manifest: dict) -> dict:
+        kept, merged = {}, {}
+        for bucket, parts in manifest["buckets"].items():
+            if len(parts) > self.MAX_PARTS:
+                sizes = [storage.size_and_time(self.spark, f"{self.folder.path}/{part}/{bucket}")[0] for part in parts]
+                first = len(parts) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                kept[bucket], merged[bucket] = parts[:first], parts[first:]
+        if not merged:
+            return manifest
+        # A deletion has to be remembered only while an older part may still hold the row.
+        whole = [int(bucket.removeprefix("bucket=")) for bucket, parts in kept.items() if not parts]
+        rows = self._newest(merged).where(~(F.col("deleted") & self._bucket(manifest).isin(whole)))
+        return self._with_part(manifest | {"buckets": manifest["buckets"] | kept}, rows)
+
+    def _current(self, buckets: dict[str, list[str]], keys: DataFrame | None = None) -> DataFrame:
+        return self._newest(buckets, keys).where("NOT deleted").drop("deleted")
+
+    def _newest(self, buckets: dict[str, list[str]], keys: DataFrame | None = None) -> DataFrame:
+        """The last stored row of each key in the given parts of buckets, or of just the `keys` among them."""
+        folders = (f"{part}/{bucket}" for bucket, parts in buckets.items() for part in parts)
+        rows = self.folder.read(self._stored_schema, *folders)
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "left_semi")
+        if any(len(parts) > 1 for parts in buckets.values()):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*self.columns, "deleted")

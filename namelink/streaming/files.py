@@ -1,12 +1,14 @@
 """What the streaming jobs share: folders of arriving Parquet files, and how batches are run."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from namelink.sources.storage import materialize, temporary_scratch
+from namelink.sources.state import BatchId
+from namelink.sources.storage import materialize, read_document, temporary_scratch
 from namelink.sources.tables import SCHEMAS
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -43,7 +45,7 @@ class StreamSettings:
         finally:
             spark.conf.set(_PARTITIONS, usual)
 
-    def start_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start_batches(self, rows: DataFrame, handle: Callable[[DataFrame, BatchId], None]) -> StreamingQuery:
         """Call `handle` with each batch of new or changed rows and its id. After a crash a batch can come again.
 
         A batch is written out first, so it is computed once however often it is used. Its scratch tables are removed
@@ -51,8 +53,9 @@ class StreamSettings:
         """
         spark = rows.sparkSession
 
-        def run(batch: DataFrame, batch_id: int) -> None:
+        def run(batch: DataFrame, number: int) -> None:
+            stream = json.loads(read_document(spark, f"{self.checkpoint}/metadata"))["id"]
             with temporary_scratch(spark):
-                handle(materialize(batch, "batch", spark), batch_id)
+                handle(materialize(batch, "batch", spark), BatchId(stream, number))
 
         return self.start(spark, rows.writeStream.outputMode("update").foreachBatch(run))

@@ -15,37 +15,71 @@ from namelink.operators.names import mentions
 from namelink.operators.parsing import NameParser
 from namelink.operators.resolution import best_links
 from namelink.operators.skew import lookup_join
-from namelink.sources.state import UpsertTable
+from namelink.operators.tfidf import model_version, require_one_model
+from namelink.sources.state import BatchId, UpsertTable
 from namelink.sources.storage import materialize
 from namelink.sources.tables import PATENTS
 from namelink.streaming.files import StreamSettings
 
+_BEST_LINK = "patent_company string, industry_company string, company_id bigint, sim double"
 
-def link_table(spark: SparkSession, path: str) -> UpsertTable:
+
+class ResolvedNames:
+    """The best link, or the lack of one, of every name that a table's streams have met, kept beside that table.
+
+    Most arriving names have been seen before, and are looked up here instead of being linked again. That holds the
+    registry, the model and the dictionaries fixed for the life of the table; a change of model is refused.
+    """
+
+    def __init__(self, table: UpsertTable, registry: DataFrame, featurizer: Featurizer):
+        require_one_model(registry, featurizer.model)
+        path = f"{table.folder.path}/resolved_names"
+        self._known = UpsertTable(table.spark, path, ["patent_company"], _BEST_LINK, table.n_buckets)
+        self._known.require_model(model_version(featurizer.model))
+        has_ids = "company_id" in registry.columns
+        self._registry = registry if has_ids else registry.withColumn("company_id", F.lit(None).cast("bigint"))
+        self._featurizer = featurizer
+
+    def resolve(self, batch: DataFrame) -> DataFrame:
+        """(patent_company, industry_company, company_id, sim) for each name of a batch; nulls if it has no link."""
+        known = materialize(self._known.rows_for(batch), "known")
+        new = materialize(batch.select("patent_company").distinct().join(known, "patent_company", "left_anti"), "names")
+        if new.isEmpty():
+            return known
+        features = materialize(self._featurizer.featurize(new.toDF("company_name")), "features")
+        best = best_links(link(features, self._registry), self._registry)
+        resolved = materialize(new.join(best, "patent_company", "left"), "resolved")
+        self._known.upsert(resolved)
+        return known.unionByName(resolved)
+
+
+def link_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:
     """The table that `start_linking` keeps."""
-    schema = "patent_id bigint, patent_company string, industry_company string, company_id bigint, sim double"
-    return UpsertTable(spark, path, ["patent_id", "patent_company"], schema)
+    return UpsertTable(spark, path, ["patent_id", "patent_company"], f"patent_id bigint, {_BEST_LINK}", n_buckets)
 
 
 def start_linking(
     inbox: str, table: UpsertTable, registry: DataFrame, featurizer: Featurizer, settings: StreamSettings
 ) -> StreamingQuery:
-    """Store the best link, if any, of each patent and name. `registry` holds features and each name's `company_id`."""
+    """Store the best link, if any, of each patent and name. `registry` holds features and each name's `company_id`.
+
+    A row does not depend on what came before it, so streams with different checkpoints may fill one table in turn.
+    """
+    names = ResolvedNames(table, registry, featurizer)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        best = materialize(best_links(_links_of(batch, registry, featurizer), registry), "best")
-        table.upsert(lookup_join(batch.distinct(), best, "patent_company", "left"), batch_id=batch_id)
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        table.upsert(lookup_join(batch.distinct(), names.resolve(batch), "patent_company", "left"), batch_id=batch_id)
 
     return settings.start_batches(mentions(settings.read(table.spark, inbox, PATENTS), "patent_id"), store)
 
 
-def catalog_table(spark: SparkSession, path: str) -> UpsertTable:
+def catalog_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:
     """The table that `start_catalog` keeps."""
     schema = (
         "company_name string, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz, n_patents bigint, "
         "province string, city string, district string, core string"
     )
-    return UpsertTable(spark, path, ["company_name"], schema)
+    return UpsertTable(spark, path, ["company_name"], schema, n_buckets, one_stream=True)
 
 
 def start_catalog(inbox: str, table: UpsertTable, parser: NameParser, settings: StreamSettings) -> StreamingQuery:
@@ -63,31 +97,30 @@ def start_catalog(inbox: str, table: UpsertTable, parser: NameParser, settings:
         )
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         table.upsert(parser.parse(batch, COMPOSITION), batch_id=batch_id)
 
     return settings.start_batches(totals, store)
 
 
-def match_rate_table(spark: SparkSession, path: str) -> UpsertTable:
+def match_rate_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:
     """The table that `start_match_rate` keeps."""
-    return UpsertTable(
-        spark, path, ["published_on"], "published_on date, n_mentions bigint, n_linked bigint, match_rate double"
-    )
+    schema = "published_on date, n_mentions bigint, n_linked bigint, match_rate double"
+    return UpsertTable(spark, path, ["published_on"], schema, n_buckets, one_stream=True)
 
 
 def start_match_rate(
     inbox: str, table: UpsertTable, registry: DataFrame, featurizer: Featurizer, settings: StreamSettings
 ) -> StreamingQuery:
     """Store, per publication day, how many distinct mentions there are and how many link to the `registry` features."""
+    names = ResolvedNames(table, registry, featurizer)
     published = settings.read(table.spark, inbox, PATENTS).where("published_at IS NOT NULL")
     first_mentions = mentions(published, F.expr("date(published_at) AS published_on"), "patent_id").dropDuplicates()
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        linked = _links_of(batch, registry, featurizer).selectExpr("patent_company", "1L AS n_linked").distinct()
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         days = (
-            lookup_join(batch, materialize(linked, "linked"), "patent_company", "left")
-            .selectExpr("published_on", "1L AS n_mentions", "nvl(n_linked, 0) AS n_linked")
+            lookup_join(batch, names.resolve(batch), "patent_company", "left")
+            .selectExpr("published_on", "1L AS n_mentions", "nvl2(sim, 1L, 0L) AS n_linked")
             .unionByName(table.rows_for(batch).drop("match_rate"))
             .groupBy("published_on")
             .agg(F.sum("n_mentions").alias("n_mentions"), F.sum("n_linked").alias("n_linked"))
@@ -95,8 +128,3 @@ def start_match_rate(
         table.upsert(days.withColumn("match_rate", F.expr("n_linked / n_mentions")), batch_id=batch_id)
 
     return settings.start_batches(first_mentions, store)
-
-
-def _links_of(batch: DataFrame, registry: DataFrame, featurizer: Featurizer) -> DataFrame:
-    names = batch.selectExpr("patent_company AS company_name").distinct()
-    return link(materialize(featurizer.featurize(names), "features"), registry)

@@ -1,40 +1,49 @@
 """Streams over the registry's change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namelink.functions.lookup import lookup_in
 from namelink.functions.text import normalize_name
 from namelink.operators import registry_changes
 from namelink.operators.features import FEATURE_SCHEMA, Featurizer
 from namelink.operators.names import mentions
 from namelink.operators.skew import lookup_join
-from namelink.sources.state import UpsertTable
+from namelink.operators.tfidf import MODEL_VERSION, model_version
+from namelink.sources.state import BatchId, StateFolder, UpsertTable
 from namelink.sources.storage import make_folder, materialize
-from namelink.sources.tables import CHANGES, PATENTS
+from namelink.sources.tables import CHANGES, PATENTS, SCHEMAS
 from namelink.streaming.files import StreamSettings
 
 FILINGS_SCHEMA = (
     "change_id bigint, patent_id bigint, published_at timestamp_ntz, company_id bigint, changed_at timestamp_ntz"
 )
 
+# Parts are dealt to partitions by a hash, so it takes several per partition to reach them all.
+_SALTS_PER_PARTITION = 8
+
 
 class RegistryFeatures:
     """Each company's current name and features. A removed company leaves a row that outranks late changes."""
 
-    def __init__(self, spark: SparkSession, path: str, featurizer: Featurizer):
+    def __init__(self, spark: SparkSession, path: str, featurizer: Featurizer, n_buckets: int | None = None):
         schema = f"company_id bigint, changed_at timestamp_ntz, change_id bigint, {FEATURE_SCHEMA}"
-        self._table = UpsertTable(spark, path, ["company_id"], schema)
+        self._table = UpsertTable(spark, path, ["company_id"], schema, n_buckets)
         self._featurizer = featurizer
+        self._model = model_version(featurizer.model)
 
     def load_snapshot(self, registry: DataFrame) -> None:
         """Start from a snapshot of the registry."""
-        self._table.overwrite(self._with_features(registry_changes.snapshot_states(registry)))
+        self._table.overwrite(self._with_features(registry_changes.snapshot_states(registry)), self._model)
 
     def start(self, inbox: str, settings: StreamSettings) -> StreamingQuery:
         """Insert, update and remove companies as changes arrive. Only changed names are vectorised."""
+        self._table.require_model(self._model)
 
-        def store(batch: DataFrame, batch_id: int) -> None:
+        def store(batch: DataFrame, batch_id: BatchId) -> None:
             arriving = registry_changes.latest_states(batch)
             newer = registry_changes.newer_states(self._with_features(arriving), self._table.rows_for(batch))
             self._table.upsert(newer, batch_id=batch_id)
@@ -43,7 +52,9 @@ class RegistryFeatures:
 
     def companies(self) -> DataFrame:
         """The `company_id` and features of the companies that exist now."""
-        return self._table.read().where("company_name IS NOT NULL").drop("changed_at", "change_id")
+        self._table.require_model(self._model)
+        current = self._table.read().where("company_name IS NOT NULL").drop("changed_at", "change_id")
+        return current.withMetadata("vector", {MODEL_VERSION: self._model})
 
     def _with_features(self, states: DataFrame) -> DataFrame:
         named = states.where("company_name IS NOT NULL")
@@ -60,23 +71,32 @@ def start_new_name_filings(
     settings: StreamSettings,
     days: int = 90,
     n_salts: int = 4,
+    hot_names: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append to `path` each publication under a name within `days` of that name's registration or adoption.
 
     Either side may arrive first, however late, so the join keeps both. The patents of a busy name are divided by
-    time slot and into `n_salts` parts, and each change is copied to every part it can meet. `days` and `n_salts`
-    must stay the same for the life of a checkpoint.
+    time slot and into `n_salts` parts, and each change is copied to every part it can meet. A hot name has so many
+    parts that they cover all state partitions. Hot are the `hot_names`, given in normal form, and those that stand
+    out among the patents in the inbox at the first start. That division is kept for the life of the checkpoint.
     """
+    division = StateFolder(spark, f"{settings.checkpoint}/division")
+    if division.manifest() is None:
+        n_partitions = settings.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = [*hot_names, *_hot_names(spark, patent_inbox, n_partitions)]
+        hot_salts = dict.fromkeys(hot, _SALTS_PER_PARTITION * n_partitions)
+        division.commit({"days": days, "n_salts": n_salts, "hot": hot_salts})
+    saved = division.manifest()
+    if (saved["days"], saved["n_salts"]) != (days, n_salts):
+        raise ValueError(f"The checkpoint was made for {saved['days']} days and {saved['n_salts']} salts")
+    salts = F.coalesce(lookup_in(saved["hot"], "int")(F.col("name")), F.lit(n_salts))
     patents = settings.read(spark, patent_inbox, PATENTS).where("published_at IS NOT NULL")
     filings = (
         mentions(patents, "patent_id", "published_at")
         .select("patent_id", "published_at", normalize_name("patent_company").alias("name"))
         .dropDuplicates()
-        .selectExpr(
-            "*",
-            f"floor(unix_date(date(published_at)) / {days}) AS slot",
-            f"pmod(hash(patent_id, published_at), {n_salts}) AS salt",
-        )
+        .withColumn("slot", F.expr(f"floor(unix_date(date(published_at)) / {days})"))
+        .withColumn("salt", F.pmod(F.hash("patent_id", "published_at"), salts))
     )
     adoptions = (
         settings.read(spark, change_inbox, CHANGES)
@@ -86,7 +106,7 @@ def start_new_name_filings(
         .dropDuplicates()
         .withColumn("slot", F.expr(f"floor(unix_date(date(changed_at)) / {days})"))
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     hits = (
         filings.join(adoptions, ["name", "slot", "salt"])
@@ -99,3 +119,11 @@ def start_new_name_filings(
 def read_new_name_filings(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `start_new_name_filings` has committed."""
     return spark.read.schema(FILINGS_SCHEMA).parquet(path)
+
+
+def _hot_names(spark: SparkSession, inbox: str, n_partitions: int) -> list[str]:
+    """The normal forms that alone would fill over a quarter of a partition, of which there are under four each."""
+    waiting = spark.read.schema(SCHEMAS[PATENTS]).parquet(inbox, recursiveFileLookup=True)
+    forms = mentions(waiting).select(normalize_name("patent_company").alias("name"))
+    hot = forms.groupBy("name").count().where(F.col("count") * (4 * n_partitions) > forms.count())
+    return sorted(row.name for row in hot.collect())

@@ -20,7 +20,7 @@ from namelink.operators.linking import link
 from namelink.operators.parsing import NameParser
 from namelink.operators.resolution import best_links
 from namelink.operators.similarity import nearest_pairs
-from namelink.operators.sizing import spread
+from namelink.operators.sizing import partitions_for, spread
 from namelink.plans import linkage, term_model
 from namelink.plans.resources import Resources
 from namelink.session import concurrently
@@ -53,6 +53,7 @@ class Workspace:
         self.folder = storage.make_folder(spark, storage.scratch_path(spark, "workspace"))
         self.model_path = f"{self.folder}/model"
         self.classifier_path = f"{self.folder}/pair_classifier"
+        self.words_path = f"{self.folder}/learned_words"
         self.registry = NameSource(self, tables.REGISTRY, names.registry_names, linkage.vectorize_registry)
         self.assignees = NameSource(self, tables.PATENTS, names.assignee_names, linkage.vectorize_assignees)
         self._database = f"namelink_{uuid.uuid4().hex[:12]}"
@@ -82,6 +83,10 @@ class Workspace:
         """An unused path, so that a result handed out earlier is never overwritten."""
         return f"{self.folder}/{label}-{uuid.uuid4().hex[:12]}"
 
+    def n_buckets(self, name: str) -> int:
+        """Into how many buckets to divide stored state that grows with an input table."""
+        return partitions_for(self.table(name))
+
     def new_table_name(self, label: str) -> str:
         """An unused name in the workspace's own database."""
         catalog.create_database(self.spark, self._database, f"{self.folder}/tables")
@@ -118,14 +123,15 @@ class Workspace:
         return gazetteer, suffixes
 
     @_made_once
-    def _exported(self) -> Resources:
+    def dictionary_resources(self) -> Resources:
+        """The files that jobs need for parsing alone."""
         return Resources(self.export_lexicon(), *self.export_name_dictionaries(), self.model_path)
 
     def resources(self) -> Resources:
         """The files that whole jobs need. They include the corpus for as long as the model is untrained."""
         if term_model.has_model(self.spark, self.model_path):
-            return self._exported
-        return replace(self._exported, corpus=self.export_corpus())
+            return self.dictionary_resources
+        return replace(self.dictionary_resources, corpus=self.export_corpus())
 
     @property
     def corpus(self) -> DataFrame:

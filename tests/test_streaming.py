@@ -1,10 +1,15 @@
 """Streams lose and repeat nothing when they crash, on the made-up odd tables."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from namelink.operators.features import Featurizer
+from namelink.plans.term_model import fit_model
 from namelink.sources.state import UpsertTable
-from namelink.sources.tables import CHANGES, PATENTS
+from namelink.sources.tables import CHANGES, PATENTS, REGISTRY
 from namelink.streaming import patents, registry
 from namelink.streaming.files import StreamSettings
 from namelink.streaming.replay import deliveries
@@ -18,7 +23,7 @@ def crash_once_after_storing(table: UpsertTable, monkeypatch, batch: int) -> Non
 
     def store_and_crash(rows, batch_id):
         upsert(rows, batch_id=batch_id)
-        if batch_id == batch:
+        if batch_id.number == batch:
             monkeypatch.undo()
             raise RuntimeError("power cut")
 
@@ -48,6 +53,56 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, monkeypatch, res
     assert_same_rows(table.read(), PlainSql.of(odd_dir).rows(result))
 
 
+def test_a_second_checkpoint_adds_its_rows_and_links_no_name_again(spark, odd_dir, tmp_path, monkeypatch):
+    odd, table = Workspace.of(spark, odd_dir), patents.link_table(spark, f"{tmp_path}/table")
+    fixed, featurize, linked = (odd.registry.features, odd.featurizer), Featurizer.featurize, []
+
+    def record_and_featurize(featurizer, names):
+        linked.extend(names.collect())
+        return featurize(featurizer, names)
+
+    monkeypatch.setattr(Featurizer, "featurize", record_and_featurize)
+    for number, delivery in enumerate(deliveries(odd.table(PATENTS), 2)):
+        delivery.write.parquet(inbox := f"{tmp_path}/inbox{number}")
+        patents.start_linking(inbox, table, *fixed, StreamSettings(f"{tmp_path}/progress{number}")).awaitTermination()
+    assert_same_rows(table.read(), PlainSql.of(odd_dir).rows("stream_link_patents"))
+    assert_same_rows(map(tuple, linked), PlainSql.of(odd_dir).rows("assignee_names", "company_name"))
+
+
+def test_a_second_checkpoint_may_not_add_to_totals(spark, odd_dir, tmp_path):
+    odd, table = Workspace.of(spark, odd_dir), patents.catalog_table(spark, f"{tmp_path}/table")
+    odd.table(PATENTS).write.parquet(inbox := f"{tmp_path}/inbox")
+    patents.start_catalog(inbox, table, odd.parser, StreamSettings(f"{tmp_path}/first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        patents.start_catalog(inbox, table, odd.parser, StreamSettings(f"{tmp_path}/second")).awaitTermination()
+
+
+def test_streams_refuse_another_model(spark, odd_dir, tmp_path):
+    odd, settings = Workspace.of(spark, odd_dir), StreamSettings(f"{tmp_path}/progress")
+    other = replace(odd.featurizer, model=fit_model(odd.corpus.limit(9), odd.segmenter, f"{tmp_path}/model"))
+    table = patents.link_table(spark, f"{tmp_path}/links")
+    with pytest.raises(ValueError, match="different term models"):
+        patents.start_linking(str(tmp_path), table, odd.registry.features, other, settings)
+    registry.RegistryFeatures(spark, f"{tmp_path}/features", odd.featurizer).load_snapshot(odd.table(REGISTRY))
+    with pytest.raises(ValueError, match="made with the term model"):
+        registry.RegistryFeatures(spark, f"{tmp_path}/features", other).start(str(tmp_path), settings)
+
+
+def test_a_hot_name_is_spread_over_all_state_partitions(spark, odd_dir, tmp_path):
+    odd, paths = Workspace.of(spark, odd_dir), [f"{tmp_path}/{name}" for name in (PATENTS, CHANGES, "hits")]
+    name, day = F.lit("星河科技"), F.expr("TIMESTAMP_NTZ '2022-01-01'")
+    filed = {"chr_assigneetype": F.lit("企业"), "chr_assignee": name, "published_at": day}
+    filings = odd.table(PATENTS).limit(1).withColumns(filed)
+    filings.withColumn("patent_id", F.expr("explode(sequence(1L, 2000L))")).write.parquet(paths[0])
+    renamed = {"change_type": F.lit("rename"), "company_name": name, "changed_at": day}
+    odd.table(CHANGES).limit(1).withColumns(renamed).write.parquet(paths[1])
+
+    settings = StreamSettings(f"{tmp_path}/progress", state_partitions=8)
+    registry.start_new_name_filings(spark, *paths, settings).awaitTermination()
+    per_task = registry.read_new_name_filings(spark, paths[2]).groupBy(F.input_file_name()).count().collect()
+    assert len(per_task) == 8 and sum(count for _, count in per_task) == 2000
+
+
 def test_filings_are_found_when_all_changes_arrive_last(spark, odd_dir, tmp_path):
     odd = Workspace.of(spark, odd_dir)
     paths = [f"{tmp_path}/{name}" for name in (PATENTS, CHANGES, "hits")]
