@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 from namelink.functions.compare import DEFAULT_THRESHOLD
 from namelink.operators.similarity import DEFAULT_CANDIDATES
-from namelink.plans import linkage, resumable, term_model
+from namelink.plans import linkage, publishing, relinking, resumable, term_model
 from namelink.plans.resources import Resources
 from namelink.queries import all_queries
 from namelink.session import build_session
 from namelink.sources.storage import temporary_scratch
 
-_RESOURCE_PATHS = ("lexicon", "gazetteer", "suffixes", "model", "corpus")
+_RESOURCE_PATHS = ("lexicon", "gazetteer", "suffixes", "model", "corpus", "learned_words")
+_SESSION_OPTIONS = ("local", "conf", "view", "warehouse", "hive", "job")
 
 
 def write_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
@@ -31,12 +32,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--view", action="append", default=[], metavar="NAME=PATH", help="let Parquet files stand in for a table"
     )
+    parser.add_argument("--warehouse", metavar="FOLDER", help="where tables are stored, and found by later commands")
+    parser.add_argument("--hive", action="store_true", help="use the cluster's Hive metastore as the catalog")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     resources, threshold, candidates = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     resources.add_argument("--resources", required=True, metavar="FOLDER", help="holds the dictionaries and the model")
-    for name in _RESOURCE_PATHS:
+    for name in _RESOURCE_PATHS[:-1]:
         resources.add_argument(f"--{name}", metavar="PATH", help=f"the {name}, if not in the resources folder")
+    resources.add_argument("--learned-words", metavar="FOLDER", help="cut unknown text by the words learned there")
     threshold.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the cosine a pair must exceed")
     candidates.add_argument(
         "--candidates", dest="n_candidates", type=int, default=DEFAULT_CANDIDATES, help="nearest names per assignee"
@@ -57,13 +61,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("link", linkage.link_assignees, f"{tables} match_table", resources, threshold)
     command("link-files", linkage.link_name_files, "base_folder", threshold)
     command("run", resumable.run_linkage, f"{tables} database run_folder", resources, threshold, candidates)
+    command("relink", relinking.relink, f"{features} match_table", resources, threshold, candidates)
+    command("link-learned", linkage.link_with_learned_words, f"{tables} match_table words_folder", resources, threshold)
+    classified = f"{tables} review_table accepted_table classifier_path"
+    command("link-classified", publishing.publish_classified_links, classified, resources)
+    command("attribute", publishing.publish_attribution, f"{tables} attribution_table", resources, threshold)
+    command("compositions", publishing.publish_compositions, "patent_table composition_table", resources)
+    command("history", publishing.publish_name_history, "registry_table change_table history_table")
+    organisations = f"{tables} change_table member_table master_table"
+    command("entities", publishing.publish_entities, organisations, resources, threshold)
     command("query", write_query, "name data_dir output")
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that parsed options ask for. Its scratch tables are removed afterwards."""
-    arguments = {name: value for name, value in vars(options).items() if name not in ("local", "conf", "view", "job")}
+    arguments = {name: value for name, value in vars(options).items() if name not in _SESSION_OPTIONS}
     if "resources" in arguments:
         paths = {name: path for name in _RESOURCE_PATHS if (path := arguments.pop(name))}
         arguments["resources"] = replace(Resources.in_folder(options.resources), **paths)
@@ -73,12 +86,18 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.job(spark, **arguments)
 
 
+def session_settings(options: argparse.Namespace) -> dict[str, str]:
+    """The Spark settings that parsed options ask for."""
+    chosen = {"spark.sql.warehouse.dir": options.warehouse, "spark.sql.catalogImplementation": options.hive and "hive"}
+    return {key: value for key, value in chosen.items() if value} | _pairs(options.conf)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Start a session, run one job and stop the session."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("namelink").setLevel(logging.INFO)
-    with build_session(options.local, _pairs(options.conf)) as spark:
+    with build_session(options.local, session_settings(options)) as spark:
         run(spark, options)
 
 

@@ -1,19 +1,21 @@
 """The linkage jobs, from catalog tables or text files to stored features and matches."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, to_decimals
-from namelink.operators.features import FEATURE_SCHEMA, attach_features
-from namelink.operators.linking import MATCH_COLUMNS, PAIR, link, link_nearest
+from namelink.functions.text import normalize_name
+from namelink.operators.features import FEATURE_SCHEMA, attach_features, paired_names
+from namelink.operators.linking import MATCH_COLUMNS, PAIR, link, link_lines, link_nearest, score_pairs
 from namelink.operators.names import distinct_assignee_names, distinct_registry_names
 from namelink.operators.similarity import DEFAULT_CANDIDATES
 from namelink.operators.skew import repeat_rows
 from namelink.plans.resources import Resources
-from namelink.sources.catalog import overwrite_table
+from namelink.sources.catalog import open_table, overwrite_table
 from namelink.sources.storage import materialize
 from namelink.sources.tables import require_columns
 from namelink.sources.text_files import read_name_list, write_match_list
@@ -25,12 +27,12 @@ NAME_LISTS = ("assignee", "registry")
 
 def vectorize_registry(spark: SparkSession, registry_table: str, feature_table: str, resources: Resources) -> DataFrame:
     """Overwrite an ORC table with the vector and composition of each distinct registry name."""
-    return _store_features(_registry_names(spark, registry_table), feature_table, resources)
+    return store_features(resources.load(spark).featurize(read_registry_names(spark, registry_table)), feature_table)
 
 
 def vectorize_assignees(spark: SparkSession, patent_table: str, feature_table: str, resources: Resources) -> DataFrame:
     """Overwrite an ORC table with the vector and composition of each distinct organisation named on a patent."""
-    return _store_features(_assignee_names(spark, patent_table), feature_table, resources)
+    return store_features(resources.load(spark).featurize(read_assignee_names(spark, patent_table)), feature_table)
 
 
 def match_feature_tables(
@@ -41,11 +43,11 @@ def match_feature_tables(
     threshold: float = DEFAULT_THRESHOLD,
     n_candidates: int = DEFAULT_CANDIDATES,
 ) -> DataFrame:
-    """Overwrite a table with each assignee's nearest registry names that do not conflict. Only features are read."""
-    assignees, registry = (
-        require_columns(spark.table(table), FEATURE_SCHEMA, f"feature table {table}")
-        for table in (assignee_features, registry_features)
-    )
+    """Overwrite a table with each assignee's nearest registry names that do not conflict. Only features are read.
+
+    Other programs may have stored them. It is an error if they are incomplete or come from different term models.
+    """
+    assignees, registry = (open_features(spark, table) for table in (assignee_features, registry_features))
     return overwrite_table(link_nearest(assignees, registry, n_candidates, threshold), match_table)
 
 
@@ -58,11 +60,36 @@ def link_assignees(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Overwrite a table with every pair of assignee and registry name that passes the link rule."""
-    sides = _assignee_names(spark, patent_table), _registry_names(spark, registry_table)
+    sides = read_assignee_names(spark, patent_table), read_registry_names(spark, registry_table)
     assignees, registry = resources.load(spark).store(*sides)
     return overwrite_table(link(assignees, registry, threshold).select(*MATCH_COLUMNS), match_table)
 
 
+def link_with_learned_words(
+    spark: SparkSession,
+    patent_table: str,
+    registry_table: str,
+    match_table: str,
+    words_folder: str,
+    resources: Resources,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Overwrite a table with the links found when text outside the lexicon is cut into learned words.
+
+    The vocabulary and its own term model lie in `words_folder`, and are learned from the corpus if they are missing.
+    Each pair shows the tokens of both names, and whether it was `gained`: the default cut and model do not link it.
+    """
+    featurizer = replace(resources, learned_words=words_folder).load(spark)
+    sides = featurizer.store(read_assignee_names(spark, patent_table), read_registry_names(spark, registry_table))
+    links = materialize(link(*sides, threshold).select(*MATCH_COLUMNS), "links")
+    cut = featurizer.parser.segmenter.with_words(paired_names(links), normalize_name("company_name"), "words")
+    cut = materialize(cut, "words")
+    compared = score_pairs(links, replace(resources, learned_words=None).load(spark), threshold)
+    tokens = (F.array_join(f"{side}.words", " ").alias(f"{side}_tokens") for side in ("patent", "industry"))
+    described = attach_features(compared, cut, cut, ["words"])
+    return overwrite_table(described.select(*MATCH_COLUMNS, *tokens, (~F.col("linked")).alias("gained")), match_table)
+
+
 def link_name_files(
     spark: SparkSession, base_folder: str, threshold: float = DEFAULT_THRESHOLD, resources: Resources | None = None
 ) -> DataFrame:
@@ -73,10 +100,7 @@ def link_name_files(
     """
     lists = [read_name_list(spark, f"{base_folder}/{name}") for name in NAME_LISTS]
     assignees, registry = (resources or Resources.in_folder(base_folder)).load(spark).store(*lists)
-    pairs = attach_features(link(assignees, registry, threshold), assignees, registry, ["n_lines"])
-    pairs = pairs.select(
-        *PAIR, to_decimals("cosine", 2).alias("sim"), F.expr("patent.n_lines * industry.n_lines AS copies")
-    )
+    pairs = link_lines(assignees, registry, threshold).select(*PAIR, to_decimals("cosine", 2).alias("sim"), "copies")
     pairs = materialize(pairs, "pairs")
     n_matches, most_copies = pairs.selectExpr("nvl(sum(copies), 0)", "nvl(max(copies), 1)").first()
     matches = repeat_rows(pairs, "copies", most_copies)
@@ -85,15 +109,23 @@ def link_name_files(
     return matches
 
 
-def _registry_names(spark: SparkSession, table: str) -> DataFrame:
+def read_registry_names(spark: SparkSession, table: str) -> DataFrame:
+    """The distinct names in a catalog table of the registry."""
     return distinct_registry_names(require_columns(spark.table(table), "company_name string", f"registry {table}"))
 
 
-def _assignee_names(spark: SparkSession, table: str) -> DataFrame:
+def read_assignee_names(spark: SparkSession, table: str) -> DataFrame:
+    """The distinct organisation names in a catalog table of patents."""
     columns = "chr_assigneetype string, chr_assignee string"
     return distinct_assignee_names(require_columns(spark.table(table), columns, f"patent table {table}"))
 
 
-def _store_features(names: DataFrame, table: str, resources: Resources) -> DataFrame:
-    features = resources.load(names.sparkSession).featurize(names)
-    return overwrite_table(features.to(StructType.fromDDL(FEATURE_SCHEMA)), table, "orc")
+def store_features(features: DataFrame, table: str) -> DataFrame:
+    """Overwrite an ORC table of features, together with the version of the model that made them."""
+    stored = features.to(StructType.fromDDL(FEATURE_SCHEMA)).withMetadata("vector", features.schema["vector"].metadata)
+    return overwrite_table(stored, table, "orc")
+
+
+def open_features(spark: SparkSession, table: str) -> DataFrame:
+    """A table that `store_features` has finished."""
+    return require_columns(open_table(spark, table), FEATURE_SCHEMA, f"feature table {table}")

@@ -11,7 +11,7 @@ from namelink.functions.compare import DEFAULT_THRESHOLD
 from namelink.operators.similarity import DEFAULT_CANDIDATES
 from namelink.plans import linkage, term_model
 from namelink.plans.resources import Resources
-from namelink.sources import catalog, storage
+from namelink.sources import catalog
 from namelink.sources.state import StateFolder
 
 log = logging.getLogger(__name__)
@@ -55,15 +55,15 @@ def run_linkage(
         ),
         "vectorize_registry": (
             partial(linkage.vectorize_registry, spark, registry_table, registry, resources),
-            partial(_reopen_table, spark, registry, "orc"),
+            partial(catalog.find_table, spark, registry),
         ),
         "vectorize_assignees": (
             partial(linkage.vectorize_assignees, spark, patent_table, assignees, resources),
-            partial(_reopen_table, spark, assignees, "orc"),
+            partial(catalog.find_table, spark, assignees),
         ),
         "match_feature_tables": (
             partial(linkage.match_feature_tables, spark, assignees, registry, matches, threshold, n_candidates),
-            partial(_reopen_table, spark, matches, "parquet"),
+            partial(catalog.find_table, spark, matches),
         ),
     }
     report = []
@@ -107,13 +107,3 @@ class _Journal:
 
 def _reopen_model(spark: SparkSession, path: str) -> DataFrame | None:
     return term_model.load_model(spark, path) if term_model.has_model(spark, path) else None
-
-
-def _reopen_table(spark: SparkSession, table: str, file_format: str) -> DataFrame | None:
-    """A finished table, entered into the catalog again if that did not outlive the session; None if it is gone."""
-    location = catalog.table_location(spark, table)
-    if not storage.exists(spark, location):
-        return None
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, location, file_format)
-    return spark.table(table)

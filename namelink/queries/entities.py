@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namelink.operators import entities, greedy
-from namelink.sources.tables import PATENTS
+from namelink.plans import publishing
+from namelink.sources.tables import CHANGES, PATENTS, REGISTRY
 from namelink.workspace import Workspace
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings and former names of one organisation, grouped by following links and renames to any depth."""
-    return _clusters(Workspace.of(spark, data_dir)).select("company_name", "entity_name", "n_names")
+    workspace = Workspace.of(spark, data_dir)
+    known = workspace.assignees.features, workspace.history, workspace.links
+    return entities.cluster_names(*known, workspace.parser).select("company_name", "entity_name", "n_names")
 
 
 def entity_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each name's organisation, and one master record per organisation with its preferred name and patents."""
     workspace = Workspace.of(spark, data_dir)
-    members = workspace.store(_clusters(workspace), "entity_names")
-    return workspace.store(entities.master_records(members, workspace.table(PATENTS), workspace.history), "entities")
+    sources = map(workspace.in_catalog, (PATENTS, REGISTRY, CHANGES))
+    targets = map(workspace.new_table_name, ("entity_names", "entities"))
+    return publishing.publish_entities(spark, *sources, *targets, workspace.resources())
 
 
 def conflict_free_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,3 @@ def conflict_free_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links reduced, best first, to a crosswalk in which each assignee and each registry name occurs once."""
     return greedy.one_to_one(Workspace.of(spark, data_dir).links)
-
-
-def _clusters(workspace: Workspace) -> DataFrame:
-    return entities.cluster_names(workspace.assignees.features, workspace.history, workspace.links, workspace.parser)

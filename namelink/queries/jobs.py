@@ -1,14 +1,17 @@
 """The whole jobs, run on a folder of input tables."""
 
+import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.operators.features import feature_terms
-from namelink.plans import linkage, quarantine, term_model
+from namelink.operators.registry_changes import new_name_documents
+from namelink.plans import linkage, quarantine, relinking, term_model
 from namelink.session import concurrently
-from namelink.sources import tables
+from namelink.sources import catalog, tables
 from namelink.sources.text_files import write_name_list
 from namelink.workspace import Workspace
 
@@ -44,6 +47,30 @@ def link_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_assignees(spark, patents, registry, workspace.new_table_name("links"), workspace.resources())
 
 
+def link_with_learned_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link with unknown text cut into learned words, and show each pair's tokens and whether that cut gained it."""
+    workspace = Workspace.of(spark, data_dir)
+    sources, target = map(workspace.in_catalog, (tables.PATENTS, tables.REGISTRY)), workspace.new_table_name("links")
+    resources = replace(workspace.dictionary_resources, corpus=workspace.export_corpus())
+    return linkage.link_with_learned_words(spark, *sources, target, workspace.words_path, resources)
+
+
+def relink_after_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the model between vectorising the registry and the assignees, then renew what is outdated and match.
+
+    The last job opens the storage under a database name of its own, as a later program would.
+    """
+    workspace = Workspace.of(spark, data_dir)
+    folder, earlier, later = workspace.new_path("storage"), *(f"run_{uuid.uuid4().hex[:12]}" for _ in range(2))
+    resources = replace(workspace.dictionary_resources, model=f"{folder}/model")
+    catalog.create_database(spark, earlier, folder)
+    term_model.fit_model(workspace.corpus, workspace.segmenter, resources.model)
+    linkage.vectorize_registry(spark, workspace.in_catalog(tables.REGISTRY), f"{earlier}.registry", resources)
+    term_model.add_documents(new_name_documents(workspace.table(tables.CHANGES)), workspace.segmenter, resources.model)
+    linkage.vectorize_assignees(spark, workspace.in_catalog(tables.PATENTS), f"{earlier}.assignees", resources)
+    return relinking.relink(spark, f"{later}.assignees", f"{later}.registry", f"{later}.matches", resources, folder)
+
+
 def link_name_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link two lists of names that come as text files, and write the matches as tab-separated text."""
     workspace = Workspace.of(spark, data_dir)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namelink.functions.compare import COMPOSITION, PLACES, composition_from_json, composition_to_json
+from namelink.functions.compare import PLACES, composition_from_json
 from namelink.functions.segment import Tokenizer, most_probable_cut
 from namelink.functions.text import normalize_name, strip_white_space
 from namelink.operators import dictionaries, names, parsing
 from namelink.operators.sizing import spread
 from namelink.operators.tfidf import term_weights
+from namelink.plans import publishing
 from namelink.sources.tables import PATENTS, REGISTRY, read_table
 from namelink.workspace import Workspace
 
@@ -67,10 +68,8 @@ def parse_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each assignee name's places and core as JSON text for other systems, and read them back from it."""
     workspace = Workspace.of(spark, data_dir)
-    parsed = workspace.parser.parse(spread(workspace.assignees.names.select("company_name")), COMPOSITION)
-    stored = workspace.store(
-        parsed.select("company_name", composition_to_json().alias("composition_json")), "compositions"
-    )
+    patents, target = workspace.in_catalog(PATENTS), workspace.new_table_name("compositions")
+    stored = publishing.publish_compositions(spark, patents, target, workspace.dictionary_resources)
     return stored.withColumn("parts", composition_from_json("composition_json")).select(*stored.columns, "parts.*")
 
 

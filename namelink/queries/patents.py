@@ -6,15 +6,17 @@ from namelink.operators import attribution
 from namelink.operators.graph import page_rank
 from namelink.operators.registry_changes import merger_successors
 from namelink.operators.variants import branch_parents
+from namelink.plans import publishing
 from namelink.sources.storage import materialize
-from namelink.sources.tables import CHANGES, PATENTS
+from namelink.sources.tables import CHANGES, PATENTS, REGISTRY
 from namelink.workspace import Workspace
 
 
 def attribute_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which registry companies each patent belongs to, with the credit shared equally among them."""
     workspace = Workspace.of(spark, data_dir)
-    return workspace.store(attribution.attribute_patents(workspace.table(PATENTS), workspace.resolved), "attribution")
+    sources, target = map(workspace.in_catalog, (PATENTS, REGISTRY)), workspace.new_table_name("attribution")
+    return publishing.publish_attribution(spark, *sources, target, workspace.resources())
 
 
 def company_patent_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,10 @@ def evaluate_link_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return judgements.evaluate_link_rule(
         score_pairs(judgements.judged_pairs(workspace.table(REVIEWS)), workspace.featurizer)
     )
+
+
+def evaluate_linkage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the whole registry for the names with a confirmed match, and count what each stage returns and finds."""
+    workspace = Workspace.of(spark, data_dir)
+    judged = judgements.judged_pairs(workspace.table(REVIEWS))
+    return judgements.recall_by_stage(judged, workspace.registry.features, workspace.featurizer)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namelink.operators import registry_changes
-from namelink.plans import term_model
+from namelink.plans import publishing, term_model
 from namelink.plans.upkeep import StoredMatches, StoredRegistry
 from namelink.sources.tables import CHANGES, REGISTRY, read_table
 from namelink.streaming.replay import deliveries
@@ -13,7 +13,7 @@ from namelink.workspace import Workspace
 def merge_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry after its registrations, renames, mergers and cancellations, merged delivery by delivery."""
     workspace = Workspace.of(spark, data_dir)
-    stored = StoredRegistry(spark, workspace.new_path("registry"))
+    stored = StoredRegistry(spark, workspace.new_path("registry"), workspace.n_buckets(REGISTRY))
     stored.load_snapshot(workspace.table(REGISTRY))
     for delivery in deliveries(workspace.table(CHANGES)):
         stored.merge(delivery)
@@ -23,9 +23,8 @@ def merge_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each company's names with their periods of validity, so that former names can be matched."""
     workspace = Workspace.of(spark, data_dir)
-    return workspace.store(
-        registry_changes.name_history(workspace.table(REGISTRY), workspace.table(CHANGES)), "history"
-    )
+    registry, changes = map(workspace.in_catalog, (REGISTRY, CHANGES))
+    return publishing.publish_name_history(spark, registry, changes, workspace.new_table_name("history"))
 
 
 def merger_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,8 @@ def merger_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored links after the registry's changes, matching only new names, and show what changed."""
     workspace = Workspace.of(spark, data_dir)
-    stored = StoredMatches(workspace.new_path("matches"), workspace.assignees.features, workspace.featurizer)
+    path, n_buckets = workspace.new_path("matches"), workspace.n_buckets(REGISTRY)
+    stored = StoredMatches(path, workspace.assignees.features, workspace.featurizer, n_buckets=n_buckets)
     stored.load_links(workspace.links, workspace.registry.features)
     return stored.refresh(registry_changes.current_companies(workspace.table(REGISTRY), workspace.table(CHANGES)))
 

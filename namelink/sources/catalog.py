@@ -1,21 +1,31 @@
-"""Tables in the session's catalog."""
+"""Tables in the session's catalog, which later programs can open again even if that catalog lives only in memory."""
 
+import json
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from namelink.sources.storage import make_folder
+from namelink.sources import storage
+
+# Written into a table's folder after its data. Readers of the data skip names that begin with an underscore.
+_RECEIPT = "_table.json"
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database whose tables lie in `folder`, unless it exists."""
-    location = make_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    location = storage.make_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": name})
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    """The folder in which `overwrite_table` keeps a table: its name, under its database's folder."""
+    """The folder in which `overwrite_table` keeps a table: its name, under its database's folder.
+
+    A database that the catalog does not know is entered with its usual folder in the warehouse.
+    """
     database, _, name = table.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
     folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{unquote(folder).rstrip('/')}/{name.strip('`').lower()}"
 
@@ -26,5 +36,33 @@ def overwrite_table(rows: DataFrame, table: str, file_format: str = "parquet") -
     The location is stated, since Spark otherwise refuses to create a table over the files of a stopped run.
     """
     spark = rows.sparkSession
-    rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=table_location(spark, table))
+    location = table_location(spark, table)
+    rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=location)
+    n_bytes, _ = storage.size_and_time(spark, location)
+    receipt = {"format": file_format, "schema": rows.schema.jsonValue(), "n_bytes": n_bytes}
+    storage.write_document(spark, f"{location}/{_RECEIPT}.draft", json.dumps(receipt))
+    storage.publish(spark, f"{location}/{_RECEIPT}.draft", f"{location}/{_RECEIPT}")
     return spark.table(table)
+
+
+def find_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """A table that `overwrite_table` has finished, in whatever program; None if it is missing or incomplete."""
+    location = table_location(spark, table)
+    if not storage.exists(spark, f"{location}/{_RECEIPT}"):
+        return None
+    text = storage.read_document(spark, f"{location}/{_RECEIPT}")
+    receipt = json.loads(text)
+    if storage.size_and_time(spark, location)[0] != receipt["n_bytes"] + len(text):
+        return None
+    schema = StructType.fromJson(receipt["schema"]).toNullable()
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, receipt["format"], schema)
+    return spark.read.schema(schema).load(location, receipt["format"])
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """Like `find_table`, but a missing or incomplete table is an error."""
+    found = find_table(spark, table)
+    if found is None:
+        raise FileNotFoundError(f"{table} in {table_location(spark, table)} is missing or incompletely written")
+    return found

@@ -2,6 +2,8 @@
 
 import logging
 import shutil
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 
 from namelink import cli
 from namelink.operators import registry_changes
-from namelink.plans import quarantine, term_model
+from namelink.operators.linking import link_nearest
+from namelink.plans import linkage, quarantine, relinking, term_model
 from namelink.plans.resources import Resources
 from namelink.plans.resumable import run_linkage
 from namelink.plans.upkeep import StoredMatches, StoredRegistry
-from namelink.sources import dictionary_files, tables, text_files
+from namelink.queries import jobs
+from namelink.sources import catalog, dictionary_files, tables, text_files
 from namelink.streaming.replay import deliveries
 from namelink.workspace import Workspace
 from tests.support import PlainSql, assert_same_rows, rows
@@ -56,6 +60,56 @@ def test_separate_commands_with_a_threshold_and_a_candidate_count(spark, odd_dir
     expected = plain.relation("close_pairs").filter("cosine > 0.6 AND candidate_rank <= 2 AND clash IS NULL")
     assert_same_rows(spark.table("matches"), expected.select("patent_company, industry_company, sim").fetchall())
 
+    session = "--local=1", f"--warehouse={spark.conf.get('spark.sql.warehouse.dir')}"
+    matching = sys.executable, "-m", "namelink", *session, "match", "filing", "registered", "later.matches"
+    subprocess.run(matching, cwd=Path(cli.__file__).parents[1], check=True, capture_output=True, timeout=600)
+    assert_same_rows(catalog.open_table(spark, "later.matches"), plain.rows("match_feature_tables"))
+
+
+@pytest.fixture(scope="module")
+def updated(odd, tmp_path_factory):
+    """A featurizer whose model has also seen the names of the change feed."""
+    path = str(tmp_path_factory.mktemp("model"))
+    term_model.fit_model(odd.corpus, odd.segmenter, path)
+    added = registry_changes.new_name_documents(odd.table(tables.CHANGES))
+    return replace(odd.featurizer, model=term_model.add_documents(added, odd.segmenter, path))
+
+
+def test_relinking_equals_matching_afresh_with_the_updated_model(spark, odd, updated):
+    afresh = link_nearest(*updated.store(odd.assignees.names, odd.registry.names))
+    assert_same_rows(jobs.relink_after_model_update(spark, odd.data_dir), rows(afresh))
+
+
+def test_features_of_two_models_are_refused_until_a_stopped_renewal_is_completed(spark, odd, updated, monkeypatch):
+    linkage.store_features(odd.registry.features, "old")
+    current_files = linkage.store_features(updated.featurize(odd.assignees.names), "new").inputFiles()
+    with pytest.raises(ValueError, match="different term models"):
+        linkage.match_feature_tables(spark, "new", "old", "mixed")
+
+    def wipe_and_crash(features, table):
+        features.limit(0).write.orc(catalog.table_location(spark, table), mode="overwrite")
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(linkage, "store_features", wipe_and_crash)
+        relinking.renew_features(spark, "old", updated)
+    with pytest.raises(FileNotFoundError, match="incompletely written"):
+        linkage.match_feature_tables(spark, "new", "old", "mixed")
+
+    for table in ("old", "new"):
+        relinking.renew_features(spark, table, updated)
+    assert sorted(linkage.open_features(spark, "new").inputFiles()) == sorted(current_files)
+    renewed = linkage.open_features(spark, "old")
+    assert_same_rows(renewed, rows(updated.featurize(odd.registry.names).select(*renewed.columns)))
+
+
+def test_stored_matches_refuse_another_model(odd, updated, tmp_path):
+    StoredMatches(str(tmp_path), odd.assignees.features, odd.featurizer).load_links(odd.links, odd.registry.features)
+    with pytest.raises(ValueError, match="different term models"):
+        StoredMatches(str(tmp_path), odd.assignees.features, updated)
+    with pytest.raises(ValueError, match="made with the term model"):
+        StoredMatches(str(tmp_path), updated.featurize(odd.assignees.names), updated).refresh(odd.registry.names)
+
 
 def test_the_match_list_is_plain_text_and_is_overwritten(spark, odd, base, plain, caplog):
     for name in ("assignee", "registry"):

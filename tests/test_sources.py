@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from namelink.sources import catalog, dictionary_files, storage, text_files
-from namelink.sources.state import StateFolder, UpsertTable
+from namelink.sources.state import BatchId, StateFolder, UpsertTable
 from namelink.workspace import Workspace
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, rows
@@ -62,18 +62,46 @@ def test_a_table_is_written_over_the_remains_of_a_stopped_run(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/my tables/numbers")) == [(5,)]
 
 
+def test_only_a_completely_written_table_is_found_again(spark, tmp_path):
+    for database in ("written", "found"):
+        catalog.create_database(spark, database, str(tmp_path))
+    catalog.overwrite_table(spark.range(0, 2, 1, 2), "written.numbers", "orc")
+    assert_same_rows(catalog.open_table(spark, "found.numbers"), [(0,), (1,)])
+    assert spark.table("found.numbers").count() == 2
+
+    next(tmp_path.glob("numbers/part-*")).unlink()
+    spark.range(9).write.parquet(f"{tmp_path}/stopped")
+    for table in ("found.numbers", "found.stopped", "found.absent"):
+        with pytest.raises(FileNotFoundError, match="missing or incompletely written"):
+            catalog.open_table(spark, table)
+
+
 def test_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "MAX_PARTS", 2)
-    schema = "key int, value string"
-    table = UpsertTable(spark, str(tmp_path), ["key"], schema)
+    schema, (first, second) = "key int, value string", (BatchId("stream", number) for number in range(2))
+    table = UpsertTable(spark, str(tmp_path), ["key"], schema, n_buckets=1)
     assert rows(table.read()) == []
-    table.upsert(frame(spark, schema, [(1, "a"), (2, "b"), (3, "c")]), batch_id=0)
-    table.upsert(frame(spark, schema, [(1, None)]), deletes=frame(spark, schema, [(2, "b"), (3, "c")]), batch_id=1)
-    table.upsert(frame(spark, schema, [(9, "replayed")]), batch_id=1)
+    table.upsert(frame(spark, schema, [(1, "a"), (2, "b"), (3, "c")]), batch_id=first)
+    table.upsert(frame(spark, schema, [(1, None)]), frame(spark, schema, [(2, "b"), (3, "c")]), batch_id=second)
+    table.upsert(frame(spark, schema, [(9, "replayed")]), batch_id=second)
     assert rows(table.read()) == [(1, None)]
-    table.upsert(frame(spark, schema, [(2, "back")]))
+    table.upsert(frame(spark, schema, [(2, "back")]), batch_id=BatchId("another stream", 1))
     assert_same_rows(table.read(), [(1, None), (2, "back")])
-    assert len(table.folder.manifest()["parts"]) == 1
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_a_small_change_reads_and_rewrites_only_the_newer_parts_of_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_PARTS", 2)
+    everything = spark.range(8000).selectExpr("id", "md5(string(id)) AS value")
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, value string", n_buckets=8)
+    table.overwrite(everything)
+    original, changed = set(table.read().inputFiles()), everything.where("id = 7")
+    table.upsert(changed)
+    table.upsert(changed.limit(0), deletes=changed)
+
+    reopened = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, value string", n_buckets=3)
+    assert original < set(reopened.read().inputFiles()) and len(reopened.rows_for(changed).inputFiles()) == 2
+    assert rows(reopened.rows_for(changed)) == [] and reopened.read().count() == 7999
 
 
 def test_what_was_written_but_not_committed_is_not_read(spark, tmp_path):
