@@ -2,15 +2,11 @@
 
 import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, however often and in whatever loops it is mentioned."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+from namelink.functions.lookup import let
 
 
 def constant(value: object, data_type: str) -> Column:

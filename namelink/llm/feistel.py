@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from namelink.llm.expressions import let
+from namelink.functions.lookup import let
 
 ROUNDS = 10
 

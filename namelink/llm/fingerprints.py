@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.lookup import let
 from namelink.llm.batches import ranges, text_udf
-from namelink.llm.expressions import constant, let
+from namelink.llm.expressions import constant
 from namelink.llm.prefix_hashes import PrefixHasher
 
 # Three rungs per doubling, so a shared length is underestimated by about a fifth at most.

@@ -49,7 +49,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, subtree_size: int
     for depth in range(_LEVELS_PER_STEP, 65, _LEVELS_PER_STEP):
         placed = members.withColumn("node", F.shiftrightunsigned("path", 64 - depth))
         pairs = store(_descend(pairs, placed, _budget(max_distance, depth)), "node-pairs")
-        work.append(_with_subtrees(pairs.where(F.col("size") <= subtree_size), placed).withColumn("depth", F.lit(depth)))
+        ready = pairs.where(F.col("size") <= subtree_size).withColumn("depth", F.lit(depth))
+        work.append(_with_subtrees(ready, placed))
         pairs = pairs.where(F.col("size") > subtree_size)
         if pairs.isEmpty():
             break
@@ -106,7 +107,9 @@ def _with_subtrees(pairs: DataFrame, placed: DataFrame) -> DataFrame:
     return pairs.withColumn("right_paths", F.expr("if(left = right, array(), right_paths)"))
 
 
-def close_paths(left: np.ndarray, right: np.ndarray, depth: int, errors: int, max_distance: int) -> Iterator[np.ndarray]:
+def close_paths(
+    left: np.ndarray, right: np.ndarray, depth: int, errors: int, max_distance: int
+) -> Iterator[np.ndarray]:
     """Descend two subtrees together, or `left` with itself if `right` is empty, and yield arrays of linked paths.
 
     A node is a range of the sorted paths, and a pair is a column (left start, left stop, right start, right stop,

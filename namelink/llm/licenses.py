@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.lookup import lookup_in
+from namelink.functions.lookup import let, lookup_in
 from namelink.llm.documents import whole_text, with_fields
-from namelink.llm.expressions import constant, let, lower_ascii, total
+from namelink.llm.expressions import constant, lower_ascii, total
 from namelink.llm.license_templates import DEFAULT_TEMPLATES, Template
 
 # A run of ASCII digits, small ASCII letters and characters beyond ASCII.

@@ -27,6 +27,10 @@ MAX_SOURCES = 200_000
 # A source's documents and slots are ranked in this many bits' worth of ranges, however hot the source is.
 _RANGE_BITS = 12
 
+_SOURCES = pa.schema(
+    {"name": "string", "source_no": "int32", "source_size": "int64", "target": "float64", "quota": "int64"}
+)
+
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Iterable[float]]
 
 
@@ -85,9 +89,8 @@ def mix_sources(
     shares = weights(names) if callable(weights) else (weights.get(name, 0) for name in names)
     targets = source_targets(sizes, list(itertools.islice(shares, len(names))), scale, max_repeats)
     quotas = [round(target) for target in targets]
-    schema = {"name": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64()}
-    table = pa.table([names, range(len(names)), sizes, targets, quotas], schema=pa.schema(schema | {"quota": pa.int64()}))
-    sized = sized.join(F.broadcast(spark.createDataFrame(table)), F.col("source").eqNullSafe(F.col("name")))
+    sources = spark.createDataFrame(pa.table([names, range(len(names)), sizes, targets, quotas], schema=_SOURCES))
+    sized = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
     slots = schedule(spark, [-(-quota // block_words) for quota in quotas])
     spans = _blocks(sized, block_words, seed).join(slots, ["source_no", "block"])

@@ -77,7 +77,9 @@ def _evidence_scales(examples: Examples) -> np.ndarray:
     return np.minimum(excess, 4) / typical_values
 
 
-def minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int) -> np.ndarray:
+def minimize(
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
+) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a `function` that returns its value and gradient."""
     history = deque(maxlen=_HISTORY)
     value, gradient = function(point)

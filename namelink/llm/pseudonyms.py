@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.lookup import let
 from namelink.llm.documents import with_fields
-from namelink.llm.expressions import let, total
+from namelink.llm.expressions import total
 from namelink.llm.feistel import Feistel, interleave
 
 # Dates are permuted among the 17 x 4297 days of the years 1900 to 2099.

@@ -24,10 +24,10 @@ TOKEN_LIMIT = 512
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with its secrets redacted, how many candidates and secrets it had, and where those stood."""
+    """Each text with its secrets redacted, and how many candidates and secrets it had."""
     model = train_secret_model(starter_findings(spark))
     return redact_secrets(read_table(spark, data_dir, "documents"), model, "source").select(
-        "doc_id", "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), "secrets", "text"
+        "doc_id", "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), "text"
     )
 
 
@@ -38,7 +38,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
-        F.col("leaks.item_id").alias("item_ids"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
         F.array_min("leaks.distance").alias("min_distance"),
     )
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from namelink.functions.lookup import let
 from namelink.llm.batches import byte_lengths, chunks, flat_bytes
 from namelink.llm.burrows_wheeler import MAX_SYMBOLS, repeated_starts
 from namelink.llm.documents import attach, document_key, store, whole_text
-from namelink.llm.expressions import let
 from namelink.llm.segments import cut_segments
 from namelink.operators.sizing import spread_widely
 
@@ -88,7 +88,7 @@ def _variants(segments: DataFrame) -> DataFrame:
 
 
 def _undecided(variants: DataFrame, block_bytes: int) -> DataFrame:
-    """The variants of the anchors that have a segment without a copy, and whether they are too `crowded` for a block."""
+    """The variants of each anchor that has a segment without a copy, and whether it is too `crowded` for a block."""
     groups = variants.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.expr("sum(size + 1) AS n_symbols"))
     open_groups = groups.where("fewest = 1").select("anchor", (F.col("n_symbols") > block_bytes).alias("crowded"))
     return variants.join(store(open_groups, "anchors").hint("merge"), "anchor")

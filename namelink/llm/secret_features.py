@@ -87,7 +87,8 @@ class Featurizer:
 
 def _cue_words(candidate: Candidate) -> dict[str, list[str]]:
     before, after, path = ([word.lower() for word in _WORD.findall(text)] for text in candidate[1:])
-    return {"nearest": before[-1:], "before": before[-3:], "after": after[:2], "path": path, "prefix": [candidate.value[:3]]}
+    prefix = [candidate.value[:3]]
+    return {"nearest": before[-1:], "before": before[-3:], "after": after[:2], "path": path, "prefix": prefix}
 
 
 def _kind(character: str) -> str:

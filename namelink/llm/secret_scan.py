@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.lookup import let
 from namelink.llm.batches import text_udf
 from namelink.llm.documents import with_fields
-from namelink.llm.expressions import let
 from namelink.llm.forest import Forest, train_forest
 from namelink.llm.secret_features import CONTEXT_CHARS, DICTIONARY, SIGN, Candidate, Featurizer, find_candidates
 

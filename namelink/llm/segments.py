@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from namelink.llm.batches import CHUNK_BYTES, SpanHasher, flat_bytes, limit_batches, ranges
 
-_SEGMENTS = "doc_id long, content long, base int, copies long, start int, size int, anchor long, digest long, echo boolean"
+_SEGMENTS = (
+    "doc_id long, content long, base int, copies long, start int, size int, anchor long, digest long, echo boolean"
+)
 
 
 def cut_segments(texts: DataFrame, window: int, flank: int) -> DataFrame:
