@@ -22,10 +22,7 @@ from namelink.operators.skew import lookup_join, top_per_key
 from namelink.sources.storage import materialize
 
 _TURN = "struct(-sim AS negated_sim, patent_company, industry_company)"
-_DECISIONS = (
-    "core string, turn struct<negated_sim: double, patent_company: string, industry_company: string>, "
-    "a string, b string, kept boolean"
-)
+_KEPT = "turn struct<negated_sim: double, patent_company: string, industry_company: string>, a string, b string"
 
 
 def one_to_one(links: DataFrame) -> DataFrame:
@@ -38,15 +35,14 @@ def one_to_one(links: DataFrame) -> DataFrame:
     )
     edges, kept = materialize(edges, "edges"), None
     while True:
-        swept, finished = _sweep(edges, _match_slice, _DECISIONS, _without_hopeless)
-        chosen = swept.where("kept")
+        chosen, finished = _sweep(edges, _match_slice, _KEPT, _without_hopeless)
         kept = chosen if kept is None else kept.union(chosen)
         if finished:
             return kept.selectExpr("turn.patent_company", "turn.industry_company", "-turn.negated_sim AS sim")
-        waiting = swept.where("NOT kept")
+        # Hopeless edges come back for the next pass, since without them twins could not be recognised again.
         for end in ("a", "b"):
-            waiting = lookup_join(waiting, chosen.select(end), end, "left_anti")
-        edges = materialize(waiting.select(*edges.columns), "edges")
+            edges = lookup_join(edges, chosen.select(end), end, "left_anti")
+        edges = materialize(edges, "edges")
 
 
 def unite_without_conflict(links: DataFrame, assignees: DataFrame, registry: DataFrame) -> DataFrame:
@@ -149,14 +145,17 @@ def _without_hopeless(edges: DataFrame) -> DataFrame:
 
 
 def _match_slice(edges: pa.Table) -> pa.Table:
-    """The edges that are kept or still undecided, told apart by `kept`."""
-    taken, undecided, outcomes = set(), set(), {}
+    """The edges that are sure to be kept."""
+    taken, undecided, kept = set(), set(), []
     for row, (a, b, clear) in enumerate(zip(*edges.select(["a", "b", "clear"]).to_pydict().values())):
-        if a not in taken and b not in taken:
-            outcomes[row] = clear and a not in undecided and b not in undecided
-            (taken if outcomes[row] else undecided).update((a, b))
-    remaining = edges.take(pa.array(list(outcomes), pa.int64())).drop_columns("clear")
-    return remaining.append_column("kept", pa.array(outcomes.values(), pa.bool_()))
+        if a in taken or b in taken:
+            continue
+        if clear and a not in undecided and b not in undecided:
+            taken.update((a, b))
+            kept.append(row)
+        else:
+            undecided.update((a, b))
+    return edges.select(["turn", "a", "b"]).take(pa.array(kept, pa.int64()))
 
 
 def _unite_slice(edges: pa.Table) -> pa.Table:
