@@ -1,27 +1,33 @@
 """Cutting text into words with a lexicon of any size, in the JVM.
 
 The lexicon is a hash table inside the query plan. At each place, the next two characters tell which word lengths are
-worth trying, so the work per character does not grow with the lexicon.
+worth trying, so the work per character does not grow with the lexicon. For the longest match, a small lexicon is
+compiled into a regular expression instead, which gives the same words about three times as fast.
 """
 
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.lookup import let, lookup_in
-from namelink.functions.text import characters, index_terms
+from namelink.functions.lookup import let, longest_word_pattern, lookup_in
+from namelink.functions.text import HAN, characters, index_terms
 
 Tokenizer = Callable[[Column], Column]
 """Turns a text column into an array of words. Any expression or pandas UDF of that shape will do."""
 
+# Setting up a regular expression costs every row time in proportion to its size, so larger lexicons are hashed.
+MAX_COMPILED_WORDS = 20_000
+
 # Characters that end a clause. Long texts are worked on clause by clause, unless a word contains the character.
 _CLAUSE_ENDS = "，。；、,;. \t\n"
 
-_OTHER, _UNKNOWN_HAN, _ASCII_RUN = range(3)
+# The kinds of characters that start no word. Those below zero join a run of their own kind.
+_OTHER, _UNKNOWN_HAN, _ASCII_RUN = 0, -1, -2
 
 
 class Segmenter:
@@ -35,7 +41,8 @@ class Segmenter:
     def __init__(self, tags: Mapping[str, str | None], tokenizer: Tokenizer | None = None):
         """`tags` holds every lexicon word with its tag, if any; `tokenizer` replaces the default one."""
         self._lookup = lookup_in({word: tag or "" for word, tag in tags.items()})
-        self._tokenizer = tokenizer or _longest_match(tags, self.knows)
+        compiled = len(tags) <= MAX_COMPILED_WORDS
+        self._tokenizer = tokenizer or (_compiled_tokenizer(tags) if compiled else _hashed_tokenizer(tags, self.knows))
 
     def words(self, text: Column) -> Column:
         """The words of a text. With the default tokenizer they join to the text again."""
@@ -62,8 +69,15 @@ class Segmenter:
         return F.transform(words, self.tag)
 
 
-def _longest_match(words: Collection[str], is_word: Callable[[Column], Column]) -> Tokenizer:
-    """The default tokenizer: a fold that moves a cursor over the UTF-8 bytes and notes where each word starts."""
+def _compiled_tokenizer(words: Collection[str]) -> Tokenizer:
+    """The default tokenizer as one regular expression."""
+    word = longest_word_pattern(words)
+    pattern = F.lit(f"(?s){word}|[A-Za-z0-9]++|{HAN}(?:(?!{word}){HAN})*+|.")
+    return lambda text: F.regexp_extract_all(text, pattern, 0)
+
+
+def _hashed_tokenizer(words: Collection[str], is_word: Callable[[Column], Column]) -> Tokenizer:
+    """The default tokenizer as a fold that moves a cursor over the UTF-8 bytes and notes where each word starts."""
     sizes_after = _by_opening(words, lambda word: len(word.encode()))
     size_alone = lookup_in({word: len(word.encode()) for word in words if len(word) == 1}, "int")
     ends = set(_CLAUSE_ENDS).difference("".join(words))
@@ -76,23 +90,27 @@ def _longest_match(words: Collection[str], is_word: Callable[[Column], Column])
 
         def step(state: Column, _: Column) -> Column:
             at, last_kind, starts = state["at"], state["kind"], state["starts"]
-            ahead = part(at, 8)
-            character = F.substring(ahead, 1, 1)
-            is_ascii = character.between("0", "9") | character.between("A", "Z") | character.between("a", "z")
-
-            def moved(size: Column, kind: Column, opens_word: Column) -> Column:
-                noted = F.when(opens_word, F.concat(starts, F.array(at))).otherwise(starts)
-                return F.struct((at + size).alias("at"), kind.alias("kind"), noted.alias("starts"))
-
-            def take(size: Column) -> Column:
-                kind = F.when(_is_han(character), _UNKNOWN_HAN).when(is_ascii, _ASCII_RUN).otherwise(_OTHER)
-                single = moved(F.octet_length(character), kind, (last_kind == _OTHER) | (last_kind != kind))
-                return F.when(size.isNull(), single).otherwise(moved(size, F.lit(_OTHER), F.lit(True)))
-
-            fitting = F.filter(sizes_after(F.substring(ahead, 1, 2)), lambda size: is_word(part(at, size)))
-            longest = F.coalesce(F.array_max(fitting), size_alone(character))
-            word_size = F.when((last_kind != _ASCII_RUN) | ~is_ascii, longest)
-            return F.when(at > F.length(data), state).otherwise(let(word_size, take))
+            character, opening = (F.substring(part(at, 4 * count), 1, count) for count in (1, 2))
+            is_ascii = F.lit(string.ascii_letters + string.digits).contains(character)
+            fitting = F.filter(sizes_after(opening), lambda size: is_word(part(at, size)))
+            # What stands here: the size of a word, or else the kind of a single character.
+            here = F.when((last_kind == _ASCII_RUN) & is_ascii, _ASCII_RUN).otherwise(
+                F.coalesce(
+                    F.array_max(fitting),
+                    size_alone(character),
+                    F.when(_is_han(character), _UNKNOWN_HAN).when(is_ascii, _ASCII_RUN).otherwise(_OTHER),
+                )
+            )
+
+            def take(found: Column) -> Column:
+                goes_on = (found < _OTHER) & (found == last_kind)
+                return F.struct(
+                    (at + F.when(found > 0, found).otherwise(F.octet_length(character))).alias("at"),
+                    found.alias("kind"),
+                    F.when(goes_on, starts).otherwise(F.concat(starts, F.array(at))).alias("starts"),
+                )
+
+            return F.when(at > F.length(data), state).otherwise(let(here, take))
 
         def pieces(state: Column) -> Column:
             return _between(state["starts"], F.length(data), part)

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from namelink.functions import segment
 from namelink.functions.lookup import longest_word_pattern, lookup_in
 from namelink.functions.segment import Segmenter, most_probable_cut
 from namelink.functions.text import character_grams, normalize_name, strip_white_space
@@ -21,8 +22,14 @@ def apply(spark, function, texts) -> dict:
     return dict(rows(frame(spark, "text string", texts).select("text", function(F.col("text")))))
 
 
+@pytest.fixture(params=["compiled", "hashed"])
+def either_form(request, monkeypatch) -> None:
+    if request.param == "hashed":
+        monkeypatch.setattr(segment, "MAX_COMPILED_WORDS", 0)
+
+
 @pytest.fixture
-def segmenter(spark) -> Segmenter:
+def segmenter(spark, either_form) -> Segmenter:
     return Segmenter(TAGS)
 
 
@@ -87,7 +94,7 @@ def test_longest_match_keeps_unknown_runs_together(spark, segmenter):
     assert apply(spark, segmenter.words, expected) == expected
 
 
-def test_longest_match_agrees_with_trying_every_word(spark):
+def test_longest_match_agrees_with_trying_every_word(spark, either_form):
     chance, alphabet = random.Random(2), "星河科技𠮷éa1, ，"
     words = {"".join(chance.choices(alphabet[:-1], k=chance.randint(1, 4))) for _ in range(60)} - set("星河a")
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 30))) for _ in range(500)]
@@ -112,7 +119,7 @@ def test_word_pattern_agrees_with_trying_every_word(spark):
     assert found == {text: max(words & {text[:1], text[:2], text[:3]}, default="") for text in texts}
 
 
-def test_very_long_lexicon_words(spark):
+def test_very_long_lexicon_words(spark, either_form):
     words = ["星" * 3000, "星" * 3000 + "河"]
     assert apply(spark, Segmenter(dict.fromkeys(words)).words, ["".join(words)]) == {"".join(words): words}
 
