@@ -39,8 +39,7 @@ def link_nearest(
     assignees: DataFrame, registry: DataFrame, n: int = DEFAULT_CANDIDATES, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The links among each assignee's `n` nearest names. A conflicting name uses up its place and is not replaced."""
-    nearest = materialize(nearest_pairs(assignees, registry, n, threshold), "nearest")
-    candidates = attach_features(nearest, assignees, registry, COMPOSITION)
+    candidates = attach_features(nearest_pairs(assignees, registry, n, threshold), assignees, registry, COMPOSITION)
     return candidates.where(compatible("patent", "industry")).select(*MATCH_COLUMNS)
 
 

@@ -19,8 +19,8 @@ from namelink.workspace import Workspace
 def train_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the vocabulary and term weights from the corpus as text files, and save the model that matching uses."""
     workspace = Workspace.of(spark, data_dir)
-    model = term_model.train_model(spark, workspace.export_corpus(), workspace.export_lexicon(), workspace.model_path)
-    return model.select("term", "df", "idf")
+    files = concurrently(spark, workspace.export_corpus, workspace.export_lexicon)
+    return term_model.train_model(spark, *files, workspace.model_path).select("term", "df", "idf")
 
 
 def vectorize_registry(spark: SparkSession, data_dir: str) -> DataFrame:

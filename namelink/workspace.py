@@ -125,7 +125,8 @@ class Workspace:
     @_made_once
     def dictionary_resources(self) -> Resources:
         """The files that jobs need for parsing alone."""
-        return Resources(self.export_lexicon(), *self.export_name_dictionaries(), self.model_path)
+        lexicon, name_dictionaries = concurrently(self.spark, self.export_lexicon, self.export_name_dictionaries)
+        return Resources(lexicon, *name_dictionaries, self.model_path)
 
     def resources(self) -> Resources:
         """The files that whole jobs need. They include the corpus for as long as the model is untrained."""
