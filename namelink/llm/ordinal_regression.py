@@ -1,7 +1,7 @@
 """Cumulative-link regression: P(grade > k) = sigmoid(weights . features - thresholds[k]), with ordered thresholds."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,7 @@ import numpy as np
 _NOISE_LEVEL = 2.0
 
 _HISTORY = 10
+_BLOCK_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,11 @@ class Examples:
     values: np.ndarray
     levels: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The cells a block at a time, so that intermediate arrays stay small."""
+        for start in range(0, len(self.rows), _BLOCK_CELLS):
+            yield tuple(cells[start : start + _BLOCK_CELLS] for cells in (self.rows, self.features, self.values))
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -39,17 +45,27 @@ def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.nd
     chosen = np.flatnonzero(scales)
     if not n_thresholds:
         return chosen, np.zeros(0), np.zeros(0)
-    cells = np.flatnonzero((scales > 0)[examples.features])
-    rows, columns = examples.rows[cells], np.searchsorted(chosen, examples.features[cells])
-    values = examples.values[cells] * scales[chosen][columns]
-    means = np.bincount(columns, values, len(chosen)) / n_rows
+    column_of, blocks = np.cumsum(scales > 0, dtype=np.int32) - 1, []
+    for rows, features, values in examples.blocks():
+        used = scales[features] > 0
+        blocks.append((rows[used], column_of[features[used]], (values * scales[features])[used].astype(np.float32)))
+
+    def per_row(weights: np.ndarray) -> np.ndarray:
+        sums = (np.bincount(rows, values * weights[columns], n_rows) for rows, columns, values in blocks)
+        return sum(sums, np.zeros(n_rows))
+
+    def per_column(weights: np.ndarray) -> np.ndarray:
+        sums = (np.bincount(columns, values * weights[rows], len(chosen)) for rows, columns, values in blocks)
+        return sum(sums, np.zeros(len(chosen)))
+
+    means = per_column(np.ones(n_rows)) / n_rows
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(parameters[0], np.logaddexp(0, parameters[1:n_thresholds])))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights = parameters[n_thresholds:]
-        scores = np.bincount(rows, values * weights[columns], n_rows) - means @ weights
+        scores = per_row(weights) - means @ weights
         cuts = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
         reached, passed = sigmoid(scores - cuts[levels]), sigmoid(scores - cuts[levels + 1])
         # The likelihood of a level is reached x (1 - passed) x width, which is computed without cancellation.
@@ -58,7 +74,7 @@ def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.nd
         by_score, by_width = reached - 1 + passed, 1 / widths - 1
         by_cut = np.bincount(levels, 1 - reached + by_width)[1:] - np.bincount(levels, passed + by_width)[:-1]
         by_threshold = np.cumsum(by_cut[::-1])[::-1] * np.append(1, sigmoid(parameters[1:n_thresholds]))
-        by_weight = np.bincount(columns, values * by_score[rows], len(chosen)) - means * by_score.sum()
+        by_weight = per_column(by_score) - means * by_score.sum()
         return surprise.sum() + penalty * weights @ weights / 2, np.append(by_threshold, by_weight + penalty * weights)
 
     best = minimize(loss_and_gradient, np.zeros(n_thresholds + len(chosen)), max_steps)
@@ -68,13 +84,13 @@ def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.nd
 def _evidence_scales(examples: Examples) -> np.ndarray:
     """For each feature, a factor that standardises it and then fades it out as its correlation nears mere noise."""
     n_rows = len(examples.levels)
-    deviations = ((examples.levels - examples.levels.mean()) / examples.levels.std()).astype(np.float32)
-    sums, squares = (np.bincount(examples.features, examples.values**power) for power in (1, 2))
-    spreads = np.sqrt(np.maximum(squares - sums**2 / n_rows, 1e-6))
-    strengths = np.abs(np.bincount(examples.features, examples.values * deviations[examples.rows])) / spreads
-    excess = np.maximum(strengths - _NOISE_LEVEL, 0) * (np.bincount(examples.features) > 1)
-    typical_values = np.sqrt(np.maximum(squares, 1e-6) / np.maximum(np.bincount(examples.features), 1))
-    return np.minimum(excess, 4) / typical_values
+    deviations = (examples.levels - examples.levels.mean()) / examples.levels.std()
+    counts, sums, squares, products = totals = np.zeros((4, examples.features.max(initial=0) + 1))
+    for rows, features, values in examples.blocks():
+        for total, amounts in zip(totals, (None, values, values**2, values * deviations[rows])):
+            total += np.bincount(features, amounts, len(total))
+    strengths = np.abs(products) / np.sqrt(np.maximum(squares - sums**2 / n_rows, 1e-6))
+    return np.clip(strengths - _NOISE_LEVEL, 0, 4) * (counts > 1) * np.sqrt(counts / np.maximum(squares, 1e-6))
 
 
 def minimize(

@@ -120,8 +120,11 @@ def _vectorizer(docs: DataFrame, n_features: int):
 
 def _examples(vectors: pa.Table) -> tuple[np.ndarray, ordinal_regression.Examples]:
     """The distinct grades, and the sample as a sparse matrix whose row order does not depend on the partitioning."""
-    vectors = vectors.sort_by([(name, "ascending") for name in ("doc_id", "content", "grade")])
-    grades, levels = np.unique(vectors["grade"].to_numpy(), return_inverse=True)
-    rows = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(vectors["features"]).to_numpy())
-    features, values = (pc.list_flatten(vectors[name]).to_numpy() for name in _VECTOR.names)
+    order = pc.sort_indices(vectors, [(name, "ascending") for name in ("doc_id", "content", "grade")]).to_numpy()
+    grades, levels = np.unique(vectors["grade"].to_numpy()[order], return_inverse=True)
+    rows = np.repeat(np.arange(len(order), dtype=np.int32), pc.list_value_length(vectors["features"]).to_numpy()[order])
+    features, values = (
+        np.concatenate([np.zeros(0, kind), *(vectors[name][row].values.to_numpy() for row in order.tolist())])
+        for name, kind in zip(_VECTOR.names, (np.int32, np.float32))
+    )
     return grades, ordinal_regression.Examples(rows, features, values, levels)
