@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from namelink.functions.text import normalize_name
 from namelink.operators.parsing import NameParser
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import with_vector
-from namelink.sources.storage import materialize_all
+from namelink.session import concurrently
+from namelink.sources.storage import materialize
 
 FEATURE_SCHEMA = (
     "company_name string, vector array<struct<term: string, weight: double>>, "
@@ -38,7 +40,11 @@ class Featurizer:
 
     def store(self, *name_tables: DataFrame) -> list[DataFrame]:
         """Featurize several tables of names at the same time, each into a scratch table."""
-        return materialize_all([self.featurize(names) for names in name_tables], "features")
+
+        def stored(names: DataFrame) -> DataFrame:
+            return materialize(self.featurize(names), "features")
+
+        return concurrently(name_tables[0].sparkSession, *(partial(stored, names) for names in name_tables))
 
 
 def feature_terms(features: DataFrame) -> DataFrame:
