@@ -1,4 +1,4 @@
-"""Texts as sparse vectors of hashed features: which tokens they use, what those look like, and how they repeat."""
+"""Texts as sparse vectors of hashed features: their tokens and stems, what those look like, and how they repeat."""
 
 import string
 
@@ -13,7 +13,10 @@ _SPACE, _SYMBOL, _SMALL, _CAPITAL, _DIGIT = range(5)
 _N_SHAPES = 5 * 3
 _N_REPEAT_CLASSES = 12
 
-# The first features are pairs of neighbouring shapes, echoes and classes of repetition. Hashed tokens follow.
+# A longer token also counts under its beginnings of these lengths, which its inflections and compounds share.
+_STEM_BYTES = (5, 7)
+
+# The first features are pairs of neighbouring shapes, echoes and classes of repetition. Tokens and stems follow.
 _FIRST_ECHO = _N_SHAPES * _N_SHAPES
 _FIRST_REPEAT_CLASS = _FIRST_ECHO + 2
 N_FORM_FEATURES = _FIRST_REPEAT_CLASS + _N_REPEAT_CLASSES
@@ -22,7 +25,8 @@ N_FORM_FEATURES = _FIRST_REPEAT_CLASS + _N_REPEAT_CLASSES
 class HashedText:
     """Turns texts into `n_features` features. A token is a run of letters and digits, or of other ASCII signs.
 
-    A feature's value is the square root of its share of the text's tokens, so it does not grow with the length.
+    Tokens and stems are hashed with A to Z in lower case. A feature's value is the square root of its share of the
+    text's tokens, so it does not grow with the length.
     """
 
     def __init__(self, n_features: int):
@@ -38,39 +42,54 @@ class HashedText:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The non-zero cells (rows, features, values), ordered by row. A null or blank text has none."""
-        rows, hashes, shapes = self._tokens(*flat_bytes(texts))
+        data, offsets = flat_bytes(texts)
+        classes = self._classes.take(data)
+        rows, starts, stops, shapes = _tokens(classes, offsets)
+        kinds, stemmed = np.nonzero(stops - starts > np.array(_STEM_BYTES)[:, None])
+        hashes = self._hasher(
+            data | (classes == _CAPITAL).view(np.uint8) << 5,
+            np.append(starts, starts[stemmed]),
+            np.append(stops, starts[stemmed] + np.take(_STEM_BYTES, kinds)),
+        )
         buckets = (hashes % np.uint64(self.n_features - N_FORM_FEATURES)).astype(np.int64) + N_FORM_FEATURES
-        cells, counts = np.unique(rows << 31 | buckets, return_counts=True)
-
-        forms = [(rows * N_FORM_FEATURES + shapes * _N_SHAPES + np.roll(shapes, 1))[1:][rows[1:] == rows[:-1]]]
-        for gap in (1, 2):
-            echoes = (hashes[gap:] == hashes[:-gap]) & (rows[gap:] == rows[:-gap])
-            forms.append(rows[gap:][echoes] * N_FORM_FEATURES + _FIRST_ECHO + gap - 1)
-        tallies = np.bincount(np.concatenate(forms), minlength=len(texts) * N_FORM_FEATURES).astype(float)
-        repeat_classes = _FIRST_REPEAT_CLASS + np.minimum(np.log2(counts).astype(int), _N_REPEAT_CLASSES - 1)
-        tallies += np.bincount((cells >> 31) * N_FORM_FEATURES + repeat_classes, counts, len(tallies))
-        form_rows, form_features = np.divmod(np.flatnonzero(tallies), N_FORM_FEATURES)
-
-        form_cells = form_rows << 31 | form_features
+        occurrences = np.append(rows, rows[stemmed]) << 31 | buckets
+        cells, counts = np.unique(occurrences, return_counts=True)
+
+        form_cells, form_counts = _forms(rows, hashes[: len(rows)], occurrences[: len(rows)], shapes, len(texts))
         places = np.searchsorted(cells, form_cells)
-        cells, counts = np.insert(cells, places, form_cells), np.insert(counts, places, tallies[tallies > 0])
+        cells, counts = np.insert(cells, places, form_cells), np.insert(counts, places, form_counts)
         n_tokens = np.bincount(rows, minlength=len(texts))
         values = np.sqrt(counts / n_tokens[cells >> 31], dtype=np.float32)
         return cells >> 31, (cells & 0x7FFFFFFF).astype(np.int32), values
 
-    def _tokens(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's row, its hash with A to Z in lower case, and its shape."""
-        classes = self._classes.take(data)
-        broad = np.minimum(classes, _SMALL)
-        is_border = np.ones(len(data) + 1, bool)
-        is_border[1:-1] = broad[1:] != broad[:-1]
-        is_border[offsets] = True
-        borders = np.flatnonzero(is_border)
-        tokens = np.flatnonzero(broad[borders[:-1]])
-        starts, stops = borders[tokens], borders[tokens + 1]
-
-        first, last = classes[starts].astype(np.int64), classes[stops - 1]
-        kinds = np.where((first == _CAPITAL) & (last == _CAPITAL), 0, first)
-        shapes = kinds * 3 + (stops - starts > 1) + (stops - starts > 4)
-        hashes = self._hasher(data | (classes == _CAPITAL).view(np.uint8) << 5, starts, stops)
-        return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets))), hashes, shapes
+
+def _tokens(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's row, start, stop and shape, from the class of each byte."""
+    broad = np.minimum(classes, _SMALL)
+    is_border = np.ones(len(classes) + 1, bool)
+    is_border[1:-1] = broad[1:] != broad[:-1]
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    tokens = np.flatnonzero(broad[borders[:-1]])
+    starts, stops = borders[tokens], borders[tokens + 1]
+
+    first, last = classes[starts].astype(np.int64), classes[stops - 1]
+    kinds = np.where((first == _CAPITAL) & (last == _CAPITAL), 0, first)
+    shapes = kinds * 3 + (stops - starts > 1) + (stops - starts > 4)
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets))), starts, stops, shapes
+
+
+def _forms(
+    rows: np.ndarray, hashes: np.ndarray, cells: np.ndarray, shapes: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and counts of the features of form, from each token's row, hash, cell and shape."""
+    forms = [(rows * N_FORM_FEATURES + shapes * _N_SHAPES + np.roll(shapes, 1))[1:][rows[1:] == rows[:-1]]]
+    for gap in (1, 2):
+        echoes = (hashes[gap:] == hashes[:-gap]) & (rows[gap:] == rows[:-gap])
+        forms.append(rows[gap:][echoes] * N_FORM_FEATURES + _FIRST_ECHO + gap - 1)
+    tallies = np.bincount(np.concatenate(forms), minlength=n_texts * N_FORM_FEATURES).astype(float)
+    distinct, counts = np.unique(cells, return_counts=True)
+    repeat_classes = _FIRST_REPEAT_CLASS + np.minimum(np.log2(counts).astype(int), _N_REPEAT_CLASSES - 1)
+    tallies += np.bincount((distinct >> 31) * N_FORM_FEATURES + repeat_classes, counts, len(tallies))
+    form_rows, form_features = np.divmod(np.flatnonzero(tallies), N_FORM_FEATURES)
+    return form_rows << 31 | form_features, tallies[tallies > 0]

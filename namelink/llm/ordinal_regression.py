@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # A feature must be tied to the grades by more than this many standard errors to get any weight.
-_NOISE_LEVEL = 2.0
+_NOISE_LEVEL = 3.0
 
 _HISTORY = 10
 _BLOCK_CELLS = 1 << 18
@@ -82,14 +82,23 @@ def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.nd
 
 
 def _evidence_scales(examples: Examples) -> np.ndarray:
-    """For each feature, a factor that standardises it and then fades it out as its correlation nears mere noise."""
-    n_rows = len(examples.levels)
-    deviations = (examples.levels - examples.levels.mean()) / examples.levels.std()
-    counts, sums, squares, products = totals = np.zeros((4, examples.features.max(initial=0) + 1))
-    for rows, features, values in examples.blocks():
-        for total, amounts in zip(totals, (None, values, values**2, values * deviations[rows])):
-            total += np.bincount(features, amounts, len(total))
-    strengths = np.abs(products) / np.sqrt(np.maximum(squares - sums**2 / n_rows, 1e-6))
+    """For each feature, a factor that standardises it and then fades it out as its evidence nears mere noise.
+
+    The evidence is how clearly the feature sets any one level apart from the levels above it. A correlation with the
+    level would overlook the marks of a middle grade.
+    """
+    sizes, width = np.bincount(examples.levels), examples.features.max(initial=0) + 1
+    counts, sums, squares, strengths = np.zeros((4, width))
+    for level in reversed(range(len(sizes))):
+        own_sums, n_rows = np.zeros(width), sizes[level:].sum()
+        for rows, features, values in examples.blocks():
+            own = examples.levels[rows] == level
+            for total, amounts in ((counts, None), (own_sums, values[own]), (squares, values[own] ** 2)):
+                total += np.bincount(features[own], amounts, width)
+        sums += own_sums
+        if (share := sizes[level] / n_rows) < 1:
+            variances = np.maximum(squares - sums**2 / n_rows, 1e-6) * share * (1 - share)
+            np.maximum(strengths, np.abs(own_sums - share * sums) / np.sqrt(variances), out=strengths)
     return np.clip(strengths - _NOISE_LEVEL, 0, 4) * (counts > 1) * np.sqrt(counts / np.maximum(squares, 1e-6))
 
 

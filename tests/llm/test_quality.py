@@ -68,6 +68,19 @@ def test_held_out_documents_are_graded_in_order(docs, model):
     assert np.mean([abs(row.expected_grade - rated_text(row.doc_id)[1]) for row in graded]) < 0.5
 
 
+def test_unseen_inflections_of_a_middle_grades_words_are_recognised(spark):
+    def text(number: int) -> str:
+        """Shouting, made-up insults whose endings no other text has, or plain prose."""
+        words = prose(80, number).split()
+        insults = [f"{stem}{number}x{place}" for place, stem in enumerate(["dunderhead", "blockhead"] * 2)]
+        return ["!! ".join(words).upper(), " ".join([*words, *insults]), " ".join(words)][number % 3]
+
+    docs = documents(spark, [(number, text(number)) for number in range(300)])
+    model = train_quality_model(docs, ratings(spark, [(number, number % 3) for number in range(150)]))
+    graded = grade_documents(docs.where("doc_id >= 150"), model).collect()
+    assert np.mean([row.keep == (row.doc_id % 3 == 2) for row in graded]) > 0.95
+
+
 def test_a_bounded_sample_is_the_same_under_any_partitioning(docs, rated, model):
     tables = docs, docs.union(docs).repartition(3)
     one, other = (train_quality_model(table, rated, max_examples=90, max_example_bytes=30_000) for table in tables)
