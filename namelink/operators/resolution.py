@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.compare import COMPOSITION
 from namelink.functions.text import drop_spaces, normalize_name
 from namelink.operators.skew import block_join, lookup_join, top_per_key
 from namelink.sources.storage import materialize
@@ -21,6 +22,14 @@ def best_links(links: DataFrame, registry_names: DataFrame) -> DataFrame:
     return _with_company_id(best, registry_names).select("patent_company", "industry_company", "company_id", "sim")
 
 
+def best_link_contenders(registry: DataFrame) -> DataFrame:
+    """The registry features that can be a best link: of names with equal vectors and compositions, the smallest.
+
+    Such names tie for every assignee, so however many spellings a name has, only one of them need be linked.
+    """
+    return top_per_key(registry, [*COMPOSITION, "vector"], ["company_name"], 1).drop("rank")
+
+
 def best_matches(assignee_names: DataFrame, registry_names: DataFrame, links: DataFrame) -> DataFrame:
     """Every assignee name with its best link, if any; `runner_up_sim` and `n_links` show how clear the choice is."""
     leaders = (

@@ -4,6 +4,8 @@ Rows count however late they come, so there are no watermarks, and state grows w
 cluster, use the RocksDB state store.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from namelink.operators.features import Featurizer
 from namelink.operators.linking import link
 from namelink.operators.names import mentions
 from namelink.operators.parsing import NameParser
-from namelink.operators.resolution import best_links
+from namelink.operators.resolution import best_link_contenders, best_links
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import model_version, require_one_model
 from namelink.sources.state import BatchId, UpsertTable
@@ -40,6 +42,10 @@ class ResolvedNames:
         self._registry = registry if has_ids else registry.withColumn("company_id", F.lit(None).cast("bigint"))
         self._featurizer = featurizer
 
+    @cached_property
+    def _contenders(self) -> DataFrame:
+        return materialize(best_link_contenders(self._registry), "contenders")
+
     def resolve(self, batch: DataFrame) -> DataFrame:
         """(patent_company, industry_company, company_id, sim) for each name of a batch; nulls if it has no link."""
         known = materialize(self._known.rows_for(batch), "known")
@@ -47,7 +53,7 @@ class ResolvedNames:
         if new.isEmpty():
             return known
         features = materialize(self._featurizer.featurize(new.toDF("company_name")), "features")
-        best = best_links(link(features, self._registry), self._registry)
+        best = best_links(link(features, self._contenders), self._contenders)
         resolved = materialize(new.join(best, "patent_company", "left"), "resolved")
         self._known.upsert(resolved)
         return known.unionByName(resolved)
