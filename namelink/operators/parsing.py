@@ -38,7 +38,7 @@ class NameParser:
         self.gazetteer = gazetteer
         self.suffixes = suffixes
         self._written = [*_ending_steps(suffixes), *_place_steps(segmenter, gazetteer)]
-        self._complete = [*self._written, *_brand_and_trade_steps(), *_inference_steps(gazetteer)]
+        self._inferred = [*self._written, *_inference_steps(gazetteer)]
 
     def written_places(self, names: DataFrame, name: Column | str = "company_name") -> DataFrame:
         """Add the full names of the places that a name states, and as `core` the stem without them."""
@@ -51,7 +51,8 @@ class NameParser:
 
         Besides the seven name fields there is `inferred`, which tells whether a place was filled in.
         """
-        return _apply(names, name, self._complete, fields)
+        further = _brand_and_trade_steps() if {"brand", "trade"} & set(fields) else []
+        return _apply(names, name, [*self._inferred, *further], fields)
 
 
 def _ending_steps(suffixes: Sequence[str]) -> list[Step]:
