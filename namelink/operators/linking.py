@@ -39,8 +39,8 @@ def link_nearest(
     assignees: DataFrame, registry: DataFrame, n: int = DEFAULT_CANDIDATES, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The links among each assignee's `n` nearest names. A conflicting name uses up its place and is not replaced."""
-    candidates = attach_features(nearest_pairs(assignees, registry, n, threshold), assignees, registry, COMPOSITION)
-    return candidates.where(compatible("patent", "industry")).select(*MATCH_COLUMNS)
+    candidates = nearest_pairs(assignees, registry, n, threshold, compared=COMPOSITION)
+    return candidates.where("compatible").select(*MATCH_COLUMNS)
 
 
 def link_within(features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -49,13 +49,13 @@ def subset_postings(postings: DataFrame, threshold: float) -> DataFrame:
     chosen = postings.selectExpr("*", "explode(sequence(1, shiftleft(2, size(vector) - cut), 2)) AS choice").withColumn(
         "keys", F.expr("filter(slice(vector, cut, size(vector)), (entry, i) -> bit_get(choice, i) = 1)")
     )
+    kept = postings.drop("block", "n_keys", "head", "cut").columns
     return (
-        compute_once(chosen, ["company_name", "vector", "keys"], head=vector_length("keys"))
+        compute_once(chosen, [*kept, "keys"], head=vector_length("keys"))
         .where(f"head > {threshold - SLACK}D")
         .selectExpr(
-            "company_name",
-            "vector",
-            "array_join(keys.term, ' ') AS block",
+            *kept,
+            "array_join(CAST(keys.term AS array<string>), ' ') AS block",
             "size(keys) AS n_keys",
             "head",
             "size(vector) AS cut",

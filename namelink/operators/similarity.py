@@ -6,12 +6,15 @@ size of the result, and a search for the nearest names needs only the few best n
 search linear in the number of names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, reported_sim
+from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, compatible, reported_sim
 from namelink.operators.posting_search import oversized_blocks, search_postings
 from namelink.operators.postings import Sides, exception_postings, side_by_side, subset_postings, term_postings
+from namelink.operators.sizing import fits_broadcast
 from namelink.operators.skew import crowded_blocks, lookup_join, top_per_key
 from namelink.operators.tfidf import require_one_model
 from namelink.sources.storage import materialize
@@ -36,29 +39,49 @@ def nearest_pairs(
     n: int = DEFAULT_CANDIDATES,
     threshold: float = DEFAULT_THRESHOLD,
     min_reach: float = 0.0,
+    compared: Sequence[str] = (),
 ) -> DataFrame:
     """Each assignee's `n` most similar registry names above the threshold, with `sim` and `candidate_rank`.
 
     The ranking covers the whole registry, and ties go to the smaller name. A `min_reach` above the threshold makes
     the search approximate: it skips pairs that share only a tail of common terms no longer than that in one vector.
+    If fields are to be `compared`, each pair also tells whether it is `compatible` in them, which needs no join.
     """
     if n < 1:
         raise ValueError(f"The number of candidates must be positive: {n}")
-    pairs = _search(assignees, registry, threshold, n, max(min_reach, threshold))
+    pairs = _search(assignees, registry, threshold, n, max(min_reach, threshold), compared)
     ranked = top_per_key(pairs, ["patent_company"], [F.desc("sim"), "industry_company"], n)
     return ranked.withColumnRenamed("rank", "candidate_rank")
 
 
-def _search(assignees: DataFrame, registry: DataFrame, threshold: float, limit: int | None, reach: float) -> DataFrame:
+def _search(
+    assignees: DataFrame,
+    registry: DataFrame,
+    threshold: float,
+    limit: int | None,
+    reach: float,
+    compared: Sequence[str] = (),
+) -> DataFrame:
     require_one_model(assignees, registry)
-    left, right = (term_postings(side.select("company_name", "vector"), reach) for side in (assignees, registry))
+    carried = {"fields": F.struct(*compared)} if compared else {}
+    sides = (_with_term_ids(side).withColumns(carried) for side in (assignees, registry))
+    left, right = (term_postings(side.select("company_name", "vector", *carried), reach) for side in sides)
+    if fits_broadcast(assignees) and not fits_broadcast(registry):
+        # A sample or a small batch needs only the registry's postings under its own terms.
+        right = right.join(F.broadcast(left.select("block").distinct()), "block", "left_semi").select(*left.columns)
     sizes = oversized_blocks(left, right)
     crowded = crowded_blocks(sizes, CROWDED_POSTINGS)
     if crowded is not None:
         left, right = _split_crowded((left, right), crowded, threshold, limit)
         sizes = oversized_blocks(left, right)
-    pairs = search_postings(left, right, sizes, threshold, limit)
-    return pairs.select("patent_company", "industry_company", reported_sim("cosine").alias("sim"))
+    pairs = search_postings(left, right, sizes, threshold, limit, list(carried))
+    verdict = [compatible("left_fields", "right_fields", compared).alias("compatible")] if compared else []
+    return pairs.select("patent_company", "industry_company", reported_sim("cosine").alias("sim"), *verdict)
+
+
+def _with_term_ids(vectors: DataFrame) -> DataFrame:
+    """Terms as 64-bit hashes, which are cheaper to shuffle, sort and compare than their text."""
+    return vectors.withColumn("vector", F.expr("transform(vector, e -> struct(xxhash64(e.term) AS term, e.weight))"))
 
 
 def _split_crowded(postings: Sides, crowded: DataFrame, threshold: float, limit: int | None) -> Sides:

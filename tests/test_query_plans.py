@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.segment import Segmenter, most_probable_cut
-from namelink.operators.linking import link
+from namelink.operators.linking import link, link_nearest
 from namelink.operators.parsing import NameParser, tagged_tokens
 from namelink.operators.similarity import nearest_pairs
+from namelink.operators.sizing import input_bytes
+from namelink.sources.storage import materialize
 from namelink.sources.tables import REGISTRY
 from namelink.sources.text_files import read_name_list
 from namelink.workspace import Workspace
@@ -57,6 +59,24 @@ def test_nearest_names_are_trimmed_before_they_are_shuffled(workspace, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan) and not re.search(ALL_PAIRS, plan)
 
 
+def test_nearest_names_are_searched_by_term_ids_and_verified_without_a_join(workspace, plan_of):
+    plan = plan_of(link_nearest(*workspace.features))
+    assert "Join" not in plan and re.search(r"hashpartitioning\(block#\d+L", plan)
+
+
+def test_a_small_batch_cuts_the_registry_down_before_the_shuffle(spark, workspace, plan_of):
+    assignees, registry = workspace.features
+    batch, setting = materialize(assignees.limit(20), "batch"), "spark.sql.autoBroadcastJoinThreshold"
+    expected, usual = rows(nearest_pairs(batch, registry)), spark.conf.get(setting)
+    spark.conf.set(setting, input_bytes(batch))
+    try:
+        nearest = nearest_pairs(batch, registry)
+        assert re.search("Exchange hashpartitioning.block.*BroadcastHashJoin[^\n]*LeftSemi", plan_of(nearest), re.S)
+        assert expected and sorted(rows(nearest)) == sorted(expected)
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def test_a_lexicon_of_300000_words_is_applied_in_the_jvm(spark, workspace, plan_of):
     filler = map("".join, itertools.product(map(chr, range(0x9000, 0x9000 + 67)), repeat=3))
     tags = dict.fromkeys(filler) | {"深圳": "city", "科技": "trade"}

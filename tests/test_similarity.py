@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from namelink.functions.segment import Segmenter
 from namelink.operators import posting_search
 from namelink.operators.features import FEATURE_SCHEMA
-from namelink.operators.linking import MATCH_COLUMNS, link, link_within
+from namelink.operators.linking import MATCH_COLUMNS, link, link_nearest, link_within
+from namelink.operators.resolution import best_link_contenders, best_links
 from namelink.operators.similarity import nearest_pairs, similar_pairs
 from namelink.operators.tfidf import document_frequencies, with_idf, with_vector
 from tests.support import assert_same_rows, frame, rows
@@ -48,6 +49,11 @@ def all_pairs(left: list, right: list, threshold: float, verified: bool = False)
     return found
 
 
+def ranked(pairs: list[tuple], n: int) -> list[tuple]:
+    groups = itertools.groupby(sorted(pairs, key=lambda pair: (pair[0], -pair[2], pair[1])), key=lambda pair: pair[0])
+    return [(*pair, rank) for _, group in groups for rank, pair in enumerate(group, 1) if rank <= n]
+
+
 @pytest.fixture
 def sides(spark):
     return frame(spark, FEATURE_SCHEMA, LEFT), frame(spark, FEATURE_SCHEMA, RIGHT)
@@ -60,10 +66,21 @@ def test_similar_pairs(sides, either_size, threshold):
 
 @pytest.mark.parametrize("n", [1, 10])
 def test_nearest_pairs(sides, either_size, n):
-    ordered = sorted(all_pairs(LEFT, RIGHT, 0.3), key=lambda pair: (pair[0], -pair[2], pair[1]))
-    groups = itertools.groupby(ordered, key=lambda pair: pair[0])
-    expected = [(*pair, rank) for _, group in groups for rank, pair in enumerate(group, 1) if rank <= n]
-    assert_same_rows(nearest_pairs(*sides, n), expected)
+    assert_same_rows(nearest_pairs(*sides, n), ranked(all_pairs(LEFT, RIGHT, 0.3), n))
+
+
+def test_conflicting_names_use_up_their_places_among_the_nearest(sides, either_size):
+    nearest = {pair[:3] for pair in ranked(all_pairs(LEFT, RIGHT, 0.3), 3)}
+    assert_same_rows(link_nearest(*sides, 3), nearest & set(all_pairs(LEFT, RIGHT, 0.3, verified=True)))
+
+
+def test_one_spelling_of_each_registry_name_gives_the_same_best_links(spark, sides):
+    respelled = [(f"{name} {spelling}", *features) for name, *features in RIGHT for spelling in "cab"]
+    registry = frame(spark, FEATURE_SCHEMA, respelled).withColumn("company_id", F.lit(1))
+    contenders = best_link_contenders(registry)
+    expected = [pair[:3] for pair in ranked(all_pairs(LEFT, respelled, 0.3, verified=True), 1)]
+    assert contenders.count() <= len(RIGHT)
+    assert_same_rows(best_links(link(sides[0], contenders), contenders).drop("company_id"), expected)
 
 
 def test_ties_in_the_reported_score_go_to_the_smaller_name(spark, either_size):
