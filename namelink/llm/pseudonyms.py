@@ -22,6 +22,9 @@ _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)
 # United States social security numbers have areas from 1 to 899, but for this one.
 _UNUSED_AREA = 666
 
+# A further digit of an international phone number. After a space, it must not be the start of another value.
+_PHONE_DIGIT = r"(?:(?:-| (?!\d{1,3}[./]\d{1,3}[./]\d|\d{4}-\d\d-\d\d|\d{3}-\d{2,3}-\d{4}))?\d)"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -167,8 +170,8 @@ KINDS = (
     ),
     Kind(
         "phone",
-        r"(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ -]\d{1,8}){1,5}",
+        r"(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        rf"|\+\d{_PHONE_DIGIT}{{7,14}}|\+\d{{1,3}} \(\d{{1,4}}\){_PHONE_DIGIT}{{4,10}}",
         lambda value: F.size(_digits(value)).between(8, 15),
         _replace_phone,
     ),

@@ -21,7 +21,10 @@ VALUES = {
     "GB82 WEST 1234 5698 7654 32": "iban",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "(202) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 (0) 20 7946 0958": "phone",
+    "+442079460958": "phone",
     "078-05-1120": "ssn",
     "192.0.2.44": "ipv4",
     "2024-02-29": "date",
@@ -95,6 +98,13 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert pseudonyms["Jo.Doe+7@mail.example.com"].lower() == pseudonyms["jo.doe+7@MAIL.example.com"].lower()
 
 
+def test_a_phone_number_does_not_swallow_the_value_after_it(spark, pseudonyms):
+    pairs = list(itertools.product(["+44 20 7946 0958", "+442079460958"], VALUES))
+    scrubbed = pseudonymize(documents(spark, enumerate(map(" ".join, pairs))), "a test secret")
+    expected = [f"{pseudonyms[phone]} {pseudonyms[value]}" for phone, value in pairs]
+    assert_same_rows(scrubbed.select("doc_id", "text"), enumerate(expected))
+
+
 def test_invalid_values_and_odd_rows(scrubbed, pseudonyms):
     expected = [
         (doc_id, text and text.replace("2024-02-29", pseudonyms["2024-02-29"]), ["date"] * ("born" in (text or "")))
