@@ -14,7 +14,7 @@ _N_SHAPES = 5 * 3
 _N_REPEAT_CLASSES = 12
 
 # A longer token also counts under its beginnings of these lengths, which its inflections and compounds share.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 
 # The first features are pairs of neighbouring shapes, echoes and classes of repetition. Tokens and stems follow.
 _FIRST_ECHO = _N_SHAPES * _N_SHAPES

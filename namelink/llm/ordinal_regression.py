@@ -6,9 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A feature must be tied to the grades by more than this many standard errors to get any weight.
-_NOISE_LEVEL = 3.0
-
 _HISTORY = 10
 _BLOCK_CELLS = 1 << 18
 
@@ -33,30 +30,30 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (features, weights, thresholds) of greatest penalised likelihood. Every level must have an example.
+def fit_adaptively(examples: Examples, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """`fit` twice, the second time with a heavier penalty on each feature the less weight it got at first.
+
+    The weight then gathers on the few features that matter, as in Zou, "The Adaptive Lasso" (2006).
+    """
+    reliance = np.abs(fit(examples, scales, penalty)[0]) / scales
+    return fit(examples, scales * np.sqrt(reliance / reliance.max(initial=1e-12)), penalty)
+
+
+def fit(examples: Examples, scales: np.ndarray, penalty: float, max_steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """The (weights, thresholds) of greatest likelihood under a ridge penalty on each weight divided by its scale.
 
-    Hashed words far outnumber the examples, and most say nothing about the grade. So the ridge penalty is adaptive:
-    it is lighter for a feature the more clearly that feature, taken alone, goes with the grades.
+    Features are numbered like their `scales`. There must be two levels or more, each with an example.
     """
-    levels, n_rows = examples.levels, len(examples.levels)
-    n_thresholds = levels.max(initial=0)
-    scales = _evidence_scales(examples) if n_thresholds else np.zeros(0)
-    chosen = np.flatnonzero(scales)
-    if not n_thresholds:
-        return chosen, np.zeros(0), np.zeros(0)
-    column_of, blocks = np.cumsum(scales > 0, dtype=np.int32) - 1, []
-    for rows, features, values in examples.blocks():
-        used = scales[features] > 0
-        blocks.append((rows[used], column_of[features[used]], (values * scales[features])[used].astype(np.float32)))
+    levels, n_rows, n_thresholds = examples.levels, len(examples.levels), examples.levels.max()
 
     def per_row(weights: np.ndarray) -> np.ndarray:
-        sums = (np.bincount(rows, values * weights[columns], n_rows) for rows, columns, values in blocks)
+        scaled = weights * scales
+        sums = (np.bincount(rows, values * scaled[columns], n_rows) for rows, columns, values in examples.blocks())
         return sum(sums, np.zeros(n_rows))
 
-    def per_column(weights: np.ndarray) -> np.ndarray:
-        sums = (np.bincount(columns, values * weights[rows], len(chosen)) for rows, columns, values in blocks)
-        return sum(sums, np.zeros(len(chosen)))
+    def per_column(by_row: np.ndarray) -> np.ndarray:
+        sums = (np.bincount(columns, values * by_row[rows], len(scales)) for rows, columns, values in examples.blocks())
+        return sum(sums, np.zeros(len(scales))) * scales
 
     means = per_column(np.ones(n_rows)) / n_rows
 
@@ -77,29 +74,8 @@ def fit(examples: Examples, penalty: float, max_steps: int = 150) -> tuple[np.nd
         by_weight = per_column(by_score) - means * by_score.sum()
         return surprise.sum() + penalty * weights @ weights / 2, np.append(by_threshold, by_weight + penalty * weights)
 
-    best = minimize(loss_and_gradient, np.zeros(n_thresholds + len(chosen)), max_steps)
-    return chosen, best[n_thresholds:] * scales[chosen], thresholds_of(best) + means @ best[n_thresholds:]
-
-
-def _evidence_scales(examples: Examples) -> np.ndarray:
-    """For each feature, a factor that standardises it and then fades it out as its evidence nears mere noise.
-
-    The evidence is how clearly the feature sets any one level apart from the levels above it. A correlation with the
-    level would overlook the marks of a middle grade.
-    """
-    sizes, width = np.bincount(examples.levels), examples.features.max(initial=0) + 1
-    counts, sums, squares, strengths = np.zeros((4, width))
-    for level in reversed(range(len(sizes))):
-        own_sums, n_rows = np.zeros(width), sizes[level:].sum()
-        for rows, features, values in examples.blocks():
-            own = examples.levels[rows] == level
-            for total, amounts in ((counts, None), (own_sums, values[own]), (squares, values[own] ** 2)):
-                total += np.bincount(features[own], amounts, width)
-        sums += own_sums
-        if (share := sizes[level] / n_rows) < 1:
-            variances = np.maximum(squares - sums**2 / n_rows, 1e-6) * share * (1 - share)
-            np.maximum(strengths, np.abs(own_sums - share * sums) / np.sqrt(variances), out=strengths)
-    return np.clip(strengths - _NOISE_LEVEL, 0, 4) * (counts > 1) * np.sqrt(counts / np.maximum(squares, 1e-6))
+    best = minimize(loss_and_gradient, np.zeros(n_thresholds + len(scales)), max_steps)
+    return best[n_thresholds:] * scales, thresholds_of(best) + means @ best[n_thresholds:]
 
 
 def minimize(

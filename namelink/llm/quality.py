@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from namelink.llm import ordinal_regression
 from namelink.llm.batches import text_udf
-from namelink.llm.documents import document_key, whole_text, with_fields
+from namelink.llm.documents import document_key, store, whole_text, with_fields
+from namelink.llm.evidence import evidence_scales
 from namelink.llm.hashed_text import HashedText
+from namelink.operators.sizing import spread_widely
 
-JUNK, TOXIC, GOOD = 0, 1, 2
+TOXIC, JUNK, GOOD = 0, 1, 2
 
 # The model is fitted on a random sample of the rated documents, bounded in number and in bytes of text.
 MAX_EXAMPLES = 20_000
@@ -29,7 +31,7 @@ _GRADED = pa.struct([("expected_grade", pa.float64()), ("tail_probability", pa.f
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending `grades`, the `thresholds` between them, and the non-zero `weights` of hashed `features`."""
+    """The ascending `grades`, the `thresholds` between them, and the `weights` of the hashed `features` in use."""
 
     grades: np.ndarray
     n_features: int
@@ -39,12 +41,13 @@ class QualityModel:
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
-    """Ratings (doc_id, grade) from the flags `quality` and `toxic`: junk, then well-formed but toxic, then good.
+    """Ratings (doc_id, grade) from the flags `quality` and `toxic`: toxic, then harmless junk, then good.
 
-    The grade is null if a flag that it depends on is.
+    Toxic is lowest however well it is written, so that no amount of abuse can carry a text past its grade. The grade
+    is null if a flag that it depends on is.
     """
-    well_formed = F.when(F.col("toxic") == 0, GOOD).when(F.col("toxic") == 1, TOXIC)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    harmless = F.when(F.col("quality") == 1, GOOD).when(F.col("quality") == 0, JUNK)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
 
 
@@ -60,23 +63,23 @@ def train_quality_model(
 
     Ratings with a null, or without a document, are ignored. Repeated rows count once, and a document with different
     grades is an example of each. The sample is drawn by a hash, so it is the same in every run, and its texts are
-    used whole.
+    used whole. Spark screens their features, and only those that bear on the grade are fetched for the fit.
     """
-    spark = docs.sparkSession
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
-    rated = keyed.select("doc_id", "content", F.octet_length("text").alias("n_bytes")).join(
-        ratings.select("doc_id", F.col("grade").cast("long")).dropna().distinct(), "doc_id"
-    )
-    order = [F.xxhash64("doc_id", "content", "grade"), "doc_id", "content", "grade"]
-    drawn = rated.distinct().orderBy(*order).limit(max_examples).toArrow()
-    drawn = drawn.filter(pc.field("n_bytes") <= max_example_bytes)
-    drawn = drawn[: int(np.searchsorted(np.cumsum(drawn["n_bytes"].to_numpy()), max_example_bytes, "right"))]
+    drawn = _draw(keyed, ratings, max_examples, max_example_bytes)
+    grades, levels = np.unique(drawn["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return QualityModel(grades, n_features, np.zeros(0, np.int32), np.zeros(0), np.zeros(0))
 
-    sample = keyed.join(F.broadcast(spark.createDataFrame(drawn)), ["doc_id", "content"])
-    sample = sample.dropDuplicates(["doc_id", "content", "grade"])
-    vectors = sample.select("doc_id", "content", "grade", _vectorizer(docs, n_features)("text").alias("vector"))
-    grades, examples = _examples(vectors.select("doc_id", "content", "grade", "vector.*").toArrow())
-    return QualityModel(grades, n_features, *ordinal_regression.fit(examples, penalty))
+    numbered = drawn.append_column("row", pa.array(range(len(drawn)))).append_column("level", pa.array(levels))
+    sample = keyed.join(F.broadcast(docs.sparkSession.createDataFrame(numbered)), ["doc_id", "content"])
+    sample = store(spread_widely(sample.select("row", "level", "text").distinct(), "row"), "examples")
+
+    cells = _vectors(sample, n_features).selectExpr("level", "inline(arrays_zip(features, values)) AS (feature, value)")
+    screened = evidence_scales(cells, np.bincount(levels).tolist()).toArrow().sort_by("feature")
+    features, scales = (column.to_numpy() for column in screened.columns)
+    examples = _examples(_vectors(sample, n_features, features).toArrow(), levels)
+    return QualityModel(grades, n_features, features, *ordinal_regression.fit_adaptively(examples, scales, penalty))
 
 
 def grade_documents(
@@ -107,24 +110,38 @@ def grade_documents(
     return with_fields(docs, text_udf(docs.sparkSession, grade, _GRADED)("text"), _GRADED.names)
 
 
-def _vectorizer(docs: DataFrame, n_features: int):
+def _draw(keyed: DataFrame, ratings: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+    """The (doc_id, content, grade) of a random sample of the rated documents, within both bounds."""
+    rated = keyed.select("doc_id", "content", F.octet_length("text").alias("n_bytes")).join(
+        ratings.select("doc_id", F.col("grade").cast("long")).dropna().distinct(), "doc_id"
+    )
+    example = ["doc_id", "content", "grade"]
+    drawn = rated.distinct().orderBy(F.xxhash64(*example), *example).limit(max_examples).toArrow()
+    drawn = drawn.filter(pc.field("n_bytes") <= max_bytes)
+    return drawn.select(example)[: int(np.searchsorted(np.cumsum(drawn["n_bytes"].to_numpy()), max_bytes, "right"))]
+
+
+def _vectors(sample: DataFrame, n_features: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """Replace `text` by its `features` and `values`: all, or only the `wanted` ones, numbered as they are listed."""
     hashed = HashedText(n_features)
 
     def vectors(texts: pa.Array) -> pa.Array:
-        rows, *cells = hashed(texts)
+        rows, features, values = hashed(texts)
+        if wanted is not None:
+            kept = np.isin(features, wanted, kind="table")
+            rows, features, values = rows[kept], np.searchsorted(wanted, features[kept]).astype(np.int32), values[kept]
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in cells], _VECTOR.names)
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in (features, values)]
+        return pa.StructArray.from_arrays(lists, _VECTOR.names)
 
-    return text_udf(docs.sparkSession, vectors, _VECTOR)
+    return with_fields(sample, text_udf(sample.sparkSession, vectors, _VECTOR)("text"), _VECTOR.names).drop("text")
 
 
-def _examples(vectors: pa.Table) -> tuple[np.ndarray, ordinal_regression.Examples]:
-    """The distinct grades, and the sample as a sparse matrix whose row order does not depend on the partitioning."""
-    order = pc.sort_indices(vectors, [(name, "ascending") for name in ("doc_id", "content", "grade")]).to_numpy()
-    grades, levels = np.unique(vectors["grade"].to_numpy()[order], return_inverse=True)
+def _examples(vectors: pa.Table, levels: np.ndarray) -> ordinal_regression.Examples:
+    """The sample as a sparse matrix, in the order of `row` whatever the partitioning was."""
+    order = np.argsort(vectors["row"].to_numpy())
     rows = np.repeat(np.arange(len(order), dtype=np.int32), pc.list_value_length(vectors["features"]).to_numpy()[order])
     features, values = (
-        np.concatenate([np.zeros(0, kind), *(vectors[name][row].values.to_numpy() for row in order.tolist())])
-        for name, kind in zip(_VECTOR.names, (np.int32, np.float32))
+        np.concatenate([vectors[name][row].values.to_numpy() for row in order.tolist()]) for name in _VECTOR.names
     )
-    return grades, ordinal_regression.Examples(rows, features, values, levels)
+    return ordinal_regression.Examples(rows, features, values, levels)

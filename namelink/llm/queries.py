@@ -104,7 +104,7 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade from 0 (junk) over 1 (toxic) to 2 (good), and whether it is likely to be good."""
+    """Each document's expected grade from 0 (toxic) over 1 (junk) to 2 (good), and whether it is likely to be good."""
     docs = read_table(spark, data_dir, "documents")
     model = train_quality_model(docs, grades_from_labels(read_table(spark, data_dir, "labels")))
     return grade_documents(docs, model).select("doc_id", "expected_grade", "tail_probability", "keep")

@@ -1,14 +1,17 @@
 """The ordinal model recovers known parameters, and grades made-up documents that it has not seen."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from namelink.llm import ordinal_regression
+from namelink.llm.documents import read_table
+from namelink.llm.evidence import evidence_scales
 from namelink.llm.hashed_text import HashedText
-from namelink.llm.quality import grade_documents, grades_from_labels, train_quality_model
+from namelink.llm.quality import GOOD, JUNK, TOXIC, grade_documents, grades_from_labels, train_quality_model
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame, rows
 
@@ -49,7 +52,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_data():
     matrix = chance.random((20_000, 2))
     levels = np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=len(matrix)))
     cells = np.indices(matrix.shape).reshape(2, -1)
-    _, *fitted = ordinal_regression.fit(ordinal_regression.Examples(*cells, matrix.ravel(), levels), penalty=1.0)
+    fitted = ordinal_regression.fit(ordinal_regression.Examples(*cells, matrix.ravel(), levels), np.ones(2), 1.0)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.15)
 
 
@@ -81,6 +84,28 @@ def test_unseen_inflections_of_a_middle_grades_words_are_recognised(spark):
     assert np.mean([row.keep == (row.doc_id % 3 == 2) for row in graded]) > 0.95
 
 
+def test_a_few_hundred_ratings_reject_unseen_toxic_documents_and_keep_good_ones(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, rated = read_table(spark, folder, "documents"), grades_from_labels(read_table(spark, folder, "labels"))
+    model = train_quality_model(docs, rated.where("doc_id % 2 = 0"), max_examples=400)
+    held_out = grade_documents(docs.join(rated.where("doc_id % 2 = 1"), "doc_id"), model)
+    kept = dict(rows(held_out.selectExpr("grade", "int(keep) AS keep").groupBy("grade").avg("keep")))
+    assert kept[GOOD] > 0.98 and kept[TOXIC] < 0.1 and kept[JUNK] < 0.1
+
+
+def test_screening_finds_the_marks_of_every_level_and_drops_noise(spark):
+    everywhere, lowest, middle, highest, once = range(5)
+    cells = [(level, feature, 0.5) for level in range(3) for _ in range(20) for feature in (everywhere, level + 1)]
+    cells = frame(spark, "level int, feature int, value float", [*cells, (0, once, 1.0)])
+    assert dict(rows(evidence_scales(cells, [20, 20, 20]))) == dict.fromkeys([lowest, middle, highest], 4 / 0.5)
+
+
+def test_ratings_that_no_feature_explains_give_every_text_their_shares(spark):
+    docs = documents(spark, [(number, "the same text") for number in range(40)])
+    model = train_quality_model(docs, ratings(spark, [(number, GOOD if number % 4 else JUNK) for number in range(40)]))
+    assert [row.tail_probability for row in grade_documents(docs, model).collect()] == pytest.approx([0.75] * 40, 0.01)
+
+
 def test_a_bounded_sample_is_the_same_under_any_partitioning(docs, rated, model):
     tables = docs, docs.union(docs).repartition(3)
     one, other = (train_quality_model(table, rated, max_examples=90, max_example_bytes=30_000) for table in tables)
@@ -107,6 +132,7 @@ def test_too_little_to_learn_from(spark, values, expected):
 
 
 def test_flags_become_grades(spark):
-    expected = {(0, 0): 0, (0, 1): 0, (0, None): 0, (1, 1): 1, (1, 0): 2, (1, None): None, (None, 0): None}
+    expected = {(0, 1): 0, (1, 1): 0, (None, 1): 0, (0, 0): 1, (1, 0): 2}
+    expected |= dict.fromkeys([(0, None), (1, None), (None, 0)])
     labels = frame(spark, "doc_id long, quality int, toxic int", [(1, *flags) for flags in expected])
     assert [row.grade for row in grades_from_labels(labels).collect()] == list(expected.values())
