@@ -23,18 +23,21 @@ MAX_COPIES = 4096
 _SAMPLED_ROWS = 100
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", bulky: bool = False
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with one row, or a few, per key.
 
     A table within the broadcast limit is broadcast. Otherwise the rows of each hot key are dealt over several tasks,
-    and each task gets a copy of that key's entry. `how` is "inner", "left", "left_semi" or "left_anti".
+    and each task gets a copy of that key's entry. `how` is "inner", "left", "left_semi" or "left_anti". A `bulky`
+    table, such as one of long texts, may be far larger than its files, and is never broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table) and not bulky:
         return rows.join(F.broadcast(table), keys, how)
     if is_small(rows):
         # An inner join could broadcast the rows, which Spark underestimates if they were exploded.
-        return rows.join(table.hint("merge") if how == "inner" else table, keys, how)
+        return rows.join(table.hint("merge") if bulky or how == "inner" else table, keys, how)
     rows = as_table(rows)
     sample, rate = _sample_for(rows.select(*keys), ROWS_PER_SALT)
     salts = settle(
@@ -45,14 +48,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
         .limit(MAX_SALTED_KEYS)
     )
     if salts is None:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge") if bulky else table, keys, how)
     salts = F.broadcast(salts.select(F.struct(*keys).alias("_key"), "_salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(salts, F.struct(*keys) == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
     dealt, copied = salted(rows, _one_of("_salts", rows.columns)), salted(table, _each_of("_salts"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge") if bulky else copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int, exact: bool = False) -> DataFrame | None:

@@ -20,6 +20,14 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert_same_rows(skew.lookup_join(facts, table, "key", how), rows(facts.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_bulky_table_is_not_broadcast_however_small_it_seems(spark, how):
+    facts, table = frame(spark, "key string, number int", FACTS), frame(spark, "key string", ["hot"])
+    joined = skew.lookup_join(facts, table, "key", how, bulky=True)
+    assert_same_rows(joined, rows(facts.join(table, "key", how)))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_join_deals_a_hot_key_to_several_tasks(spark, as_if_large):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
