@@ -3,12 +3,13 @@
 The forest is applied within each row, so a scan is one pass over the texts without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.lookup import let
@@ -22,6 +23,7 @@ MAX_FINDINGS = 50_000
 
 REDACTED = "[REDACTED]"
 
+_CANDIDATES = pa.list_(pa.struct([("start", pa.int32()), *((name, pa.string()) for name in Candidate._fields)]))
 _SECRET = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("probability", pa.float64())])
 _SCAN = pa.struct([("text", pa.string()), ("n_candidates", pa.int64()), ("secrets", pa.list_(_SECRET))])
 
@@ -39,6 +41,22 @@ class SecretModel:
         return self.forest.probability(vectors).tolist() if candidates else []
 
 
+def list_candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
+    """(doc_id, start, value, before, after, path) of each candidate. With `is_secret` added they are findings.
+
+    The values are in the clear, so guard this table like the secrets themselves. Null and empty texts give no rows,
+    a repeated row gives its candidates again, and a missing or null path is empty.
+    """
+
+    def find(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        found = [[]] * len(texts)
+        for row, text, path in _suspects(texts, paths):
+            found[row] = [(start, *candidate) for start, candidate in find_candidates(text, path)]
+        return pa.array(found, _CANDIDATES)
+
+    return docs.select("doc_id", F.inline(text_udf(docs.sparkSession, find, _CANDIDATES)("text", _path(path_column))))
+
+
 def train_secret_model(
     findings: DataFrame,
     max_findings: int = MAX_FINDINGS,
@@ -86,12 +104,21 @@ def redact_secrets(
 
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         results = [(None, 0, [])] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, SIGN)).to_pylist():
-            results[row] = scan_text(texts[row].as_py(), paths[row].as_py() or "")
+        for row, text, path in _suspects(texts, paths):
+            results[row] = scan_text(text, path)
         return pa.array(results, _SCAN)
 
-    path = F.col(path_column).cast("string") if path_column else F.lit("")
-    scanned = text_udf(docs.sparkSession, scan, _SCAN)("text", path)
+    scanned = text_udf(docs.sparkSession, scan, _SCAN)("text", _path(path_column))
     # Only texts that have changed are sent back from Python.
     completed = let(scanned, lambda result: result.withField("text", F.coalesce(result["text"], F.col("text"))))
     return with_fields(docs, completed, _SCAN.names)
+
+
+def _path(column: str | None) -> Column:
+    return F.col(column).cast("string") if column else F.lit("")
+
+
+def _suspects(texts: pa.Array, paths: pa.Array) -> Iterator[tuple[int, str, str]]:
+    """The row, text and path of each text that could hold a candidate."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, SIGN)).to_pylist():
+        yield row, texts[row].as_py(), paths[row].as_py() or ""
