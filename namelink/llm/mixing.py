@@ -27,10 +27,15 @@ MAX_SOURCES = 200_000
 # A source's documents and slots are ranked in this many bits' worth of ranges, however hot the source is.
 _RANGE_BITS = 12
 
+# The copies of a repeated row are dealt to tasks in batches of this many.
+_COPIES_PER_TASK = 1 << 16
+
 _SOURCES = pa.schema(
     {"name": "string", "source_no": "int32", "source_size": "int64", "target": "float64", "quota": "int64"}
 )
 
+_ROW = ["key", "copy"]
+
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Iterable[float]]
 
 
@@ -38,9 +43,9 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Iterable[flo
 class Mix:
     """A planned mix, without the texts.
 
-    `sized` has one row per input row: (row_no, key, source, size, source_size, target). `spans` fills the slots:
-    (slot, slot_word, row_no, key, epoch, first_word, n_words) puts `n_words` words of a document, from its
-    `first_word` on, into a slot at `slot_word`. Everything counts from 0.
+    `sized` has one row per input row: (key, copy, source, size, source_size, target), where `copy` tells repeated
+    rows apart. `spans` fills the slots: (slot, slot_word, key, copy, epoch, first_word, n_words) puts `n_words` words
+    of a document, from its `first_word` on, into a slot at `slot_word`. Everything counts from 0.
     """
 
     sized: DataFrame
@@ -48,8 +53,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """(doc_id, size, source_size, target, taken, source, first_slot) per input row. Repeats count as taken."""
-        used = self.spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
-        return self.sized.join(used, "row_no", "left").selectExpr(
+        used = self.spans.groupBy(*_ROW).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+        return self.sized.join(used, _ROW, "left").selectExpr(
             "key.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source", "first_slot"
         )
 
@@ -59,11 +64,11 @@ class Mix:
         Rows that agree in id, text and source take their other columns from one of them.
         """
         span = F.struct("slot", "slot_word", "first_word", "n_words")
-        uses = self.spans.groupBy("key", "row_no", "epoch").agg(
+        uses = self.spans.groupBy(*_ROW, "epoch").agg(
             F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(span)).alias("spans")
         )
         key = document_key("source")
-        return attach(distinct_documents(docs, key), uses.drop("row_no"), "inner", key)
+        return attach(distinct_documents(docs, key), uses.drop("copy"), "inner", key)
 
 
 def mix_sources(
@@ -78,11 +83,7 @@ def mix_sources(
     of its own. The plan depends only on the rows and the `seed`, not on how the rows are partitioned.
     """
     spark = docs.sparkSession
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    # Row numbers merely tell repeated rows apart, and cannot change once they are stored.
-    columns = {"row_no": F.monotonically_increasing_id(), "key": document_key("source"), "size": size}
-    sized = store(docs.select("source", *(column.alias(name) for name, column in columns.items())), "sizes")
-
+    sized = store(_sizes(docs), "sizes")
     totals = collect_bounded(sized.groupBy("source").sum("size"), MAX_SOURCES, "list of sources")
     found = sorted(zip(*totals.to_pydict().values()), key=lambda entry: (entry[0] is None, entry[0]))
     names, sizes = [name for name, _ in found], [size for _, size in found]
@@ -95,8 +96,8 @@ def mix_sources(
     slots = schedule(spark, [-(-quota // block_words) for quota in quotas])
     spans = _blocks(sized, block_words, seed).join(slots, ["source_no", "block"])
     return Mix(
-        sized.select("row_no", "key", "source", "size", "source_size", "target"),
-        spans.select("slot", "slot_word", "row_no", "key", "epoch", "first_word", "n_words"),
+        sized.select(*_ROW, "source", "size", "source_size", "target"),
+        spans.select("slot", "slot_word", *_ROW, "epoch", "first_word", "n_words"),
     )
 
 
@@ -132,14 +133,23 @@ def schedule(spark: SparkSession, n_blocks: list[int]) -> DataFrame:
     return ranked.where(F.col("block") < needed).select("slot", "source_no", "block")
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    """(key, copy, source, size) per row. Repeats are counted and laid out anew, which numbers them without a window."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    counted = docs.groupBy(document_key("source").alias("key"), "source", size.alias("size")).count()
+    batches = counted.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {_COPIES_PER_TASK}L))"))
+    copy = f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, count) - 1)) AS copy"
+    return batches.repartition("key", "first").selectExpr("key", copy, "source", "size")
+
+
 def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Lay each source's documents end to end in shuffled order, up to its quota, and cut them at block borders."""
-    uses = sized.where("size > 0 AND quota > 0").select("source_no", "row_no", "key", "size", "source_size", "quota")
+    uses = sized.where("size > 0 AND quota > 0").select("source_no", *_ROW, "size", "source_size", "quota")
     uses = uses.withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div source_size)))"))
-    uses = uses.withColumn("lot", F.xxhash64("key", "epoch", F.lit(seed)))
+    uses = uses.withColumn("lot", F.xxhash64(*_ROW, "epoch", F.lit(seed)))
     ranged = uses.withColumn("range", F.shiftleft("epoch", _RANGE_BITS) + F.shiftright("lot", 64 - _RANGE_BITS))
     return (
-        _with_total_before(ranged, F.col("size"), ["lot", "key", "row_no"], "offset")
+        _with_total_before(ranged, F.col("size"), ["lot", *_ROW], "offset")
         .where("offset < quota")
         .withColumn("end", F.expr("least(offset + size, quota)"))
         .withColumn("block", F.expr(f"explode(sequence(offset div {block_words}, (end - 1) div {block_words}))"))
@@ -148,8 +158,7 @@ def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
             "source_no",
             "block",
             f"begin % {block_words} AS slot_word",
-            "row_no",
-            "key",
+            *_ROW,
             "epoch",
             "begin - offset AS first_word",
             f"least(end, (block + 1) * {block_words}) - begin AS n_words",

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from namelink.llm import mixing
 from namelink.llm.mixing import mix_sources, schedule, source_targets
 from tests.llm.corpora import odd_rows, prose
 from tests.support import assert_same_rows, frame, rows
@@ -87,5 +88,14 @@ def test_the_plan_does_not_depend_on_the_partitioning(docs, usage):
     assert_same_rows(again.usage(), map(tuple, usage))
 
 
+def test_the_copies_of_a_hot_row_are_spread_over_the_whole_order(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_TASK", 7)
+    docs = frame(spark, SCHEMA, [(max(number, 0), "two words", "hot") for number in range(-99, 201)])
+    uses = mix_sources(docs, WEIGHTS, block_words=2).documents(docs).collect()
+    order = [use.doc_id for use in sorted(uses, key=lambda use: use.spans)]
+    assert Counter(order) == Counter(row.doc_id for row in docs.collect())
+    assert all(20 < order[start : start + 100].count(0) < 47 for start in (0, 100, 200))
+
+
 def test_an_empty_table(spark):
     assert mix_sources(frame(spark, SCHEMA, []), WEIGHTS).usage().collect() == []
