@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelink.operators.skew import top_per_key
 from namelink.sources.storage import materialize
 from namelink.sources.tables import table_path
 
@@ -44,22 +45,25 @@ def with_fields(docs: DataFrame, result: Column, names: Iterable[str]) -> DataFr
     return computed.withColumns({name: F.col(work)[name] for name in names}).drop(work)
 
 
-def attach(docs: DataFrame, results: DataFrame, how: str = "left", key: Column | None = None) -> DataFrame:
+def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """Add the columns of `results`, which has one row per `key`, to the documents with that `document_key`."""
     work = unused_name(docs)
     key = document_key() if key is None else key
     # Results grow with the corpus and shrink a lot in Parquet, so Spark is told not to broadcast them.
     packed = results.select(F.struct("*").alias(work)).hint("merge")
-    joined = docs.join(packed, key == F.col(work)["key"], how)
+    joined = docs.join(packed, key == F.col(work)["key"], "left")
     return joined.withColumns({name: F.col(work)[name] for name in results.columns if name != "key"}).drop(work)
 
 
-def distinct_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
-    """One row per `document_key`, the same in every run. Each task drops its own repeats before the shuffle."""
-    work = unused_name(docs)
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
-    copies = Window.partitionBy(document_key() if key is None else key).orderBy(F.to_json(F.struct(*others)))
-    return docs.withColumn(work, F.row_number().over(copies)).where(F.col(work) == 1).drop(work)
+def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
+    """(key, row): one whole row per `document_key` of the `columns`, the same in every run.
+
+    Each task drops its own repeats before the shuffle, and a join on `key` does not move the texts again.
+    """
+    # Stored keys have nullable fields. A join would cast any other type, and so lose the partitioning.
+    key = document_key(*columns).cast("struct<doc_id: long, content: long>")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return top_per_key(keyed, ["key"], [F.to_json(F.col("row").dropFields("text"))], 1).drop("rank")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

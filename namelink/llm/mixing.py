@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from namelink.llm.documents import attach, distinct_documents, document_key, store, whole_text
+from namelink.llm.documents import distinct_documents, document_key, store, whole_text
 from namelink.llm.expressions import constant, count_up_to
 from namelink.operators.sizing import collect_bounded
+from namelink.operators.skew import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -67,8 +68,11 @@ class Mix:
         uses = self.spans.groupBy(*_ROW, "epoch").agg(
             F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(span)).alias("spans")
         )
-        key = document_key("source")
-        return attach(distinct_documents(docs, key), uses.drop("copy"), "inner", key)
+        row = F.col("row")
+        for name in ("epoch", "taken", "spans"):
+            row = row.withField(name, F.col(name))
+        joined = lookup_join(uses, distinct_documents(docs, "source"), "key", bulky=True)
+        return joined.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(

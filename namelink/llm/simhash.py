@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.llm.batches import text_udf
-from namelink.llm.documents import attach, distinct_documents, document_key, store
+from namelink.llm.documents import distinct_documents, document_key, store
 from namelink.llm.hamming_trie import SUBTREE_SIZE, hamming_links
 from namelink.operators.graph import connected_components
 from namelink.operators.skew import lookup_join
@@ -63,4 +63,5 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`, with all its columns: that with the least id."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select("key").distinct()
-    return attach(distinct_documents(docs), firsts, "left_semi")
+    # Spark would move a semi-join ahead of the step that drops repeated rows.
+    return distinct_documents(docs).join(firsts.hint("merge"), "key").select("row.*")

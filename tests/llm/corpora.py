@@ -40,6 +40,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: str = "") ->
     return docs.withColumns(dict.fromkeys(names, F.create_map(F.lit("extra"), F.lit(1))))
 
 
+def n_text_shuffles(result: DataFrame) -> int:
+    """How many shuffles of a plan carry the column `text`, on its own or within a struct."""
+    count, nodes = 0, [result._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        count += node.nodeName() == "Exchange" and "text:string" in node.schema().catalogString()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return count
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

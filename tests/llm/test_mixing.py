@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from namelink.llm import mixing
 from namelink.llm.mixing import mix_sources, schedule, source_targets
-from tests.llm.corpora import odd_rows, prose
+from tests.llm.corpora import n_text_shuffles, odd_rows, prose
 from tests.support import assert_same_rows, frame, rows
 
 SCHEMA = "doc_id long, text string, source string"
@@ -88,6 +88,10 @@ def test_the_plan_does_not_depend_on_the_partitioning(docs, usage):
     assert_same_rows(again.usage(), map(tuple, usage))
 
 
+def test_texts_are_shuffled_once_and_never_broadcast(mix, docs):
+    assert n_text_shuffles(mix.documents(docs)) == 1
+
+
 def test_the_copies_of_a_hot_row_are_spread_over_the_whole_order(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(mixing, "_COPIES_PER_TASK", 7)
     docs = frame(spark, SCHEMA, [(max(number, 0), "two words", "hot") for number in range(-99, 201)])

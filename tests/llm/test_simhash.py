@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namelink.llm.hamming_trie import close_paths, hamming_links
 from namelink.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, n_text_shuffles, odd_rows, prose
 from tests.support import assert_same_rows, frame, rows
 
 
@@ -94,7 +94,7 @@ def test_groups_and_survivors_of_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     survivors = [*{first for _, _, first in expected[:8]}, -(2**63), 9002, 9003, 9003, None]
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and n_text_shuffles(kept) == 1
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in survivors])
 
 
