@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A rough first fit takes so many steps, and drops the features with less than this share of its greatest weight.
+_PILOT_STEPS, _MIN_RELIANCE = 25, 0.02
+
 _HISTORY = 10
 _BLOCK_CELLS = 1 << 18
 
@@ -24,19 +27,26 @@ class Examples:
         for start in range(0, len(self.rows), _BLOCK_CELLS):
             yield tuple(cells[start : start + _BLOCK_CELLS] for cells in (self.rows, self.features, self.values))
 
+    def only(self, kept: np.ndarray) -> "Examples":
+        """The cells of the features that the mask `kept` marks, which are numbered anew."""
+        used, numbers = kept[self.features], np.cumsum(kept, dtype=np.int32) - 1
+        return Examples(self.rows[used], numbers[self.features[used]], self.values[used], self.levels)
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_adaptively(examples: Examples, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """`fit` twice, the second time with a heavier penalty on each feature the less weight it got at first.
+def fit_adaptively(examples: Examples, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A mask of the features that matter, and the (weights, thresholds) of a `fit` to those alone.
 
-    The weight then gathers on the few features that matter, as in Zou, "The Adaptive Lasso" (2006).
+    The less weight a feature gets in a rough first fit, the heavier its penalty; see Zou, "The Adaptive Lasso" (2006).
     """
-    reliance = np.abs(fit(examples, scales, penalty)[0]) / scales
-    return fit(examples, scales * np.sqrt(reliance / reliance.max(initial=1e-12)), penalty)
+    reliance = np.abs(fit(examples, scales, penalty, _PILOT_STEPS)[0]) / scales
+    reliance /= reliance.max(initial=1e-12)
+    kept = reliance > _MIN_RELIANCE
+    return kept, *fit(examples.only(kept), (scales * np.sqrt(reliance))[kept], penalty)
 
 
 def fit(examples: Examples, scales: np.ndarray, penalty: float, max_steps: int = 150) -> tuple[np.ndarray, np.ndarray]:

@@ -79,7 +79,8 @@ def train_quality_model(
     screened = evidence_scales(cells, np.bincount(levels).tolist()).toArrow().sort_by("feature")
     features, scales = (column.to_numpy() for column in screened.columns)
     examples = _examples(_vectors(sample, n_features, features).toArrow(), levels)
-    return QualityModel(grades, n_features, features, *ordinal_regression.fit_adaptively(examples, scales, penalty))
+    kept, weights, thresholds = ordinal_regression.fit_adaptively(examples, scales, penalty)
+    return QualityModel(grades, n_features, features[kept], weights, thresholds)
 
 
 def grade_documents(
