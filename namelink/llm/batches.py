@@ -1,6 +1,6 @@
 """Running Arrow and NumPy code over texts in pieces of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,27 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of one batch after another, as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(
+    rows: Iterable[tuple], schema: pa.Schema, size_of: Callable[[tuple], int] = lambda _: 1, limit: int = 10_000
+) -> Iterator[pa.RecordBatch]:
+    """Gather tuples into batches, each of which is closed once the sizes of its rows reach the `limit`."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += size_of(row)
+        if size >= limit:
+            yield pa.record_batch(list(zip(*pending)), schema=schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.record_batch(list(zip(*pending)), schema=schema)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The number of bytes in each text, 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

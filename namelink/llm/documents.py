@@ -13,7 +13,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `documents`, `labels` or `benchmark` from a data folder."""
+    """Read a table such as `documents`, `labels` or `pages` from a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

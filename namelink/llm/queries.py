@@ -1,12 +1,13 @@
-"""Ready-made reports: each applies one operator, with its production settings, to the documents of a data folder."""
+"""Ready-made reports: each applies one operator, with its production settings, to a table of a data folder."""
 
 import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelink.llm.clustering import cluster_points, quantize
 from namelink.llm.decontamination import find_leaks
-from namelink.llm.documents import read_table, whole_text
+from namelink.llm.documents import read_table, store, whole_text
 from namelink.llm.license_templates import BASE_TEMPLATES
 from namelink.llm.licenses import scan_licenses
 from namelink.llm.mixing import Mix, mix_sources
@@ -17,6 +18,8 @@ from namelink.llm.secret_examples import starter_findings
 from namelink.llm.secret_scan import redact_secrets, train_secret_model
 from namelink.llm.simhash import near_duplicate_groups
 from namelink.llm.token_counts import count_tokens, tokenizer_path
+from namelink.llm.warc import read_archive, with_responses, write_archive
+from namelink.sources.storage import scratch_path
 
 PSEUDONYM_SECRET_SETTING = "spark.namelink.pseudonym.secret"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -110,5 +113,39 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_documents(docs, model).select("doc_id", "expected_grade", "tail_probability", "keep")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write `pages` as a WARC archive in the scratch folder, and describe each record as it is read back.
+
+    `payload_bytes` and `payload_digest` are those of the full payload, and a revisit `refers_to` its response's page.
+    """
+    folder = scratch_path(spark, "archive")
+    write_archive(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = read_archive(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
+    return with_responses(store(records.drop("payload"), "records"), "page_id", "payload_bytes").selectExpr(
+        "page_id",
+        "response.payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', response.page_id, NULL) AS refers_to",
+        "file",
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster after 3 rounds of k-means with 16 centroids on a grid of 1/64, and how tight that is."""
+    points = quantize(read_table(spark, data_dir, "embeddings"), n_dimensions=64, scale=64)
+    clustering = cluster_points(points, n_clusters=16, n_rounds=3, seed=1)
+    clusters = clustering.clusters().toArrow()
+    described = spark.createDataFrame(clusters).selectExpr(
+        "cluster",
+        "try_cast(inertia AS long) AS cluster_inertia",
+        f"try_cast({sum(map(int, clusters['inertia'].to_pylist()))} AS long) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    return clustering.assignments.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_candidates"
+    )
+
+
 def _listed(labels: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
