@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from namelink.functions.compare import DEFAULT_THRESHOLD
 from namelink.operators.similarity import DEFAULT_CANDIDATES
-from namelink.plans import linkage, publishing, relinking, resumable, term_model
+from namelink.plans import full_lexicon, linkage, publishing, relinking, resumable, term_model
 from namelink.plans.resources import Resources
 from namelink.queries import all_queries
 from namelink.session import build_session
@@ -58,6 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("vectorize-registry", linkage.vectorize_registry, "registry_table feature_table", resources)
     command("vectorize-assignees", linkage.vectorize_assignees, "patent_table feature_table", resources)
     command("match", linkage.match_feature_tables, f"{features} match_table", threshold, candidates)
+    blocks = "assignee_blocks registry_blocks match_table"
+    command("match-blocks", linkage.match_feature_blocks, blocks, threshold, candidates)
+    command("link-features", linkage.link_feature_tables, f"{features} match_table", threshold)
     command("link", linkage.link_assignees, f"{tables} match_table", resources, threshold)
     command("link-files", linkage.link_name_files, "base_folder", threshold)
     command("run", resumable.run_linkage, f"{tables} database run_folder", resources, threshold, candidates)
@@ -65,6 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("link-learned", linkage.link_with_learned_words, f"{tables} match_table words_folder", resources, threshold)
     classified = f"{tables} review_table accepted_table classifier_path"
     command("link-classified", publishing.publish_classified_links, classified, resources)
+    reviewed = f"{tables} review_table match_table"
+    command("link-reviewed", publishing.publish_reviewed_links, reviewed, resources, threshold)
+    words = "tagged_table corpus_table registry_table lexicon_path output_path"
+    command("build-lexicon", full_lexicon.build_full_lexicon, words)
     command("attribute", publishing.publish_attribution, f"{tables} attribution_table", resources, threshold)
     command("compositions", publishing.publish_compositions, "patent_table composition_table", resources)
     command("history", publishing.publish_name_history, "registry_table change_table history_table")

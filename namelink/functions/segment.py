@@ -1,198 +1,90 @@
-"""Cutting text into words with a lexicon of any size, in the JVM.
+"""Choosing words from a lattice: the array of all (start, stop, value) at which lexicon words stand in a text.
 
-The lexicon is a hash table inside the query plan. At each place, the next two characters tell which word lengths are
-worth trying, so the work per character does not grow with the lexicon. For the longest match, a small lexicon is
-compiled into a regular expression instead, which gives the same words about three times as fast.
+Positions count UTF-8 bytes from 1, so that any part of a text is reached in constant time. The functions here take and
+return SQL. Their work is in proportion to the lattice, also for a text in which every position is spanned by a word.
 """
 
-import math
-import re
-import string
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from namelink.functions.text import HAN
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+# How text between the chosen words is cut: Han characters stay together, and so may ASCII letters and digits.
+RUNS = f"(?s)[A-Za-z0-9]++|{HAN}++|."
+HAN_RUNS = f"(?s){HAN}++|."
 
-from namelink.functions.lookup import let, longest_word_pattern, lookup_in
-from namelink.functions.text import HAN, characters, index_terms
+_MIN_STRETCH = 32
 
-Tokenizer = Callable[[Column], Column]
-"""Turns a text column into an array of words. Any expression or pandas UDF of that shape will do."""
 
-# Setting up a regular expression costs every row time in proportion to its size, so larger lexicons are hashed.
-MAX_COMPILED_WORDS = 20_000
+def longest_words(lattice: str) -> str:
+    """Going from left to right, the longest word wherever one starts.
 
-# Characters that end a clause. Long texts are worked on clause by clause, unless a word contains the character.
-_CLAUSE_ENDS = "，。；、,;. \t\n"
-
-# The kinds of characters that start no word. Those below zero join a run of their own kind.
-_OTHER, _UNKNOWN_HAN, _ASCII_RUN = 0, -1, -2
-
-
-class Segmenter:
-    """Cuts text into words, and gives words their lexicon tags.
-
-    The default tokenizer goes from left to right and takes the longest lexicon word. Failing that it takes a run of
-    ASCII letters and digits, or one character. Adjacent Han characters that start no word stay together, so that an
-    unknown brand becomes one word.
-    """
-
-    def __init__(self, tags: Mapping[str, str | None], tokenizer: Tokenizer | None = None):
-        """`tags` holds every lexicon word with its tag, if any; `tokenizer` replaces the default one."""
-        self._lookup = lookup_in({word: tag or "" for word, tag in tags.items()})
-        compiled = len(tags) <= MAX_COMPILED_WORDS
-        self._tokenizer = tokenizer or (_compiled_tokenizer(tags) if compiled else _hashed_tokenizer(tags, self.knows))
-
-    def words(self, text: Column) -> Column:
-        """The words of a text. With the default tokenizer they join to the text again."""
-        return self._tokenizer(text)
-
-    def with_words(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        """Add the words of a text as a column. A segmenter whose vocabulary is a table does this with joins."""
-        return rows.withColumn(output, self.words(text))
-
-    def terms(self, text: Column) -> Column:
-        """The terms of a text, in order and with repeats."""
-        return index_terms(self.words(text))
-
-    def tag(self, word: Column) -> Column:
-        """The tag of a word, or '' if it has none or is not in the lexicon."""
-        return F.coalesce(self._lookup(word), F.lit(""))
-
-    def knows(self, word: Column) -> Column:
-        """Whether a word is in the lexicon."""
-        return self._lookup(word).isNotNull()
-
-    def tags(self, words: Column) -> Column:
-        """The tag of each word in an array."""
-        return F.transform(words, self.tag)
-
-
-def _compiled_tokenizer(words: Collection[str]) -> Tokenizer:
-    """The default tokenizer as one regular expression."""
-    word = longest_word_pattern(words)
-    pattern = F.lit(f"(?s){word}|[A-Za-z0-9]++|{HAN}(?:(?!{word}){HAN})*+|.")
-    return lambda text: F.regexp_extract_all(text, pattern, 0)
-
-
-def _hashed_tokenizer(words: Collection[str], is_word: Callable[[Column], Column]) -> Tokenizer:
-    """The default tokenizer as a fold that moves a cursor over the UTF-8 bytes and notes where each word starts."""
-    sizes_after = _by_opening(words, lambda word: len(word.encode()))
-    size_alone = lookup_in({word: len(word.encode()) for word in words if len(word) == 1}, "int")
-    ends = set(_CLAUSE_ENDS).difference("".join(words))
-    clause = F.lit(f"(?s).[^{re.escape(''.join(sorted(ends)))}]*+" if ends else "(?s).+")
-    beginning = F.expr(f"named_struct('at', 1, 'kind', {_OTHER}, 'starts', CAST(array() AS array<int>))")
-
-    def cut(data: Column) -> Column:
-        def part(at: Column, size: Column | int) -> Column:
-            return F.substring(data, at, size).cast("string")
-
-        def step(state: Column, _: Column) -> Column:
-            at, last_kind, starts = state["at"], state["kind"], state["starts"]
-            character, opening = (F.substring(part(at, 4 * count), 1, count) for count in (1, 2))
-            is_ascii = F.lit(string.ascii_letters + string.digits).contains(character)
-            fitting = F.filter(sizes_after(opening), lambda size: is_word(part(at, size)))
-            # What stands here: the size of a word, or else the kind of a single character.
-            here = F.when((last_kind == _ASCII_RUN) & is_ascii, _ASCII_RUN).otherwise(
-                F.coalesce(
-                    F.array_max(fitting),
-                    size_alone(character),
-                    F.when(_is_han(character), _UNKNOWN_HAN).when(is_ascii, _ASCII_RUN).otherwise(_OTHER),
-                )
-            )
-
-            def take(found: Column) -> Column:
-                goes_on = (found < _OTHER) & (found == last_kind)
-                return F.struct(
-                    (at + F.when(found > 0, found).otherwise(F.octet_length(character))).alias("at"),
-                    found.alias("kind"),
-                    F.when(goes_on, starts).otherwise(F.concat(starts, F.array(at))).alias("starts"),
-                )
-
-            return F.when(at > F.length(data), state).otherwise(let(here, take))
-
-        def pieces(state: Column) -> Column:
-            return _between(state["starts"], F.length(data), part)
-
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(data.cast("string"))), beginning, step, pieces)
-
-    return lambda text: F.flatten(F.transform(F.regexp_extract_all(text, clause, 0).cast("array<binary>"), cut))
-
-
-def most_probable_cut(word_counts: Mapping[str, int]) -> Callable[[Column], Column]:
-    """Make a function from text to struct(words, log_prob): the cut whose pieces are most probable together.
-
-    A piece is a word, whose probability is its share of all counts, or a single character, which counts as seen
-    once. Adjacent Han characters that are not words are joined afterwards.
+    A word that is `glued` starts inside a run of ASCII letters and digits. It counts only right after another word.
     """
-    unseen = -math.log(max(sum(word_counts.values()), 1))
-    score_of = lookup_in({word: math.log(count) + unseen for word, count in word_counts.items()}, "double")
-    lengths_after = _by_opening(word_counts, len)
-
-    def cut(text: Column) -> Column:
-        def choices(character: Column, place: Column) -> Column:
-            def word(length: Column) -> Column:
-                return piece_choice(length, score_of(F.substring(text, place + 1, length)), F.lit(False))
-
-            known = score_of(character)
-            single = piece_choice(F.lit(1), F.coalesce(known, F.lit(unseen)), known.isNull() & _is_han(character))
-            longer = F.transform(F.coalesce(lengths_after(F.substring(text, place + 1, 2)), F.array()), word)
-            return F.concat(F.array(single), longer)
-
-        return best_cut(text, F.transform(characters(text), choices))
-
-    return lambda text: let(text, cut)
-
+    longest = "filter(every, (m, i) -> NOT m.start <=> get(every, i + 1).start)"
+    by_start = _let("every", f"sort_array({lattice})", longest)
+    step = "if(item.start = state OR item.start > state AND NOT item.glued, item.stop, state)"
+    taken = "filter(ordered, (m, i) -> cursors[i + 1] > cursors[i])"
+    return _let("ordered", by_start, _let("cursors", fold_states("ordered", "1", step), taken))
 
-def piece_choice(length: Column, score: Column, joins: Column) -> Column:
-    """A piece that could start at some character. Adjacent chosen pieces that both say `joins` become one word."""
-    return F.struct(score.alias("score"), length.alias("length"), joins.alias("joins"))
 
+def heaviest_words(lattice: str) -> str:
+    """The words that do not overlap and have the greatest total `value`; of equal choices, that with most words.
 
-def best_cut(text: Column, choices: Column) -> Column:
-    """struct(words, log_prob) for the pieces of the greatest total score, given each character's `piece_choice`s.
-
-    Every character needs a choice of length 1. Choices with a null score, or that run past the end, are ignored.
+    A pass from the right keeps the best continuation, followed by those whose first word spans the position. Wherever
+    no word does, the problem falls apart and only the best is left. A pass from the left then follows the best ones.
+    """
+    by_stop = f"sort_array(transform({lattice}, m -> struct(m.stop, m))).m"
+    nothing = "array(named_struct('total', 0D, 'n', 0, 'start', 2147483647, 'stop', 0))"
+    longer = "named_struct('total', best.total + item.value, 'n', best.n + 1, 'start', item.start, 'stop', item.stop)"
+    extend = _let(
+        "best",
+        "array_max(filter(state, way -> way.start >= item.stop))",
+        f"concat(array(best, {longer}), filter(state, way -> way.start < item.stop))",
+    )
+    linked = "transform(ordered, (m, i) -> struct(m.start, m.stop, ways[i][0] AS next))"
+    follow = "if(item.start = state.start AND item.stop = state.stop, item.next, state)"
+    taken = "filter(ordered, (m, i) -> wanted[i].n > wanted[i + 1].n)"
+    forward = _let("linked", linked, _let("wanted", fold_states("linked", "array_max(ways[0])", follow), taken))
+    backward = _let("backwards", "reverse(ordered)", f"reverse({fold_states('backwards', nothing, extend)})")
+    return _let("ordered", by_stop, _let("ways", backward, forward))
+
+
+def tokens(data: str, words: str, pattern: str) -> str:
+    """The (word, value) that make up the bytes `data`: the chosen `words`, and what `pattern` finds between them."""
+
+    def part(start: str, stop: str) -> str:
+        return f"string(substring(bytes, {start}, {stop} - {start}))"
+
+    def after_gap(start: str, stop: str, following: str) -> str:
+        pieces = f"regexp_extract_all({part(start, stop)}, r'{pattern}', 0)"
+        unknown = f"transform({pieces}, piece -> named_struct('word', piece, 'value', get(chosen, -1).value))"
+        return f"if({start} = {stop}, {following}, concat({unknown}, {following}))"
+
+    word = f"array(named_struct('word', {part('m.start', 'm.stop')}, 'value', m.value))"
+    body = f"flatten(transform(chosen, (m, i) -> {after_gap('coalesce(get(chosen, i - 1).stop, 1)', 'm.start', word)}))"
+    rest = after_gap("coalesce(try_element_at(chosen, -1).stop, 1)", "length(bytes) + 1", "array()")
+    # Reading a binary column copies all of it, so it is read only once.
+    return _let("bytes", data, _let("chosen", words, f"concat({body}, {rest})"))
+
+
+def fold_states(items: str, initial: str, step: str) -> str:
+    """Every state of a fold over an array: the `initial` one, and what `step` makes of each `state` and `item`.
+
+    Adding to an array copies it. So the array is split into short stretches: a first fold notes only the state at the
+    beginning of each, and then each stretch lists its own.
     """
 
-    def extend(later: Column, here: Column) -> Column:
-        def total(choice: Column) -> Column:
-            return choice.withField("score", choice["score"] + F.get(later, choice["length"] - 1)["score"])
-
-        return F.concat(F.array(F.array_max(F.transform(here, total))), later)
-
-    def follow(state: Column, choice: Column) -> Column:
-        at, starts = state["at"] + 1, state["starts"]
-        noted = F.when(state["joins"] & choice["joins"], starts).otherwise(F.concat(starts, F.array(at)))
-        fields = at.alias("at"), (at + choice["length"]).alias("next"), choice["joins"].alias("joins")
-        begins = (at == state["next"]) & (choice["length"] > 0)
-        return F.when(begins, F.struct(*fields, noted.alias("starts"))).otherwise(state.withField("at", at))
-
-    def read_off(best: Column) -> Column:
-        def words(state: Column) -> Column:
-            return _between(state["starts"], F.length(text), lambda start, size: F.substring(text, start, size))
-
-        beginning = F.expr("named_struct('at', 0, 'next', 1, 'joins', false, 'starts', CAST(array() AS array<int>))")
-        return F.struct(F.aggregate(best, beginning, follow, words).alias("words"), best[0]["score"].alias("log_prob"))
-
-    end = F.array(piece_choice(F.lit(0), F.lit(0.0), F.lit(False)))
-    return let(F.aggregate(F.reverse(choices), end, extend), read_off)
-
-
-def _by_opening(words: Collection[str], size_of: Callable[[str], int]) -> Callable[[Column], Column]:
-    """A lookup from two characters to the sizes of the words that begin with them."""
-    sizes = defaultdict(set)
-    for word in words:
-        if len(word) > 1:
-            sizes[word[:2]].add(size_of(word))
-    return lookup_in({opening: sorted(found) for opening, found in sizes.items()}, "array<int>")
-
+    def stretch(first: str, count: str) -> str:
+        # The built-in `slice` takes time in proportion to the whole array.
+        return f"transform(array_repeat({first}, {count}), (offset, place) -> {items}[offset + place])"
 
-def _between(starts: Column, size: Column, part: Callable[[Column, Column], Column]) -> Column:
-    """The `part(start, size)` from each of the `starts`, which count from 1, up to the next or to the end."""
-    return F.transform(starts, lambda start, at: part(start, F.coalesce(F.get(starts, at + 1), size + 1) - start))
+    size = f"greatest({_MIN_STRETCH}, int(cbrt(size({items}))))"
+    whole = stretch(f"(size(firsts) - 1) * {size}", size)
+    skip = f"array_append(firsts, aggregate({whole}, element_at(firsts, -1), (state, item) -> {step}))"
+    firsts = f"aggregate(array_repeat(0, int(size({items}) DIV {size})), array({initial}), (firsts, unused) -> {skip})"
+    note = f"(seen, item) -> concat(seen, transform(array(element_at(seen, -1)), state -> {step}))"
+    own = stretch(f"number * {size}", f"least({size} - 1, size({items}) - number * {size})")
+    within = f"aggregate({own}, array(beginning), {note})"
+    return f"flatten(transform({firsts}, (beginning, number) -> {within}))"
 
 
-def _is_han(character: Column) -> Column:
-    return character.between("\u4e00", "\u9fff")
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"

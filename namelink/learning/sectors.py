@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import PLACES
-from namelink.functions.segment import Segmenter
 from namelink.functions.text import normalize_name
 from namelink.learning import clue_classifier
 from namelink.learning.judgements import is_held_out
-from namelink.operators.sizing import compute_once, spread
+from namelink.operators.segmentation import Segmenter
 
 
 def sector_examples(registry: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -17,15 +16,14 @@ def sector_examples(registry: DataFrame, segmenter: Segmenter) -> DataFrame:
     Places say nothing about a sector and are left out. Of an untagged word only the ending counts, since that is
     where a trade missing from the lexicon follows the brand. Every name has the empty clue, so none is without.
     """
-    clue = f"CASE WHEN tag RLIKE '{'|'.join(PLACES)}' THEN '' WHEN tag = '' THEN right(word, 2) ELSE word END"
-    companies = spread(registry.select("company_id", "industry_code", "company_name"))
-    kept = ["company_id", "industry_code", is_held_out(F.col("company_id"))]
+    ending = "if(nvl(tag, '') = '', right(word, 2), word)"
+    clues = f"zip_with(tokens.word, tokens.tag, (word, tag) -> if(tag RLIKE '{'|'.join(PLACES)}', '', {ending}))"
+    companies = registry.select("company_id", "industry_code", is_held_out(F.col("company_id")), "company_name")
     return (
-        compute_once(companies, kept, words=segmenter.words(normalize_name("company_name")))
-        .where("size(words) > 0")
-        .withColumn("tags", segmenter.tags(F.col("words")))
-        .withColumn("clues", F.expr(f"array_union(array(''), zip_with(words, tags, (word, tag) -> {clue}))"))
-        .drop("words", "tags")
+        segmenter.with_tokens(companies, normalize_name("company_name"), "tokens")
+        .where("size(tokens) > 0")
+        .withColumn("clues", F.expr(f"array_union(array(''), {clues})"))
+        .drop("company_name", "tokens")
     )
 
 

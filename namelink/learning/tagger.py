@@ -1,6 +1,6 @@
 """Tagging each character of a name as place, brand, trade or suffix, without a lexicon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.text import characters
@@ -17,13 +17,17 @@ WINDOWS = ((-1, 1), (0, 1), (1, 1), (2, 1), (-1, 2), (0, 2))
 FAR_POSITION = 9
 
 
+def is_usable() -> Column:
+    """Whether the `spans` of an annotation join to its `company_name`, and all have a word and a known role."""
+    return F.expr(f"""array_join(spans.word, '') = company_name
+                      AND forall(spans, span -> span.word IS NOT NULL AND span.word_role IN {ROLES})""")
+
+
 def labelled_characters(tagged_names: DataFrame) -> DataFrame:
-    """One row per character of each name, with `held_out`, and its `given_role` if the annotation is sound."""
-    sound = f"""array_join(spans.word, '') = company_name
-                AND forall(spans, span -> span.word IS NOT NULL AND span.word_role IN {ROLES})"""
-    roles = f"if({sound}, flatten(transform(spans, span -> array_repeat(span.word_role, length(span.word)))), NULL)"
+    """One row per character of each name, with `held_out`, and its `given_role` if the annotation is usable."""
+    roles = F.expr("flatten(transform(spans, span -> array_repeat(span.word_role, length(span.word))))")
     names = spread(tagged_names, "name_id", effort=6).select(
-        "name_id", "company_name", is_held_out(F.col("name_id")), F.expr(roles).alias("roles")
+        "name_id", "company_name", is_held_out(F.col("name_id")), F.when(is_usable(), roles).alias("roles")
     )
     return name_characters(names).withColumn("given_role", F.expr("get(roles, char_no - 1)")).drop("roles")
 

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter, best_cut, piece_choice
-from namelink.functions.text import HAN, character_grams
-from namelink.operators.sizing import compute_once, spread
+from namelink.functions.text import HAN, character_grams, characters
+from namelink.operators.segmentation import Segmenter, WordTable, with_heaviest_cut
+from namelink.operators.sizing import spread
 from namelink.operators.skew import lookup_join
 from namelink.sources.state import StateFolder
 from namelink.sources.storage import materialize
@@ -24,7 +24,7 @@ _PIECES_SCHEMA = "piece string, count bigint"
 
 def unknown_tokens(texts: DataFrame, text: Column, segmenter: Segmenter) -> DataFrame:
     """Each distinct `token` of the texts that consists of Han characters and is not in the lexicon."""
-    return _unknown(texts.select(F.explode(segmenter.words(text)).alias("token")), segmenter)
+    return _unknown(segmenter.with_lexicon_tokens(texts.select(text.alias("text")), F.col("text"), "text"), "text")
 
 
 def shared_endings(tokens: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def learn_words(corpus: DataFrame, segmenter: Segmenter, path: str) -> None:
     its parts predict that the saving pays for spelling it out once. Chance pairings in brands fail this test, so
     brands stay whole, while places and trades missing from the lexicon are cut off them.
     """
-    tokens = unknown_tokens(spread(corpus), F.col("text"), segmenter)
+    tokens = unknown_tokens(corpus, F.col("text"), segmenter)
     grams = F.concat(*(character_grams("token", length) for length in range(1, MAX_WORD_LENGTH + 1)))
     counts = spread(tokens).select(F.explode(grams).alias("piece")).groupBy("piece").count()
     counts = materialize(counts.where(f"count >= {MIN_TOKENS} OR length(piece) = 1"), "grams")
@@ -81,49 +81,46 @@ def has_learned_words(spark: SparkSession, path: str) -> bool:
 
 
 class LearnedSegmenter(Segmenter):
-    """A segmenter whose `with_words` goes on to cut unknown runs of Han characters into their most probable pieces.
+    """A segmenter whose `with_tokens` goes on to cut unknown runs of Han characters into their most probable pieces.
 
-    The saved vocabulary grows with the corpus, so it stays a table, to which the substrings of each distinct unknown
-    token are joined. Expressions such as `words` cannot reach it and stop at the lexicon. That is enough for parsing:
-    the pieces have no tag, just like the token they come from, so every parsed field is the same with either cut.
+    Each distinct unknown token is cut once. Parsing stops at the lexicon: the pieces have no tag, just like the token
+    they come from, so every parsed field is the same with either cut.
     """
 
     def __init__(self, spark: SparkSession, base: Segmenter, path: str):
         vars(self).update(vars(base))
         folder = StateFolder(spark, path)
         saved = folder.require_manifest("learned vocabulary")
-        self._pieces, self._total = folder.read(_PIECES_SCHEMA, saved["pieces"]), saved["total"]
+        self._gains = WordTable(_gains(folder.read(_PIECES_SCHEMA, saved["pieces"]), saved["total"]))
         # Where the term model belongs that is trained on exactly this cut.
         self.model_path = f"{folder.path}/model-of-{saved['pieces']}"
 
-    def with_words(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        plain = materialize(super().with_words(rows, text, output), "words")
-        tokens = plain.select(output).distinct().select(output, F.explode(F.array_distinct(output)).alias("token"))
-        cuts = materialize(self._cut(_unknown(tokens.select("token"), self)), "cuts")
+    def with_tokens(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+        plain = materialize(self.with_lexicon_tokens(rows, text, output), "words")
+        cuts = with_heaviest_cut(_unknown(plain, output), F.col("token"), self._gains).where("size(words) > 1")
+        pieces = "transform(words, word -> struct(word, string(NULL) AS tag)) AS pieces"
+        cuts = materialize(cuts.selectExpr("token", pieces), "cuts")
+        tokens = plain.select(output).distinct().selectExpr(output, f"explode(array_distinct({output}.word)) AS token")
         patch = F.map_from_entries(F.collect_list(F.struct("token", "pieces"))).alias("_pieces")
         patches = materialize(lookup_join(tokens, cuts, "token").groupBy(output).agg(patch), "patches")
-        patched = F.transform(output, lambda word: F.coalesce(F.try_element_at("_pieces", word), F.array(word)))
+        patched = F.transform(output, lambda token: F.nvl(F.try_element_at("_pieces", token["word"]), F.array(token)))
         return lookup_join(plain, patches, output, "left").withColumn(output, F.flatten(patched)).select(*plain.columns)
 
-    def _cut(self, tokens: DataFrame) -> DataFrame:
-        """(token, pieces) for the tokens that fall apart. A character that was never seen counts as seen once."""
-        substrings = (
-            tokens.selectExpr("token", "explode(sequence(1, length(token))) AS start")
-            .selectExpr("*", f"explode(sequence(1, least({MAX_WORD_LENGTH}, length(token) - start + 1))) AS length")
-            .selectExpr("*", "substr(token, start, length) AS piece")
-        )
-        choice = piece_choice(F.col("length"), F.expr(f"ln(nvl(count, 1) / {self._total})"), F.col("length") == 1)
-        choices = (
-            lookup_join(substrings, self._pieces, "piece", "left")
-            .where("length = 1 OR count IS NOT NULL")
-            .groupBy("token", "start")
-            .agg(F.collect_list(choice).alias("choices"))
-            .groupBy("token")
-            .agg(F.expr("sort_array(collect_list(struct(start, choices))).choices AS choices"))
-        )
-        cut = compute_once(choices, ["token"], pieces=best_cut(F.col("token"), F.col("choices"))["words"])
-        return cut.where("size(pieces) > 1")
-
-
-def _unknown(tokens: DataFrame, segmenter: Segmenter) -> DataFrame:
-    return tokens.where(F.col("token").rlike(rf"\A{HAN}++\z") & ~segmenter.knows(F.col("token"))).distinct()
+
+def _gains(pieces: DataFrame, total: int) -> DataFrame:
+    """(word, value): how much more probable each learned word is than its characters one by one, as a logarithm.
+
+    The sums are decimal, so that their order cannot decide between two equally good cuts.
+    """
+    scored = pieces.selectExpr("piece", f"CAST(ln(count / {total}) AS decimal(18, 9)) AS score")
+    letters = scored.where("length(piece) > 1").withColumn("letter", F.explode(characters("piece")))
+    return (
+        lookup_join(letters, scored.where("length(piece) = 1").toDF("letter", "letter_score"), "letter")
+        .groupBy(F.col("piece").alias("word"))
+        .agg(F.expr("double(max(score) - sum(letter_score)) AS value"))
+    )
+
+
+def _unknown(cut: DataFrame, tokens: str) -> DataFrame:
+    unknown = cut.select(F.inline(tokens)).where(F.col("tag").isNull() & F.col("word").rlike(rf"\A{HAN}++\z"))
+    return unknown.selectExpr("word AS token").distinct()

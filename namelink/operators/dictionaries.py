@@ -1,7 +1,7 @@
 """The three dictionaries: the lexicon of words, the gazetteer of places and the list of legal forms.
 
-They describe the language, not the data, so they do not grow with it. They are parsed with Spark and then held in
-memory, behind a check of their size.
+All are parsed with Spark. The lexicon stays a table. Places and legal forms do not grow with the data, and are held in
+memory behind a check of their size.
 """
 
 from collections import defaultdict
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import PLACES
-from namelink.functions.segment import Segmenter, Tokenizer
 from namelink.functions.text import drop_ending, strip_white_space
 from namelink.operators.sizing import collect_bounded
 
@@ -52,19 +51,6 @@ def parse_lexicon(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_segmenter(lexicon: DataFrame, tokenizer: Tokenizer | None = None) -> Segmenter:
-    """A segmenter for the words of a parsed lexicon."""
-    words = collect_bounded(lexicon.select("word", "tag"), MAX_WORDS, "lexicon").to_pydict()
-    return Segmenter(dict(zip(words["word"], words["tag"])), tokenizer)
-
-
-def word_frequencies(lexicon: DataFrame) -> dict[str, int]:
-    """Each word's frequency. A missing frequency counts as 1, and a frequency of 0 switches the word off."""
-    used = lexicon.selectExpr("word", "nvl(freq, 1) AS freq").where("freq != 0")
-    words = collect_bounded(used, MAX_WORDS, "lexicon").to_pydict()
-    return dict(zip(words["word"], words["freq"]))
-
-
 def gazetteer_entries(gazetteer: DataFrame) -> DataFrame:
     """One row (map_name, map_key, entry_pos, entry_value) per non-empty value or list element of the five maps."""
     return (

@@ -7,7 +7,6 @@ from namelink.operators.graph import connected_components
 from namelink.operators.greedy import unite_without_conflict
 from namelink.operators.names import mentions
 from namelink.operators.parsing import NameParser
-from namelink.operators.sizing import spread
 from namelink.operators.skew import lookup_join
 from namelink.sources.storage import materialize
 
@@ -18,7 +17,7 @@ def cluster_names(assignee_names: DataFrame, history: DataFrame, links: DataFram
     A name without a core stays alone, since it would chain unrelated organisations together.
     """
     names = assignee_names.select("company_name").union(history.select("company_name")).distinct()
-    names = materialize(parser.parse(spread(names, "company_name"), ["city", "core"]), "names")
+    names = materialize(parser.parse(names, ["city", "core"]), "names")
     cored = names.where("core != ''").select("company_name")
     borne = lookup_join(history.select("company_name", "company_id").distinct(), cored, "company_name", "left_semi")
     # A company's names are tied to its smallest one, which connects them as well as all their pairs would.

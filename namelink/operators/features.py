@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION
-from namelink.functions.segment import Segmenter
 from namelink.functions.text import normalize_name
+from namelink.operators.numbering import row_by_row
 from namelink.operators.parsing import NameParser
+from namelink.operators.segmentation import Segmenter
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import with_vector
 from namelink.session import concurrently
@@ -21,6 +22,9 @@ FEATURE_SCHEMA = (
     "province string, city string, district string, core string"
 )
 
+# Features made with a term model also hold the id of each term.
+NUMBERED_FEATURE_SCHEMA = FEATURE_SCHEMA.replace("weight: double", "weight: double, term_id: bigint")
+
 
 def name_vectors(names: DataFrame, segmenter: Segmenter, model: DataFrame) -> DataFrame:
     """Add to each distinct `company_name` the `vector` of its normal form."""
@@ -36,7 +40,11 @@ class Featurizer:
 
     def featurize(self, names: DataFrame, fields: Sequence[str] = COMPOSITION) -> DataFrame:
         """Add to each distinct `company_name` the vector of its normal form and the `fields` of the name as written."""
-        return self.parser.parse(name_vectors(names, self.parser.segmenter, self.model), fields)
+
+        def work(keyed: DataFrame) -> DataFrame:
+            return self.parser.parse(name_vectors(keyed, self.parser.segmenter, self.model), fields)
+
+        return row_by_row(names, work, effort=3)
 
     def store(self, *name_tables: DataFrame) -> list[DataFrame]:
         """Featurize several tables of names at the same time, each into a scratch table."""

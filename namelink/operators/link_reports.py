@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, exceeds, first_conflict
-from namelink.functions.segment import Segmenter
 from namelink.operators.features import attach_features
 from namelink.operators.linking import MATCH_COLUMNS, PAIR
+from namelink.operators.segmentation import Segmenter
 from namelink.operators.similarity import nearest_pairs
 from namelink.sources.storage import materialize
 
@@ -80,14 +80,14 @@ def unmatched_assignees(
 
 def explain_links(links: DataFrame, assignees: DataFrame, registry: DataFrame, segmenter: Segmenter) -> DataFrame:
     """One row per link and shared term, with the term's tag, its `contribution` to the cosine and its `score_share`."""
-    return (
+    shared = (
         attach_features(links, assignees, registry, ["vector"])
         .selectExpr(*PAIR, "cosine", "industry.vector AS other", "inline(patent.vector)")
         .withColumn("contribution", F.expr("weight * get(other, int(array_position(other.term, term)) - 1).weight"))
         .where("contribution IS NOT NULL")
-        .withColumn("tag", segmenter.tag(F.col("term")))
-        .selectExpr(*PAIR, "term", "tag", "contribution", "contribution / cosine AS score_share")
+        .selectExpr(*PAIR, "term", "contribution", "contribution / cosine AS score_share")
     )
+    return segmenter.with_tag(shared, "term", "tag").select(*PAIR, "term", "tag", "contribution", "score_share")
 
 
 def compare_links(old: DataFrame, new: DataFrame) -> DataFrame:

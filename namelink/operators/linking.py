@@ -1,6 +1,7 @@
 """The link rule: two names are linked if their cosine exceeds a threshold and their compositions do not conflict."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +10,30 @@ from namelink.functions.compare import COMPOSITION, DEFAULT_THRESHOLD, PLACES, c
 from namelink.functions.text import normalize_name
 from namelink.operators.features import Featurizer, attach_features, paired_names
 from namelink.operators.parsing import NameParser
-from namelink.operators.postings import exception_postings, side_by_side, term_postings
+from namelink.operators.postings import exception_postings, term_postings
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
-from namelink.operators.sizing import compute_once, fits_broadcast
+from namelink.operators.sizing import compute_once, fits_broadcast, settle
 from namelink.operators.skew import block_join
-from namelink.operators.tfidf import require_one_model
+from namelink.operators.tfidf import numbered_vectors
+from namelink.session import concurrently
 from namelink.sources.storage import materialize, materialize_all
 
 PAIR = ["patent_company", "industry_company"]
 MATCH_COLUMNS = [*PAIR, "sim"]
 
 
-def link(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def link(
+    assignees: DataFrame,
+    registry: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    crowded_cores: Sequence[str] | None = None,
+) -> DataFrame:
     """Every pair of two feature tables that passes the link rule.
 
-    The columns are patent_company, industry_company, patent_core, industry_core, cosine and sim.
+    The columns are patent_company, industry_company, patent_core, industry_core, cosine and sim. If the
+    `crowded_cores` of both sides are known, all others are joined as they lie, which for bucketed tables is no shuffle.
     """
-    pairs = _link(assignees, registry, threshold)
+    pairs = _link(assignees, registry, threshold, crowded_cores=crowded_cores)
     return pairs.selectExpr(*PAIR, "patent.core AS patent_core", "industry.core AS industry_core", "cosine", "sim")
 
 
@@ -76,18 +84,25 @@ def score_pairs(pairs: DataFrame, featurizer: Featurizer, threshold: float = DEF
 
 
 def _link(
-    assignees: DataFrame, registry: DataFrame, threshold: float, condition: str = "true", carried: Sequence[str] = ()
+    assignees: DataFrame,
+    registry: DataFrame,
+    threshold: float,
+    condition: str = "true",
+    carried: Sequence[str] = (),
+    crowded_cores: Sequence[str] | None = None,
 ) -> DataFrame:
     """The linked pairs, with the structs `patent` and `industry` that hold each name's core and `carried` columns.
 
     Linked names have equal cores unless one has none. So names meet on their core, and only pairs with a name that
     lacks one meet on their rarest shared term.
     """
-    require_one_model(assignees, registry)
-    left, right = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
-    by_core = _filed_by_core(left, right), _filed_by_core(right, left)
-    by_term = exception_postings(_filed_by_term(left, threshold), _filed_by_term(right, threshold), "core = ''")
-    candidates = block_join(*side_by_side(by_core, *by_term), F.expr(condition), wildcards=PLACES)
+    sides = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
+    left, right = numbered_vectors(*sides)
+    meetings = partial(_met_on_core, left, right, crowded_cores), partial(_met_on_term, left, right, threshold)
+    by_core, by_term = concurrently(left.sparkSession, *meetings)
+    fields = ("company_name", "vector", "core", "term", *carried)
+    both = [f"struct({', '.join(f'{side}.{field}' for field in fields)}) AS {side}" for side in "lr"]
+    candidates = reduce(DataFrame.union, (pairs.where(condition).selectExpr(*both) for pairs in by_core + by_term))
     kept = [
         F.col("l.company_name").alias("patent_company"),
         F.col("r.company_name").alias("industry_company"),
@@ -99,11 +114,45 @@ def _link(
     return scored.where(exceeds("cosine", threshold)).withColumn("sim", reported_sim("cosine"))
 
 
+def _met_on_core(left: DataFrame, right: DataFrame, crowded_cores: Sequence[str] | None) -> list[DataFrame]:
+    """Joins of `l` and `r` that together hold the pairs with equal cores and compatible places."""
+    sides = _filed_by_core(left, right), _filed_by_core(right, left)
+    if crowded_cores is None:
+        return [block_join(*sides, wildcards=PLACES)]
+    is_crowded = F.col("core").isin(crowded_cores)
+    ours, theirs = (side.where(~is_crowded) for side in sides)
+    plain = _compatible_join(ours, theirs.hint("merge"), "core")
+    if not crowded_cores:
+        return [plain]
+    return [plain, block_join(*(side.where(is_crowded) for side in sides), wildcards=PLACES)]
+
+
+def _met_on_term(left: DataFrame, right: DataFrame, threshold: float) -> list[DataFrame]:
+    """The same for the pairs with a name that has no core, once for each leading term that they share.
+
+    Such names are usually few. Within the broadcast limit they go to the others, which then stay where they are.
+    """
+    ours, theirs = _filed_by_term(left, threshold), _filed_by_term(right, threshold)
+    coreless = settle(ours.selectExpr("*", "true AS is_left").union(theirs.selectExpr("*", "false")).where("core = ''"))
+    if coreless is None:
+        return []
+    if not fits_broadcast(coreless):
+        return [block_join(*sides, wildcards=PLACES) for sides in exception_postings(ours, theirs, "core = ''")]
+    return [
+        _compatible_join(F.broadcast(coreless.where("is_left")), theirs, "term"),
+        _compatible_join(ours.where("core != ''"), F.broadcast(coreless.where("NOT is_left")), "term"),
+    ]
+
+
+def _compatible_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return left.alias("l").join(right.alias("r"), F.expr(f"l.{key} = r.{key}") & compatible("l", "r", PLACES))
+
+
 def _filed_by_core(features: DataFrame, others: DataFrame) -> DataFrame:
     """A large table that faces a small batch is first cut down to the batch's cores."""
     if fits_broadcast(others) and not fits_broadcast(features):
         features = features.join(F.broadcast(others.select("core")), "core", "left_semi")
-    return features.where("core != '' AND size(vector) > 0").selectExpr("*", "core AS block", "string(NULL) AS term")
+    return features.where("core != '' AND size(vector) > 0").selectExpr("*", "core AS block", "bigint(NULL) AS term")
 
 
 def _filed_by_term(features: DataFrame, threshold: float) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import NAME_FIELDS
 from namelink.functions.lookup import lookup_in
-from namelink.functions.segment import Segmenter
 from namelink.functions.text import normalize_name
 from namelink.operators.dictionaries import to_suffix_list
 from namelink.operators.parsing import NameParser, split_legal_form
+from namelink.operators.segmentation import Segmenter
 from namelink.operators.sizing import spread
 
 
@@ -22,7 +22,7 @@ def place_gaps(registry: DataFrame, parser: NameParser) -> DataFrame:
         CASE WHEN n_parents IS NULL THEN 'no_parent' WHEN n_parents > 1 THEN 'several_parents' END, district
     ) AS (problem, place_name)"""
     return (
-        parser.written_places(spread(registry.select("company_name")))
+        parser.written_places(registry.select("company_name"))
         .withColumns({"province": province, "n_parents": n_parents})
         .selectExpr(problems)
         .where("problem IS NOT NULL AND place_name != ''")
@@ -54,10 +54,10 @@ def unknown_terms(
     assignee_names: DataFrame, registry_names: DataFrame, segmenter: Segmenter, model: DataFrame
 ) -> DataFrame:
     """The terms of current names that the model lacks, with how many names hold each, and one of those names."""
-    terms = F.array_distinct(segmenter.terms(normalize_name("company_name")))
+    names = _both_sides(assignee_names, registry_names, "company_name")
     return (
-        spread(_both_sides(assignee_names, registry_names, "company_name"))
-        .withColumn("term", F.explode(terms))
+        segmenter.with_terms(names, normalize_name("company_name"), "terms")
+        .withColumn("term", F.explode(F.array_distinct("terms")))
         .groupBy("term")
         .agg(*_names_per_side(), F.min("company_name").alias("example_name"))
         .join(model, "term", "left_anti")

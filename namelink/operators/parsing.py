@@ -1,7 +1,6 @@
-"""Parsing names into places, brand, trade, legal suffix and core. All of it is one projection, without a shuffle."""
+"""Parsing names into places, brand, trade, legal suffix and core. Apart from the cut, it is all projections."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from namelink.functions.compare import COMPOSITION, NAME_FIELDS, PLACES
 from namelink.functions.legal_form import branch_tail, drop_development_zones, legal_form
 from namelink.functions.lookup import lookup_in
-from namelink.functions.segment import Segmenter
 from namelink.functions.text import drop_brackets, drop_ending
 from namelink.operators.dictionaries import Gazetteer
+from namelink.operators.numbering import ROW_KEY, row_by_row
+from namelink.operators.segmentation import Segmenter
 from namelink.operators.sizing import compute_once
 
-Step = dict[str, Column]
-"""Columns to add, which may use those of earlier steps."""
+Step = dict[str, Column] | Callable[[DataFrame], DataFrame]
+"""Columns to add, which may use those of earlier steps, or a function that adds some."""
 
 
 def split_legal_form(names: DataFrame, suffixes: Sequence[str], name: Column | str = "company_name") -> DataFrame:
@@ -24,10 +24,11 @@ def split_legal_form(names: DataFrame, suffixes: Sequence[str], name: Column | s
 
 
 def tagged_tokens(names: DataFrame, segmenter: Segmenter, key: str, name: str = "company_name") -> DataFrame:
-    """One row (key, token_no, token, tag) per word of each name, counted from 1."""
-    cut = segmenter.with_words(names.select(key, name), F.col(name), name)
-    words = cut.select(key, F.posexplode_outer(name).alias("position", "token")).where("position IS NOT NULL")
-    return words.select(key, F.expr("position + 1 AS token_no"), "token", segmenter.tag(F.col("token")).alias("tag"))
+    """One row (key, token_no, token, tag, in_lexicon) per word of each name, counted from 1."""
+    tokens = segmenter.with_tokens(names.select(key, name), F.col(name), name).select(key, F.posexplode(name))
+    return tokens.selectExpr(
+        key, "pos + 1 AS token_no", "col.word AS token", "nvl(col.tag, '') AS tag", "col.tag IS NOT NULL AS in_lexicon"
+    )
 
 
 class NameParser:
@@ -42,7 +43,7 @@ class NameParser:
 
     def written_places(self, names: DataFrame, name: Column | str = "company_name") -> DataFrame:
         """Add the full names of the places that a name states, and as `core` the stem without them."""
-        return _apply(names, name, self._written, COMPOSITION)
+        return row_by_row(names, lambda keyed: _apply(keyed, name, self._written, COMPOSITION), effort=2)
 
     def parse(
         self, names: DataFrame, fields: Sequence[str] = NAME_FIELDS, name: Column | str = "company_name"
@@ -52,7 +53,7 @@ class NameParser:
         Besides the seven name fields there is `inferred`, which tells whether a place was filled in.
         """
         further = _brand_and_trade_steps() if {"brand", "trade"} & set(fields) else []
-        return _apply(names, name, [*self._inferred, *further], fields)
+        return row_by_row(names, lambda keyed: _apply(keyed, name, [*self._inferred, *further], fields), effort=2)
 
 
 def _ending_steps(suffixes: Sequence[str]) -> list[Step]:
@@ -73,9 +74,8 @@ def _place_steps(segmenter: Segmenter, gazetteer: Gazetteer) -> list[Step]:
     """
     marks = " || ".join(f"if(contains(tag, '{role}'), '{role[0]}', '-')" for role in (*PLACES, "trade"))
     steps = [
-        {"_words": segmenter.words(F.col("stem"))},
-        {"_tags": segmenter.tags(F.col("_words"))},
-        {"_marks": F.expr(f"array_join(transform(_tags, tag -> {marks}), '')")},
+        lambda names: segmenter.with_lexicon_tokens(names.drop("_name"), F.col("stem"), "_tokens"),
+        {"_words": F.col("_tokens.word"), "_marks": F.expr(f"array_join(transform(_tokens.tag, tag -> {marks}), '')")},
     ]
     untaken = "'----' || _marks"
     for level in PLACES:
@@ -139,11 +139,12 @@ def _stem_after(n_words: str) -> str:
 
 def _apply(names: DataFrame, name: Column | str, steps: list[Step], fields: Sequence[str]) -> DataFrame:
     """Run the steps and add their `fields`. Other input columns are renamed meanwhile, so that no step hides one."""
-    kept = {f"_kept_{number}": column for number, column in enumerate(names.columns) if column not in fields}
-    start = names.select(
+    others = [column for column in names.columns if column not in fields]
+    kept = {column if column in ROW_KEY else f"_kept_{number}": column for number, column in enumerate(others)}
+    rows = names.select(
         *(names[column].alias(safe) for safe, column in kept.items()), F.nvl(name, F.lit("")).alias("_name")
     )
+    for step in steps:
+        rows = step(rows) if callable(step) else rows.withColumns(step)
     restored = [F.col(safe).alias(column) for safe, column in kept.items()]
-    return compute_once(
-        reduce(DataFrame.withColumns, steps, start), restored, **{field: F.col(field) for field in fields}
-    )
+    return compute_once(rows, restored, **{field: F.col(field) for field in fields})

@@ -2,7 +2,8 @@
 
 Of all pairs in a block only about one in a hundred is similar. A join would have to look at each, because Spark has
 no join on a range. Here a task sorts its postings by the most they can add to a score, finds the partners of each by
-binary search, and multiplies out only those.
+binary search, and multiplies out only those. A search for the n nearest names tries the most promising partners first,
+and raises each name's threshold to its n-th best score so far, which rules out most of the others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from namelink.functions.compare import SIM_DECIMALS, THRESHOLD_DECIMALS
@@ -25,6 +27,9 @@ TILE_ROWS = 6000
 _STEP_LEFT_TERMS = 1500
 _STEP_RIGHT_TERMS = 200_000
 
+# Before each rise of the thresholds, a name tries this many times as many partners as before the last.
+_WAVE_GROWTH = 3
+
 
 def oversized_blocks(left: DataFrame, right: DataFrame) -> DataFrame | None:
     """The `large_blocks` that a search must cut into tiles, if any."""
@@ -38,11 +43,12 @@ def search_postings(
     threshold: float,
     limit: int | None = None,
     carried: Sequence[str] = (),
+    n_scored: Accumulator | None = None,
 ) -> DataFrame:
     """(patent_company, industry_company, cosine) above the threshold, and `carried` columns as left_* and right_*.
 
     `sizes` holds the `oversized_blocks`. With a `limit`, pairs that cannot be among that many best of their left
-    name may be left out.
+    name may be left out. `n_scored` counts the pairs that are multiplied out.
     """
     left, right = cut_into_tiles(left, right, sizes)
     columns = ["block", "tile", "company_name", "n_keys", "head", "cut", *carried]
@@ -57,25 +63,49 @@ def search_postings(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
-            for *sides, scores in _TileSearch(batch).pairs(threshold, limit):
+            tiles = _TileSearch(batch)
+            for *sides, scores in [tiles.nearest(threshold, limit)] if limit else tiles.pairs(threshold):
                 found = [batch[column].take(rows) for column in ("company_name", *carried) for rows in sides]
                 yield pa.record_batch([*found, scores], schema.names)
+            if n_scored is not None:
+                n_scored.add(tiles.n_scored)
 
     gathered = postings.repartition("block", "tile") if sizes is None else spread_widely(postings, "block", "tile")
     return gathered.sortWithinPartitions("block", "tile").mapInArrow(search, schema)
 
 
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Left rows, right rows and their cosines."""
+
+
 class _Probes(NamedTuple):
-    """Postings, each with a cut, and for each the range of `partners` that it has to be multiplied with."""
+    """Postings, each with a cut, and for each the range of `partners` that it has to be multiplied with.
+
+    The partners are sorted along a `line`, on which each stands at its group's origin plus its reach.
+    """
 
     rows: np.ndarray
     cuts: np.ndarray
+    origins: np.ndarray
+    reaches: np.ndarray
     first: np.ndarray
     counts: np.ndarray
     partners: np.ndarray
+    line: np.ndarray
 
     def select(self, wanted: np.ndarray | slice) -> "_Probes":
-        return _Probes(self.rows[wanted], self.cuts[wanted], self.first[wanted], self.counts[wanted], self.partners)
+        return _Probes(*(field[wanted] for field in self[:-2]), self.partners, self.line)
+
+    def above(self, thresholds: np.ndarray | float) -> "_Probes":
+        """Without the partners with which a posting's bound stays under its threshold."""
+        end = self.first + self.counts
+        first = np.searchsorted(self.line, self.origins + thresholds / self.reaches - SLACK)
+        return self._replace(first=first, counts=end - first).select(end > first)
+
+    def divided(self, n: int) -> tuple["_Probes", "_Probes"]:
+        """The `n` partners of each posting that reach furthest, and the others."""
+        others = np.maximum(self.counts - n, 0)
+        return self._replace(first=self.first + others, counts=self.counts - others), self._replace(counts=others)
 
 
 class _TileSearch:
@@ -90,15 +120,33 @@ class _TileSearch:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.terms = batch["terms"].flatten().dictionary_encode().indices.to_numpy()
         self.weights = batch["weights"].flatten().to_numpy()
+        self.n_scored = 0
+
+    def pairs(self, threshold: float) -> Iterator[_Pairs]:
+        """All pairs above the threshold, a bounded number at a time."""
+        for probes in self._cheapest_probes(threshold):
+            yield from (self._score(step, threshold) for step in self._steps(probes))
+
+    def nearest(self, threshold: float, limit: int) -> _Pairs:
+        """The `limit` best pairs of each left name, found in waves between which the name's threshold rises."""
+        names = pc.rank(self.names, tiebreaker="dense").to_numpy().astype(np.int64)
+
+        def best_of(*found: _Pairs) -> _Pairs:
+            lefts, rights, scores = map(np.concatenate, zip(*found))
+            kept = _best_of_each(names[lefts], scores, names[rights], limit)
+            return lefts[kept], rights[kept], scores[kept]
 
-    def pairs(self, threshold: float, limit: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield left rows, right rows and their cosines, a bounded number at a time."""
-        name_ranks = pc.rank(self.names).to_numpy().astype(np.int64) if limit else None
+        best, thresholds = (names[:0], names[:0], self.weights[:0]), np.full(len(names) + 1, float(threshold))
         for probes in self._cheapest_probes(threshold):
-            for step in self._steps(probes):
-                lefts, rights, scores = self._score(step, threshold)
-                best = _best_of_each(lefts, scores, name_ranks[rights], limit) if limit else slice(None)
-                yield lefts[best], rights[best], scores[best]
+            n_partners = limit
+            while len((probes := probes.above(thresholds[names[probes.rows]])).rows):
+                wave, probes = probes.divided(n_partners := n_partners * _WAVE_GROWTH)
+                best = best_of(best, *(best_of(self._score(step, threshold)) for step in self._steps(wave)))
+                askers, starts, counts = np.unique(names[best[0]], return_index=True, return_counts=True)
+                full = counts == limit
+                # A pair that only ties in the reported decimals can still win by its name.
+                thresholds[askers[full]] = np.maximum(best[2][starts[full] + limit - 1] - SLACK, threshold)
+        return best
 
     def _cheapest_probes(self, threshold: float) -> list[_Probes]:
         """Search each tile either whole or divided by the next term shared, if any: whichever leaves fewer pairs."""
@@ -119,9 +167,10 @@ class _TileSearch:
         # A reach is at most about 1, so each group has its own stretch of one sorted line.
         line = 2 * groups[~left] + reach[~left]
         order = np.argsort(line)
-        bounds = np.minimum(threshold / reach[left] - SLACK, 1.5), 1.5
-        first, end = (np.searchsorted(line[order], 2 * groups[left] + bound) for bound in bounds)
-        return _Probes(rows[left], cuts[left], first, end - first, rows[~left][order]).select(end > first)
+        line, origins = line[order], 2 * groups[left]
+        ends = np.searchsorted(line, origins + 1.5)
+        probes = _Probes(rows[left], cuts[left], origins, reach[left], 0 * ends, ends, rows[~left][order], line)
+        return probes.above(threshold)
 
     def _steps(self, probes: _Probes) -> Iterator[_Probes]:
         partner_terms = np.append(0, np.cumsum(self.sizes[probes.partners]))
@@ -130,7 +179,7 @@ class _TileSearch:
         starts = np.flatnonzero(np.diff(progress // 1, prepend=-1))
         return (probes.select(slice(start, end)) for start, end in zip(starts, [*starts[1:], None]))
 
-    def _score(self, probes: _Probes, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _score(self, probes: _Probes, threshold: float) -> _Pairs:
         """Spread the left vectors into a dense matrix, and look the partners' terms up in it.
 
         Weights before the cut are negated, so the same lookup counts the terms shared there, which must be the keys.
@@ -144,6 +193,7 @@ class _TileSearch:
 
         askers, places = _ranges(probes.first, probes.counts)
         lefts, rights = probes.rows[askers], probes.partners[places]
+        self.n_scored += len(lefts)
         pairs, entries = _ranges(self.starts[rights], self.sizes[rights])
         products = dense[askers[pairs], columns[self.terms[entries]]] * self.weights[entries]
         scores = np.bincount(pairs, np.abs(products))

@@ -9,18 +9,14 @@ This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Simi
 Euclidean bounds of Anastasiu and Karypis, "L2AP" (2014). It never loses a pair.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.compare import vector_length
-from namelink.operators.sizing import compute_once, settle
+from namelink.operators.sizing import settle
 from namelink.operators.skew import lookup_join
 
-# Bounds are loosened by this much, which covers floating-point error and the nine decimals of a threshold test.
-SLACK = 1e-7
+# Bounds are loosened by this much, which covers weights of 32 bits and the decimals to which scores are compared.
+SLACK = 1e-5
 
 Sides = tuple[DataFrame, DataFrame]
 
@@ -32,36 +28,43 @@ def term_postings(vectors: DataFrame, threshold: float) -> DataFrame:
     """
     if threshold < 0:
         raise ValueError(f"The threshold must not be negative: {threshold}")
-    count_on = f"struct(seen.n + int(seen.rest > {threshold**2 - SLACK}D) AS n, seen.rest - weight * weight AS rest)"
-    n_leading = f"aggregate(vector.weight, struct(0 AS n, 1D AS rest), (seen, weight) -> {count_on}).n"
-    leading = vectors.selectExpr("*", f"posexplode(slice(vector, 1, {n_leading}))")
+    leading = vectors.selectExpr("*", f"posexplode({_leading('vector', '1D', threshold)})")
     return leading.selectExpr(
         *vectors.columns, "col.term AS block", "1 AS n_keys", "col.weight AS head", "pos + 1 AS cut"
     )
 
 
-def subset_postings(postings: DataFrame, threshold: float) -> DataFrame:
-    """Split term postings by the exact set of terms shared, with one posting per set that can reach the threshold.
+def next_terms(threshold: float) -> str:
+    """SQL for the entries after a posting's cut that can be the next term it shares with a similar name."""
+    tail = "slice(vector, cut + 1, size(vector))"
+    return _leading(tail, f"aggregate({tail}.weight, head * head, (total, w) -> total + w * w)", threshold)
+
+
+def split_postings(postings: DataFrame, threshold: float) -> DataFrame:
+    """Split the postings that are marked `_split` by the next term shared. Blocks are texts that list their terms.
 
-    In the resulting blocks a pair's score depends on the `key_weights` alone. A posting with n terms after its cut
-    has 2^n such sets, so this is for short vectors.
+    Each gives one posting per next term, and a `closed` one for the pairs that share no further term. The score of
+    those pairs depends on the `key_weights` alone. Postings that are not marked stay as they are.
     """
-    chosen = postings.selectExpr("*", "explode(sequence(1, shiftleft(2, size(vector) - cut), 2)) AS choice").withColumn(
-        "keys", F.expr("filter(slice(vector, cut, size(vector)), (entry, i) -> bit_get(choice, i) = 1)")
-    )
-    kept = postings.drop("block", "n_keys", "head", "cut").columns
-    return (
-        compute_once(chosen, [*kept, "keys"], head=vector_length("keys"))
-        .where(f"head > {threshold - SLACK}D")
-        .selectExpr(
-            *kept,
-            "array_join(CAST(keys.term AS array<string>), ' ') AS block",
-            "size(keys) AS n_keys",
-            "head",
-            "size(vector) AS cut",
-            "keys.weight AS key_weights",
-        )
-    )
+
+    def posting(block: str, weights: str, head: str, cut: str, closed: bool = False) -> str:
+        fields = f"{block} AS block, {weights} AS key_weights, {head} AS head, {cut} AS cut, {closed} AS closed"
+        return f"struct({fields})"
+
+    longer = posting("block || ' ' || e.term", "key_weights || array(e.weight)", "hypot(head, e.weight)", "cut + i + 1")
+    closed = posting("block || '.'", "key_weights", "head", "size(vector)", closed=True)
+    ending = f"if(head > {threshold - SLACK}D, array({closed}), array())"
+    parts = f"transform({next_terms(threshold)}, (e, i) -> {longer}) || {ending}"
+    unchanged = f"array({posting('block', 'key_weights', 'head', 'cut')})"
+    split = postings.selectExpr("* EXCEPT (block, key_weights, head, cut)", f"inline(if(_split, {parts}, {unchanged}))")
+    return split.withColumn("n_keys", F.size("key_weights"))
+
+
+def _leading(entries: str, squared_reach: str, threshold: float) -> str:
+    """SQL for the `entries` up to the last before which enough of the reach is left to exceed the threshold."""
+    count_on = f"struct(seen.n + int(seen.rest > {threshold**2 - SLACK}D) AS n, seen.rest - weight * weight AS rest)"
+    count = f"aggregate({entries}.weight, struct(0 AS n, {squared_reach} AS rest), (seen, weight) -> {count_on}).n"
+    return f"slice({entries}, 1, {count})"
 
 
 def exception_postings(left: DataFrame, right: DataFrame, exception: str) -> list[Sides]:
@@ -83,14 +86,3 @@ def exception_postings(left: DataFrame, right: DataFrame, exception: str) -> lis
         return kept.withColumn("block", F.expr("if(from_left, '<', '>') || block")).drop("from_left")
 
     return [(needed(left, f"from_left = ({exception})"), needed(right, f"from_left OR ({exception})"))]
-
-
-def side_by_side(*joins: Sides) -> Sides:
-    """Fold several joins of left and right postings into one, by keeping their blocks apart."""
-
-    def stack(sides: Sequence[DataFrame]) -> DataFrame:
-        apart = [side.withColumn("block", F.expr(f"'{number}:' || block")) for number, side in enumerate(sides)]
-        return reduce(DataFrame.unionByName, apart)
-
-    lefts, rights = zip(*joins)
-    return stack(lefts), stack(rights)

@@ -1,22 +1,24 @@
 """Exact cosine joins between two tables of (company_name, vector).
 
-Names meet under the rarest term they share. A term that is crowded on both sides, such as a large city, would still
-bring too many names together, so its postings are split by the exact set of terms shared. There the work follows the
-size of the result, and a search for the nearest names needs only the few best names of each set, which keeps that
-search linear in the number of names.
+Names meet under the id of the rarest term they share. A term that is crowded on both sides, such as a large city,
+would still bring too many names together, so its block is split by the next term shared, and so on for as long as a
+part is crowded. Where no further term is shared, the work follows the size of the result, and a search for the nearest
+names needs only the few best names, which keeps that search linear in the number of names.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, compatible, reported_sim
 from namelink.operators.posting_search import oversized_blocks, search_postings
-from namelink.operators.postings import Sides, exception_postings, side_by_side, subset_postings, term_postings
-from namelink.operators.sizing import fits_broadcast
-from namelink.operators.skew import crowded_blocks, lookup_join, top_per_key
-from namelink.operators.tfidf import require_one_model
+from namelink.operators.postings import Sides, next_terms, split_postings, term_postings
+from namelink.operators.sizing import fits_broadcast, settle
+from namelink.operators.skew import lookup_join, top_per_key
+from namelink.operators.tfidf import numbered_vectors
 from namelink.sources.storage import materialize
 
 DEFAULT_CANDIDATES = 10
@@ -24,8 +26,9 @@ DEFAULT_CANDIDATES = 10
 # A term is crowded once both sides have more postings than this under it.
 CROWDED_POSTINGS = 20_000
 
-# Names with more terms than this have too many subsets, and are searched unsplit even under a crowded term.
-MAX_SPLIT_TERMS = 9
+# After a split, a pair is looked at once for each further term it shares. If the average pair of a block shares more
+# than this many, splitting would only multiply the work, and the block is searched as it is, tile by tile.
+_MAX_GROWTH = 4
 
 
 def similar_pairs(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -40,16 +43,18 @@ def nearest_pairs(
     threshold: float = DEFAULT_THRESHOLD,
     min_reach: float = 0.0,
     compared: Sequence[str] = (),
+    n_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each assignee's `n` most similar registry names above the threshold, with `sim` and `candidate_rank`.
 
     The ranking covers the whole registry, and ties go to the smaller name. A `min_reach` above the threshold makes
     the search approximate: it skips pairs that share only a tail of common terms no longer than that in one vector.
     If fields are to be `compared`, each pair also tells whether it is `compatible` in them, which needs no join.
+    `n_scored` counts the pairs that had to be multiplied out.
     """
     if n < 1:
         raise ValueError(f"The number of candidates must be positive: {n}")
-    pairs = _search(assignees, registry, threshold, n, max(min_reach, threshold), compared)
+    pairs = _search(assignees, registry, threshold, n, max(min_reach, threshold), compared, n_scored)
     ranked = top_per_key(pairs, ["patent_company"], [F.desc("sim"), "industry_company"], n)
     return ranked.withColumnRenamed("rank", "candidate_rank")
 
@@ -61,38 +66,64 @@ def _search(
     limit: int | None,
     reach: float,
     compared: Sequence[str] = (),
+    n_scored: Accumulator | None = None,
 ) -> DataFrame:
-    require_one_model(assignees, registry)
     carried = {"fields": F.struct(*compared)} if compared else {}
-    sides = (_with_term_ids(side).withColumns(carried) for side in (assignees, registry))
-    left, right = (term_postings(side.select("company_name", "vector", *carried), reach) for side in sides)
+    sides = (side.withColumns(carried).select("company_name", "vector", *carried) for side in (assignees, registry))
+    assignees, registry = numbered_vectors(*sides)
+    left, right = term_postings(assignees, reach), term_postings(registry, reach)
     if fits_broadcast(assignees) and not fits_broadcast(registry):
         # A sample or a small batch needs only the registry's postings under its own terms.
         right = right.join(F.broadcast(left.select("block").distinct()), "block", "left_semi").select(*left.columns)
     sizes = oversized_blocks(left, right)
-    crowded = crowded_blocks(sizes, CROWDED_POSTINGS)
+    crowded = sizes and _crowded(sizes)
     if crowded is not None:
         left, right = _split_crowded((left, right), crowded, threshold, limit)
         sizes = oversized_blocks(left, right)
-    pairs = search_postings(left, right, sizes, threshold, limit, list(carried))
+    pairs = search_postings(left, right, sizes, threshold, limit, list(carried), n_scored)
     verdict = [compatible("left_fields", "right_fields", compared).alias("compatible")] if compared else []
     return pairs.select("patent_company", "industry_company", reported_sim("cosine").alias("sim"), *verdict)
 
 
-def _with_term_ids(vectors: DataFrame) -> DataFrame:
-    """Terms as 64-bit hashes, which are cheaper to shuffle, sort and compare than their text."""
-    return vectors.withColumn("vector", F.expr("transform(vector, e -> struct(xxhash64(e.term) AS term, e.weight))"))
-
-
-def _split_crowded(postings: Sides, crowded: DataFrame, threshold: float, limit: int | None) -> Sides:
-    too_long = f"size(vector) > {MAX_SPLIT_TERMS}"
-    short = [side.where(f"NOT {too_long}") for side in postings]
-    unsplit = tuple(lookup_join(side, crowded, "block", "left_anti") for side in short)
-    left, right = (subset_postings(lookup_join(side, crowded, "block", "left_semi"), threshold) for side in short)
-    if limit:
-        right = materialize(_front_runners(right, limit, threshold), "postings")
-    split = left.drop("key_weights"), right.drop("key_weights")
-    return side_by_side(unsplit, split, *exception_postings(*postings, too_long))
+def _crowded(sizes: DataFrame) -> DataFrame | None:
+    """(block, n_pairs) for those of (block, n_left, n_right) that are crowded on both sides, if any."""
+    crowded = sizes.where(f"least(n_left, n_right) > {CROWDED_POSTINGS}")
+    return settle(crowded.selectExpr("string(block) AS block", "1D * n_left * n_right AS n_pairs"))
+
+
+def _split_crowded(postings: Sides, crowded: DataFrame | None, threshold: float, limit: int | None) -> Sides:
+    """Split level by level. A block's parts are counted before they are made, which tells whether that is worth it."""
+    left, right = postings
+    both = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
+    pending = both.withColumns({"block": F.col("block").cast("string"), "key_weights": F.array("head")})
+    unsplit, closed = [], []
+    while crowded is not None:
+        parts = materialize(
+            lookup_join(pending, crowded, "block")
+            .selectExpr("block", "n_pairs", "is_left", f"explode({next_terms(threshold)}.term) AS term")
+            .groupBy("block", "n_pairs", "term")
+            .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")),
+            "parts",
+        )
+        pays = F.expr(f"sum(1D * n_left * n_right) <= {_MAX_GROWTH} * max(n_pairs) AS _split")
+        none = crowded.selectExpr("*", "NULL", "0", "0")
+        chosen = settle(parts.union(none).groupBy("block").agg(pays).where("_split"))
+        if chosen is None:
+            break
+        level = materialize(split_postings(lookup_join(pending, chosen, "block", "left"), threshold), "postings")
+        unsplit.append(level.where("_split IS NULL"))
+        closed.append(level.where("closed"))
+        pending = level.where("_split AND NOT closed").select(*pending.columns)
+        crowded = _crowded(parts.join(chosen, "block").withColumn("block", F.expr("block || ' ' || term")))
+
+    def side(tables: list[DataFrame], condition: str) -> DataFrame:
+        return reduce(DataFrame.union, (rows.where(condition).select(*pending.columns) for rows in tables))
+
+    rivals = closed
+    if limit and closed:
+        rivals = [materialize(_front_runners(side(closed, "NOT is_left"), limit, threshold), "postings")]
+    lefts, rights = side([pending, *unsplit, *closed], "is_left"), side([pending, *unsplit, *rivals], "NOT is_left")
+    return lefts.select(*left.columns), rights.select(*right.columns)
 
 
 def _front_runners(postings: DataFrame, n: int, threshold: float) -> DataFrame:

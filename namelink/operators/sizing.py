@@ -46,17 +46,21 @@ def as_table(rows: DataFrame) -> DataFrame:
     return materialize(rows, "rows")
 
 
-def spread(rows: DataFrame, *keys: str, effort: float = 1) -> DataFrame:
-    """Share a modest input among the cores before costly work per row. Large inputs are already well divided.
+def n_tasks_for(rows: DataFrame, effort: float = 1) -> int | None:
+    """Among how many tasks to share a modest input before costly work per row; None for a large, well divided one.
 
     `effort` is the work per row, relative to cutting one name into words.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    if size > cores * _MAX_TASK_BYTES:
-        return rows
+    return None if size > cores * _MAX_TASK_BYTES else max(1, min(cores, math.ceil(size * effort / _MIN_TASK_BYTES)))
+
+
+def spread(rows: DataFrame, *keys: str, effort: float = 1) -> DataFrame:
+    """Share a modest input among the cores before costly work per row. Large inputs are already well divided."""
+    n_tasks = n_tasks_for(rows, effort)
     # With the keys named only once, Spark would drop this shuffle after an aggregate on them and merge the tasks.
-    return rows.repartition(max(1, min(cores, math.ceil(size * effort / _MIN_TASK_BYTES))), *keys, *keys)
+    return rows.repartition(n_tasks, *keys, *keys) if n_tasks else rows
 
 
 def spread_widely(rows: DataFrame, *keys: str) -> DataFrame:

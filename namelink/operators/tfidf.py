@@ -1,14 +1,15 @@
-"""TF-IDF: counting terms in documents, and turning texts into unit vectors."""
+"""TF-IDF: counting terms in documents, numbering them by rarity, and turning texts into unit vectors."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.compare import vector_length
-from namelink.functions.segment import Segmenter
-from namelink.functions.text import index_terms, strip_white_space
-from namelink.operators.sizing import fits_broadcast, spread
+from namelink.functions.text import strip_white_space
+from namelink.operators.numbering import ROW_KEY, row_by_row, with_position
+from namelink.operators.segmentation import Segmenter
+from namelink.operators.sizing import fits_broadcast
 from namelink.operators.skew import lookup_join
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize, materialize_all
 
 # Of a model that is too large to broadcast, this many of the most common terms of bounded size still are.
 COMMON_TERMS = 200_000
@@ -20,9 +21,8 @@ MODEL_VERSION = "term_model"
 
 def document_frequencies(documents: DataFrame, segmenter: Segmenter) -> DataFrame:
     """(term, df): how many documents hold each term in their `text`, which is stripped but not normalised."""
-    cut = segmenter.with_words(spread(documents.select("text")), strip_white_space("text"), "text")
-    held = cut.select(F.explode(F.array_distinct(index_terms("text"))).alias("term"))
-    return held.groupBy("term").agg(F.count("*").alias("df"))
+    cut = segmenter.with_terms(documents.select("text"), strip_white_space("text"), "text")
+    return cut.selectExpr("explode(array_distinct(text)) AS term").groupBy("term").agg(F.count("*").alias("df"))
 
 
 def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
@@ -30,37 +30,67 @@ def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
     return frequencies.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
 
 
-def term_weights(texts: DataFrame, key: str, terms: Column, model: DataFrame) -> DataFrame:
-    """One row (key, term, term_count, weight) per known term of each text, however long. `key` must be unique."""
-    counted = spread(texts, key).select(key, F.explode(terms).alias("term")).groupBy(key, "term").count()
-    weight = F.col("count") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return lookup_join(counted, model.select("term", "idf"), "term").select(
-        key, "term", F.expr("int(count) AS term_count"), (weight / length).alias("weight")
-    )
+def with_term_ids(frequencies: DataFrame) -> DataFrame:
+    """Add the `term_id`: 0, 1, 2, ... from the rarest term to the most common."""
+    return with_position(frequencies, ["df", "term"], "term_id")
+
+
+def term_weights(texts: DataFrame, key: str, text: Column, segmenter: Segmenter, model: DataFrame) -> DataFrame:
+    """One row (key, term, term_count, weight) per known term of each text, however long."""
+
+    def weigh(keyed: DataFrame) -> DataFrame:
+        terms = segmenter.with_terms(keyed, F.col("term"), "term").withColumn("term", F.explode_outer("term"))
+        weight = F.col("count") * F.col("idf")
+        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ROW_KEY)))
+        return lookup_join(terms.groupBy(*terms.columns).count(), model.select("term", "idf"), "term").select(
+            key, "term", F.expr("int(count) AS term_count"), (weight / length).alias("weight")
+        )
+
+    return row_by_row(texts.select(key, text.alias("term")), weigh, effort=3)
 
 
 def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: DataFrame) -> DataFrame:
-    """Add to distinct rows the unit `vector` of their text's terms; unknown terms are dropped before it is scaled.
+    """Add the unit `vector` of each text's terms; unknown terms are dropped before it is scaled.
 
-    A vector lists its terms from the rarest to the most common. Similarity joins rely on both sides having this
-    order, so the column records the model's version, and they refuse vectors of different versions.
+    A vector lists (term, weight, term_id) from the rarest term to the most common. Ids mean nothing under another
+    model, so the column records the model's version, and joins refuse vectors of different versions.
     """
-    keys = names.columns
-    cut = segmenter.with_words(spread(names, *keys, effort=2), text, "_terms")
-    scaled = "transform(_entries, e -> struct(e.term AS term, e.weight / _length AS weight))"
-    vector = F.expr(f"if(_length = 0, array(), {scaled})")
-    return (
-        _with_term_statistics(cut.withColumn("_terms", index_terms("_terms")), keys, model.select("term", "df", "idf"))
-        .groupBy(*keys)
-        .agg(
-            F.expr(
-                "sort_array(collect_list(nvl2(idf, struct(df, term, term_count * idf AS weight), NULL))) AS _entries"
-            )
+    statistics = (model if "term_id" in model.columns else with_term_ids(model)).select("term", "term_id", "idf")
+    entry = "nvl2(idf, struct(term_id, term, term_count * idf AS weight), NULL)"
+    scaled = "transform(_entries, e -> struct(e.term, e.weight / _length AS weight, e.term_id))"
+    vector = F.expr(f"if(_length = 0, array(), {scaled})").alias("vector", metadata=model.schema["idf"].metadata)
+
+    def vectorize(keyed: DataFrame) -> DataFrame:
+        keys = keyed.columns
+        return (
+            _with_term_statistics(segmenter.with_terms(keyed, text, "_terms"), keys, statistics)
+            .groupBy(*keys)
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS _entries"))
+            .withColumn("_length", vector_length("_entries"))
+            .select(*keys, vector)
         )
-        .withColumn("_length", vector_length("_entries"))
-        .select(*keys, vector.alias("vector", metadata=model.schema["idf"].metadata))
-    )
+
+    return row_by_row(names, vectorize, effort=2)
+
+
+def numbered_vectors(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Two tables of distinct names with each `vector` as (term, weight), where a term is an id, the rarest first.
+
+    That is what joins shuffle and compare. Vectors of a model bring their ids along. If a side has none, as when
+    another program made it, the terms are counted and numbered afresh, and may be of any type and in any order.
+    """
+    require_one_model(left, right)
+    sides = left, right
+    if all("term_id" in side.schema["vector"].dataType.elementType.names for side in sides):
+        vector = F.expr("CAST(arrays_zip(vector.term_id, vector.weight) AS array<struct<term: long, weight: double>>)")
+        return [side.withColumn("vector", vector) for side in sides]
+
+    entries = [side.selectExpr("company_name", "inline(vector)").drop("term_id") for side in sides]
+    ids = with_term_ids(DataFrame.union(*entries).groupBy("term").agg(F.count("*").alias("df"))).drop("df")
+    vector = F.expr("sort_array(collect_list(struct(term_id AS term, weight))) AS vector")
+    vectors = (lookup_join(terms, ids, "term").groupBy("company_name").agg(vector) for terms in entries)
+    joined = (side.drop("vector").join(new.hint("merge"), "company_name") for side, new in zip(sides, vectors))
+    return materialize_all([new.select(*side.columns) for side, new in zip(sides, joined)], "vectors")
 
 
 def model_version(table: DataFrame) -> str | None:
@@ -75,7 +105,7 @@ def require_one_model(*tables: DataFrame) -> None:
 
 
 def _with_term_statistics(cut: DataFrame, keys: list[str], model: DataFrame) -> DataFrame:
-    """The keys with each distinct one of their `_terms`, its `term_count`, and its `df` and `idf` if it has any.
+    """The keys with each distinct one of their `_terms`, its `term_count`, and its `term_id` and `idf` if it has any.
 
     Common terms are looked up where the rows lie. Only rare ones, which cannot be hot, are shuffled to meet the model.
     """
@@ -88,7 +118,7 @@ def _with_term_statistics(cut: DataFrame, keys: list[str], model: DataFrame) ->
     if fits_broadcast(model):
         return counted(cut).join(F.broadcast(model), "term", "left")
     short = model.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
-    common = materialize(short.orderBy(F.desc("df"), "term").limit(COMMON_TERMS), "terms")
+    common = materialize(short.orderBy(F.desc("term_id")).limit(COMMON_TERMS), "terms")
     looked_up = counted(materialize(cut, "terms")).join(F.broadcast(common), "term", "left")
-    rare = looked_up.where("idf IS NULL").drop("df", "idf").join(model.hint("merge"), "term")
+    rare = looked_up.where("idf IS NULL").drop("term_id", "idf").join(model.hint("merge"), "term")
     return looked_up.unionByName(rare)

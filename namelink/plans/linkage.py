@@ -3,19 +3,19 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, to_decimals
 from namelink.functions.text import normalize_name
-from namelink.operators.features import FEATURE_SCHEMA, attach_features, paired_names
+from namelink.operators.features import attach_features, paired_names
 from namelink.operators.linking import MATCH_COLUMNS, PAIR, link, link_lines, link_nearest, score_pairs
 from namelink.operators.names import distinct_assignee_names, distinct_registry_names
 from namelink.operators.similarity import DEFAULT_CANDIDATES
 from namelink.operators.skew import repeat_rows
 from namelink.plans.resources import Resources
-from namelink.sources.catalog import open_table, overwrite_table
+from namelink.sources.catalog import overwrite_table
+from namelink.sources.feature_tables import open_feature_blocks, open_features, store_features
 from namelink.sources.storage import materialize
 from namelink.sources.tables import require_columns
 from namelink.sources.text_files import read_name_list, write_match_list
@@ -45,12 +45,50 @@ def match_feature_tables(
 ) -> DataFrame:
     """Overwrite a table with each assignee's nearest registry names that do not conflict. Only features are read.
 
-    Other programs may have stored them. It is an error if they are incomplete or come from different term models.
+    Any program may have stored them. It is an error if they are incomplete or come from different term models.
     """
-    assignees, registry = (open_features(spark, table) for table in (assignee_features, registry_features))
+    assignees, registry = (open_features(spark, table).rows for table in (assignee_features, registry_features))
     return overwrite_table(link_nearest(assignees, registry, n_candidates, threshold), match_table)
 
 
+def match_feature_blocks(
+    spark: SparkSession,
+    assignee_blocks: str,
+    registry_blocks: str,
+    match_table: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    n_candidates: int = DEFAULT_CANDIDATES,
+) -> DataFrame:
+    """Overwrite a table with the matches between two tables that hold features as blocks of sparse matrices.
+
+    Scores come from the weights as they are stored. The nearest names are those of the whole registry, so it does not
+    matter how the names were grouped into blocks.
+    """
+    assignees, registry = (open_feature_blocks(spark, table) for table in (assignee_blocks, registry_blocks))
+    return overwrite_table(link_nearest(assignees, registry, n_candidates, threshold), match_table)
+
+
+def link_feature_tables(
+    spark: SparkSession,
+    assignee_features: str,
+    registry_features: str,
+    match_table: str,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Overwrite a table with every pair of two stored feature tables that passes the link rule."""
+    return overwrite_table(stored_links(spark, assignee_features, registry_features, threshold), match_table)
+
+
+def stored_links(
+    spark: SparkSession, assignee_features: str, registry_features: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The links between two feature tables. Those of `store_features` are joined bucket by bucket."""
+    sides = [open_features(spark, table) for table in (assignee_features, registry_features)]
+    counted = all(side.crowded_cores is not None for side in sides)
+    crowded = sorted({core for side in sides for core in side.crowded_cores}) if counted else None
+    return link(*(side.rows for side in sides), threshold, crowded).select(*MATCH_COLUMNS)
+
+
 def link_assignees(
     spark: SparkSession,
     patent_table: str,
@@ -101,11 +139,10 @@ def link_name_files(
     lists = [read_name_list(spark, f"{base_folder}/{name}") for name in NAME_LISTS]
     assignees, registry = (resources or Resources.in_folder(base_folder)).load(spark).store(*lists)
     pairs = link_lines(assignees, registry, threshold).select(*PAIR, to_decimals("cosine", 2).alias("sim"), "copies")
-    pairs = materialize(pairs, "pairs")
-    n_matches, most_copies = pairs.selectExpr("nvl(sum(copies), 0)", "nvl(max(copies), 1)").first()
-    matches = repeat_rows(pairs, "copies", most_copies)
+    counter, totals = Observation(), map(F.expr, ["nvl(sum(copies), 0) AS n_matches", "nvl(max(copies), 1) AS most"])
+    matches = repeat_rows(materialize(pairs.observe(counter, *totals), "pairs"), "copies", counter.get["most"])
     write_match_list(matches, f"{base_folder}/matches")
-    log.info("Wrote %d matches to %s/matches", n_matches, base_folder)
+    log.info("Wrote %d matches to %s/matches", counter.get["n_matches"], base_folder)
     return matches
 
 
@@ -118,14 +155,3 @@ def read_assignee_names(spark: SparkSession, table: str) -> DataFrame:
     """The distinct organisation names in a catalog table of patents."""
     columns = "chr_assigneetype string, chr_assignee string"
     return distinct_assignee_names(require_columns(spark.table(table), columns, f"patent table {table}"))
-
-
-def store_features(features: DataFrame, table: str) -> DataFrame:
-    """Overwrite an ORC table of features, together with the version of the model that made them."""
-    stored = features.to(StructType.fromDDL(FEATURE_SCHEMA)).withMetadata("vector", features.schema["vector"].metadata)
-    return overwrite_table(stored, table, "orc")
-
-
-def open_features(spark: SparkSession, table: str) -> DataFrame:
-    """A table that `store_features` has finished."""
-    return require_columns(open_table(spark, table), FEATURE_SCHEMA, f"feature table {table}")

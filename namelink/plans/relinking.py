@@ -11,12 +11,10 @@ from namelink.operators.tfidf import model_version
 from namelink.plans import linkage
 from namelink.plans.resources import Resources
 from namelink.sources import catalog
-from namelink.sources.state import StateFolder
+from namelink.sources.feature_tables import open_features, store_features
 
 log = logging.getLogger(__name__)
 
-_KEPT_COLUMNS = ("company_name", *COMPOSITION)
-
 
 def relink(
     spark: SparkSession,
@@ -47,18 +45,11 @@ def relink(
 def renew_features(spark: SparkSession, table: str, featurizer: Featurizer) -> None:
     """Give every name of a feature table its vector under the featurizer's model, unless it has that already.
 
-    The table may be the only record of its names, so they are set aside until it has been overwritten. A run that
-    stopped in between is completed from there.
+    The table may be the only record of its names. It stays as it is until the new vectors are complete.
     """
-    aside = StateFolder(spark, f"{catalog.table_location(spark, table)}-renewal")
-    names = (aside.manifest() or {}).get("names")
-    if not names or catalog.find_table(spark, table) is not None:
-        stored = linkage.open_features(spark, table)
-        if model_version(stored) == model_version(featurizer.model):
-            return
-        names = aside.write(stored.select(*_KEPT_COLUMNS))
-        aside.commit({"names": names})
-    log.info("Renewing the vectors of %s", table)
-    parsed = aside.read(", ".join(f"{column} string" for column in _KEPT_COLUMNS), names)
-    linkage.store_features(name_vectors(parsed, featurizer.parser.segmenter, featurizer.model), table)
-    aside.commit({"names": None})
+    stored = open_features(spark, table)
+    if model_version(stored.rows) != model_version(featurizer.model):
+        log.info("Renewing the vectors of %s", table)
+        parsed = stored.rows.select("company_name", *COMPOSITION)
+        renewed = name_vectors(parsed, featurizer.parser.segmenter, featurizer.model)
+        store_features(renewed, table, n_buckets=stored.n_buckets)

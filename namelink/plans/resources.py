@@ -5,15 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from namelink.functions.segment import Tokenizer
 from namelink.learning.words import LearnedSegmenter, has_learned_words, learn_words
-from namelink.operators.dictionaries import to_gazetteer, to_segmenter, to_suffix_list
+from namelink.operators.dictionaries import to_gazetteer, to_suffix_list
 from namelink.operators.features import Featurizer
 from namelink.operators.parsing import NameParser
+from namelink.operators.segmentation import Segmenter, Tokenizer
 from namelink.plans.term_model import fit_model, has_model, load_model
 from namelink.session import concurrently
 from namelink.sources.dictionary_files import read_gazetteer, read_lexicon, read_suffixes
-from namelink.sources.storage import size_and_time
+from namelink.sources.storage import scratch_root, size_and_time
 from namelink.sources.text_files import read_corpus
 
 
@@ -53,19 +53,20 @@ class Resources:
         return Featurizer(parser, load_model(spark, model))
 
     def load_parser(self, spark: SparkSession) -> NameParser:
-        """Load just the dictionaries. Consecutive jobs of a session share them until one of the files changes."""
+        """Load just the dictionaries. Consecutive jobs share them until a file or the scratch folder changes."""
         paths = self.lexicon, self.gazetteer, self.suffixes
-        return _parser(spark, *paths, self.tokenizer, tuple(size_and_time(spark, path) for path in paths))
+        state = scratch_root(spark), *(size_and_time(spark, path) for path in paths)
+        return _parser(spark, *paths, self.tokenizer, state)
 
 
 @functools.lru_cache(maxsize=1)
 def _parser(
-    spark: SparkSession, lexicon: str, gazetteer: str, suffixes: str, tokenizer: Tokenizer | None, _file_states: tuple
+    spark: SparkSession, lexicon: str, gazetteer: str, suffixes: str, tokenizer: Tokenizer | None, _state: tuple
 ) -> NameParser:
     return NameParser(
         *concurrently(
             spark,
-            lambda: to_segmenter(read_lexicon(spark, lexicon), tokenizer),
+            lambda: Segmenter(read_lexicon(spark, lexicon), tokenizer),
             lambda: to_gazetteer(read_gazetteer(spark, gazetteer)),
             lambda: to_suffix_list(read_suffixes(spark, suffixes)),
         )

@@ -47,36 +47,37 @@ def run_linkage(
     catalog.create_database(spark, database, f"{run_folder}/tables")
     registry, assignees, matches = (f"{database}.{name}" for name in OUTPUT_TABLES)
 
-    # For each stage: how to make its output, and how to find that output again.
+    # For each stage: how to make its output, and how to find the size of that output if it is complete.
     stages = {
         "train_tfidf_model": (
             partial(term_model.train_model, spark, *training, resources.tokenizer),
-            partial(_reopen_model, spark, resources.model),
+            partial(_count_terms, spark, resources.model),
         ),
         "vectorize_registry": (
             partial(linkage.vectorize_registry, spark, registry_table, registry, resources),
-            partial(catalog.find_table, spark, registry),
+            partial(_count_rows, spark, registry),
         ),
         "vectorize_assignees": (
             partial(linkage.vectorize_assignees, spark, patent_table, assignees, resources),
-            partial(catalog.find_table, spark, assignees),
+            partial(_count_rows, spark, assignees),
         ),
         "match_feature_tables": (
             partial(linkage.match_feature_tables, spark, assignees, registry, matches, threshold, n_candidates),
-            partial(catalog.find_table, spark, matches),
+            partial(_count_rows, spark, matches),
         ),
     }
     report = []
-    for stage, (make, reopen) in stages.items():
-        output = reopen() if stage in journal.finished else None
-        if output is None:
+    for stage, (make, size) in stages.items():
+        n_items = size() if stage in journal.finished else None
+        if n_items is None:
             journal.keep_only([row["stage"] for row in report])
             log.info("Attempt %d runs %s", journal.attempt, stage)
             output = make()
             if check:
                 check(stage, output)
             journal.finish(stage)
-        report.append({"stage": stage, "made_in_attempt": journal.finished[stage], "n_items": output.count()})
+            n_items = size()
+        report.append({"stage": stage, "made_in_attempt": journal.finished[stage], "n_items": n_items})
     return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_SCHEMA))
 
 
@@ -105,5 +106,10 @@ class _Journal:
         self.finished = finished
 
 
-def _reopen_model(spark: SparkSession, path: str) -> DataFrame | None:
-    return term_model.load_model(spark, path) if term_model.has_model(spark, path) else None
+def _count_terms(spark: SparkSession, path: str) -> int | None:
+    return term_model.load_model(spark, path).count() if term_model.has_model(spark, path) else None
+
+
+def _count_rows(spark: SparkSession, table: str) -> int | None:
+    found = catalog.find_table(spark, table)
+    return found and found.n_rows()

@@ -1,21 +1,21 @@
 """Training, storing and extending the TF-IDF model.
 
-The model is a table (term, df, added_df, idf), since its vocabulary grows with the corpus. `added_df` is the part of
-`df` that came from documents added after training. Readers see the old model until a new one is complete. A model's
-version is a digest of its counts, so training again on the same corpus leaves stored vectors valid.
+The model is a table (term, df, added_df, idf, term_id), since its vocabulary grows with the corpus. `added_df` is the
+part of `df` that came from documents added after training, and ids count from the rarest term. Readers see the old
+model until a new one is complete. A model's version is a digest of its counts, so training again on the same corpus
+leaves stored vectors valid.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter, Tokenizer
-from namelink.operators.dictionaries import to_segmenter
-from namelink.operators.tfidf import MODEL_VERSION, document_frequencies, with_idf
+from namelink.operators.segmentation import Segmenter, Tokenizer
+from namelink.operators.tfidf import MODEL_VERSION, document_frequencies, with_idf, with_term_ids
 from namelink.sources.dictionary_files import read_lexicon
 from namelink.sources.state import StateFolder
 from namelink.sources.text_files import read_corpus
 
-_TERMS_SCHEMA = "term string, df bigint, added_df bigint, idf double"
+_TERMS_SCHEMA = "term string, df bigint, added_df bigint, idf double, term_id bigint"
 _ADDED_SCHEMA = "document_id bigint, text string"
 
 
@@ -24,7 +24,7 @@ def train_model(
 ) -> DataFrame:
     """Train on text files with one document per line, replace the saved model, and return it."""
     corpus = read_corpus(spark, corpus_path)
-    return fit_model(corpus, to_segmenter(read_lexicon(spark, lexicon_path), tokenizer), model_path)
+    return fit_model(corpus, Segmenter(read_lexicon(spark, lexicon_path), tokenizer), model_path)
 
 
 def fit_model(documents: DataFrame, segmenter: Segmenter, model_path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def add_documents(documents: DataFrame, segmenter: Segmenter, model_path: str) -
     if not n_new:
         return model
     frequencies = (
-        model.drop("idf")
+        model.drop("idf", "term_id")
         .union(document_frequencies(new, segmenter).select("term", "df", "df"))
         .groupBy("term")
         .agg(F.sum("df").alias("df"), F.sum("added_df").alias("added_df"))
@@ -62,16 +62,19 @@ def has_model(spark: SparkSession, model_path: str) -> bool:
 
 
 def load_model(spark: SparkSession, model_path: str) -> DataFrame:
-    """The saved model."""
+    """The saved model. One that was saved without term ids gets them now."""
     folder = StateFolder(spark, model_path)
     manifest = folder.require_manifest("term model")
-    version = manifest.get("version", manifest["terms"])
-    return folder.read(_TERMS_SCHEMA, manifest["terms"]).withMetadata("idf", {MODEL_VERSION: version})
+    model = folder.read(_TERMS_SCHEMA, manifest["terms"])
+    if not manifest.get("numbered"):
+        model = with_term_ids(model.drop("term_id"))
+    return model.withMetadata("idf", {MODEL_VERSION: manifest.get("version", manifest["terms"])})
 
 
 def _save(frequencies: DataFrame, n_documents: int, added: list[str], model_path: str) -> DataFrame:
     folder = StateFolder(frequencies.sparkSession, model_path)
-    terms = folder.write(with_idf(frequencies, n_documents))
-    digest = folder.read(_TERMS_SCHEMA, terms).selectExpr("hex(nvl(bit_xor(xxhash64(term, df)), 0))").first()[0]
-    folder.commit({"terms": terms, "n_documents": n_documents, "added": added, "version": f"{n_documents}-{digest}"})
+    digest, model = Observation(), with_term_ids(with_idf(frequencies, n_documents))
+    terms = folder.write(model.observe(digest, F.expr("hex(nvl(bit_xor(xxhash64(term, df)), 0)) AS counts")))
+    version = f"{n_documents}-{digest.get['counts']}"
+    folder.commit({"terms": terms, "n_documents": n_documents, "added": added, "version": version, "numbered": True})
     return load_model(folder.spark, model_path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namelink.operators.features import feature_terms
 from namelink.operators.registry_changes import new_name_documents
-from namelink.plans import linkage, quarantine, relinking, term_model
+from namelink.plans import full_lexicon, linkage, publishing, quarantine, relinking, term_model
 from namelink.session import concurrently
 from namelink.sources import catalog, tables
 from namelink.sources.text_files import write_name_list
@@ -40,6 +40,13 @@ def match_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.match_feature_tables(spark, assignees, registry, workspace.new_table_name("matches"))
 
 
+def link_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every link from the stored features alone, which are joined bucket by bucket."""
+    workspace = Workspace.of(spark, data_dir)
+    assignees, registry = workspace.assignees.feature_table(), workspace.registry.feature_table()
+    return linkage.link_feature_tables(spark, assignees, registry, workspace.new_table_name("links"))
+
+
 def link_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw tables, find every registry name that could be the same organisation as each patent assignee."""
     workspace = Workspace.of(spark, data_dir)
@@ -47,6 +54,20 @@ def link_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_assignees(spark, patents, registry, workspace.new_table_name("links"), workspace.resources())
 
 
+def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the links without those that people rejected and with those they confirmed, and show each one's status."""
+    workspace = Workspace.of(spark, data_dir)
+    sources = map(workspace.in_catalog, (tables.PATENTS, tables.REGISTRY, tables.REVIEWS))
+    return publishing.publish_reviewed_links(spark, *sources, workspace.new_table_name("links"), workspace.resources())
+
+
+def build_full_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lexicon grown by the words of tagged names and the corpus, and count each word's registry uses."""
+    workspace = Workspace.of(spark, data_dir)
+    sources = map(workspace.in_catalog, (tables.TAGGED_NAMES, tables.CORPUS, tables.REGISTRY))
+    return full_lexicon.build_full_lexicon(spark, *sources, workspace.export_lexicon(), workspace.new_path("lexicon"))
+
+
 def link_with_learned_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link with unknown text cut into learned words, and show each pair's tokens and whether that cut gained it."""
     workspace = Workspace.of(spark, data_dir)

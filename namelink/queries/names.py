@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namelink.functions.compare import PLACES, composition_from_json
-from namelink.functions.segment import Tokenizer, most_probable_cut
 from namelink.functions.text import normalize_name, strip_white_space
-from namelink.operators import dictionaries, names, parsing
+from namelink.operators import names, parsing
+from namelink.operators.segmentation import Segmenter, Tokenizer, with_most_probable_cut
 from namelink.operators.sizing import spread
 from namelink.operators.tfidf import term_weights
 from namelink.plans import publishing
@@ -32,21 +32,22 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_names(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Each registry name cut into tagged words, by longest match with the lexicon or by the given tokenizer."""
-    segmenter = dictionaries.to_segmenter(Workspace.of(spark, data_dir).lexicon, tokenizer)
-    return parsing.tagged_tokens(_records(spark, data_dir), segmenter, "company_id")
+    workspace = Workspace.of(spark, data_dir)
+    segmenter = Segmenter(workspace.lexicon, tokenizer) if tokenizer else workspace.segmenter
+    return parsing.tagged_tokens(_records(spark, data_dir), segmenter, "company_id").drop("in_lexicon")
 
 
 def segment_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normalised registry name cut into its most probable words, which settles overlaps better than length."""
-    cut = most_probable_cut(dictionaries.word_frequencies(Workspace.of(spark, data_dir).lexicon))
-    best = _records(spark, data_dir).withColumn("cut", cut(normalize_name("company_name")))
-    return best.selectExpr("company_id", "array_join(cut.words, ' ') AS tokens", "cut.log_prob")
+    lexicon = Workspace.of(spark, data_dir).lexicon
+    best = with_most_probable_cut(_records(spark, data_dir), normalize_name("company_name"), lexicon)
+    return best.selectExpr("company_id", "array_join(words, ' ') AS tokens", "log_prob")
 
 
 def split_legal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry name without development zones, split into stem, legal form and branch tail."""
     suffixes = Workspace.of(spark, data_dir).suffixes
-    return parsing.split_legal_form(_records(spark, data_dir), suffixes).drop("company_name")
+    return parsing.split_legal_form(spread(_records(spark, data_dir), "company_id"), suffixes).drop("company_name")
 
 
 def extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +77,9 @@ def export_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
 def vectorize_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model applied to each company's business scope as it stands, with one row per company and term."""
     workspace = Workspace.of(spark, data_dir)
-    terms = workspace.segmenter.terms(strip_white_space("business_scope"))
-    return term_weights(workspace.table(REGISTRY), "company_id", terms, workspace.model)
+    scope = strip_white_space("business_scope")
+    return term_weights(workspace.table(REGISTRY), "company_id", scope, workspace.segmenter, workspace.model)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, REGISTRY).select("company_id", "company_name"), "company_id")
+    return read_table(spark, data_dir, REGISTRY).select("company_id", "company_name")

@@ -23,13 +23,22 @@ def dependencies(name: str) -> list[str]:
     while pending:
         current = pending.pop()
         if current not in needs:
-            read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[current])
-            needs[current] = [relation for relation in read if relation in definitions()]
+            needs[current] = _relations_in(definitions()[current])
             pending += needs[current]
     return list(TopologicalSorter(needs).static_order())
 
 
 def statement(name: str) -> str:
     """One self-contained statement for a relation."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{definitions()[part]})" for part in dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return statement_for(f"SELECT * FROM {name}")
+
+
+def statement_for(query: str) -> str:
+    """One self-contained statement for a query that reads some of the relations."""
+    needed = dict.fromkeys(part for name in _relations_in(query) for part in dependencies(name))
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{definitions()[part]})" for part in needed)
+    return f"WITH {parts}\nSELECT * FROM ({query})"
+
+
+def _relations_in(query: str) -> list[str]:
+    return [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query) if name in definitions()]

@@ -46,6 +46,5 @@ def update_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.of(spark, data_dir)
     path = workspace.new_path("model")
     term_model.fit_model(workspace.corpus, workspace.segmenter, path)
-    return term_model.add_documents(
-        registry_changes.new_name_documents(workspace.table(CHANGES)), workspace.segmenter, path
-    )
+    added = registry_changes.new_name_documents(workspace.table(CHANGES))
+    return term_model.add_documents(added, workspace.segmenter, path).drop("term_id")

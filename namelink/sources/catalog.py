@@ -1,68 +1,175 @@
-"""Tables in the session's catalog, which later programs can open again even if that catalog lives only in memory."""
+"""Tables in the session's catalog: replaced in one step, counted as they are written, and checked when they are read.
+
+A table's new content goes to a new folder, and only then is the catalog entry pointed there. A job that dies on the way
+leaves the old table readable, and a job may read the table that it replaces. A manifest beside the folders lets a later
+program find the table even if its catalog lives only in memory. Nothing is deleted here: folders that the newest
+manifest does not name may be cleared by ordinary retention rules.
+"""
 
 import json
+import logging
+import uuid
+import zlib
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from namelink.sources import storage
+from namelink.sources.state import StateFolder
 
-# Written into a table's folder after its data. Readers of the data skip names that begin with an underscore.
-_RECEIPT = "_table.json"
+log = logging.getLogger(__name__)
 
+# The table properties that say how many rows were written, and a checksum of the columns, format and buckets.
+ROWS_PROPERTY = "namelink.rows"
+_LAYOUT_PROPERTY = "namelink.layout"
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    """Create a database whose tables lie in `folder`, unless it exists."""
-    location = storage.make_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": name})
+# Where Hadoop keeps the output of a job until all of it is committed.
+_UNCOMMITTED = "_temporary"
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The folder in which `overwrite_table` keeps a table: its name, under its database's folder.
+@dataclass(frozen=True)
+class Table:
+    """A complete table. It has a `summary` only while its files are just as `overwrite_table` left them."""
 
-    A database that the catalog does not know is entered with its usual folder in the warehouse.
-    """
-    database, _, name = table.rpartition(".")
-    if database and not spark.catalog.databaseExists(database):
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
-    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{unquote(folder).rstrip('/')}/{name.strip('`').lower()}"
+    rows: DataFrame
+    location: str | None
+    properties: Mapping[str, str]
+    summary: Mapping | None
 
+    def n_rows(self) -> int:
+        """The number of rows. An unchanged table knows it without being read."""
+        return self.rows.count() if self.summary is None else int(self.properties[ROWS_PROPERTY])
 
-def overwrite_table(rows: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
-    """Replace a catalog table and return it as stored.
 
-    The location is stated, since Spark otherwise refuses to create a table over the files of a stopped run.
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database whose tables lie in `folder`, unless it exists."""
+    location = _literal(storage.make_folder(spark, folder))
+    _run(spark, f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}", name)
+
+
+def overwrite_table(
+    rows: DataFrame,
+    table: str,
+    file_format: str = "parquet",
+    buckets: tuple[int, str] | None = None,
+    properties: Mapping[str, str] | None = None,
+    summarize: Callable[[DataFrame], Mapping] = lambda _: {},
+) -> DataFrame:
+    """Replace a catalog table, log how many rows it got, and return it as stored.
+
+    `buckets` is a number of buckets and the column that they are divided and sorted by. `summarize` is given the
+    written rows, and what it returns is committed together with them.
     """
-    spark = rows.sparkSession
-    location = table_location(spark, table)
-    rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=location)
-    n_bytes, _ = storage.size_and_time(spark, location)
-    receipt = {"format": file_format, "schema": rows.schema.jsonValue(), "n_bytes": n_bytes}
-    storage.write_document(spark, f"{location}/{_RECEIPT}.draft", json.dumps(receipt))
-    storage.publish(spark, f"{location}/{_RECEIPT}.draft", f"{location}/{_RECEIPT}")
+    spark, versions = rows.sparkSession, _versions(rows.sparkSession, table)
+    part, counter = versions.new_part(), Observation()
+    location, layout = f"{versions.path}/{part}", f"({rows.schema.toNullable().toDDL()}) USING {file_format}"
+    # Rebalancing lets several tasks write a hot bucket.
+    placed = rows.hint("rebalance", *buckets) if buckets else rows
+    writer = placed.observe(counter, F.count("*").alias("n_rows")).write.format(file_format)
+    if buckets:
+        layout += " CLUSTERED BY ({1}) SORTED BY ({1}) INTO {0} BUCKETS".format(*buckets)
+        # Spark writes buckets only through a catalog entry. Dropping an entry with a stated path leaves its files.
+        draft = f"{''.join(table.rpartition('.')[:2])}draft_{uuid.uuid4().hex}"
+        writer.bucketBy(*buckets).sortBy(buckets[1]).saveAsTable(draft, path=location)
+        _run(spark, "DROP TABLE IDENTIFIER(:name)", draft)
+    else:
+        writer.save(location)
+    n_rows = counter.get["n_rows"]
+    own = {ROWS_PROPERTY: str(n_rows), _LAYOUT_PROPERTY: str(zlib.crc32(layout.encode()))}
+    manifest = {
+        "part": part,
+        "layout": layout,
+        "properties": {**(properties or {}), **own},
+        "n_bytes": storage.size_and_time(spark, location)[0],
+        "summary": summarize(spark.read.load(location, file_format, rows.schema)),
+    }
+    versions.commit(manifest)
+    _enter(spark, table, location, manifest)
+    log.info("Wrote %d rows to %s", n_rows, table)
     return spark.table(table)
 
 
-def find_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """A table that `overwrite_table` has finished, in whatever program; None if it is missing or incomplete."""
-    location = table_location(spark, table)
-    if not storage.exists(spark, f"{location}/{_RECEIPT}"):
+def find_table(spark: SparkSession, table: str) -> Table | None:
+    """Any table or view of the catalog, or a table that an earlier program left; None if it is missing or incomplete.
+
+    A table is incomplete if its folder is gone or holds the output of an unfinished job, or if it has fewer rows than
+    its property `namelink.rows` says. Compacting a table, moving it or adding to it does no harm.
+    """
+    location = _location(spark, table) if spark.catalog.tableExists(table) else None
+    versions = _versions(spark, table)
+    manifest = versions.manifest()
+    newest = manifest and f"{versions.path}/{manifest['part']}"
+    is_ours = location.startswith(f"{versions.path}/") if location else not spark.catalog.tableExists(table)
+    if manifest and is_ours:
+        if not storage.exists(spark, newest):
+            return None
+        if location != newest or not manifest["properties"].items() <= _properties(spark, table).items():
+            _enter(spark, table, location := newest, manifest)
+        if storage.size_and_time(spark, newest)[0] == manifest["n_bytes"]:
+            return Table(spark.table(table), newest, manifest["properties"], manifest["summary"])
+    elif not spark.catalog.tableExists(table):
         return None
-    text = storage.read_document(spark, f"{location}/{_RECEIPT}")
-    receipt = json.loads(text)
-    if storage.size_and_time(spark, location)[0] != receipt["n_bytes"] + len(text):
+
+    if location and (not storage.exists(spark, location) or storage.exists(spark, f"{location}/{_UNCOMMITTED}")):
+        return None
+    spark.catalog.refreshTable(table)
+    rows, properties = spark.table(table), _properties(spark, table)
+    if ROWS_PROPERTY in properties and rows.count() < int(properties[ROWS_PROPERTY]):
         return None
-    schema = StructType.fromJson(receipt["schema"]).toNullable()
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, location, receipt["format"], schema)
-    return spark.read.schema(schema).load(location, receipt["format"])
+    return Table(rows, location, properties, None)
 
 
-def open_table(spark: SparkSession, table: str) -> DataFrame:
+def open_table(spark: SparkSession, table: str) -> Table:
     """Like `find_table`, but a missing or incomplete table is an error."""
     found = find_table(spark, table)
     if found is None:
-        raise FileNotFoundError(f"{table} in {table_location(spark, table)} is missing or incompletely written")
+        raise FileNotFoundError(f"The table {table} is missing or incompletely written")
     return found
+
+
+def _versions(spark: SparkSession, table: str) -> StateFolder:
+    """The folder for a table's contents. A database that the catalog lacks is entered with its usual folder."""
+    database, _, name = table.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        _run(spark, "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", database)
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}"
+    return StateFolder(spark, storage.absolute(spark, f"{unquote(folder)}/{name.strip('`').lower()}.versions"))
+
+
+def _enter(spark: SparkSession, table: str, location: str, manifest: dict) -> None:
+    """Point the catalog at a committed content. If this is cut short, `find_table` does it again."""
+    wanted = manifest["properties"]
+    listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in wanted.items())
+    known = _properties(spark, table) if spark.catalog.tableExists(table) else {}
+    if known.get(_LAYOUT_PROPERTY) == wanted[_LAYOUT_PROPERTY]:
+        _run(spark, f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(location)}", table)
+        _run(spark, f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({listed})", table)
+    else:
+        _run(spark, "DROP TABLE IF EXISTS IDENTIFIER(:name)", table)
+        definition = f"{manifest['layout']} LOCATION {_literal(location)} TBLPROPERTIES ({listed})"
+        _run(spark, f"CREATE TABLE IDENTIFIER(:name) {definition}", table)
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    """Where a table's files lie; None for a view."""
+    lines = [row[:2] for row in _run(spark, "DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", table).collect()]
+    names = [name for name, _ in lines]
+    heading = "# Detailed Table Information"
+    location = dict(lines[names.index(heading) :]).get("Location") if heading in names else None
+    return location and storage.absolute(spark, location)
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(_run(spark, "SHOW TBLPROPERTIES IDENTIFIER(:name)", table).collect())
+
+
+def _run(spark: SparkSession, statement: str, name: str) -> DataFrame:
+    return spark.sql(statement, args={"name": name})
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(json.dumps(text, ensure_ascii=False)[1:-1].replace("'", "\\'"))

@@ -9,7 +9,7 @@ from namelink.operators.dictionaries import HIERARCHY, MAX_PLACES, MAX_SUFFIXES,
 from namelink.operators.sizing import collect_bounded
 from namelink.sources import storage
 
-# A dictionary file is read in one piece, so its size is checked first.
+# A JSON document is read in one piece, so its size is checked first.
 MAX_FILE_BYTES = 256 << 20
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -20,12 +20,14 @@ SUFFIXES_SCHEMA = "suffix array<string>"
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 file of `word [freq] [tag]` lines as (word, freq, tag)."""
-    _check_size(spark, path)
-    lines = F.split(F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", ""), r"\r\n|\r|\n")
-    return parse_lexicon(
-        spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("line_no", "line_text"))
-    )
+    """Read a UTF-8 file of `word [freq] [tag]` lines, or a folder of such files in order of name, as (word, freq, tag).
+
+    Large files are split among tasks.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"No such lexicon: {path}")
+    line_no = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()) AS line_no"
+    return parse_lexicon(spark.read.text(path).selectExpr(line_no, "value AS line_text"))
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +56,13 @@ def write_lexicon(lines: DataFrame, path: str) -> None:
     storage.write_document(lines.sparkSession, path, BYTE_ORDER_MARK * text.startswith(BYTE_ORDER_MARK) + text)
 
 
+def overwrite_lexicon(words: DataFrame, path: str) -> None:
+    """Overwrite a folder with distinct (word, freq, tag) as lexicon files. Every word needs a frequency."""
+    # Readers strip the space, which keeps a word's own U+FEFF from being taken for a file's byte order mark.
+    padding = F.when(F.col("word").startswith(BYTE_ORDER_MARK), "")
+    words.select(F.concat_ws(" ", padding, "word", "freq", "tag")).write.mode("overwrite").text(path)
+
+
 def write_gazetteer(gazetteer: DataFrame, path: str) -> None:
     """Write (map_name, map_key, map_value, districts) as a JSON document. Unknown maps are left out."""
     document = {name: {} for name in (*TEXT_MAPS, HIERARCHY)}
@@ -68,13 +77,9 @@ def write_suffixes(suffixes: DataFrame, path: str) -> None:
     _write_json(suffixes.sparkSession, path, {"suffix": listed["suffix"].to_pylist()})
 
 
-def _check_size(spark: SparkSession, path: str) -> None:
+def _read_json_object(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if storage.size_and_time(spark, path)[0] > MAX_FILE_BYTES:
         raise ValueError(f"The dictionary {path} is larger than {MAX_FILE_BYTES} bytes")
-
-
-def _read_json_object(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    _check_size(spark, path)
     document = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
     has_content = " OR ".join(f"{member} IS NOT NULL" for member in document.columns)
     if [row[0] for row in document.selectExpr(has_content).take(2)] != [True]:

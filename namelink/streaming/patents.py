@@ -4,7 +4,7 @@ Rows count however late they come, so there are no watermarks, and state grows w
 cluster, use the RocksDB state store.
 """
 
-from functools import cached_property
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from namelink.operators.parsing import NameParser
 from namelink.operators.resolution import best_link_contenders, best_links
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import model_version, require_one_model
+from namelink.sources import catalog
+from namelink.sources.feature_tables import FeatureTable, open_features, store_features
 from namelink.sources.state import BatchId, UpsertTable
 from namelink.sources.storage import materialize
 from namelink.sources.tables import PATENTS
@@ -30,7 +32,8 @@ class ResolvedNames:
     """The best link, or the lack of one, of every name that a table's streams have met, kept beside that table.
 
     Most arriving names have been seen before, and are looked up here instead of being linked again. That holds the
-    registry, the model and the dictionaries fixed for the life of the table; a change of model is refused.
+    registry, the model and the dictionaries fixed for the life of the table; a change of model is refused. The
+    registry's features are stored beside the table too, bucketed by core, so new names read only their own buckets.
     """
 
     def __init__(self, table: UpsertTable, registry: DataFrame, featurizer: Featurizer):
@@ -38,14 +41,9 @@ class ResolvedNames:
         path = f"{table.folder.path}/resolved_names"
         self._known = UpsertTable(table.spark, path, ["patent_company"], _BEST_LINK, table.n_buckets)
         self._known.require_model(model_version(featurizer.model))
-        has_ids = "company_id" in registry.columns
-        self._registry = registry if has_ids else registry.withColumn("company_id", F.lit(None).cast("bigint"))
+        self._contenders = _stored_contenders(registry, f"{table.folder.path}/registry")
         self._featurizer = featurizer
 
-    @cached_property
-    def _contenders(self) -> DataFrame:
-        return materialize(best_link_contenders(self._registry), "contenders")
-
     def resolve(self, batch: DataFrame) -> DataFrame:
         """(patent_company, industry_company, company_id, sim) for each name of a batch; nulls if it has no link."""
         known = materialize(self._known.rows_for(batch), "known")
@@ -53,12 +51,24 @@ class ResolvedNames:
         if new.isEmpty():
             return known
         features = materialize(self._featurizer.featurize(new.toDF("company_name")), "features")
-        best = best_links(link(features, self._contenders), self._contenders)
+        partners = self._contenders.partners_of(features)
+        best = best_links(link(features, partners), partners)
         resolved = materialize(new.join(best, "patent_company", "left"), "resolved")
         self._known.upsert(resolved)
         return known.unionByName(resolved)
 
 
+def _stored_contenders(registry: DataFrame, folder: str) -> FeatureTable:
+    """The registry names that can be a best link, as the first stream on a table stored them in `folder`."""
+    spark, database = registry.sparkSession, f"namelink_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+    catalog.create_database(spark, database, folder)
+    if catalog.find_table(spark, table := f"{database}.contenders") is None:
+        if "company_id" not in registry.columns:
+            registry = registry.withColumn("company_id", F.lit(None).cast("bigint"))
+        store_features(best_link_contenders(registry), table, carried=["company_id"])
+    return open_features(spark, table)
+
+
 def link_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:
     """The table that `start_linking` keeps."""
     return UpsertTable(spark, path, ["patent_id", "patent_company"], f"patent_id bigint, {_BEST_LINK}", n_buckets)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from namelink.functions.lookup import lookup_in
 from namelink.functions.text import normalize_name
 from namelink.operators import registry_changes
-from namelink.operators.features import FEATURE_SCHEMA, Featurizer
+from namelink.operators.features import NUMBERED_FEATURE_SCHEMA, Featurizer
 from namelink.operators.names import mentions
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import MODEL_VERSION, model_version
@@ -30,7 +30,7 @@ class RegistryFeatures:
     """Each company's current name and features. A removed company leaves a row that outranks late changes."""
 
     def __init__(self, spark: SparkSession, path: str, featurizer: Featurizer, n_buckets: int | None = None):
-        schema = f"company_id bigint, changed_at timestamp_ntz, change_id bigint, {FEATURE_SCHEMA}"
+        schema = f"company_id bigint, changed_at timestamp_ntz, change_id bigint, {NUMBERED_FEATURE_SCHEMA}"
         self._table = UpsertTable(spark, path, ["company_id"], schema, n_buckets)
         self._featurizer = featurizer
         self._model = model_version(featurizer.model)

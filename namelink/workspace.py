@@ -13,14 +13,14 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from namelink.functions.compare import NAME_FIELDS
-from namelink.functions.segment import Segmenter
 from namelink.operators import attribution, dictionaries, names, registry_changes
 from namelink.operators.features import Featurizer, attach_features, name_vectors
 from namelink.operators.linking import link
 from namelink.operators.parsing import NameParser
 from namelink.operators.resolution import best_links
+from namelink.operators.segmentation import Segmenter
 from namelink.operators.similarity import nearest_pairs
-from namelink.operators.sizing import partitions_for, spread
+from namelink.operators.sizing import partitions_for
 from namelink.plans import linkage, term_model
 from namelink.plans.resources import Resources
 from namelink.session import concurrently
@@ -147,7 +147,7 @@ class Workspace:
     @_made_once
     def segmenter(self) -> Segmenter:
         """The default segmenter for the lexicon."""
-        return dictionaries.to_segmenter(self.lexicon)
+        return Segmenter(self.lexicon)
 
     @_made_once
     def suffixes(self) -> list[str]:
@@ -234,7 +234,7 @@ class NameSource:
     @_made_once
     def parsed(self) -> DataFrame:
         """The names with all parsed fields. This needs no model."""
-        return materialize(self._workspace.parser.parse(spread(self.names, "company_name")), "parsed")
+        return materialize(self._workspace.parser.parse(self.names), "parsed")
 
     @_made_once
     def vectors(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from namelink.operators import graph, posting_search, similarity, sizing, skew, tfidf
+from namelink.operators.segmentation import Segmenter
 from namelink.queries import sql
 from namelink.sources.tables import SCHEMAS, table_path
 
@@ -24,6 +25,11 @@ def frame(spark: SparkSession, schema: str, values: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def segmenter_for(spark: SparkSession, tags: dict[str, str | None], **options) -> Segmenter:
+    """A segmenter for some words and their tags."""
+    return Segmenter(frame(spark, "word string, tag string", tags.items()), **options)
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """A result's rows as plain tuples."""
     return [tuple(row) for row in result.collect()]
@@ -80,7 +86,6 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(posting_search, "TILE_ROWS", 4)
         patch.setattr(skew, "MAX_COPIES", 3)
         patch.setattr(similarity, "CROWDED_POSTINGS", 3)
-        patch.setattr(similarity, "MAX_SPLIT_TERMS", 4)
         patch.setattr(tfidf, "COMMON_TERMS", 3)
         patch.setattr(graph, "SLICE_EDGES", 60)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from namelink import cli
 from namelink.operators import registry_changes
 from namelink.operators.linking import link_nearest
-from namelink.plans import linkage, quarantine, relinking, term_model
+from namelink.plans import full_lexicon, linkage, publishing, quarantine, relinking, term_model
 from namelink.plans.resources import Resources
 from namelink.plans.resumable import run_linkage
 from namelink.plans.upkeep import StoredMatches, StoredRegistry
 from namelink.queries import jobs
 from namelink.sources import catalog, dictionary_files, tables, text_files
+from namelink.sources.feature_tables import open_features, store_features
 from namelink.streaming.replay import deliveries
 from namelink.workspace import Workspace
 from tests.support import PlainSql, assert_same_rows, rows
@@ -63,7 +64,7 @@ def test_separate_commands_with_a_threshold_and_a_candidate_count(spark, odd_dir
     session = "--local=1", f"--warehouse={spark.conf.get('spark.sql.warehouse.dir')}"
     matching = sys.executable, "-m", "namelink", *session, "match", "filing", "registered", "later.matches"
     subprocess.run(matching, cwd=Path(cli.__file__).parents[1], check=True, capture_output=True, timeout=600)
-    assert_same_rows(catalog.open_table(spark, "later.matches"), plain.rows("match_feature_tables"))
+    assert_same_rows(catalog.open_table(spark, "later.matches").rows, plain.rows("match_feature_tables"))
 
 
 @pytest.fixture(scope="module")
@@ -81,25 +82,24 @@ def test_relinking_equals_matching_afresh_with_the_updated_model(spark, odd, upd
 
 
 def test_features_of_two_models_are_refused_until_a_stopped_renewal_is_completed(spark, odd, updated, monkeypatch):
-    linkage.store_features(odd.registry.features, "old")
-    current_files = linkage.store_features(updated.featurize(odd.assignees.names), "new").inputFiles()
+    store_features(odd.registry.features, "old")
+    current_files = store_features(updated.featurize(odd.assignees.names), "new").inputFiles()
     with pytest.raises(ValueError, match="different term models"):
         linkage.match_feature_tables(spark, "new", "old", "mixed")
 
-    def wipe_and_crash(features, table):
-        features.limit(0).write.orc(catalog.table_location(spark, table), mode="overwrite")
-        raise RuntimeError("power cut")
+    def write_and_crash(features, table, **options):
+        store_features(features.where("if(size(vector) > 2, raise_error('power cut'), true)"), table, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-        patch.setattr(linkage, "store_features", wipe_and_crash)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(relinking, "store_features", write_and_crash)
         relinking.renew_features(spark, "old", updated)
-    with pytest.raises(FileNotFoundError, match="incompletely written"):
+    with pytest.raises(ValueError, match="different term models"):
         linkage.match_feature_tables(spark, "new", "old", "mixed")
 
     for table in ("old", "new"):
         relinking.renew_features(spark, table, updated)
-    assert sorted(linkage.open_features(spark, "new").inputFiles()) == sorted(current_files)
-    renewed = linkage.open_features(spark, "old")
+    assert sorted(open_features(spark, "new").rows.inputFiles()) == sorted(current_files)
+    renewed = open_features(spark, "old").rows
     assert_same_rows(renewed, rows(updated.featurize(odd.registry.names).select(*renewed.columns)))
 
 
@@ -123,6 +123,25 @@ def test_the_match_list_is_plain_text_and_is_overwritten(spark, odd, base, plain
     assert f"Wrote {len(written)} matches" in caplog.text
 
 
+def test_the_corrected_table_holds_all_but_the_vetoed_links(spark, sample_dir, sample_sql):
+    sample = Workspace.of(spark, sample_dir)
+    sources = map(sample.in_catalog, (tables.PATENTS, tables.REGISTRY, tables.REVIEWS))
+    publishing.publish_reviewed_links(spark, *sources, "corrected", sample.resources())
+    expected = sample_sql.rows("apply_review_verdicts")
+    assert {row[3] for row in expected} == {"automatic", "confirmed", "vetoed", "added"}
+    assert_same_rows(spark.table("corrected"), [row for row in expected if row[3] != "vetoed"])
+
+
+def test_the_full_lexicon_is_stored_beside_the_custom_one_and_never_over_it(spark, odd, base, plain, tmp_path):
+    sources = [odd.in_catalog(name) for name in (tables.TAGGED_NAMES, tables.CORPUS, tables.REGISTRY)]
+    command(spark, "build-lexicon", *sources, base / "lexicon.txt", tmp_path / "full")
+    stored = dictionary_files.read_lexicon(spark, f"{tmp_path}/full")
+    assert_same_rows(stored, plain.rows("build_full_lexicon", "word, freq, tag"))
+    for output in (base, base / "lexicon.txt"):
+        with pytest.raises(ValueError, match="custom lexicon"):
+            full_lexicon.build_full_lexicon(spark, *sources, f"{base}/lexicon.txt", str(output))
+
+
 def test_the_query_command(spark, odd_dir, plain, tmp_path):
     command(spark, "query", "load_lexicon", odd_dir, tmp_path / "words")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/words"), plain.rows("load_lexicon"))
@@ -137,7 +156,7 @@ def test_training_needs_its_corpus_and_replaces_the_old_model(spark, base, tmp_p
     for term in ("old", "new"):
         Path(paths[0]).write_text(f"{term}\n")
         term_model.train_model(spark, *paths)
-    assert rows(term_model.load_model(spark, paths[2])) == [("new", 1, 0, 1.0)]
+    assert rows(term_model.load_model(spark, paths[2])) == [("new", 1, 0, 1.0, 0)]
 
 
 def test_a_run_resumes_after_a_failed_stage(spark, odd, base, plain, tmp_path):
@@ -159,7 +178,7 @@ def test_a_run_resumes_after_a_failed_stage(spark, odd, base, plain, tmp_path):
         assert [row[1:] for row in rows(run_linkage(*arguments))] == expected
     assert_same_rows(spark.table("resumed.matches"), plain.rows("match_feature_tables"))
 
-    shutil.rmtree(tmp_path / "tables" / "assignee_features")
+    shutil.rmtree(tmp_path / "tables" / "assignee_features.versions")
     assert [row.made_in_attempt for row in run_linkage(*arguments).collect()] == [1, 1, 4, 4]
     with pytest.raises(ValueError, match="other arguments"):
         run_linkage(*arguments, threshold=0.5)

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter
 from namelink.learning import clue_classifier, embeddings, judgements, pair_classifier, words
+from namelink.learning.neighbours import fit_index, nearest_embeddings
 from namelink.queries import jobs, learning
 from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize_all
 from namelink.workspace import Workspace
-from tests.support import PlainSql, assert_same_rows, frame, rows
+from tests.support import PlainSql, assert_same_rows, frame, rows, segmenter_for
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +149,8 @@ def test_learned_words_bring_cuts_closer_to_those_made_by_hand(spark, workspace,
     words.learn_words(workspace.corpus, workspace.segmenter, str(tmp_path))
     learned, name = words.LearnedSegmenter(spark, workspace.segmenter, str(tmp_path)), F.col("company_name")
     annotated = workspace.table("tagged_names").where("array_join(spans.word, '', '?') = company_name")
-    cuts = rows(learned.with_words(annotated, name, "cut").select("spans.word", workspace.segmenter.words(name), "cut"))
+    annotated = workspace.segmenter.with_words(annotated, name, "plain")
+    cuts = rows(learned.with_words(annotated, name, "cut").select("spans.word", "plain", "cut"))
     new_cuts = [
         at in boundaries(by_hand) for by_hand, plain, ours in cuts for at in boundaries(ours) - boundaries(plain)
     ]
@@ -179,7 +181,7 @@ def test_linking_with_learned_words(spark, data_dir):
 
 def test_every_term_of_a_large_vocabulary_gets_a_meaning(spark):
     corpus = spark.range(11_000 * 5).selectExpr("'a' || id DIV 5 || '科 技b' || id DIV 5 AS text")
-    halves = Segmenter({}, tokenizer=lambda text: F.split(text, "科技"))
+    halves = segmenter_for(spark, {}, tokenizer=lambda text: F.split(text, "科技"))
     terms = embeddings.learn_term_embeddings(corpus, halves).terms
     assert rows(terms.selectExpr("count(*)", "count(meaning)", "count(DISTINCT idf)")) == [(22_000, 22_000, 1)]
 
@@ -190,15 +192,35 @@ def test_embeddings_retrieve_names_judged_the_same(workspace):
     hidden = respelled.select("industry_company").union(workspace.registry.names.select("company_name"))
     model = embeddings.learn_term_embeddings(workspace.corpus, workspace.segmenter)
     sides = (names.toDF("company_name").distinct() for names in (respelled.select("patent_company"), hidden))
-    found = embeddings.nearest_embeddings(*(embeddings.embed_names(side, workspace.segmenter, model) for side in sides))
+    found = nearest_embeddings(*(embeddings.embed_names(side, workspace.segmenter, model) for side in sides))
     wanted = set(rows(respelled))
     assert len(wanted) > 200 and len(wanted & {row[:2] for row in rows(found)}) > 0.8 * len(wanted)
 
 
+def test_the_embedding_search_finds_nine_in_ten_exact_neighbours_from_a_falling_share_of_pairs(workspace):
+    model = embeddings.learn_term_embeddings(workspace.corpus, workspace.segmenter)
+    sources = workspace.assignees, workspace.registry
+    embedded = [embeddings.embed_names(side.names, workspace.segmenter, model) for side in sources]
+    sides = materialize_all(embedded, "embeddings")
+    (askers, left), (_, right) = (zip(*rows(side)) for side in sides)
+    tenth_best = dict(zip(askers, np.sort(np.array(left) @ np.array(right).T)[:, -10]))
+
+    def recall(found: list[tuple]) -> float:
+        return sum(sim >= tenth_best[asker] - 1e-6 for asker, _, sim, _ in found) / (10 * len(askers))
+
+    def share_compared(registry) -> float:
+        probes, cells = fit_index(sides[0], registry).filed(sides[0], registry)
+        return probes.join(cells, "block").count() / (len(askers) * registry.count())
+
+    assert recall(rows(nearest_embeddings(*sides))) > 0.9
+    assert recall(rows(nearest_embeddings(*sides, recall=1))) == 1
+    assert share_compared(sides[1]) < 0.7 * share_compared(sides[1].where("pmod(crc32(company_name), 8) = 0"))
+
+
 def test_words_used_alike_lie_close_together(spark):
     # A made-up corpus in which two words for trading keep the same company, and so do two for machinery.
     trades = {"贸易": "批发", "经商": "批发", "机械": "制造", "设备": "制造"}
-    segmenter = Segmenter(dict.fromkeys([*trades, *trades.values()]))
+    segmenter = segmenter_for(spark, dict.fromkeys([*trades, *trades.values()]))
     corpus = frame(spark, "text string", [trade + context for trade, context in trades.items()] * 20)
     model = embeddings.learn_term_embeddings(corpus, segmenter)
     names = frame(spark, "company_name string", ["星河贸易", "星河经商", "星河机械", "*"])

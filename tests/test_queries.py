@@ -14,14 +14,14 @@ STATED = [name for name in QUERIES if name in sql.definitions()]
 SIZE_SENSITIVE = """
     best_match tiered_match link_misspelled_cores link_abbreviated_names link_branches_to_parents link_names_as_of
     approx_character_links company_patent_portfolios co_assignee_network assignee_transfers registry_name_history
-    entity_master_records refresh_match_table vectorize_raw_text
+    entity_master_records refresh_match_table vectorize_raw_text build_full_lexicon
 """.split()
 
 # Queries that start a stream, iterate, divide or promise fixed rows.
 EMPTINESS_SENSITIVE = """
     link_assignees link_name_files nearest_registry_names threshold_sweep evaluate_link_rule legal_suffix_usage
     load_name_dictionaries entity_clusters merger_successors stream_assignee_catalog stream_new_name_filings
-    approx_character_links
+    approx_character_links link_feature_tables apply_review_verdicts build_full_lexicon
 """.split()
 
 

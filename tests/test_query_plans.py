@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter, most_probable_cut
+from namelink.operators.features import name_vectors
 from namelink.operators.linking import link, link_nearest
 from namelink.operators.parsing import NameParser, tagged_tokens
+from namelink.operators.segmentation import Segmenter, with_most_probable_cut
 from namelink.operators.similarity import nearest_pairs
 from namelink.operators.sizing import input_bytes
 from namelink.sources.storage import materialize
@@ -20,6 +21,8 @@ from tests.support import frame, rows
 
 ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
 PYTHON = "Python|Arrow|Pandas"
+SHUFFLE = "- Exchange "
+CUT = "sort_array(_found"
 
 
 @pytest.fixture(scope="module")
@@ -42,15 +45,17 @@ def test_the_type_filter_and_column_choice_reach_the_scan(workspace, plan_of):
     assert "ReadSchema: struct<patent_id:bigint,chr_assigneetype:string,chr_assignee:string>" in plan
 
 
-def test_parsing_needs_no_shuffle_and_is_not_repeated_by_a_filter(workspace, plan_of):
-    plan = plan_of(workspace.parser.parse(workspace.table(REGISTRY)).where("core != '' AND city != brand"))
-    assert not re.search(f"Exchange|{PYTHON}", plan)
-    assert plan.count("regexp_extract_all") == 1
+def test_parsing_shuffles_only_the_records_and_is_not_repeated_by_a_filter(workspace, plan_of):
+    parsed = workspace.parser.parse(workspace.table(REGISTRY))
+    plan = plan_of(parsed.where("core != '' AND city != brand"))
+    assert not re.search(PYTHON, plan) and plan.count(SHUFFLE) == 1
+    assert "Generate" not in plan.partition(SHUFFLE)[2]
+    assert plan.count("regexp_extract") == plan_of(parsed).count("regexp_extract") and plan.count(CUT) == 1
 
 
 def test_featurizing_and_linking_stay_in_the_jvm_and_use_equi_joins(workspace, plan_of):
-    featurizing = plan_of(workspace.featurizer.featurize(workspace.registry.names))
-    assert featurizing.count("regexp_extract_all") == 3
+    featurizing = plan_of(workspace.featurizer.featurize(workspace.table(REGISTRY).select("company_name")))
+    assert featurizing.count(CUT) == 2 and featurizing.count(SHUFFLE) == 1
     assert not re.search(f"{ALL_PAIRS}|{PYTHON}", featurizing + plan_of(link(*workspace.features)))
 
 
@@ -64,6 +69,15 @@ def test_nearest_names_are_searched_by_term_ids_and_verified_without_a_join(work
     assert "Join" not in plan and re.search(r"hashpartitioning\(block#\d+L", plan)
 
 
+@pytest.mark.parametrize("join", [link, nearest_pairs])
+def test_no_shuffle_of_a_join_carries_the_text_of_terms(workspace, join):
+    nodes, shuffled = [join(*workspace.features)._jdf.queryExecution().executedPlan().initialPlan()], ""
+    for node in nodes:
+        shuffled += node.schema().catalogString() if node.nodeName() == "Exchange" else ""
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    assert re.search("terms?:(array<)?bigint", shuffled) and not re.search("terms?:(array<)?string", shuffled)
+
+
 def test_a_small_batch_cuts_the_registry_down_before_the_shuffle(spark, workspace, plan_of):
     assignees, registry = workspace.features
     batch, setting = materialize(assignees.limit(20), "batch"), "spark.sql.autoBroadcastJoinThreshold"
@@ -80,15 +94,17 @@ def test_a_small_batch_cuts_the_registry_down_before_the_shuffle(spark, workspac
 def test_a_lexicon_of_300000_words_is_applied_in_the_jvm(spark, workspace, plan_of):
     filler = map("".join, itertools.product(map(chr, range(0x9000, 0x9000 + 67)), repeat=3))
     tags = dict.fromkeys(filler) | {"深圳": "city", "科技": "trade"}
-    segmenter, names = Segmenter(tags), frame(spark, "id int, company_name string", [(1, "深圳星河科技有限公司")])
+    lexicon = frame(spark, "word string, tag string", tags.items()).withColumn("freq", F.lit(9))
+    segmenter, names = Segmenter(lexicon), frame(spark, "id int, company_name string", [(1, "深圳星河科技有限公司")])
     results = [
         tagged_tokens(names, segmenter, "id").select("token"),
         NameParser(segmenter, workspace.parser.gazetteer, ["有限公司"]).parse(names, ["trade"]).select("trade"),
-        names.select(F.explode(most_probable_cut(dict.fromkeys(tags, 9))(F.col("company_name"))["words"])),
+        with_most_probable_cut(names, F.col("company_name"), lexicon).select(F.explode("words")),
     ]
     tokens = [("深圳",), ("星河",), ("科技",), ("有限公司",)]
     assert len(tags) > 300_000 and list(map(rows, results)) == [tokens, [("科技",)], tokens]
-    assert not any(re.search(PYTHON, plan_of(result)) for result in results)
+    for plan in map(plan_of, results):
+        assert "BroadcastHashJoin [word" in plan and not re.search(f"{PYTHON}|SortMergeJoin|{chr(0x9000) * 3}", plan)
 
 
 def test_headers_are_looked_for_in_the_first_blocks_only(spark, tmp_path, plan_of):
@@ -97,5 +113,5 @@ def test_headers_are_looked_for_in_the_first_blocks_only(spark, tmp_path, plan_o
 
 
 def test_the_common_terms_of_a_large_model_are_still_broadcast(workspace, as_if_large, plan_of):
-    plan = plan_of(workspace.featurizer.featurize(workspace.registry.names))
+    plan = plan_of(name_vectors(workspace.registry.names, workspace.segmenter, workspace.model))
     assert plan.count("SortMergeJoin") == 1 and re.search(r"SortMergeJoin.*isnull\(idf.*BroadcastHashJoin", plan, re.S)

@@ -8,14 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.functions.segment import Segmenter
-from namelink.operators import posting_search
-from namelink.operators.features import FEATURE_SCHEMA
+from namelink.operators import posting_search, similarity
+from namelink.operators.features import FEATURE_SCHEMA, NUMBERED_FEATURE_SCHEMA
 from namelink.operators.linking import MATCH_COLUMNS, link, link_nearest, link_within
 from namelink.operators.resolution import best_link_contenders, best_links
 from namelink.operators.similarity import nearest_pairs, similar_pairs
-from namelink.operators.tfidf import document_frequencies, with_idf, with_vector
-from tests.support import assert_same_rows, frame, rows
+from namelink.operators.tfidf import document_frequencies, with_idf, with_term_ids, with_vector
+from tests.support import assert_same_rows, frame, rows, segmenter_for
 
 # Terms from the rarest to the most common.
 IDF = {f"t{number:02}": idf for number, idf in enumerate([9] * 8 + [5, 5, 5, 4, 3, 2, 1.5])}
@@ -54,9 +53,13 @@ def ranked(pairs: list[tuple], n: int) -> list[tuple]:
     return [(*pair, rank) for _, group in groups for rank, pair in enumerate(group, 1) if rank <= n]
 
 
+def with_ids(features: list[tuple]) -> list[tuple]:
+    return [(name, [(*entry, int(entry[0][1:])) for entry in vector], *parts) for name, vector, *parts in features]
+
+
 @pytest.fixture
 def sides(spark):
-    return frame(spark, FEATURE_SCHEMA, LEFT), frame(spark, FEATURE_SCHEMA, RIGHT)
+    return [frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(side)) for side in (LEFT, RIGHT)]
 
 
 @pytest.mark.parametrize("threshold", [0.0, 0.6])
@@ -89,6 +92,50 @@ def test_ties_in_the_reported_score_go_to_the_smaller_name(spark, either_size):
     assert {row.industry_company for row in nearest.collect()} == {RIGHT[-9][0], RIGHT[-8][0]}
 
 
+def test_long_names_under_a_hot_term_are_split_like_short_ones(spark, monkeypatch):
+    def long_names(seed: int) -> list[tuple]:
+        chance = random.Random(seed)
+        tails = ({f"t{number}": 1 for number in chance.sample(range(100, 900), 14)} for _ in range(120))
+        vectors = [unit_vector({"t000": 5, "t001": 3, f"t00{chance.randint(2, 4)}": 2, **tail}) for tail in tails]
+        vectors += [unit_vector({f"t{number}": 1 for number in range(900, 940)})] * 12
+        return [(f"name {number}", vector, "", "", "", "") for number, vector in enumerate(vectors)]
+
+    blocks, search = [], similarity.search_postings
+
+    def record_and_search(left, right, *arguments):
+        blocks.extend(rows(right.where("size(vector) < 40").groupBy("block").count()))
+        return search(left, right, *arguments)
+
+    monkeypatch.setattr(posting_search, "TILE_ROWS", 10)
+    monkeypatch.setattr(similarity, "CROWDED_POSTINGS", 10)
+    monkeypatch.setattr(similarity, "search_postings", record_and_search)
+    left, right = long_names(1), long_names(2)
+    found = nearest_pairs(*(frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(side)) for side in (left, right)), 3)
+    assert_same_rows(found, ranked(all_pairs(left, right, 0.3), 3))
+    assert max(count for _, count in blocks) <= 10
+
+
+def test_rising_thresholds_leave_most_similar_pairs_unscored(spark):
+    chance = random.Random(4)
+    vectors = [unit_vector({f"t{number:03}": chance.uniform(0.2, 1.2), "t999": 1}) for number in range(700)]
+    features = [(f"name {number}", vector, "", "", "", "") for number, vector in enumerate(vectors)]
+    left, right, n_scored = features[:100], features[100:], spark.sparkContext.accumulator(0)
+    sides = (frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(side)) for side in (left, right))
+    similar = all_pairs(left, right, 0.3)
+    assert_same_rows(nearest_pairs(*sides, n_scored=n_scored), ranked(similar, 10))
+    assert 0 < n_scored.value < len(similar) / 10
+
+
+def test_term_ids_are_dense_and_in_order_of_rarity_over_many_partitions(spark):
+    frequencies = spark.range(1000).selectExpr("md5(string(id)) AS term", "id % 7 AS df")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        numbered = sorted(rows(with_term_ids(frequencies)), key=lambda row: row[1::-1])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert [term_id for _, _, term_id in numbered] == list(range(1000))
+
+
 def test_tiles_may_span_batches_and_steps(spark, sides, monkeypatch):
     monkeypatch.setattr(posting_search, "_STEP_RIGHT_TERMS", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -118,7 +165,7 @@ def test_the_threshold_itself_does_not_pass(spark, join):
 
 def test_weights_and_cosines_worked_by_hand(spark):
     texts = ["星河 科技 有限公司", "星河 电子 有限公司", "远山 科技 有限公司", "深圳 星河 科技 有限公司 厂"]
-    documents, segmenter = frame(spark, "text string", texts), Segmenter({})
+    documents, segmenter = frame(spark, "text string", texts), segmenter_for(spark, {})
     model = with_idf(document_frequencies(documents, segmenter), len(texts))
     rare = [(term, 1, 1.916291) for term in ("电子", "远山", "深圳")]
     assert_same_rows(model, [("有限公司", 4, 1.0), ("星河", 3, 1.223144), ("科技", 3, 1.223144), *rare], 1e-6)

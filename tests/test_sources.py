@@ -1,5 +1,6 @@
 """Files, catalog tables and stored state. All contents are made up."""
 
+import logging
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,23 @@ def test_a_lexicon_saved_on_windows(spark, tmp_path):
     )
 
 
+def test_the_last_line_of_a_lexicon_wins_across_splits_and_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("".join(f"甲 {number} x\n乙 {number}\n" for number in range(500)), encoding="utf-8")
+    (tmp_path / "b.txt").write_text("乙 7\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert_same_rows(dictionary_files.read_lexicon(spark, str(tmp_path)), [("甲", 499, "x"), ("乙", 7, None)])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_awkward_words_survive_being_written_as_a_lexicon(spark, tmp_path):
+    words = [("\ufeff甲", 1, None), ("乙 city", 2, None), ("丙 3", 0, "trade"), ("丁 ", 4, None), ("12", 5, "n")]
+    for written in ([("stale", 1, None)], words):
+        dictionary_files.overwrite_lexicon(frame(spark, "word string, freq long, tag string", written), str(tmp_path))
+    assert_same_rows(dictionary_files.read_lexicon(spark, str(tmp_path)), words)
+
+
 @pytest.mark.parametrize("text", ['{"suffix": ["公司"', '{"suffix": 5}', "", "{}", "公司"])
 def test_a_malformed_dictionary_is_an_error(spark, tmp_path, text):
     (tmp_path / "broken.json").write_text(text, encoding="utf-8")
@@ -59,17 +77,60 @@ def test_a_table_is_written_over_the_remains_of_a_stopped_run(spark, tmp_path):
     spark.range(9).write.parquet(f"{tmp_path}/my tables/numbers")
     assert rows(catalog.overwrite_table(spark.range(1), "remains.numbers")) == [(0,)]
     assert rows(catalog.overwrite_table(spark.range(5, 6), "remains.numbers")) == [(5,)]
-    assert rows(spark.read.parquet(f"{tmp_path}/my tables/numbers")) == [(5,)]
+    found = catalog.open_table(spark, "remains.numbers")
+    assert rows(spark.read.parquet(found.location)) == [(5,)] and found.summary is not None
+
+
+@pytest.mark.parametrize("new_type", ["bigint", "string"])
+def test_a_crash_during_an_overwrite_leaves_a_whole_table(spark, monkeypatch, new_type):
+    def crash(*_):
+        raise RuntimeError("power cut")
+
+    table, old = f"crashing_{new_type}", [(0,), (1,), (2,)]
+    catalog.overwrite_table(spark.range(3), table)
+    with pytest.raises(Exception, match="power cut"):
+        catalog.overwrite_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('power cut')) AS id"), table)
+    assert_same_rows(catalog.open_table(spark, table).rows, old)
+
+    from_itself = spark.table(table).where("id = 2").selectExpr(f"{new_type}(id) AS id")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(catalog, "_enter", crash)
+        catalog.overwrite_table(from_itself, table)
+    assert_same_rows(spark.table(table), old)
+    assert rows(catalog.open_table(spark, table).rows) == rows(spark.table(table)) == rows(from_itself)
+
+
+@pytest.mark.parametrize("n_rows", [0, 7])
+def test_a_table_is_counted_by_the_job_that_writes_it(spark, caplog, n_rows):
+    spark.sparkContext.setJobGroup(group := f"counting {n_rows}", "")
+    with caplog.at_level(logging.INFO, "namelink"):
+        catalog.overwrite_table(spark.range(9).where(f"id < {n_rows}"), "counted")
+    assert catalog.open_table(spark, "counted").n_rows() == n_rows and f"Wrote {n_rows} rows to counted" in caplog.text
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+def test_tables_of_other_programs_are_found_unless_half_written(spark, tmp_path):
+    spark.range(4).write.saveAsTable("plain_numbers", path=str(tmp_path / "numbers"))
+    assert catalog.open_table(spark, "plain_numbers").n_rows() == 4
+    (tmp_path / "numbers" / "_temporary").mkdir()
+    assert catalog.find_table(spark, "plain_numbers") is None
+
+
+def test_a_compacted_table_is_still_complete(spark):
+    catalog.overwrite_table(spark.range(0, 6, 1, 3), "compacted")
+    spark.range(0, 6, 1, 1).write.insertInto("compacted", overwrite=True)
+    found = catalog.open_table(spark, "compacted")
+    assert (found.n_rows(), len(found.rows.inputFiles()), found.summary) == (6, 1, None)
 
 
 def test_only_a_completely_written_table_is_found_again(spark, tmp_path):
     for database in ("written", "found"):
         catalog.create_database(spark, database, str(tmp_path))
     catalog.overwrite_table(spark.range(0, 2, 1, 2), "written.numbers", "orc")
-    assert_same_rows(catalog.open_table(spark, "found.numbers"), [(0,), (1,)])
+    assert_same_rows(catalog.open_table(spark, "found.numbers").rows, [(0,), (1,)])
     assert spark.table("found.numbers").count() == 2
 
-    next(tmp_path.glob("numbers/part-*")).unlink()
+    next(tmp_path.glob("numbers.versions/*/part-*")).unlink()
     spark.range(9).write.parquet(f"{tmp_path}/stopped")
     for table in ("found.numbers", "found.stopped", "found.absent"):
         with pytest.raises(FileNotFoundError, match="missing or incompletely written"):

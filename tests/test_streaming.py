@@ -53,6 +53,21 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, monkeypatch, res
     assert_same_rows(table.read(), PlainSql.of(odd_dir).rows(result))
 
 
+@pytest.mark.parametrize("result", ["stream_link_patents", "stream_daily_match_rate"])
+def test_one_start_links_three_batches_that_each_bring_new_names(spark, odd_dir, tmp_path, result):
+    odd, inbox = Workspace.of(spark, odd_dir), f"{tmp_path}/inbox"
+    open_table, start = {
+        "stream_link_patents": (patents.link_table, patents.start_linking),
+        "stream_daily_match_rate": (patents.match_rate_table, patents.start_match_rate),
+    }[result]
+    for share in range(3):
+        odd.table(PATENTS).where(f"pmod(hash(chr_assignee), 3) = {share}").write.parquet(inbox, mode="append")
+    table, settings = open_table(spark, f"{tmp_path}/table"), StreamSettings(f"{tmp_path}/progress", max_batch_bytes=1)
+    start(inbox, table, odd.registry.features, odd.featurizer, settings).awaitTermination()
+    assert len(list(tmp_path.glob("table/resolved_names/part-*"))) == 3
+    assert_same_rows(table.read(), PlainSql.of(odd_dir).rows(result))
+
+
 def test_a_second_checkpoint_adds_its_rows_and_links_no_name_again(spark, odd_dir, tmp_path, monkeypatch):
     odd, table = Workspace.of(spark, odd_dir), patents.link_table(spark, f"{tmp_path}/table")
     fixed, featurize, linked = (odd.registry.features, odd.featurizer), Featurizer.featurize, []

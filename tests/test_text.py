@@ -3,17 +3,17 @@
 import math
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.functions import segment
 from namelink.functions.lookup import longest_word_pattern, lookup_in
-from namelink.functions.segment import Segmenter, most_probable_cut
 from namelink.functions.text import character_grams, normalize_name, strip_white_space
 from namelink.operators.dictionaries import parse_lexicon
+from namelink.operators.segmentation import Segmenter, with_most_probable_cut
 from namelink.queries import names
-from tests.support import PlainSql, assert_same_rows, frame, rows
+from tests.support import PlainSql, assert_same_rows, frame, rows, segmenter_for
 
 TAGS = {"深圳": "city", "深圳市": "city", "科技": "trade", "技术": "trade", "厂": None, "3D打印": "n", "A.B": "n"}
 
@@ -22,15 +22,27 @@ def apply(spark, function, texts) -> dict:
     return dict(rows(frame(spark, "text string", texts).select("text", function(F.col("text")))))
 
 
-@pytest.fixture(params=["compiled", "hashed"])
-def either_form(request, monkeypatch) -> None:
-    if request.param == "hashed":
-        monkeypatch.setattr(segment, "MAX_COMPILED_WORDS", 0)
+def cut(spark, add_column, texts) -> dict:
+    return dict(rows(add_column(frame(spark, "text string", texts), F.col("text"), "cut")))
+
+
+def probable_cuts(spark, counts: dict[str, int], texts) -> dict:
+    lexicon = frame(spark, "word string, freq bigint", counts.items())
+    found = with_most_probable_cut(frame(spark, "text string", texts), F.col("text"), lexicon)
+    return {text: (words, log_prob) for text, words, log_prob in rows(found)}
+
+
+def best_log_prob(text: str, counts: dict[str, int]) -> float:
+    best, total = [0.0], sum(counts.values())
+    for end in range(1, len(text) + 1):
+        pieces = [piece for piece in (text[end - 1], *counts) if text.endswith(piece, 0, end)]
+        best.append(max(best[-len(piece)] + math.log(counts.get(piece, 1) / total) for piece in pieces))
+    return best[-1]
 
 
 @pytest.fixture
-def segmenter(spark, either_form) -> Segmenter:
-    return Segmenter(TAGS)
+def segmenter(spark, either_size) -> Segmenter:
+    return segmenter_for(spark, TAGS)
 
 
 def test_normal_forms(spark):
@@ -60,7 +72,7 @@ def test_case_does_not_follow_the_locale(spark, segmenter):
     locales.setDefault(locales("tr", "TR"))
     try:
         assert apply(spark, normalize_name, ["intel", "intel中国ß"]) == {"intel": "INTEL", "intel中国ß": "INTEL中国SS"}
-        assert apply(spark, segmenter.terms, ["IBM中国"]) == {"IBM中国": ["ibm", "中国"]}
+        assert cut(spark, segmenter.with_terms, ["IBM中国"]) == {"IBM中国": ["ibm", "中国"]}
     finally:
         locales.setDefault(usual)
 
@@ -91,23 +103,46 @@ def test_longest_match_keeps_unknown_runs_together(spark, segmenter):
         "": [],
         None: None,
     }
-    assert apply(spark, segmenter.words, expected) == expected
+    assert cut(spark, segmenter.with_words, expected) == expected
 
 
-def test_longest_match_agrees_with_trying_every_word(spark, either_form):
+def test_longest_match_agrees_with_trying_every_word(spark, either_size):
     chance, alphabet = random.Random(2), "星河科技𠮷éa1, ，"
     words = {"".join(chance.choices(alphabet[:-1], k=chance.randint(1, 4))) for _ in range(60)} - set("星河a")
-    texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 30))) for _ in range(500)]
+    lengths = [*(chance.randint(1, 30) for _ in range(500)), *range(31, 200), 5000]
+    texts = ["".join(chance.choices(alphabet, k=length)) for length in lengths]
     word = "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
     token = re.compile(f"{word}|[a1]+|(?:(?!{word})[星河科技])+|.")
-    assert apply(spark, Segmenter(dict.fromkeys(words)).words, texts) == {text: token.findall(text) for text in texts}
+    found = cut(spark, segmenter_for(spark, dict.fromkeys(words)).with_words, texts)
+    assert found == {text: token.findall(text) for text in texts}
+
+
+def test_rows_come_back_whole_with_their_repeats_and_other_columns(spark, segmenter):
+    values = [("深圳星河", {"a": 1}, None)] * 3 + [(None, None, 2), ("", {}, 3)]
+    texts = frame(spark, "word string, `row.start` map<string, int>, value int", values)
+    found = segmenter.with_words(texts.withMetadata("value", {"unit": "kg"}), F.col("word"), "text")
+    assert_same_rows(found, [(*row, words) for row, words in zip(values, [["深圳", "星河"]] * 3 + [None, []])])
+    assert found.schema["value"].metadata == {"unit": "kg"}
+
+
+def test_time_follows_the_length_of_a_text_even_if_words_span_every_position(spark):
+    segmenter, counts = segmenter_for(spark, dict.fromkeys(["星星", "星星星"])), {"星星": 1, "星星星": 3}
+
+    def seconds(n_words: int) -> float:
+        started, text = time.perf_counter(), "星星星" * n_words
+        assert cut(spark, segmenter.with_words, [text])[text] == ["星星星"] * n_words
+        assert probable_cuts(spark, counts, [text])[text][0] == ["星星星"] * n_words
+        return time.perf_counter() - started
+
+    # Quadratic work would take 256 times as long.
+    assert 16 * 2 * seconds(1500) > seconds(16 * 1500)
 
 
 def test_tags_and_terms(spark, segmenter):
-    assert apply(spark, segmenter.tag, ["深圳", "厂", "星河"]) == {"深圳": "city", "厂": "", "星河": ""}
-    assert apply(spark, segmenter.knows, ["厂", "星河"]) == {"厂": True, "星河": False}
-    assert apply(spark, lambda text: segmenter.tags(segmenter.words(text)), ["深圳星河"]) == {"深圳星河": ["city", ""]}
-    assert apply(spark, segmenter.terms, ["TCL星河厂A.B科技"]) == {"TCL星河厂A.B科技": ["tcl", "星河", "科技"]}
+    tagged = segmenter.with_tag(frame(spark, "term string", ["深圳", "厂", "星河"]), "term", "tag")
+    assert dict(rows(tagged)) == {"深圳": "city", "厂": "", "星河": ""}
+    assert cut(spark, segmenter.with_tokens, ["深圳星河厂"]) == {"深圳星河厂": [("深圳", "city"), ("星河", None), ("厂", "")]}
+    assert cut(spark, segmenter.with_terms, ["TCL星河厂A.B科技"]) == {"TCL星河厂A.B科技": ["tcl", "星河", "科技"]}
 
 
 def test_word_pattern_agrees_with_trying_every_word(spark):
@@ -119,9 +154,10 @@ def test_word_pattern_agrees_with_trying_every_word(spark):
     assert found == {text: max(words & {text[:1], text[:2], text[:3]}, default="") for text in texts}
 
 
-def test_very_long_lexicon_words(spark, either_form):
+def test_very_long_lexicon_words(spark, either_size):
     words = ["星" * 3000, "星" * 3000 + "河"]
-    assert apply(spark, Segmenter(dict.fromkeys(words)).words, ["".join(words)]) == {"".join(words): words}
+    segmenter = segmenter_for(spark, dict.fromkeys(words))
+    assert cut(spark, segmenter.with_words, ["".join(words)]) == {"".join(words): words}
 
 
 def test_lookup_finds_every_key_and_nothing_else(spark):
@@ -135,10 +171,20 @@ def test_a_caller_can_supply_the_tokenizer(spark, odd_dir):
 
 
 def test_most_probable_cut_settles_overlaps_by_frequency(spark):
-    cuts = apply(spark, most_probable_cut({"河科": 2, "科技": 98}), ["星河科技A", ""])
-    assert cuts["星河科技A"].words == ["星河", "科技", "A"]
-    assert cuts["星河科技A"].log_prob == pytest.approx(math.log(0.98 * 0.01**3))
-    assert tuple(cuts[""]) == ([], 0.0)
+    cuts = probable_cuts(spark, {"河科": 2, "科技": 98}, ["星河科技A", ""])
+    assert cuts == {"星河科技A": (["星河", "科技", "A"], pytest.approx(math.log(0.98 * 0.01**3))), "": ([], 0.0)}
+
+
+def test_most_probable_cut_agrees_with_trying_every_word(spark):
+    chance, alphabet = random.Random(3), "星河科技𠮷a"
+    counts = {"".join(chance.choices(alphabet, k=chance.randint(2, 5))): chance.randint(1, 9) for _ in range(80)}
+    counts |= {"星": 1, "a": 30}
+    texts = ["".join(chance.choices(alphabet, k=length)) for length in [*range(1, 200), 3000]]
+    for text, (words, log_prob) in probable_cuts(spark, counts, texts).items():
+        pieces = [piece for word in words for piece in ([word] if word in counts else word)]
+        own = sum(math.log(counts.get(piece, 1) / sum(counts.values())) for piece in pieces)
+        assert "".join(words) == text and all(word in counts or "星" not in word for word in words)
+        assert (log_prob, own) == pytest.approx((best_log_prob(text, counts),) * 2)
 
 
 def test_segment_by_frequency_is_as_good_as_any_cut(spark, odd_dir):
@@ -148,8 +194,5 @@ def test_segment_by_frequency_is_as_good_as_any_cut(spark, odd_dir):
     result = rows(names.segment_by_frequency(spark, odd_dir))
     assert len(result) == len(forms)
     for company_id, tokens, log_prob in result:
-        form, best = forms[company_id], [0.0]
-        for end in range(1, len(form) + 1):
-            pieces = [piece for piece in (form[end - 1], *counts) if form[:end].endswith(piece)]
-            best.append(max(best[-len(p)] + math.log(counts.get(p, 1) / sum(counts.values())) for p in pieces))
-        assert (tokens.replace(" ", ""), log_prob) == (form, pytest.approx(best[-1]))
+        form = forms[company_id]
+        assert (tokens.replace(" ", ""), log_prob) == (form, pytest.approx(best_log_prob(form, counts)))
