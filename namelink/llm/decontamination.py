@@ -6,59 +6,81 @@ searched for in one pass over a text, and Myers' bit-parallel algorithm measures
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from namelink.llm.batches import text_udf
+from namelink.llm.batches import batches_of, rows_of, text_udf
 from namelink.llm.documents import attach, document_key, store, with_fields
+from namelink.llm.shared_files import open_folder
+from namelink.sources import storage
 
 # About this much benchmark text is held by a task at a time. A larger benchmark is searched for block by block.
 BLOCK_CHARS = 2_000_000
 
-_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+# A task takes this much of the corpus through all blocks at a time, so that setting up a block is a small part of that.
+_PILE_BYTES, _ROW_BYTES = 32 << 20, 300
+
+_LEAK = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("n_chars", pa.int32())])
+_LEAKS = pa.list_(_LEAK)
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_item_chars: int = 20,
+    min_fuzzy_chars: int = 20,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Add `leaks`: the sorted (item_id, distance) of the `benchmark` items (item_id, text) that each text contains.
+    """Add `leaks`: the sorted (item_id, distance, n_chars) of the `benchmark` items (item_id, text) in each text.
+
+    Texts are compared in lower case and with each run of white space as one space. An item of `n_chars` characters is
+    found if some passage is within `error_rate` x `n_chars` insertions, deletions and substitutions of it; the distance
+    is the least of any passage. An item under `min_fuzzy_chars` must stand there exactly. A very short one will do so
+    by chance, so filter on `n_chars` if the benchmark has such items. Null and blank items match nothing, and repeated
+    benchmark rows count once. A null text or an empty benchmark gives an empty list.
 
-    Texts are compared in lower case and with each run of white space as one space. An item of m characters is found
-    if some passage is within `error_rate` x m insertions, deletions and substitutions of it; the distance is the
-    least of any passage. Null items, and those under `min_item_chars`, which would occur by chance, match nothing.
-    Repeated benchmark rows count once. A null text or an empty benchmark gives an empty list.
+    The texts are scanned once, and once more if the benchmark has more than one block, however many.
     """
     if not 0 <= error_rate <= 0.25:
         raise ValueError("The error rate must lie between 0 and 0.25")
+    matcher_for = functools.partial(Matcher, error_rate=error_rate, min_fuzzy_chars=min_fuzzy_chars)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    n_blocks = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // block_chars + 1
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), n_blocks))
 
-    def search(block: DataFrame) -> Column:
-        matcher = Matcher([tuple(row) for row in block.collect()], error_rate, min_item_chars)
-        return text_udf(docs.sparkSession, matcher.search_all, _LEAKS)("text")
-
-    first, *others = _blocks(benchmark, block_chars)
-    leaks = search(first)
-    if others:
-        found = [store(docs.select(document_key().alias("key"), F.inline(search(block))), "leaks") for block in others]
-        leak = F.struct("item_id", "distance")
-        gathered = functools.reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set(leak).alias("leaks"))
-        docs = attach(docs, gathered)
+    first = matcher_for([row[:2] for row in items.where("block = 0").collect()])
+    leaks = text_udf(docs.sparkSession, first.search_all, _LEAKS)("text")
+    if n_blocks > 1:
+        docs = attach(docs, _leaks_of_blocks(docs, items.where("block > 0"), matcher_for))
         leaks = F.sort_array(F.array_union(leaks, F.coalesce("leaks", F.array())))
     return with_fields(docs, F.struct(leaks.alias("leaks")), ["leaks"])
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
-    """The distinct items, dealt by a hash into as many blocks as their counted size needs."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    n_blocks = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // block_chars + 1
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block) for block in range(n_blocks)]
+def _leaks_of_blocks(docs: DataFrame, items: DataFrame, matcher_for: Callable[[list], "Matcher"]) -> DataFrame:
+    """(key, leaks) from one scan. The blocks lie in the shared folder, from which each task reads one after another."""
+    spark, texts = docs.sparkSession, docs.where("text != ''").select(document_key().alias("key"), "text")
+    location = storage.absolute(spark, storage.scratch_path(spark, "benchmark"))
+    items.repartition("block").write.parquet(location, partitionBy="block")
+    blocks = [name for name in storage.list_folder(spark, location) if name.startswith("block=")]
+    key = pa.field("key", to_arrow_type(texts.schema["key"].dataType))
+    pile_schema, schema = pa.schema([key, ("text", pa.large_string())]), pa.schema([key, ("leak", _LEAK)])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        system, folder = open_folder(location)
+        for pile in batches_of(rows_of(batches), pile_schema, lambda row: _ROW_BYTES + len(row[1]), _PILE_BYTES):
+            for block in blocks:
+                stored = pq.read_table(f"{folder}/{block}", columns=["item_id", "text"], filesystem=system)
+                matcher = matcher_for(list(rows_of(stored.to_batches())))
+                yield from ((key, leak) for key, text in rows_of([pile]) for leak in matcher.search(text))
+
+    found = texts.mapInArrow(lambda batches: batches_of(search(batches), schema), from_arrow_schema(schema))
+    return store(found, "leaks").groupBy("key").agg(F.collect_set("leak").alias("leaks"))
 
 
 def normalize(text: str) -> str:
@@ -98,12 +120,12 @@ class _Item:
 class Matcher:
     """Searches texts for one block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_item_chars: int):
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_fuzzy_chars: int):
         normal = [(item_id, normalize(text)) for item_id, text in items]
         self._items = [
-            _Item(item_id, text, int(len(text) * error_rate))
+            _Item(item_id, text, int(len(text) * error_rate) if len(text) >= min_fuzzy_chars else 0)
             for item_id, text in normal
-            if len(text) >= max(1, min_item_chars)
+            if text
         ]
         self._automaton = None
 
@@ -111,8 +133,8 @@ class Matcher:
         """The leaks of each text."""
         return pa.array([self.search(text or "") for text in texts.to_pylist()], _LEAKS)
 
-    def search(self, text: str) -> list[tuple[int | None, int]]:
-        """The (item_id, distance) of the items in one text."""
+    def search(self, text: str) -> list[tuple[int | None, int, int]]:
+        """The (item_id, distance, n_chars) of the items in one text."""
         if not self._items:
             return []
         text, starts = normalize(text), defaultdict(set)
@@ -125,7 +147,7 @@ class Matcher:
             windows = filter(item.may_be_in, item.windows(text, places))
             distance = min((infix_distance(item.text, window) for window in windows), default=item.budget + 1)
             if distance <= item.budget:
-                leaks.add((item.item_id, distance))
+                leaks.add((item.item_id, distance, len(item.text)))
         return sorted(leaks, key=lambda leak: (leak[0] is not None, leak))
 
     def _pieces(self):

@@ -15,10 +15,9 @@ import itertools
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +26,7 @@ from namelink.llm import warc_records
 from namelink.llm.batches import batches_of, limit_batches, rows_of
 from namelink.llm.documents import store, whole_text
 from namelink.llm.expressions import constant, count_up_to
+from namelink.llm.shared_files import open_folder
 from namelink.llm.warc_records import Capture
 from namelink.operators.sizing import collect_bounded, spread_widely
 from namelink.operators.skew import lookup_join
@@ -234,7 +234,7 @@ class _OpenFile:
     """A file of the archive while it is written. Its final name holds its digest, so no two contents share a name."""
 
     def __init__(self, location: str, stem: str, header: bytes):
-        self._system, self._folder = _file_system(location)
+        self._system, self._folder = open_folder(location)
         self._stem, self._draft = stem, f"{self._folder}/.{stem}-{uuid.uuid4().hex}.open"
         self._stream = self._system.open_output_stream(self._draft, compression=None, buffer_size=_BATCH_BYTES)
         self._stream.write(header)
@@ -280,16 +280,10 @@ def _roll_files(rows: Iterable[tuple], location: str, shard: int, file_bytes: in
 
 
 def _read_file(location: str, name: str, n_listed: int) -> Iterator[tuple]:
-    system, folder = _file_system(location)
+    system, folder = open_folder(location)
     n_found = 0
     with system.open_input_stream(f"{folder}/{name}", compression=None) as raw, gzip.open(raw) as stream:
         for n_found, record in enumerate(warc_records.read_records(stream), 1):
             yield name, *record
     if n_found != n_listed:
         raise ValueError(f"{name} holds {n_found} records, but the manifest lists {n_listed}")
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """PyArrow's view of a qualified Hadoop path."""
-    scheme, _, path = location.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")

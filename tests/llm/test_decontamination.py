@@ -45,26 +45,48 @@ def test_pieces_lose_no_match_and_invent_none():
     for seed in range(250):
         passage = corrupted(chance.choice(items)[1], chance.randint(0, 14), chance)
         text = prose(chance.randint(0, 3), seed) + passage + prose(chance.randint(0, 3), -seed)
-        distances = [(number, table_distance(item, normalize(text)), len(item) // 10) for number, item in items]
-        expected = [(number, distance) for number, distance, budget in distances if distance <= budget]
+        distances = [(number, table_distance(item, normalize(text)), len(item)) for number, item in items]
+        expected = [(number, distance, size) for number, distance, size in distances if distance <= size // 10]
         assert matcher.search(text) == expected
         outcomes.add(len(expected))
     assert outcomes >= {0, 1}
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 200])
+@pytest.mark.parametrize("block_chars", [10**6, 40])
 def test_odd_documents_and_items(spark, block_chars):
     leak = f"{ITEMS[1][1].upper().replace(' ', ' \n')} and {ITEMS[4][1][:20]}#{ITEMS[4][1][20:]}"
-    items = [*ITEMS, ITEMS[1], (None, ITEMS[4][1]), (8, None), (9, ""), (10, "ka")]
+    items = [*ITEMS, ITEMS[1], (None, ITEMS[4][1]), (8, None), (9, " "), (10, "ka")]
     rows = odd_rows(leak)
     docs = documents(spark, rows, "leaks item_id")
     found = find_leaks(docs, benchmark(spark, items), block_chars=block_chars).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert row.leaks == ([(None, 1), (1, 0), (4, 1)] if leak in (row.text or "") else [])
+        expected = [(None, 1), (1, 0), (4, 1)] * (leak in (row.text or "")) + [(10, 0)] * ("ka" in (row.text or ""))
+        assert [found[:2] for found in row.leaks] == expected
         assert row.key == row.item_id == {"extra": 1}
 
 
+def test_short_items_are_found_only_verbatim(spark):
+    items = [(1, "What is 17 * 23?"), (2, "一个正方形的边长是五厘米，面积是多少？")]
+    texts = ["So, what is 17 * 23? Think.", "What is 17 * 24?", f"问：{items[1][1]}答："]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items)).collect()
+    assert [row.leaks for row in found] == [[(1, 0, 16)], [], [(2, 0, 19)]]
+
+
+def test_a_benchmark_of_many_blocks_takes_two_scans(spark):
+    n_read, items = spark.sparkContext.accumulator(0), [(number, prose(12, number)) for number in range(60)]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, "doc_id long, text string", items)
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), block_chars=200).collect()
+    assert {row.doc_id: row.leaks for row in found} == {number: [(number, 0, len(text))] for number, text in items}
+    assert n_read.value == 2 * len(items)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert find_leaks(documents(spark, ITEMS[:1]), benchmark(spark, [])).first().leaks == []
