@@ -1,15 +1,20 @@
 """A keyed permutation of mixed-radix numbers, as a column expression."""
 
 import hashlib
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from namelink.functions.lookup import let
+from namelink.llm.expressions import constant
 
 ROUNDS = 10
 
+# Runs of code points within which characters are exchanged: digits, then Latin, Greek, Cyrillic and Han letters.
+DIGITS = ("0-9",)
+ALPHABETS = ("a-z", "A-Z", "À-Ö", "Ø-Þ", "ß-ö", "ø-ÿ", "Ā-ɏ", "Α-Ρ", "Σ-Ω", "ά-ώ", "Ѐ-Я", "а-џ", "Ḁ-ỿ")
+HAN = "一-鿿"
+
 
 class Feistel:
     """An alternating Feistel network whose round function is keyed SHA-256.
@@ -35,23 +40,27 @@ class Feistel:
         return let(radices, run)
 
     def permute_characters(self, text: Column, tweak: str, letters: bool = False) -> Column:
-        """Permute the ASCII digits of a text, and its letters if asked. Case and all else stay where they are.
+        """Permute the ASCII digits of a text, and its letters if asked. Each stays in its run, and all else stays put.
 
         The result depends only on those digits and letters, so other spellings of a value get the same pseudonym.
         """
-        alphabets = [string.digits] + [string.ascii_lowercase, string.ascii_uppercase] * letters
-        symbol = f"[{''.join(alphabets)}]"
+        runs = (*DIGITS, *ALPHABETS, HAN) if letters else DIGITS
+        symbol = f"[{''.join(runs)}]"
+        bounds = constant([[ord(first), ord(last) + 1] for first, _, last in runs], "array<array<int>>")
+
+        def run_of(code: Column) -> Column:
+            return F.filter(bounds, lambda run: (run[0] <= code) & (code < run[1]))[0]
 
-        def alphabet_of(character: Column) -> Column:
-            return F.filter(F.lit(alphabets), lambda alphabet: alphabet.contains(character))[0]
+        def character(old: Column, digit: Column) -> Column:
+            return F.decode(F.unhex(F.lpad(F.hex(run_of(old)[0] + digit), 4, "0")), "UTF-16BE")
 
-        def rewrite(symbols: Column) -> Column:
-            digits = F.transform(symbols, lambda character: F.position(character, alphabet_of(character)) - 1)
-            radices = F.transform(symbols, lambda character: F.length(alphabet_of(character)))
-            permuted = self.permute(digits, radices, tweak)
-            return F.zip_with(symbols, permuted, lambda old, digit: F.substr(alphabet_of(old), digit + 1, F.lit(1)))
+        def rewrite(codes: Column) -> Column:
+            digits = F.transform(codes, lambda code: code - run_of(code)[0])
+            radices = F.transform(F.transform(codes, run_of), lambda run: run[1] - run[0])
+            return F.zip_with(codes, self.permute(digits, radices, tweak), character)
 
-        return interleave(F.split(text, symbol), let(F.regexp_extract_all(text, F.lit(symbol), 0), rewrite))
+        codes = F.transform(F.regexp_extract_all(text, F.lit(symbol), 0), lambda found: F.ascii(found))
+        return _interleave(F.split(text, symbol), let(codes, rewrite))
 
     def _round(self, digits: Column, radices: Column, number: Column, tweak: str) -> Column:
         def changes(at: Column) -> Column:
@@ -69,6 +78,6 @@ class Feistel:
         return let(F.sha2(F.concat_ws(",", F.lit(self._key), F.lit(tweak), numbers), 256), shift)
 
 
-def interleave(gaps: Column, fillings: Column) -> Column:
+def _interleave(gaps: Column, fillings: Column) -> Column:
     """Join the parts of a split text, with one of the `fillings` at each cut."""
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")

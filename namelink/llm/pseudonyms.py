@@ -5,6 +5,7 @@ the same validation as the original, so the text remains realistic.
 """
 
 import datetime
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,29 +13,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.lookup import let
-from namelink.llm.documents import with_fields
-from namelink.llm.expressions import total
-from namelink.llm.feistel import Feistel, interleave
-
-# Dates are permuted among the 17 x 4297 days of the years 1900 to 2099.
-_FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)
+from namelink.functions.segment import fold_states
+from namelink.llm.documents import unused_name, with_fields
+from namelink.llm.expressions import constant, total
+from namelink.llm.feistel import ALPHABETS, HAN, Feistel
+
+# Dates are permuted among the 20 x 10 years from 1900, and a 29th of February among the 7 x 7 leap years from 1904.
+_FIRST_YEAR, _LAST_YEAR, _LEAP_DAY = 1900, 2099, 229
+
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # United States social security numbers have areas from 1 to 899, but for this one.
 _UNUSED_AREA = 666
 
 # A further digit of an international phone number. After a space, it must not be the start of another value.
-_PHONE_DIGIT = r"(?:(?:-| (?!\d{1,3}[./]\d{1,3}[./]\d|\d{4}-\d\d-\d\d|\d{3}-\d{2,3}-\d{4}))?\d)"
+_PHONE_DIGIT = r"(?:(?:-| (?!\d{1,4}[./]\d{1,3}[./]\d|\d{4}-\d\d?-\d|\d{1,3}-\d{1,3}-\d{4}))?\d)"
+
+# A value is no part of a longer word or number, but a date may be followed by its time.
+_BEFORE, _AFTER = "(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
+
+# No value reaches, or looks, further than this beyond another that starts at the same place and is listed before it.
+_LOOKAHEAD_CHARS = 64
 
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data: what it looks like, how a candidate is validated, and how it is replaced.
+    """One kind of personal data: the ways it is written, how a candidate is validated, and how it is replaced.
 
     Every value must contain a character of the class `sign`. Texts without any are not searched further.
     """
 
     name: str
-    pattern: str
+    patterns: Sequence[str]
     is_valid: Callable[[Column], Column]
     replace: Callable[[Column, Feistel], Column]
     sign: str = "0-9"
@@ -52,9 +82,9 @@ def _luhn_sum(value: Column) -> Column:
 
 
 def _replace_card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the card network, stays. The check digit is computed anew."""
-    middle = F.substr(value, F.lit(2), F.length(value) - 2)
-    body = F.concat(F.substring(value, 1, 1), cipher.permute_characters(middle, "card"))
+    """The first digit or two, which name the card network, stay. The check digit is computed anew."""
+    network, middle = (F.regexp_extract(value, r"([12]?\d)(.*).", group) for group in (1, 2))
+    body = F.concat(network, cipher.permute_characters(middle, "card"))
     return let(body, lambda new: F.concat(new, F.pmod(-_luhn_sum(F.concat(new, F.lit("0"))), 10).cast("string")))
 
 
@@ -116,26 +146,60 @@ def _replace_ipv4(value: Column, cipher: Feistel) -> Column:
     return F.array_join(F.zip_with(permuted, floors, lambda digit, floor: (digit + floor).cast("string")), ".")
 
 
-def _day_number(value: Column) -> Column:
-    """Days since the first day of yyyy-mm-dd, dd.mm.yyyy or mm/dd/yyyy; null if the calendar has no such date."""
-    iso = F.regexp_replace(F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1"), "(..)/(..)/(....)", "$3-$1-$2")
-    return F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY.isoformat()).cast("date"))
+def _date_places(value: Column) -> Column:
+    """Which of a date's three numbers are its year, month and day. With slashes, the month leads if it can."""
+    return (
+        F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2]))
+        .when(value.rlike(r"^(?:0?\d|1[012])/"), F.lit([2, 0, 1]))
+        .otherwise(F.lit([2, 1, 0]))
+    )
+
+
+def _year_month_day(value: Column) -> Column:
+    return F.transform(_date_places(value), lambda place: F.get(F.split(value, r"\D"), place).cast("int"))
 
 
 def _is_date(value: Column) -> Column:
-    return _day_number(value).between(0, _DAY_RADICES[0] * _DAY_RADICES[1] - 1)
+    date = F.array_join(_year_month_day(value).cast("array<string>"), "-").try_cast("date")
+    return F.year(date).between(_FIRST_YEAR, _LAST_YEAR)
+
+
+def _alike_days() -> list[list[int]]:
+    """The days of a year as month x 100 + day, grouped by how wide both are and whether the day could be a month."""
+    groups = defaultdict(list)
+    for day in (datetime.date(_FIRST_YEAR, 1, 1) + datetime.timedelta(number) for number in range(365)):
+        groups[day.month > 9, day.day > 9, day.day > 12].append(day.month * 100 + day.day)
+    return [*groups.values(), [_LEAP_DAY]]
 
 
 def _replace_date(value: Column, cipher: Feistel) -> Column:
-    width = _DAY_RADICES[1]
-    digits = let(_day_number(value), lambda day: F.array((day / width).cast("int"), day % width))
+    """A date becomes one of its `_alike_days`, so that the pseudonym fits every layout that the date fits."""
+
+    def permuted(date: Column) -> Column:
+        day = date[1] * 100 + date[2]
+        alike = F.filter(constant(_alike_days(), "array<array<int>>"), lambda days: F.array_contains(days, day))[0]
+        first, step, rows, width = (
+            F.when(day == _LEAP_DAY, leap).otherwise(usual)
+            for leap, usual in ((_FIRST_YEAR + 4, _FIRST_YEAR), (4, 1), (7, 20), (7, 10))
+        )
+        year = ((date[0] - first) / step).cast("int")
+        digits = F.array(year / width, F.array_position(alike, day) - 1, year % width).cast("array<int>")
+
+        def as_date(new: Column) -> Column:
+            new_year, new_day = first + (new[0] * width + new[2]) * step, F.get(alike, new[1])
+            return F.array(new_year, (new_day / 100).cast("int"), new_day % 100).cast("array<string>")
+
+        return let(cipher.permute(digits, F.array(rows, F.size(alike), width), "date"), as_date)
 
     def written(new: Column) -> Column:
-        iso = F.date_add(F.lit(_FIRST_DAY.isoformat()).cast("date"), new[0] * width + new[1]).cast("string")
-        layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
-        return F.regexp_replace(iso, F.lit("(....)-(..)-(..)"), layout)
+        def number(old: Column, place: Column) -> Column:
+            field = F.array_position(_date_places(value), place).cast("int")
+            return F.lpad(F.element_at(new, field), F.length(old), "0")
+
+        numbers = F.array_join(F.transform(F.split(value, r"\D"), number), "-")
+        return F.replace(numbers, F.lit("-"), F.regexp_extract(value, r"\D", 0))
 
-    return let(cipher.permute(digits, F.lit(list(_DAY_RADICES)), "date"), written)
+    return let(let(_year_month_day(value), permuted), written)
 
 
 def _replace_email(value: Column, cipher: Feistel) -> Column:
@@ -148,67 +212,107 @@ def _replace_email(value: Column, cipher: Feistel) -> Column:
     )
 
 
+_MAILBOX = rf"(?:[{''.join(ALPHABETS)}\p{{M}}\d_.%+-]{{1,64}}+|[{HAN}]{{1,4}}+)"
+_REGISTERED_IBAN = "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items()
+)
+_DATE = "|".join(rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}\d{{4}}" for mark in ("-", "/", r"\."))
+
 KINDS = (
     Kind(
         "email",
-        r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}+",
+        [_MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}+"],
         lambda _: F.lit(True),
         _replace_email,
         sign="@",
     ),
     Kind(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)",
+        [
+            rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN})",
+            rf"[A-Z]{{2}}(?=\d)(?<!{'|'.join(' '.join(_IBAN_LENGTHS.values()).split())})\d\d"
+            r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)",
+        ],
         _is_iban,
         _replace_iban,
     ),
     Kind(
         "card",
-        r"[1-9](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})",
+        # What begins like a year is a year or a time, not a card.
+        [r"(?=[1-9])(?!19|20)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"],
         lambda value: _luhn_sum(value) % 10 == 0,
         _replace_card,
     ),
     Kind(
         "phone",
-        r"(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
-        rf"|\+\d{_PHONE_DIGIT}{{7,14}}|\+\d{{1,3}} \(\d{{1,4}}\){_PHONE_DIGIT}{{4,10}}",
+        [
+            r"(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+            rf"|\+\d{_PHONE_DIGIT}{{7,14}}|\+\d{{1,3}} \(\d{{1,4}}\){_PHONE_DIGIT}{{4,10}}",
+        ],
         lambda value: F.size(_digits(value)).between(8, 15),
         _replace_phone,
     ),
-    Kind("ssn", r"\d{3}-\d{2}-\d{4}", _is_ssn, _replace_ssn),
-    Kind("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _is_ipv4, _replace_ipv4),
-    Kind("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _is_date, _replace_date),
+    Kind("ssn", [r"\d{3}-\d{2}-\d{4}"], _is_ssn, _replace_ssn),
+    Kind("ipv4", [r"(?=\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"], _is_ipv4, _replace_ipv4),
+    Kind("date", [rf"(?=\d)(?:{_DATE})"], _is_date, _replace_date),
 )
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS, restore: bool = False) -> DataFrame:
     """Replace the personal data in `text`, and add `pii_kinds`: the kind of each replaced value, in text order.
 
-    Candidates that fail validation, such as a card number with a wrong check digit or the 30th of February, stay.
-    A text keeps its length, and a null text stays null with no kinds. With `restore`, pseudonyms made with the same
-    secret are turned back into the original values.
+    Every place at which a candidate starts is tried, even inside another candidate. From left to right, the longest
+    valid one is replaced. What fails validation, such as a card number with a wrong check digit or the 30th of
+    February, stays. A text keeps its length, and a null text stays null with no kinds.
+
+    With `restore`, pseudonyms made with the same secret are turned back into the original values. They are found in
+    the same way, so one that happens to form a valid value with a number right before it is not restored correctly.
     """
-    cipher = Feistel(secret, inverse=restore)
-    # A value is no part of a longer word or number, but a date may be followed by its time.
-    pattern = rf"(?<![A-Za-z0-9])(?:{'|'.join(kind.pattern for kind in kinds)})(?:(?![A-Za-z0-9])|(?=T\d\d:))"
-
-    def examine(value: Column) -> Column:
-        def outcome(kind: str | None, text: Column) -> Column:
-            return F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
-
-        attempts = [
-            F.when(
-                value.rlike(f"^(?:{kind.pattern})$"),
-                F.when(kind.is_valid(value), outcome(kind.name, kind.replace(value, cipher))),
-            )
-            for kind in kinds
-        ]
-        return F.coalesce(*attempts, outcome(None, value))
-
-    def rewrite(found: Column) -> Column:
-        text = F.when(F.size(found) > 0, interleave(F.split("text", pattern), found["text"])).otherwise(F.col("text"))
-        return F.struct(text.alias("text"), F.array_compact(found["kind"]).alias("pii_kinds"))
+    cipher, work = Feistel(secret, inverse=restore), unused_name(docs)
+    found = docs.withColumn(work, F.explode(F.array(_candidates(kinds))))
+    # For each piece, how many of its characters belong to a value that began before it.
+    left_over = "greatest(if(state > 0, state, length(item.value)) - length(item.piece), 0)"
+
+    def rewritten(candidate: Column, covered: Column) -> Column:
+        kind, value = F.when(covered == 0, candidate["kind"]), candidate["value"]
+        pseudonym = F.coalesce(*(F.when(kind == each.name, each.replace(value, cipher)) for each in kinds))
+        rest = F.substr(candidate["piece"], F.when(covered > 0, covered).otherwise(F.length(value)) + 1)
+        return F.struct(kind.alias("kind"), F.concat_ws("", pseudonym, rest).alias("text"))
+
+    def joined(pieces: Column) -> Column:
+        kinds_found, rebuilt = F.array_compact(pieces["kind"]), F.substr(F.array_join(pieces["text"], ""), F.lit(2))
+        text = F.when(F.size(kinds_found) > 0, rebuilt).otherwise(F.col("text"))
+        return F.struct(text.alias("text"), kinds_found.alias("pii_kinds"))
+
+    result = let(F.zip_with(work, F.expr(fold_states(work, "0", left_over)), rewritten), joined)
+    return with_fields(found, result, ["text", "pii_kinds"]).drop(work)
+
+
+def _candidates(kinds: Sequence[Kind]) -> Column:
+    """The text after one space, cut wherever a candidate starts, as (piece, kind, value); empty if none does.
+
+    The value is the longest valid one that begins with the piece, and may reach beyond it; '' if there is none.
+    """
+    any_pattern = "|".join(pattern for kind in kinds for pattern in kind.patterns)
+    start = rf"{_BEFORE}(?=((?:{any_pattern}){_AFTER}(?s:.{{0,{_LOOKAHEAD_CHARS}}})))"
+    padded = F.concat(F.lit(" "), "text")
+
+    def valid_values(kind: Kind, window: Column) -> Column:
+        values = F.array(*(F.regexp_extract(window, f"^(?:{pattern}){_AFTER}", 0) for pattern in kind.patterns))
+        valid = F.filter(F.array_remove(values, ""), kind.is_valid)
+        return F.transform(valid, lambda value: F.struct(value.alias("value"), F.lit(kind.name).alias("kind")))
+
+    def examined(piece: Column, window: Column) -> Column:
+        def described(best: Column) -> Column:
+            value = F.coalesce(best["value"], F.lit(""))
+            return F.struct(piece.alias("piece"), best["kind"].alias("kind"), value.alias("value"))
+
+        # All values are beginnings of the window, so the greatest is the longest.
+        return let(F.array_max(F.concat(*(valid_values(kind, window) for kind in kinds))), described)
+
+    def cut(windows: Column) -> Column:
+        pieces = F.zip_with(F.split(padded, start), F.concat(F.array(F.lit("")), windows), examined)
+        return F.when(F.size(windows) > 0, pieces).otherwise(F.array())
 
     has_sign = F.col("text").rlike(f"[{''.join(sorted({kind.sign for kind in kinds}))}]")
-    candidates = F.when(has_sign, F.regexp_extract_all("text", F.lit(pattern), 0)).otherwise(F.array())
-    return with_fields(docs, let(F.transform(candidates, examine), rewrite), ["text", "pii_kinds"])
+    return let(F.when(has_sign, F.regexp_extract_all(padded, F.lit(start), 1)), cut)

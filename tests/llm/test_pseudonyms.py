@@ -1,11 +1,14 @@
 """Pseudonyms keep formats and links, and can be undone. All personal data here is made up or a published example."""
 
 import datetime
+import hashlib
 import ipaddress
 import itertools
+import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from namelink.llm.feistel import Feistel
@@ -19,6 +22,9 @@ VALUES = {
     "3782-822463-10005": "card",
     "DE89370400440532013000": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "(202) 555 0143": "phone",
@@ -30,10 +36,16 @@ VALUES = {
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "25/12/1990": "date",
+    "1990/12/25": "date",
+    "5.3.1990": "date",
+    "1990-03-05": "date",
     "1900-01-01": "date",
     "2099-12-31": "date",
     "Jo.Doe+7@mail.example.com": "email",
     "jo.doe+7@MAIL.example.com": "email",
+    "josé.núñez@example.com": "email",
+    "иван@example.com": "email",
 }
 HARMLESS = (
     "4111111111111112, DE89370400440532013001, 666-05-1120, 300.0.2.44, 1.2.3.4.5, 01.2.3.4, 2023-02-29, 1899-12-31, "
@@ -62,7 +74,9 @@ def digits(value: str) -> str:
 
 
 def shape(value: str) -> str:
-    return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", value)))
+    for run in ("0-9", "a-z", "A-Z", "ß-ÿ", "а-џ"):
+        value = re.sub(f"[{run}]", run[0], value)
+    return value
 
 
 def test_the_network_is_a_permutation_that_depends_on_secret_and_tweak(spark):
@@ -79,6 +93,64 @@ def test_values_change_but_keep_their_format(scrubbed, pseudonyms):
     assert [row.pii_kinds for row in scrubbed[: len(VALUES)]] == [[kind, kind] for kind in VALUES.values()]
 
 
+def plain_kind(value: str) -> str | None:
+    if re.fullmatch(r"[3-6]\d{3}( ?\d{4}){3}", value) and value.count(" ") in (0, 3):
+        doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits(value))))
+        return None if sum(sum(divmod(number, 10)) for number in doubled) % 10 else "card"
+    if re.fullmatch(r"BE\d\d( ?\w){12}|ES\d\d( ?\w){20}", value) and value.isupper():
+        number = int("".join(str(int(symbol, 36)) for symbol in (value[4:] + value[:4]).replace(" ", "")))
+        return "iban" if number % 97 == 1 else None
+    return "date" if re.fullmatch(r"\d\d?\.\d\d?\.\d{4}", value) else None
+
+
+def plain_feistel(values: list[int], radices: list[int], secret: str, tweak: str) -> list[int]:
+    key, values = hashlib.sha256(secret.encode()).hexdigest(), list(values)
+    for number in range(10):
+        changing = [at for at in range(len(values)) if (2 * at < len(values)) == (number % 2 == 0)]
+        steady = [value for at, value in enumerate(values) if at not in changing]
+        message = ",".join(map(str, [key, tweak, number, len(values), *radices, *steady]))
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for at in changing:
+            step = int.from_bytes(xxhash.xxh64_digest(at.to_bytes(4, "little"), seed), signed=True)
+            values[at] = (values[at] + step) % radices[at]
+    return values
+
+
+def test_the_network_equals_a_plain_one(spark):
+    radices = [10, 26, 3, 9999, 10]
+    domain = [[random.Random(seed).randrange(radix) for radix in radices] for seed in range(50)]
+    image = Feistel("one").permute(F.col("digits"), F.lit(radices), "card")
+    found = rows(frame(spark, "digits array<int>", domain).select(image))
+    assert found == [(plain_feistel(values, radices, "one", "card"),) for values in domain]
+
+
+def test_values_among_other_numbers_are_found_as_by_trying_every_stretch(spark, pseudonyms):
+    chance = random.Random(0)
+    values = ["4111 1111 1111 1111", "4111111111111111", "BE68 5390 0754 7034", "5.3.1990"]
+    fillers = ["2024", "100", "0001", "EUR", "BANK", "order", "BE00", "4000", "5005"]
+    texts = [" ".join(map(chance.choice, [fillers, values, fillers, ["and"]] * 12)) for _ in range(40)]
+    for text, row in zip(texts, pseudonymize(documents(spark, enumerate(texts)), "a test secret").collect()):
+        words, new_words, kinds, at = text.split(), row.text.split(), [], 0
+        while at < len(words):
+            size = max((n for n in range(1, 8) if plain_kind(" ".join(words[at : at + n]))), default=0)
+            old, new = (" ".join(part[at : at + (size or 1)]) for part in (words, new_words))
+            assert (new != old and new == pseudonyms.get(old, new)) if size else new == old
+            kinds += [plain_kind(old)] * bool(size)
+            at += size or 1
+        assert row.pii_kinds == kinds
+
+
+def test_a_value_inside_an_invalid_candidate_is_replaced_and_restored(spark, pseudonyms):
+    layouts = {"order 2024 |": "4111 1111 1111 1111", "IBAN | 100 EUR": "BE68 5390 0754 7034"}
+    layouts |= {"IBAN | BANK": "ES91 2100 0418 4502 0005 1332", "请联系|。": "josé.núñez@example.com"}
+    texts = [layout.replace("|", value) for layout, value in layouts.items()]
+    hidden = [row.text for row in pseudonymize(documents(spark, enumerate(texts)), "a test secret").collect()]
+    assert hidden == [layout.replace("|", pseudonyms[value]) for layout, value in layouts.items()]
+    assert not re.search("jos|núñ", hidden[-1])
+    restored = pseudonymize(documents(spark, enumerate(hidden)), "a test secret", restore=True)
+    assert [row.text for row in restored.collect()] == texts
+
+
 def test_pseudonyms_are_valid(pseudonyms):
     for old, new in pseudonyms.items():
         if VALUES[old] == "card":
@@ -93,6 +165,8 @@ def test_pseudonyms_are_valid(pseudonyms):
 def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     day = datetime.date.fromisoformat(pseudonyms["2024-02-29"])
     assert (pseudonyms["29.02.2024"], pseudonyms["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert pseudonyms["25/12/1990"].split("/") == pseudonyms["1990/12/25"].split("/")[::-1]
+    assert [part.zfill(2) for part in pseudonyms["5.3.1990"].split(".")] == pseudonyms["1990-03-05"].split("-")[::-1]
     assert digits(pseudonyms["4111 1111 1111 1111"]) == pseudonyms["4111111111111111"]
     assert digits(pseudonyms["+1 (202) 555-0143"]) == "1" + digits(pseudonyms["202-555-0143"])
     assert pseudonyms["Jo.Doe+7@mail.example.com"].lower() == pseudonyms["jo.doe+7@MAIL.example.com"].lower()
