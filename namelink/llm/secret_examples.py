@@ -9,7 +9,7 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from namelink.llm.secret_features import CONTEXT_CHARS, DICTIONARY
+from namelink.llm.secret_features import CONTEXT_CHARS, common_words
 
 # Names under which credentials are kept, and names of other values that look just as random.
 _SECRET_NAMES = """
@@ -36,21 +36,34 @@ _TOKEN_FORMATS = [
 ]
 
 _ASSIGNMENTS = ["{}=|", '{} = "|"', "{} = '|'", "{}: |", '"{}": "|",', "export {}=|", "{} = |;", "?{}=|"]
+
+# Shapes of ordinary program text, and of the places where it stands. The letters are names, and `n` is a number.
+_EXPRESSIONS = r"""
+    {a} {a} {a} {a} {a}) {a}: {a}): {a}() {a}({b}) {a}({b} {a}.{b} {a}.{b}() {a}.{b}({c}) {a}[{n}] {a}[{b}:{n}] {a}{n}
+    {a}{n}({b}) {a}{n}{b} {a}_{n}{c} self.{a} self._{a}({n}) ({a}+{n})*{b} {a}-{n} {a}/{n} {a}({n} [{a}] <{a}> %({a})s
+    {{{a}}} %s/{a}%d 0x{n}FFFF {n}.{n}e-{n} /{a}/{b}{n} {a}/{n}/{b}-{c} (?P<{a}>\w+)\s* --{a}-{b} {a}\n
+""".split()
+_STATEMENTS = ["{} = |", "{}=|,", "{}: |", "{} == |", "({}=|", "{} |", "{}.|(", "{}(|)", '"|",', "{} = '|'", "|"]
+
 _SECRET_PATHS = [".env", "config/production.yml", "deploy/secrets.json", "home/.credentials", "settings.py"]
 _HARMLESS_PATHS = ["docs/README.md", "tests/fixtures/sample.json", "package-lock.json", ".env.example", "CHANGELOG"]
 _NEUTRAL_PATHS = ["", "", "", "src/main.py", "web", "forum/thread", "notes.txt"]
 
 
-def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """`count` findings (value, before, after, path, is_secret), of which about half are secrets."""
+def starter_findings(spark: SparkSession, count: int = 9000, seed: int = 0) -> DataFrame:
+    """`count` findings (value, before, after, path, is_secret), of which a third are secrets."""
     maker = _Maker(seed)
-    rows = [maker.finding(is_secret=number % 2 == 0) for number in range(count)]
+    rows = [maker.finding(is_secret=number % 3 == 0) for number in range(count)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 class _Maker(random.Random):
     """Makes up findings. A layout has a bar in the place of the value."""
 
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self._words = common_words()
+
     def finding(self, is_secret: bool) -> dict:
         layout, value = self.secret() if is_secret else self.look_alike()
         before, after = f"{self.prose()}{self.choice(' \n')}{layout}{self.choice(' \n')}{self.prose()}".split("|")
@@ -94,6 +107,8 @@ class _Maker(random.Random):
                 (loose, self.choice([self.word() + self.word(), self.word().title() + self.word(), self.password()])),
                 (self.choice([named, loose]), self.identifier()),
                 (named, self.placeholder()),
+                (named, self.expression()),
+                *((self.choice(_STATEMENTS).format(self.name()), self.expression()) for _ in range(4)),
             ]
         )
 
@@ -108,7 +123,8 @@ class _Maker(random.Random):
         return "".join(self.choice("bcdfghklmnprstvz") + self.choice("aeiou") for _ in range(self.randint(2, 4)))
 
     def prose(self) -> str:
-        return " ".join(self.choice([self.word(), self.choice(["the", "of", "and", "in", "is"])]) for _ in range(4))
+        fillers = ["the", "of", "and", "in", "is"]
+        return " ".join(self.choice([self.word(), self.name(), self.choice(fillers)]) for _ in range(4))
 
     def hexadecimal(self) -> str:
         value = self.text("0123456789abcdef", self.choice([self.randint(12, 64), 16, 32, 40, 64]))
@@ -129,10 +145,26 @@ class _Maker(random.Random):
         return self.choice(["", "-", ".", ":"]).join(groups)
 
     def identifier(self) -> str:
-        words = self.sample(DICTIONARY, self.randint(2, 4))
+        words = self.sample(self._words, self.randint(2, 4))
         camel = words[0] + "".join(word.title() for word in words[1:])
         return self.choice([camel, *(glue.join(words) for glue in "_./-")]) + self.choice(["", "", "2", "_v1", "()"])
 
+    def name(self) -> str:
+        """A name as programmers write them: words and abbreviations, in any of the usual styles."""
+        words = [self.name_part() for _ in range(self.randint(1, 4))]
+        pascal = "".join(word.upper() if len(word) < 4 and self.random() < 0.5 else word.title() for word in words)
+        styles = ["_".join(words), "_".join(words).upper(), "".join(words), pascal, pascal[0].lower() + pascal[1:]]
+        return self.choice(["", "", "", "_"]) + self.choice(styles)
+
+    def name_part(self) -> str:
+        word = self.choice(self._words)
+        short = [word[:3], word[:4], self.text(string.ascii_lowercase, self.randint(1, 4)), f"{word[:3]}2"]
+        return word if self.random() < 0.7 else self.choice(short)
+
+    def expression(self) -> str:
+        number = self.choice([1, 2, 8, 16, 32, 64, 256, self.randrange(10_000)])
+        return self.choice(_EXPRESSIONS).format(a=self.name(), b=self.name(), c=self.name_part(), n=number)
+
     def placeholder(self) -> str:
         name = self.choice(_SECRET_NAMES)
         return self.choice(

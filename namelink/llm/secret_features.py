@@ -1,23 +1,16 @@
 """Finding strings that might be credentials, and describing them by numbers that a classifier can judge."""
 
+import json
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
-# Common words of English prose and of identifiers in programs.
-DICTIONARY = """
-    about access account add admin after all and api app application array auth base before buffer build cache call
-    can change check class client code config connection content context count create current data database default
-    delete demo dev document dummy element enter env environ error event example factory fake false field file find
-    for form from function get goes handler has have header here host http image index info input insert int item
-    key list load local log login main manager map max message method min model module name new next node none not
-    null number object open option output page param parse pass password path placeholder private process provider
-    public put query read redacted replace request required response result sample secret server service session set
-    settings size some source start state store string system table test text that the this time todo token true
-    type undefined update url user util value var version view with write you your
-""".split()
+from namelink.llm.token_counts import tokenizer_path
+
+DICTIONARY_FILE = "byte_bpe_50k.json"
 
 # Every candidate, or what leads up to it, matches this. Texts that do not are passed over quickly.
 SIGN = r"[0-9=:]|[a-z][A-Z]|PRIVATE KEY"
@@ -33,10 +26,13 @@ _CANDIDATE = re.compile(
 )
 _LOOKS_RANDOM = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CODE_MARKS = re.compile(r"[][(){}<>.\\_]")
+_CONSONANT_RUN = re.compile("(?=[b-df-hj-np-tv-xz]{3})", re.IGNORECASE)
 _ASSIGNMENT = re.compile(r"""[=:>][ \t]*["']?\Z""")
 
 CONTEXT_CHARS = 48
-_MIN_CUE_COUNT = 4
+_MIN_CUE_COUNT = 6
+_LONGEST_WORD = 16
 
 
 class Candidate(NamedTuple):
@@ -48,6 +44,15 @@ class Candidate(NamedTuple):
     path: str
 
 
+def common_words(path: str | None = None) -> list[str]:
+    """A dictionary: the words of three letters or more that a byte-level tokenizer has a token of their own for.
+
+    Those are the frequent words of its training text, some twenty thousand in the default file.
+    """
+    tokens = json.loads(Path(path or tokenizer_path(DICTIONARY_FILE)).read_text("utf-8"))["model"]["vocab"]
+    return sorted({token[1:].lower() for token in tokens if re.fullmatch("Ġ[A-Za-z]{3,}", token)})
+
+
 def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
     """With its start, each private key, password in a URL, assigned value, and long token that is no plain word."""
     for match in _CANDIDATE.finditer(text):
@@ -60,9 +65,8 @@ def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
 class Featurizer:
     """Describes candidates. What neighbouring words, path words and prefixes suggest is learned from findings."""
 
-    def __init__(self, findings: Sequence[Candidate], labels: Sequence[bool], dictionary: Iterable[str] = DICTIONARY):
-        words = sorted({word.lower() for word in dictionary if len(word) > 2}, key=lambda word: (-len(word), word))
-        self._dictionary = re.compile("|".join(map(re.escape, words)) or "(?!)")
+    def __init__(self, findings: Sequence[Candidate], labels: Sequence[bool], dictionary: Iterable[str]):
+        self._dictionary = frozenset(word.lower() for word in dictionary if len(word) > 2)
         counts, sizes = (Counter(), Counter()), Counter(labels)
         for finding, label in zip(findings, labels):
             counts[label].update({(role, word) for role, found in _cue_words(finding).items() for word in found})
@@ -76,14 +80,24 @@ class Featurizer:
     def __call__(self, candidate: Candidate) -> list[float]:
         """Length and make-up, character transitions, dictionary coverage, then the surroundings and the path."""
         value = candidate.value
-        coverage = sum(map(len, self._dictionary.findall(value.lower()))) / len(value)
-        vector = [len(value), *_composition(value), *_transitions(value), coverage]
-        vector.append(bool(_ASSIGNMENT.search(candidate.before)))
+        parts = [part.lower() for part in _WORD.findall(value)]
+        known, n_letters = sum(map(self._known_letters, parts)), max(sum(map(len, parts)), 1)
+        vector = [len(value), *_composition(value), *_transitions(value), known / len(value), known / n_letters]
+        vector += [n_letters / max(len(parts), 1), bool(_ASSIGNMENT.search(candidate.before))]
         for role, words in _cue_words(candidate).items():
             odds = [self._log_odds.get((role, word), 0.0) for word in words] or [0.0]
             vector += [min(odds), max(odds)]
         return vector
 
+    def _known_letters(self, part: str) -> int:
+        """All letters of a dictionary word, or else those of the longer words that a compound begins and ends with."""
+        if part in self._dictionary:
+            return len(part)
+        sizes = range(4, min(len(part), _LONGEST_WORD))
+        first = max((size for size in sizes if part[:size] in self._dictionary), default=0)
+        last = max((size for size in sizes if part[-size:] in self._dictionary), default=0)
+        return min(first + last, len(part))
+
 
 def _cue_words(candidate: Candidate) -> dict[str, list[str]]:
     before, after, path = ([word.lower() for word in _WORD.findall(text)] for text in candidate[1:])
@@ -98,12 +112,13 @@ def _kind(character: str) -> str:
 def _composition(value: str) -> list[float]:
     shares = [count / len(value) for count in Counter(value).values()]
     kinds = Counter(map(_kind, value))
-    return [-sum(share * math.log2(share) for share in shares), kinds["9"] / len(value), kinds["-"] / len(value)]
+    counts = kinds["9"], kinds["-"], len(_CODE_MARKS.findall(value))
+    return [-sum(share * math.log2(share) for share in shares), *(count / len(value) for count in counts)]
 
 
 def _transitions(value: str) -> list[float]:
-    """The shares of neighbours that change case, pass between letter and digit, and repeat or count upwards."""
+    """How often neighbours change case, pass between letter and digit, repeat or count up, and are hard to say."""
     changes = Counter(map(frozenset, zip(map(_kind, value), map(_kind, value[1:]))))
     monotonous = sum(0 <= ord(second) - ord(first) <= 1 for first, second in zip(value, value[1:]))
     counts = changes[frozenset("aA")], changes[frozenset("a9")] + changes[frozenset("A9")], monotonous
-    return [count / max(1, len(value) - 1) for count in counts]
+    return [count / max(1, len(value) - 1) for count in (*counts, len(_CONSONANT_RUN.findall(value)))]

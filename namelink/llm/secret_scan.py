@@ -16,7 +16,7 @@ from namelink.functions.lookup import let
 from namelink.llm.batches import text_udf
 from namelink.llm.documents import with_fields
 from namelink.llm.forest import Forest, train_forest
-from namelink.llm.secret_features import CONTEXT_CHARS, DICTIONARY, SIGN, Candidate, Featurizer, find_candidates
+from namelink.llm.secret_features import CONTEXT_CHARS, SIGN, Candidate, Featurizer, common_words, find_candidates
 
 # The forest is grown on a random sample of at most this many labelled findings.
 MAX_FINDINGS = 50_000
@@ -60,14 +60,14 @@ def list_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
 def train_secret_model(
     findings: DataFrame,
     max_findings: int = MAX_FINDINGS,
-    dictionary: list[str] = DICTIONARY,
+    dictionary: list[str] | None = None,
     n_trees: int = 40,
     max_depth: int = 9,
 ) -> SecretModel:
     """Learn from triaged `findings` (value, before, after, path, is_secret), such as the `starter_findings`.
 
     Findings without a value or a verdict are ignored, other nulls are empty, and repeated rows count once. It is an
-    error if true or false findings are missing altogether.
+    error if true or false findings are missing altogether. The `dictionary` is by default `common_words()`.
     """
     usable = findings.where("length(value) > 0 AND is_secret IS NOT NULL").selectExpr(
         "value",
@@ -80,7 +80,7 @@ def train_secret_model(
     candidates, labels = [Candidate(*row[:4]) for row in sample], [row.is_secret for row in sample]
     if len(set(labels)) < 2:
         raise ValueError("Training needs both true and false findings")
-    featurizer = Featurizer(candidates, labels, dictionary)
+    featurizer = Featurizer(candidates, labels, dictionary or common_words())
     vectors = np.array([featurizer(candidate) for candidate in candidates])
     return SecretModel(featurizer, train_forest(findings.sparkSession, vectors, np.array(labels), n_trees, max_depth))
 
