@@ -1,6 +1,7 @@
 """Ready-made reports: each applies one operator, with its production settings, to a table of a data folder."""
 
 import itertools
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is contaminated, with the benchmark items in it and the least of their edit distances."""
+    """Whether each document is contaminated, with the items in it, their least distance and greatest length."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -43,6 +44,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
         F.array_min("leaks.distance").alias("min_distance"),
+        F.array_max("leaks.n_chars").alias("longest_item"),
     )
 
 
@@ -57,7 +59,10 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Set `spark.namelink.pseudonym.secret` for real use: anyone can reverse pseudonyms made with the default.
     """
-    secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, "for demonstration only")
+    secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, None)
+    if secret is None:
+        warnings.warn(f"{PSEUDONYM_SECRET_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
+        secret = "for demonstration only"
     return pseudonymize(read_table(spark, data_dir, "documents"), secret).select(
         "doc_id", "text", F.size("pii_kinds").cast("long").alias("n_pii"), _listed("pii_kinds").alias("pii_kinds")
     )

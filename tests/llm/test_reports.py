@@ -12,6 +12,7 @@ import corpus_pipeline
 from namelink.llm import queries
 from namelink.llm.documents import read_table, store
 from namelink.llm.token_counts import tokenizer_path
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_licenses import plain_places
 from tests.llm.test_repeats import plain_removal
 from tests.llm.test_simhash import plain_components
@@ -130,6 +131,29 @@ def test_each_stage_takes_effect_on_the_sample_with_odd_rows_added(spark, folder
     assert {row[5:11] for row in mixed} == {("extra",) * 6}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_alone_on_odd_rows(spark, folder, name, stage):
+    # The password is made up.
+    secret, (item,) = "c41f8e02b97d6a35e1", table(folder, "benchmark", "text")[0]
+    odd = [*odd_rows(f"{item} password={secret}"), *[(7, prose(40, 7))] * 2]
+    docs = documents(spark, odd, "original leaks secrets").selectExpr("*", "string(NULL) AS source", "0 AS n_chars")
+    result = stage(spark, docs, folder)
+    if name == "source_mixing":
+        n_words = sum(len((text or "").split()) for _, text in odd)
+        assert sum(row.taken for row in result.collect()) == pytest.approx(1.5 * n_words, abs=1)
+        return
+    assert result.columns == docs.columns
+    if name == "simhash_near_dedup":
+        assert sorted((text or "").strip() for _, text in rows(result.select("doc_id", "text"))) == sorted(
+            {(text or "").strip() for _, text in odd}
+        )
+    elif name == "benchmark_decontamination":
+        assert_same_rows(result.select("doc_id", "text"), [row for row in odd if item not in (row[1] or "")])
+    else:
+        expected = [(doc_id, text and text.replace(secret, "[REDACTED]")) for doc_id, text in odd]
+        assert_same_rows(result.select("doc_id", "text"), expected)
+
+
 def test_the_pipeline_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{folder}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
