@@ -25,18 +25,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, repeated rows included, keep the row with the smallest id."""
+    """Of each group of exact or near copies, repeated rows included, keep the row with the smallest id.
+
+    Null, empty and blank texts have no words, and so are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item. Null and empty texts contain none; repeats share a fate."""
     found = find_leaks(_with_original(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select("original.*")
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials and correct `n_chars` where there were any. Every row stays."""
+    """Redact credentials and correct `n_chars` where there were any. Every row stays, null and empty texts as such."""
     scanned = redact_secrets(_with_original(docs), train_secret_model(starter_findings(spark)), "original.source")
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
     updated = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
