@@ -84,7 +84,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes or more are removed, and a digest of what it keeps."""
+    """What each document loses when all repeats of 400 bytes or more are removed, and what it keeps.
+
+    The digest is that of the kept bytes. In `kept_text`, the remains of a character that was cut read as U+FFFD.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
     return remove_repeats(read_table(spark, data_dir, "documents"), min_length=400).select(
         "doc_id",
@@ -92,6 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed_spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

@@ -77,6 +77,7 @@ def test_license_report(spark, folder, texts):
 def test_repeated_passages(spark, folder, texts):
     expected = [
         (doc_id, size := len(texts[doc_id].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), kept.decode(errors="replace"))
         for doc_id, spans, kept in plain_removal(list(texts.items()), 400)
     ]
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
