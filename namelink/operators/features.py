@@ -44,7 +44,7 @@ class Featurizer:
         def work(keyed: DataFrame) -> DataFrame:
             return self.parser.parse(name_vectors(keyed, self.parser.segmenter, self.model), fields)
 
-        return row_by_row(names, work, effort=3)
+        return row_by_row(names, work)
 
     def store(self, *name_tables: DataFrame) -> list[DataFrame]:
         """Featurize several tables of names at the same time, each into a scratch table."""

@@ -10,15 +10,17 @@ from pyspark.sql.types import NumericType, StringType
 from namelink.operators.sizing import n_tasks_for
 from namelink.sources.storage import materialize
 
-ROW_KEY = ("_lot", "_row")
+# A running number, and the hash by which the row was dealt. In this order, rows are sorted by their key already.
+ROW_KEY = ("_row", "_lot")
 
 _HASHED_TYPES = StringType, NumericType
+_EFFORT = 3
 
 # Spark puts the number of a partition above this many bits of an increasing id.
 _PARTITION_SHIFT = 33
 
 
-def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame], effort: float = 1) -> DataFrame:
+def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `work` to the rows with a `ROW_KEY` added, by which it can take each row apart and put it together again.
 
     The rows are shuffled once, before they are taken apart. After that, grouping by the key moves nothing, even in
@@ -27,7 +29,7 @@ def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame], effort:
     if ROW_KEY[0] in rows.columns:
         return work(rows)
     plain = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, _HASHED_TYPES)]
-    drawn, n_tasks = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *plain)), n_tasks_for(rows, effort)
+    drawn, n_tasks = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *plain)), n_tasks_for(rows, _EFFORT)
     dealt = drawn.repartition(n_tasks, "_lot") if n_tasks else drawn.repartition("_lot")
     return work(dealt.withColumn("_row", F.monotonically_increasing_id())).drop(*ROW_KEY)
 

@@ -43,7 +43,7 @@ class NameParser:
 
     def written_places(self, names: DataFrame, name: Column | str = "company_name") -> DataFrame:
         """Add the full names of the places that a name states, and as `core` the stem without them."""
-        return row_by_row(names, lambda keyed: _apply(keyed, name, self._written, COMPOSITION), effort=2)
+        return row_by_row(names, lambda keyed: _apply(keyed, name, self._written, COMPOSITION))
 
     def parse(
         self, names: DataFrame, fields: Sequence[str] = NAME_FIELDS, name: Column | str = "company_name"
@@ -53,7 +53,7 @@ class NameParser:
         Besides the seven name fields there is `inferred`, which tells whether a place was filled in.
         """
         further = _brand_and_trade_steps() if {"brand", "trade"} & set(fields) else []
-        return row_by_row(names, lambda keyed: _apply(keyed, name, [*self._inferred, *further], fields), effort=2)
+        return row_by_row(names, lambda keyed: _apply(keyed, name, [*self._inferred, *further], fields))
 
 
 def _ending_steps(suffixes: Sequence[str]) -> list[Step]:

@@ -49,7 +49,7 @@ def as_table(rows: DataFrame) -> DataFrame:
 def n_tasks_for(rows: DataFrame, effort: float = 1) -> int | None:
     """Among how many tasks to share a modest input before costly work per row; None for a large, well divided one.
 
-    `effort` is the work per row, relative to cutting one name into words.
+    `effort` is the work per row, relative to matching a few patterns against one name.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)

@@ -46,7 +46,7 @@ def term_weights(texts: DataFrame, key: str, text: Column, segmenter: Segmenter,
             key, "term", F.expr("int(count) AS term_count"), (weight / length).alias("weight")
         )
 
-    return row_by_row(texts.select(key, text.alias("term")), weigh, effort=3)
+    return row_by_row(texts.select(key, text.alias("term")), weigh)
 
 
 def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: Dat
             .select(*keys, vector)
         )
 
-    return row_by_row(names, vectorize, effort=2)
+    return row_by_row(names, vectorize)
 
 
 def numbered_vectors(left: DataFrame, right: DataFrame) -> list[DataFrame]:

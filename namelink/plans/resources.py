@@ -9,10 +9,10 @@ from namelink.learning.words import LearnedSegmenter, has_learned_words, learn_w
 from namelink.operators.dictionaries import to_gazetteer, to_suffix_list
 from namelink.operators.features import Featurizer
 from namelink.operators.parsing import NameParser
-from namelink.operators.segmentation import Segmenter, Tokenizer
+from namelink.operators.segmentation import Tokenizer
 from namelink.plans.term_model import fit_model, has_model, load_model
 from namelink.session import concurrently
-from namelink.sources.dictionary_files import read_gazetteer, read_lexicon, read_suffixes
+from namelink.sources.dictionary_files import load_segmenter, read_gazetteer, read_suffixes
 from namelink.sources.storage import scratch_root, size_and_time
 from namelink.sources.text_files import read_corpus
 
@@ -66,7 +66,7 @@ def _parser(
     return NameParser(
         *concurrently(
             spark,
-            lambda: Segmenter(read_lexicon(spark, lexicon), tokenizer),
+            lambda: load_segmenter(spark, lexicon, tokenizer),
             lambda: to_gazetteer(read_gazetteer(spark, gazetteer)),
             lambda: to_suffix_list(read_suffixes(spark, suffixes)),
         )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from namelink.operators.segmentation import Segmenter, Tokenizer
 from namelink.operators.tfidf import MODEL_VERSION, document_frequencies, with_idf, with_term_ids
-from namelink.sources.dictionary_files import read_lexicon
+from namelink.session import concurrently
+from namelink.sources.dictionary_files import load_segmenter
 from namelink.sources.state import StateFolder
 from namelink.sources.text_files import read_corpus
 
@@ -24,13 +25,16 @@ def train_model(
 ) -> DataFrame:
     """Train on text files with one document per line, replace the saved model, and return it."""
     corpus = read_corpus(spark, corpus_path)
-    return fit_model(corpus, Segmenter(read_lexicon(spark, lexicon_path), tokenizer), model_path)
+    return fit_model(corpus, load_segmenter(spark, lexicon_path, tokenizer), model_path)
 
 
 def fit_model(documents: DataFrame, segmenter: Segmenter, model_path: str) -> DataFrame:
     """Train on the `text` column of a table, replace the saved model, and return it."""
-    frequencies = document_frequencies(documents, segmenter).selectExpr("*", "0L AS added_df")
-    return _save(frequencies, documents.count(), [], model_path)
+
+    def counted() -> DataFrame:
+        return with_term_ids(document_frequencies(documents, segmenter)).withColumn("added_df", F.expr("0L"))
+
+    return _save(*concurrently(documents.sparkSession, counted, documents.count), [], model_path)
 
 
 def add_documents(documents: DataFrame, segmenter: Segmenter, model_path: str) -> DataFrame:
@@ -53,7 +57,7 @@ def add_documents(documents: DataFrame, segmenter: Segmenter, model_path: str) -
         .groupBy("term")
         .agg(F.sum("df").alias("df"), F.sum("added_df").alias("added_df"))
     )
-    return _save(frequencies, manifest["n_documents"] + n_new, [*manifest["added"], part], model_path)
+    return _save(with_term_ids(frequencies), manifest["n_documents"] + n_new, [*manifest["added"], part], model_path)
 
 
 def has_model(spark: SparkSession, model_path: str) -> bool:
@@ -73,7 +77,7 @@ def load_model(spark: SparkSession, model_path: str) -> DataFrame:
 
 def _save(frequencies: DataFrame, n_documents: int, added: list[str], model_path: str) -> DataFrame:
     folder = StateFolder(frequencies.sparkSession, model_path)
-    digest, model = Observation(), with_term_ids(with_idf(frequencies, n_documents))
+    digest, model = Observation(), with_idf(frequencies, n_documents)
     terms = folder.write(model.observe(digest, F.expr("hex(nvl(bit_xor(xxhash64(term, df)), 0)) AS counts")))
     version = f"{n_documents}-{digest.get['counts']}"
     folder.commit({"terms": terms, "n_documents": n_documents, "added": added, "version": version, "numbered": True})

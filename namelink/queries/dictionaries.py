@@ -10,7 +10,7 @@ from namelink.workspace import Workspace
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, frequencies and tags of the lexicon, read from its text file."""
-    return read_lexicon(spark, Workspace.of(spark, data_dir).export_lexicon())
+    return read_lexicon(spark, Workspace.of(spark, data_dir).lexicon_file)
 
 
 def load_name_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

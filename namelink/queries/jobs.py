@@ -19,7 +19,7 @@ from namelink.workspace import Workspace
 def train_tfidf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the vocabulary and term weights from the corpus as text files, and save the model that matching uses."""
     workspace = Workspace.of(spark, data_dir)
-    files = concurrently(spark, workspace.export_corpus, workspace.export_lexicon)
+    files = concurrently(spark, workspace.export_corpus, lambda: workspace.lexicon_file)
     return term_model.train_model(spark, *files, workspace.model_path).select("term", "df", "idf")
 
 
@@ -65,7 +65,7 @@ def build_full_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lexicon grown by the words of tagged names and the corpus, and count each word's registry uses."""
     workspace = Workspace.of(spark, data_dir)
     sources = map(workspace.in_catalog, (tables.TAGGED_NAMES, tables.CORPUS, tables.REGISTRY))
-    return full_lexicon.build_full_lexicon(spark, *sources, workspace.export_lexicon(), workspace.new_path("lexicon"))
+    return full_lexicon.build_full_lexicon(spark, *sources, workspace.lexicon_file, workspace.new_path("lexicon"))
 
 
 def link_with_learned_words(spark: SparkSession, data_dir: str) -> DataFrame:

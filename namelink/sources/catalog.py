@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 ROWS_PROPERTY = "namelink.rows"
 _LAYOUT_PROPERTY = "namelink.layout"
 
+# ORC's usual dictionary is a search tree, which is slow for columns of mostly distinct names.
+_WRITE_OPTIONS = {"orc.dictionary.implementation": "hash"}
+
 # Where Hadoop keeps the output of a job until all of it is committed.
 _UNCOMMITTED = "_temporary"
 
@@ -68,7 +71,7 @@ def overwrite_table(
     location, layout = f"{versions.path}/{part}", f"({rows.schema.toNullable().toDDL()}) USING {file_format}"
     # Rebalancing lets several tasks write a hot bucket.
     placed = rows.hint("rebalance", *buckets) if buckets else rows
-    writer = placed.observe(counter, F.count("*").alias("n_rows")).write.format(file_format)
+    writer = placed.observe(counter, F.count("*").alias("n_rows")).write.format(file_format).options(**_WRITE_OPTIONS)
     if buckets:
         layout += " CLUSTERED BY ({1}) SORTED BY ({1}) INTO {0} BUCKETS".format(*buckets)
         # Spark writes buckets only through a catalog entry. Dropping an entry with a stated path leaves its files.

@@ -1,11 +1,13 @@
 """The dictionaries as files: a text file of words, and a JSON document each for places and legal forms."""
 
+import functools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.operators.dictionaries import HIERARCHY, MAX_PLACES, MAX_SUFFIXES, MAX_WORDS, TEXT_MAPS, parse_lexicon
+from namelink.operators.segmentation import Segmenter, Tokenizer
 from namelink.operators.sizing import collect_bounded
 from namelink.sources import storage
 
@@ -30,6 +32,16 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return parse_lexicon(spark.read.text(path).selectExpr(line_no, "value AS line_text"))
 
 
+def load_segmenter(spark: SparkSession, path: str, tokenizer: Tokenizer | None = None) -> Segmenter:
+    """A segmenter for a lexicon file. Consecutive jobs share it until the file or the scratch folder changes."""
+    return _segmenter(spark, path, tokenizer, (storage.scratch_root(spark), storage.size_and_time(spark, path)))
+
+
+@functools.lru_cache(maxsize=1)
+def _segmenter(spark: SparkSession, path: str, tokenizer: Tokenizer | None, _state: tuple) -> Segmenter:
+    return Segmenter(read_lexicon(spark, path), tokenizer)
+
+
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """Read the JSON document of five maps as (map_name, map_key, map_value, districts), one row per entry."""
 

@@ -109,8 +109,9 @@ class Workspace:
         text_files.write_corpus(self.table(tables.CORPUS), path)
         return path
 
-    def export_lexicon(self) -> str:
-        """Write the lexicon as a text file and return its path."""
+    @_made_once
+    def lexicon_file(self) -> str:
+        """The path of the lexicon, written as a text file."""
         path = f"{self.new_path('lexicon')}.txt"
         dictionary_files.write_lexicon(self.table(tables.LEXICON), path)
         return path
@@ -125,7 +126,7 @@ class Workspace:
     @_made_once
     def dictionary_resources(self) -> Resources:
         """The files that jobs need for parsing alone."""
-        lexicon, name_dictionaries = concurrently(self.spark, self.export_lexicon, self.export_name_dictionaries)
+        lexicon, name_dictionaries = concurrently(self.spark, lambda: self.lexicon_file, self.export_name_dictionaries)
         return Resources(lexicon, *name_dictionaries, self.model_path)
 
     def resources(self) -> Resources:
@@ -147,7 +148,7 @@ class Workspace:
     @_made_once
     def segmenter(self) -> Segmenter:
         """The default segmenter for the lexicon."""
-        return Segmenter(self.lexicon)
+        return dictionary_files.load_segmenter(self.spark, self.lexicon_file)
 
     @_made_once
     def suffixes(self) -> list[str]:
