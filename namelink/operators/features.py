@@ -57,7 +57,8 @@ class Featurizer:
 
 def feature_terms(features: DataFrame) -> DataFrame:
     """Features as one row per name and term. An empty vector shows as the term '' with weight 0."""
-    return features.select("company_name", F.inline_outer("vector"), *COMPOSITION).fillna({"term": "", "weight": 0.0})
+    entries = features.select("company_name", F.inline_outer("vector"), *COMPOSITION)
+    return entries.drop("term_id").fillna({"term": "", "weight": 0.0})
 
 
 def paired_names(pairs: DataFrame) -> DataFrame:

@@ -221,4 +221,5 @@ def test_documents_count_once_however_they_are_delivered(odd, plain, tmp_path):
     changes = odd.table(tables.CHANGES)
     for delivery in (deliveries(changes)[0], changes, changes):
         model = term_model.add_documents(registry_changes.new_name_documents(delivery), odd.segmenter, str(tmp_path))
-    assert_same_rows(model, plain.rows("update_tfidf_model"))
+    assert_same_rows(model.drop("term_id"), plain.rows("update_tfidf_model"))
+    assert [row.term_id for row in model.orderBy("df", "term").collect()] == list(range(model.count()))

@@ -1,8 +1,5 @@
 """Names parsed by hand, with the made-up dictionaries of the odd tables."""
 
-import pytest
-
-from namelink.functions import segment
 from namelink.operators.parsing import split_legal_form
 from namelink.workspace import Workspace
 from tests.support import assert_same_rows, frame
@@ -48,9 +45,7 @@ def table(text: str) -> list[tuple]:
     return [tuple(value.strip("-") for value in line.split()) for line in text.strip().splitlines()]
 
 
-@pytest.mark.parametrize("max_compiled_words", [segment.MAX_COMPILED_WORDS, 0])
-def test_parsed_fields(spark, odd_dir, monkeypatch, max_compiled_words):
-    monkeypatch.setattr(segment, "MAX_COMPILED_WORDS", max_compiled_words)
+def test_parsed_fields(spark, odd_dir, either_size):
     expected = [*table(PARSED), (None, *[""] * 7)]
     names = frame(spark, "company_name string", [row[0] for row in expected])
     assert_same_rows(Workspace(spark, odd_dir).parser.parse(names), expected)
