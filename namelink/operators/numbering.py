@@ -11,7 +11,8 @@ from namelink.operators.sizing import n_tasks_for
 from namelink.sources.storage import materialize
 
 # A running number, and the hash by which the row was dealt. In this order, rows are sorted by their key already.
-ROW_KEY = ("_row", "_lot")
+LOT = "_lot"
+ROW_KEY = ("_row", LOT)
 
 _HASHED_TYPES = StringType, NumericType
 _EFFORT = 3
@@ -24,13 +25,14 @@ def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataF
     """Apply `work` to the rows with a `ROW_KEY` added, by which it can take each row apart and put it together again.
 
     The rows are shuffled once, before they are taken apart. After that, grouping by the key moves nothing, even in
-    nested calls. Equal rows from different partitions go to different tasks, so none of them can be hot.
+    nested calls. Equal rows from different partitions go to different tasks, so none of them can be hot. A task that
+    runs again may number its rows differently, so `work` must store them before it shuffles by their number.
     """
     if ROW_KEY[0] in rows.columns:
         return work(rows)
     plain = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, _HASHED_TYPES)]
-    drawn, n_tasks = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *plain)), n_tasks_for(rows, _EFFORT)
-    dealt = drawn.repartition(n_tasks, "_lot") if n_tasks else drawn.repartition("_lot")
+    drawn, n_tasks = rows.withColumn(LOT, F.xxhash64(F.spark_partition_id(), *plain)), n_tasks_for(rows, _EFFORT)
+    dealt = drawn.repartition(n_tasks, LOT) if n_tasks else drawn.repartition(LOT)
     return work(dealt.withColumn("_row", F.monotonically_increasing_id())).drop(*ROW_KEY)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import vector_length
 from namelink.functions.text import strip_white_space
-from namelink.operators.numbering import ROW_KEY, row_by_row, with_position
+from namelink.operators.numbering import LOT, row_by_row, with_position
 from namelink.operators.segmentation import Segmenter
 from namelink.operators.sizing import fits_broadcast
 from namelink.operators.skew import lookup_join
@@ -36,12 +36,12 @@ def with_term_ids(frequencies: DataFrame) -> DataFrame:
 
 
 def term_weights(texts: DataFrame, key: str, text: Column, segmenter: Segmenter, model: DataFrame) -> DataFrame:
-    """One row (key, term, term_count, weight) per known term of each text, however long."""
+    """One row (key, term, term_count, weight) per known term of each text, however long. `key` must be unique."""
 
     def weigh(keyed: DataFrame) -> DataFrame:
         terms = segmenter.with_terms(keyed, F.col("term"), "term").withColumn("term", F.explode_outer("term"))
         weight = F.col("count") * F.col("idf")
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ROW_KEY)))
+        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key, LOT)))
         return lookup_join(terms.groupBy(*terms.columns).count(), model.select("term", "idf"), "term").select(
             key, "term", F.expr("int(count) AS term_count"), (weight / length).alias("weight")
         )
