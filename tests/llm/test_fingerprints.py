@@ -6,7 +6,8 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.llm.fingerprints import add_common_extension, add_fingerprints, add_span_equality, compare_texts
+from namelink.llm.fingerprints import LADDER, add_common_extension, add_fingerprints, add_span_equality, compare_texts
+from namelink.llm.prefix_hashes import _FIELDS
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame
 
@@ -74,3 +75,29 @@ def test_likeness_follows_what_is_shared_at_both_ends(spark):
 
 def test_an_empty_table(spark):
     assert add_fingerprints(documents(spark, [])).collect() == []
+
+
+def plain_fingerprint(text: bytes) -> str:
+    def hashed(part: bytes) -> str:
+        high, low = (sum((byte + 1) * pow(base, at, p) for at, byte in enumerate(part)) % p for p, base in _FIELDS)
+        return f"{high << 31 | low:016x}"
+
+    rungs = [size for size in LADDER if size <= len(text)]
+    prefixes, suffixes = [text[:size] for size in rungs], [text[-size:] for size in rungs]
+    ladders = ("".join(hashed(part)[-6:] for part in parts) for parts in (prefixes, suffixes))
+    return ":".join([str(len(text)), hashed(text), *ladders])
+
+
+def plain_likeness(one: bytes, other: bytes) -> float:
+    ends = len(commonprefix([one, other])), len(commonprefix([one[::-1], other[::-1]]))
+    shared = sum(max(size for size in (0, *LADDER) if size <= end) for end in ends)
+    return 1.0 if one == other else min(shared, len(one), len(other)) / max(len(one), len(other))
+
+
+def test_fingerprints_and_likeness_equal_those_computed_from_the_bytes(spark):
+    chance, texts = random.Random(5), [prose(n_words, n_words) for n_words in range(60)]
+    cuts = ((text, *sorted(chance.choices(range(len(text) + 1), k=2))) for text in texts)
+    pairs = [(text, text[:start] + chance.choice(["", "#"]) + text[stop:]) for text, start, stop in cuts]
+    for row in compare_texts(frame(spark, "text string, copy string", pairs), {"edited": "copy"}).collect():
+        assert row.fingerprint == plain_fingerprint(row.text.encode())
+        assert row.near_edited == pytest.approx(plain_likeness(row.text.encode(), row["copy"].encode()))

@@ -103,3 +103,17 @@ def test_the_copies_of_a_hot_row_are_spread_over_the_whole_order(spark, as_if_la
 
 def test_an_empty_table(spark):
     assert mix_sources(frame(spark, SCHEMA, []), WEIGHTS).usage().collect() == []
+
+
+@pytest.mark.parametrize("n_blocks", [[5, 0, 37, 1, 20], [64, 64], [1]])
+def test_the_schedule_equals_a_plain_walk_along_the_van_der_corput_sequence(spark, n_blocks):
+    owners = [source for source, count in enumerate(n_blocks) for _ in range(count)]
+    used, expected, slot = Counter(), [], 0
+    while len(expected) < len(owners):
+        point = sum(int(bit) / 2**place for place, bit in enumerate(reversed(f"{slot:b}"), 1))
+        source = owners[int(point * len(owners))]
+        if used[source] < n_blocks[source]:
+            expected.append((slot, source, used[source]))
+            used[source] += 1
+        slot += 1
+    assert_same_rows(schedule(spark, n_blocks), expected)
