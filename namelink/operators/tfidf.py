@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import vector_length
 from namelink.functions.text import strip_white_space
-from namelink.operators.numbering import LOT, row_by_row, with_position
+from namelink.operators.numbering import LOT, ROW_KEY, row_by_row, with_position
 from namelink.operators.segmentation import Segmenter
 from namelink.operators.sizing import fits_broadcast
 from namelink.operators.skew import lookup_join
@@ -64,7 +64,7 @@ def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: Dat
         keys = keyed.columns
         return (
             _with_term_statistics(segmenter.with_terms(keyed, text, "_terms"), keys, statistics)
-            .groupBy(*keys)
+            .groupBy(*ROW_KEY, *(key for key in keys if key not in ROW_KEY))
             .agg(F.expr(f"sort_array(collect_list({entry})) AS _entries"))
             .withColumn("_length", vector_length("_entries"))
             .select(*keys, vector)
