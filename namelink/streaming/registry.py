@@ -1,12 +1,9 @@
 """Streams over the registry's change feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namelink.functions.lookup import lookup_in
 from namelink.functions.text import normalize_name
 from namelink.operators import registry_changes
 from namelink.operators.features import NUMBERED_FEATURE_SCHEMA, Featurizer
@@ -15,14 +12,14 @@ from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import MODEL_VERSION, model_version
 from namelink.sources.state import BatchId, StateFolder, UpsertTable
 from namelink.sources.storage import make_folder, materialize
-from namelink.sources.tables import CHANGES, PATENTS, SCHEMAS
+from namelink.sources.tables import CHANGES, PATENTS
 from namelink.streaming.files import StreamSettings
 
 FILINGS_SCHEMA = (
     "change_id bigint, patent_id bigint, published_at timestamp_ntz, company_id bigint, changed_at timestamp_ntz"
 )
 
-# Parts are dealt to partitions by a hash, so it takes several per partition to reach them all.
+# Cells are dealt to partitions by a hash, so it takes several per partition to reach them all.
 _SALTS_PER_PARTITION = 8
 
 
@@ -64,52 +61,31 @@ class RegistryFeatures:
 
 
 def start_new_name_filings(
-    spark: SparkSession,
-    patent_inbox: str,
-    change_inbox: str,
-    path: str,
-    settings: StreamSettings,
-    days: int = 90,
-    n_salts: int = 4,
-    hot_names: Sequence[str] = (),
+    spark: SparkSession, patent_inbox: str, change_inbox: str, path: str, settings: StreamSettings, days: int = 90
 ) -> StreamingQuery:
     """Append to `path` each publication under a name within `days` of that name's registration or adoption.
 
-    Either side may arrive first, however late, so the join keeps both. The patents of a busy name are divided by
-    time slot and into `n_salts` parts, and each change is copied to every part it can meet. A hot name has so many
-    parts that they cover all state partitions. Hot are the `hot_names`, given in normal form, and those that stand
-    out among the patents in the inbox at the first start. That division is kept for the life of the checkpoint.
+    Either side may arrive first, however late, so the join keeps both. The patents of every name and time slot are
+    dealt over enough cells to cover all state partitions, so a name may turn hot at any time. A change is copied
+    only to the cells that hold a patent, each as soon as it does, so a rare name costs no more copies than it has
+    patents. The division into cells is kept for the life of the checkpoint.
     """
-    division = StateFolder(spark, f"{settings.checkpoint}/division")
-    if division.manifest() is None:
-        n_partitions = settings.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot = [*hot_names, *_hot_names(spark, patent_inbox, n_partitions)]
-        hot_salts = dict.fromkeys(hot, _SALTS_PER_PARTITION * n_partitions)
-        division.commit({"days": days, "n_salts": n_salts, "hot": hot_salts})
-    saved = division.manifest()
-    if (saved["days"], saved["n_salts"]) != (days, n_salts):
-        raise ValueError(f"The checkpoint was made for {saved['days']} days and {saved['n_salts']} salts")
-    salts = F.coalesce(lookup_in(saved["hot"], "int")(F.col("name")), F.lit(n_salts))
-    patents = settings.read(spark, patent_inbox, PATENTS).where("published_at IS NOT NULL")
-    filings = (
-        mentions(patents, "patent_id", "published_at")
-        .select("patent_id", "published_at", normalize_name("patent_company").alias("name"))
-        .dropDuplicates()
-        .withColumn("slot", F.expr(f"floor(unix_date(date(published_at)) / {days})"))
-        .withColumn("salt", F.pmod(F.hash("patent_id", "published_at"), salts))
-    )
+    n_salts = _salts_of_checkpoint(spark, settings, days)
+    named = mentions(settings.read(spark, patent_inbox, PATENTS), "patent_id", "published_at")
+    salt = F.pmod(F.xxhash64("patent_id", "published_at"), n_salts)
+    filings = _by_name_and_slot(named, "patent_company", "published_at", days).withColumn("salt", F.nvl(salt, F.lit(0)))
+    changes = settings.read(spark, change_inbox, CHANGES).where(registry_changes.gives_name())
     adoptions = (
-        settings.read(spark, change_inbox, CHANGES)
-        .where(registry_changes.gives_name())
-        .select("change_id", "company_id", "changed_at", normalize_name("company_name").alias("name"))
-        .where("name != ''")
+        _by_name_and_slot(changes, "company_name", "changed_at", days)
+        .select("change_id", "company_id", "changed_at", "name", "slot")
         .dropDuplicates()
-        .withColumn("slot", F.expr(f"floor(unix_date(date(changed_at)) / {days})"))
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
+    cell = ["name", "slot", "salt"]
+    copies = adoptions.join(filings.select(*cell).dropDuplicates(), ["name", "slot"])
     hits = (
-        filings.join(adoptions, ["name", "slot", "salt"])
+        filings.dropDuplicates()
+        .join(copies, cell)
         .where(f"published_at >= changed_at AND published_at <= changed_at + INTERVAL {days} DAYS")
         .select("change_id", "patent_id", "published_at", "company_id", "changed_at")
     )
@@ -121,9 +97,27 @@ def read_new_name_filings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILINGS_SCHEMA).parquet(path)
 
 
-def _hot_names(spark: SparkSession, inbox: str, n_partitions: int) -> list[str]:
-    """The normal forms that alone would fill over a quarter of a partition, of which there are under four each."""
-    waiting = spark.read.schema(SCHEMAS[PATENTS]).parquet(inbox, recursiveFileLookup=True)
-    forms = mentions(waiting).select(normalize_name("patent_company").alias("name"))
-    hot = forms.groupBy("name").count().where(F.col("count") * (4 * n_partitions) > forms.count())
-    return sorted(row.name for row in hot.collect())
+def _by_name_and_slot(rows: DataFrame, name: str, time: str, days: int) -> DataFrame:
+    """The rows that have a name and a time, with the normal form as `name` and the number of the time's `slot`.
+
+    All three are declared never null. Spark would otherwise infer that only in some batches, depending on which inbox
+    is empty, and then refuse the state that it saved in another.
+    """
+    known = {
+        "name": F.coalesce(normalize_name(name), F.lit("")),
+        time: F.expr(f"coalesce({time}, TIMESTAMP_NTZ '1970-01-01')"),
+        "slot": F.expr(f"coalesce(floor(unix_date(date({time})) / {days}), 0)"),
+    }
+    return rows.where(f"{time} IS NOT NULL").withColumns(known).drop(name).where("name != ''")
+
+
+def _salts_of_checkpoint(spark: SparkSession, settings: StreamSettings, days: int) -> int:
+    """The number of cells per name and time slot, as the first start on this checkpoint fixed it."""
+    division = StateFolder(spark, f"{settings.checkpoint}/division")
+    if division.manifest() is None:
+        n_partitions = settings.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        division.commit({"days": days, "n_cells": _SALTS_PER_PARTITION * n_partitions})
+    saved = division.manifest()
+    if saved["days"] != days or "n_cells" not in saved:
+        raise ValueError(f"The state in {settings.checkpoint} is divided differently ({saved}); start a new checkpoint")
+    return saved["n_cells"]

@@ -16,6 +16,8 @@ from namelink.streaming.replay import deliveries
 from namelink.workspace import Workspace
 from tests.support import PlainSql, assert_same_rows
 
+NEW_NAME, NEW_YEAR = "星河科技", "TIMESTAMP_NTZ '2022-01-01'"
+
 
 def crash_once_after_storing(table: UpsertTable, monkeypatch, batch: int) -> None:
     """Fail at the worst moment: the batch is in the table, but not yet in the stream's checkpoint."""
@@ -103,19 +105,43 @@ def test_streams_refuse_another_model(spark, odd_dir, tmp_path):
         registry.RegistryFeatures(spark, f"{tmp_path}/features", other).start(str(tmp_path), settings)
 
 
-def test_a_hot_name_is_spread_over_all_state_partitions(spark, odd_dir, tmp_path):
-    odd, paths = Workspace.of(spark, odd_dir), [f"{tmp_path}/{name}" for name in (PATENTS, CHANGES, "hits")]
-    name, day = F.lit("星河科技"), F.expr("TIMESTAMP_NTZ '2022-01-01'")
-    filed = {"chr_assigneetype": F.lit("企业"), "chr_assignee": name, "published_at": day}
+def deliver_filings(odd: Workspace, inbox: str, first_id: int, last_id: int) -> None:
+    filed = {"chr_assigneetype": F.lit("企业"), "chr_assignee": F.lit(NEW_NAME), "published_at": F.expr(NEW_YEAR)}
     filings = odd.table(PATENTS).limit(1).withColumns(filed)
-    filings.withColumn("patent_id", F.expr("explode(sequence(1L, 2000L))")).write.parquet(paths[0])
-    renamed = {"change_type": F.lit("rename"), "company_name": name, "changed_at": day}
-    odd.table(CHANGES).limit(1).withColumns(renamed).write.parquet(paths[1])
+    ids = F.expr(f"explode(sequence({first_id}L, {last_id}L))")
+    filings.withColumn("patent_id", ids).write.parquet(inbox, mode="append")
+
+
+def deliver_rename(odd: Workspace, inbox: str) -> None:
+    renamed = {"change_type": F.lit("rename"), "company_name": F.lit(NEW_NAME), "changed_at": F.expr(NEW_YEAR)}
+    odd.table(CHANGES).limit(1).withColumns(renamed).write.parquet(inbox)
 
+
+@pytest.mark.parametrize("arrivals", [[(1, 2000)], [(1, 1), (1, 2000)]], ids=["from the start", "later"])
+def test_a_hot_name_is_spread_over_all_state_partitions(spark, odd_dir, tmp_path, arrivals):
+    odd, paths = Workspace.of(spark, odd_dir), [f"{tmp_path}/{name}" for name in (PATENTS, CHANGES, "hits")]
     settings = StreamSettings(f"{tmp_path}/progress", state_partitions=8)
-    registry.start_new_name_filings(spark, *paths, settings).awaitTermination()
-    per_task = registry.read_new_name_filings(spark, paths[2]).groupBy(F.input_file_name()).count().collect()
-    assert len(per_task) == 8 and sum(count for _, count in per_task) == 2000
+    deliver_rename(odd, paths[1])
+    if len(arrivals) > 1:
+        (tmp_path / PATENTS).mkdir()
+        registry.start_new_name_filings(spark, *paths, settings).awaitTermination()
+    for ids in arrivals:
+        deliver_filings(odd, paths[0], *ids)
+        registry.start_new_name_filings(spark, *paths, settings).awaitTermination()
+    per_task = dict(registry.read_new_name_filings(spark, paths[2]).groupBy(F.input_file_name()).count().collect())
+    assert sum(count > 1 for count in per_task.values()) == 8 and sum(per_task.values()) == 2000
+
+
+def test_a_change_is_copied_only_to_cells_that_hold_a_patent(spark, odd_dir, tmp_path):
+    odd, paths = Workspace.of(spark, odd_dir), [f"{tmp_path}/{name}" for name in (PATENTS, CHANGES, "hits")]
+    deliver_filings(odd, paths[0], 1, 1)
+    deliver_rename(odd, paths[1])
+    stream = registry.start_new_name_filings(spark, *paths, settings := StreamSettings(f"{tmp_path}/progress"))
+    stream.awaitTermination()
+    # The most that any step keeps is the change in its two time slots, and the patent's one cell.
+    assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) == 3
+    with pytest.raises(ValueError, match="divided differently"):
+        registry.start_new_name_filings(spark, *paths, settings, days=30)
 
 
 def test_filings_are_found_when_all_changes_arrive_last(spark, odd_dir, tmp_path):
