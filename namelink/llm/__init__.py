@@ -8,6 +8,7 @@ docstring says otherwise:
 - a null text counts as an empty one, and every text is read to its end;
 - ids may be null or repeated, because a document is known by its id together with its text.
 
-A text reaches Python in one piece, so a worker needs up to some fifty times the size of the longest one. The operators
-for web archives, vectors and conversations state their own inputs and results.
+A text reaches Python in one piece. SimHash, fingerprints, token counts and grading then work through it in bounded
+pieces, within a few times its size. The operators for web archives, vectors and conversations state their own inputs
+and results.
 """

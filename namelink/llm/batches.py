@@ -102,3 +102,12 @@ class SpanHasher:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=sums[1:])
         return scramble((sums[stops] - sums[starts]) * self._inverses[starts])
+
+
+def long_span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """What a `SpanHasher` gives, for a few spans of any length, in the memory that one chunk takes."""
+    powers, sums = np.cumprod(np.full(CHUNK_BYTES, _BASE, np.uint64)), []
+    for start, stop in zip(starts, stops):
+        parts = ((at, data[start:stop][at : at + CHUNK_BYTES]) for at in range(0, stop - start, CHUNK_BYTES))
+        sums.append(sum(int(part @ powers[: len(part)]) * pow(_BASE, at - 1, 1 << 64) for at, part in parts))
+    return scramble(np.array([total % (1 << 64) for total in sums], np.uint64))

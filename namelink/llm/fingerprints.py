@@ -27,7 +27,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", output: str = "fingerp
     """Add the fingerprint `bytes:hash:prefix rungs:suffix rungs` of a text column.
 
     Equal texts have equal fingerprints, and a null text has that of the empty one. Its size grows with the logarithm
-    of the text's.
+    of the text's. A very long text is hashed whole, with about twice its size in extra memory.
     """
     hasher, ladder = PrefixHasher(), np.array(LADDER)
 

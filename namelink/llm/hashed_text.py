@@ -1,11 +1,12 @@
 """Texts as sparse vectors of hashed features: their tokens and stems, what those look like, and how they repeat."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from namelink.llm.batches import SpanHasher, flat_bytes
+from namelink.llm.batches import CHUNK_BYTES, SpanHasher, flat_bytes, long_span_hashes
 
 _SPACE, _SYMBOL, _SMALL, _CAPITAL, _DIGIT = range(5)
 
@@ -16,9 +17,12 @@ _N_REPEAT_CLASSES = 12
 # A longer token also counts under its beginnings of these lengths, which its inflections and compounds share.
 _STEM_BYTES = (4, 5, 6, 7)
 
+# An echo is a token that repeats the one this many places before it.
+_ECHO_GAPS = (1, 2)
+
 # The first features are pairs of neighbouring shapes, echoes and classes of repetition. Tokens and stems follow.
 _FIRST_ECHO = _N_SHAPES * _N_SHAPES
-_FIRST_REPEAT_CLASS = _FIRST_ECHO + 2
+_FIRST_REPEAT_CLASS = _FIRST_ECHO + len(_ECHO_GAPS)
 N_FORM_FEATURES = _FIRST_REPEAT_CLASS + _N_REPEAT_CLASSES
 
 
@@ -26,13 +30,15 @@ class HashedText:
     """Turns texts into `n_features` features. A token is a run of letters and digits, or of other ASCII signs.
 
     Tokens and stems are hashed with A to Z in lower case. A feature's value is the square root of its share of the
-    text's tokens, so it does not grow with the length.
+    text's tokens, so it does not grow with the length. Texts are counted `piece_bytes` at a time, so the memory for
+    a very long one follows the number of features and its longest token.
     """
 
-    def __init__(self, n_features: int):
+    def __init__(self, n_features: int, piece_bytes: int = CHUNK_BYTES):
         if not N_FORM_FEATURES < n_features < 1 << 31:
             raise ValueError(f"The number of features must lie between {N_FORM_FEATURES} and 2^31")
         self.n_features = n_features
+        self._piece_bytes = piece_bytes
         self._hasher = SpanHasher()
         self._classes = np.full(256, _SYMBOL, np.uint8)
         self._classes[128:] = _SMALL
@@ -43,24 +49,74 @@ class HashedText:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The non-zero cells (rows, features, values), ordered by row. A null or blank text has none."""
         data, offsets = flat_bytes(texts)
-        classes = self._classes.take(data)
+        words, stems, forms = _Tally(), _Tally(), np.zeros(len(texts) * N_FORM_FEATURES)
+        recent = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for start, stop in self._pieces(data):
+            tokens, cells = self._hash_piece(data[start:stop], np.clip(offsets, start, stop) - start)
+            words.add(cells[: len(tokens[0])])
+            stems.add(cells[len(tokens[0]) :])
+            n_counted = min(len(recent[0]), max(_ECHO_GAPS))
+            recent = [np.append(old[len(old) - n_counted :], new) for old, new in zip(recent, tokens)]
+            forms += np.bincount(_neighbour_forms(*recent, n_counted), minlength=len(forms))
+
+        cells, counts = words.totals()
+        n_tokens = np.bincount(cells >> 31, counts, len(texts))
+        repeat_classes = _FIRST_REPEAT_CLASS + np.minimum(np.log2(counts).astype(int), _N_REPEAT_CLASSES - 1)
+        forms += np.bincount((cells >> 31) * N_FORM_FEATURES + repeat_classes, counts, len(forms))
+        form_rows, form_features = np.divmod(np.flatnonzero(forms), N_FORM_FEATURES)
+        cells, counts = _merged([(form_rows << 31 | form_features, forms[forms > 0]), (cells, counts), stems.totals()])
+        values = np.sqrt(counts / n_tokens[cells >> 31], dtype=np.float32)
+        return cells >> 31, (cells & 0x7FFFFFFF).astype(np.int32), values
+
+    def _pieces(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Consecutive spans that divide no token. One that exceeds `piece_bytes` is a single run of like bytes."""
+        start = window = 0
+        while len(data) - start > self._piece_bytes and window < len(data):
+            broad = np.minimum(self._classes.take(data[window : window + self._piece_bytes + 1]), _SMALL)
+            borders = np.flatnonzero(broad[1:] != broad[:-1]) + window + 1
+            if len(borders):
+                stop = int(borders[-1] if window == start else borders[0])
+                yield start, stop
+                start = window = stop
+            else:
+                window += self._piece_bytes
+        yield start, len(data)
+
+    def _hash_piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+        """The (rows, hashes, shapes) of a piece's tokens, and the cells of those tokens followed by their stems'."""
+        classes = np.frombuffer(data.tobytes().translate(self._classes.tobytes()), np.uint8)
         rows, starts, stops, shapes = _tokens(classes, offsets)
         kinds, stemmed = np.nonzero(stops - starts > np.array(_STEM_BYTES)[:, None])
-        hashes = self._hasher(
-            data | (classes == _CAPITAL).view(np.uint8) << 5,
+        hashes = (self._hasher if len(data) <= self._piece_bytes else long_span_hashes)(
+            np.frombuffer(data.tobytes().lower(), np.uint8),
             np.append(starts, starts[stemmed]),
             np.append(stops, starts[stemmed] + np.take(_STEM_BYTES, kinds)),
         )
         buckets = (hashes % np.uint64(self.n_features - N_FORM_FEATURES)).astype(np.int64) + N_FORM_FEATURES
-        occurrences = np.append(rows, rows[stemmed]) << 31 | buckets
-        cells, counts = np.unique(occurrences, return_counts=True)
+        return (rows, hashes[: len(rows)], shapes), np.append(rows, rows[stemmed]) << 31 | buckets
 
-        form_cells, form_counts = _forms(rows, hashes[: len(rows)], occurrences[: len(rows)], shapes, len(texts))
-        places = np.searchsorted(cells, form_cells)
-        cells, counts = np.insert(cells, places, form_cells), np.insert(counts, places, form_counts)
-        n_tokens = np.bincount(rows, minlength=len(texts))
-        values = np.sqrt(counts / n_tokens[cells >> 31], dtype=np.float32)
-        return cells >> 31, (cells & 0x7FFFFFFF).astype(np.int32), values
+
+class _Tally:
+    """Counts cells that arrive piece by piece. Pieces are merged once they are as large as what was merged before."""
+
+    def __init__(self):
+        self._parts = []
+
+    def add(self, cells: np.ndarray) -> None:
+        self._parts.append(np.unique(cells, return_counts=True))
+        if sum(len(distinct) for distinct, _ in self._parts[1:]) > len(self._parts[0][0]):
+            self._parts = [self.totals()]
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        return _merged(self._parts) if len(self._parts) > 1 else self._parts[0]
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up several ascending lists of (cells, counts)."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _tokens(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,17 +135,11 @@ def _tokens(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets))), starts, stops, shapes
 
 
-def _forms(
-    rows: np.ndarray, hashes: np.ndarray, cells: np.ndarray, shapes: np.ndarray, n_texts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells and counts of the features of form, from each token's row, hash, cell and shape."""
-    forms = [(rows * N_FORM_FEATURES + shapes * _N_SHAPES + np.roll(shapes, 1))[1:][rows[1:] == rows[:-1]]]
-    for gap in (1, 2):
-        echoes = (hashes[gap:] == hashes[:-gap]) & (rows[gap:] == rows[:-gap])
-        forms.append(rows[gap:][echoes] * N_FORM_FEATURES + _FIRST_ECHO + gap - 1)
-    tallies = np.bincount(np.concatenate(forms), minlength=n_texts * N_FORM_FEATURES).astype(float)
-    distinct, counts = np.unique(cells, return_counts=True)
-    repeat_classes = _FIRST_REPEAT_CLASS + np.minimum(np.log2(counts).astype(int), _N_REPEAT_CLASSES - 1)
-    tallies += np.bincount((distinct >> 31) * N_FORM_FEATURES + repeat_classes, counts, len(tallies))
-    form_rows, form_features = np.divmod(np.flatnonzero(tallies), N_FORM_FEATURES)
-    return form_rows << 31 | form_features, tallies[tallies > 0]
+def _neighbour_forms(rows: np.ndarray, hashes: np.ndarray, shapes: np.ndarray, n_counted: int) -> np.ndarray:
+    """The pairs of shapes and the echoes, numbered row by row, that end at any token after the first `n_counted`."""
+    firsts, is_new = rows * N_FORM_FEATURES, np.arange(len(rows)) >= n_counted
+    forms = [(firsts[1:] + shapes[1:] * _N_SHAPES + shapes[:-1])[(rows[1:] == rows[:-1]) & is_new[1:]]]
+    for gap in _ECHO_GAPS:
+        echoes = (hashes[gap:] == hashes[:-gap]) & (rows[gap:] == rows[:-gap]) & is_new[gap:]
+        forms.append(firsts[gap:][echoes] + _FIRST_ECHO + gap - 1)
+    return np.concatenate(forms)

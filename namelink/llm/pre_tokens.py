@@ -1,18 +1,25 @@
 """The cuts that a byte-level BPE tokenizer makes before merging, found for many texts at once with array operations."""
 
+import codecs
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from namelink.llm.batches import CHUNK_BYTES, byte_lengths, chunks, flat_bytes
+
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE, _BORDER = range(6)
 
 # A character of each class, and the endings that are cut off after an apostrophe.
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# Where a pre-token ends depends on the next two characters at most, and on a special token that starts among them.
+_LOOKAHEAD_BYTES = 2 * 4
+
 
 class PreTokenizer:
     """Cuts texts exactly where the tokenizer with this JSON `definition` does, and counts the pieces of the parts.
@@ -31,6 +38,7 @@ class PreTokenizer:
             raise ValueError("Only byte-level tokenizers with the standard cuts and no normalizer are supported")
         special = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+        self._reach = _LOOKAHEAD_BYTES + max((len(token.encode()) for token in special), default=0)
         self._definition = definition
         self._tokenizer = self._classes = None
 
@@ -47,6 +55,28 @@ class PreTokenizer:
         encodings = self._tokenizer.encode_batch_fast(pre_tokens.to_pylist(), add_special_tokens=False)
         return pa.array(map(len, encodings), pa.int64())
 
+    def cut_in_pieces(self, texts: pa.Array, piece_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """What `cut` gives, for about `piece_bytes` of text at a time. No pre-token is ever divided."""
+        sizes = byte_lengths(texts)
+        for part in chunks(sizes, piece_bytes):
+            is_long = sizes[part.start] > piece_bytes
+            for pre_tokens, rows in self._windows(texts[part], piece_bytes) if is_long else [self.cut(texts[part])]:
+                yield pre_tokens, rows + part.start
+
+    def _windows(self, text: pa.Array, piece_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Cut one text window by window. Pre-tokens that a window's end could have changed are left to the next."""
+        data, size = flat_bytes(text)[0], piece_bytes
+        while len(data):
+            whole_characters = codecs.getincrementaldecoder("utf-8")().decode(data[:size].tobytes(), size >= len(data))
+            pre_tokens, rows = self.cut(pa.array([whole_characters]))
+            ends = np.cumsum(byte_lengths(pre_tokens))
+            n_sure = len(ends) if size >= len(data) else np.searchsorted(ends, ends.max(initial=0) - self._reach)
+            if n_sure:
+                yield pre_tokens[:n_sure], rows[:n_sure]
+                data, size = data[ends[n_sure - 1] :], piece_bytes
+            else:
+                size *= 2
+
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts in order, and for each the row of its text."""
         split = [self._special.split(text or "") for text in texts.to_pylist()]

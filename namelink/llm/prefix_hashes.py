@@ -6,41 +6,61 @@ import pyarrow as pa
 from namelink.llm.batches import CHUNK_BYTES, flat_bytes
 
 # Two primes below 2^31, each with its base. Different spans agree in both with a chance of about 2^-62.
-_FIELDS = ((2_147_483_647, 950_706_376), (2_147_483_629, 1_187_214_497))
+FIELDS = ((2_147_483_647, 950_706_376), (2_147_483_629, 1_187_214_497))
+
+# A running sum is kept once per this many bytes. The bytes since the last one are added when a span is asked for.
+_STRIDE = 8
+_LOW_BITS = 18
+
+
+class _Powers:
+    """The powers of a number modulo a prime up to the exponent 2^36, each as a product from two short tables."""
+
+    def __init__(self, base: int, prime: int):
+        self._prime = prime
+        self.low, self._high = (_power_table(factor, prime) for factor in (base, pow(base, 1 << _LOW_BITS, prime)))
+
+    def __getitem__(self, exponents: np.ndarray) -> np.ndarray:
+        return self.low[exponents & (1 << _LOW_BITS) - 1] * self._high[exponents >> _LOW_BITS] % self._prime
 
 
 class PrefixHasher:
     """Builds `PrefixArrays`, and keeps the powers of the bases from one chunk of texts to the next."""
 
     def __init__(self):
-        self._size, self._powers, self._inverses = -1, [], []
+        self._fields = []
 
     def index(self, texts: pa.Array) -> "PrefixArrays":
-        """Index the UTF-8 bytes of the texts; null counts as empty."""
-        data, offsets = flat_bytes(texts)
-        if len(data) > self._size:
-            self._size = max(len(data), 2 * CHUNK_BYTES)
-            self._powers = [_powers(base, prime, self._size) for prime, base in _FIELDS]
-            self._inverses = [_powers(pow(base, -1, prime), prime, self._size) for prime, base in _FIELDS]
-        # Bytes count from 1, or else trailing zero bytes would go unnoticed.
-        symbols, sums = data.astype(np.int64) + 1, np.zeros((len(_FIELDS), len(data) + 1), np.int64)
-        for (prime, _), powers, row in zip(_FIELDS, self._powers, sums):
-            np.cumsum(symbols * powers[: len(data)] % prime, out=row[1:])
-        return PrefixArrays(offsets, sums, self._inverses)
+        """Index the UTF-8 bytes of the texts; null counts as empty. The index takes twice their size."""
+        self._fields = self._fields or [
+            (prime, _Powers(base, prime), _Powers(pow(base, -1, prime), prime)) for prime, base in FIELDS
+        ]
+        return PrefixArrays(*flat_bytes(texts), self._fields)
 
 
 class PrefixArrays:
     """The running sums of byte x base^position of several texts. Methods take arrays, and answer many questions."""
 
-    def __init__(self, offsets: np.ndarray, sums: np.ndarray, inverses: list[np.ndarray]):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fields: list[tuple[int, _Powers, _Powers]]):
         self.lengths = np.diff(offsets)
-        self._offsets, self._sums, self._inverses = offsets, sums, inverses
+        self._offsets, self._fields = offsets, fields
+        self._strides = np.pad(data, (0, _STRIDE - len(data) % _STRIDE)).reshape(-1, _STRIDE)
+        self._sums = np.zeros((len(fields), len(self._strides) + 1), np.int32)
+        for first in range(0, len(self._strides), CHUNK_BYTES // _STRIDE):
+            symbols = self._symbols(slice(first, first + CHUNK_BYTES // _STRIDE))
+            places = np.arange(first, first + len(symbols)) * _STRIDE
+            for (prime, powers, _), sums in zip(fields, self._sums):
+                terms = symbols @ powers.low[:_STRIDE] % prime * powers[places] % prime
+                sums[first + 1 : first + 1 + len(terms)] = (np.cumsum(terms) + sums[first]) % prime
 
     def hash(self, rows: np.ndarray, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """A 62-bit hash of each span, which does not depend on where the span lies. Spans must be within the text."""
         first, hashes = self._offsets[rows] + starts, 0
-        for (prime, _), sums, inverses in zip(_FIELDS, self._sums, self._inverses):
-            hashes = hashes << 31 | (sums[first + lengths] - sums[first]) % prime * inverses[first] % prime
+        strides, rests = np.divmod(np.broadcast_arrays(first, first + lengths), _STRIDE)
+        symbols = self._symbols(strides) * (np.arange(_STRIDE) < rests[..., None])
+        for (prime, powers, inverses), sums in zip(self._fields, self._sums):
+            before, through = sums[strides] + symbols @ powers.low[:_STRIDE] % prime * powers[strides * _STRIDE]
+            hashes = hashes << 31 | (through - before) % prime * inverses[first] % prime
         return hashes
 
     def common_extension(
@@ -57,9 +77,13 @@ class PrefixArrays:
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
         return low
 
+    def _symbols(self, strides: np.ndarray | slice) -> np.ndarray:
+        # Bytes count from 1, or else trailing zero bytes would go unnoticed.
+        return self._strides[strides].astype(np.int64) + 1
+
 
-def _powers(base: int, prime: int, highest: int) -> np.ndarray:
+def _power_table(base: int, prime: int) -> np.ndarray:
     powers = np.ones(1, np.int64)
-    while len(powers) <= highest:
-        powers = np.append(powers, powers[: highest + 1 - len(powers)] * pow(base, len(powers), prime) % prime)
-    return powers.astype(np.int32)
+    for _ in range(_LOW_BITS):
+        powers = np.append(powers, powers * pow(base, len(powers), prime) % prime)
+    return powers

@@ -1,6 +1,8 @@
 """Near-duplicate detection with SimHash: texts that share most of their shingles get fingerprints a few bits apart."""
 
 import itertools
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,26 +10,42 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.batches import text_udf
+from namelink.llm.batches import CHUNK_BYTES, text_udf
 from namelink.llm.documents import distinct_documents, document_key, store
 from namelink.llm.hamming_trie import SUBTREE_SIZE, hamming_links
 from namelink.operators.graph import connected_components
 from namelink.operators.skew import lookup_join
 
 _SEED = 42
+_WORD_END = re.compile(rb"\s|\Z")
 
 
-def simhash(text: bytes, shingle_words: int) -> int:
+def simhash(text: bytes, shingle_words: int, piece_bytes: int = CHUNK_BYTES) -> int:
     """The signed 64-bit fingerprint of a UTF-8 text: each bit that is set in over half its shingles' XXH64 hashes.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
-    shingle, and a text without words has the fingerprint 0.
+    shingle, and a text without words has the fingerprint 0. Bits are counted piece by piece, so a very long text needs
+    memory only for about `piece_bytes` of it and its longest words.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, itertools.repeat(_SEED))), np.uint8)
-    bits = np.unpackbits(hashes).reshape(-1, 64)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes(), signed=True)
+    votes, n_shingles = 0, 0
+    for shingles in _shingles(text, shingle_words, piece_bytes):
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, itertools.repeat(_SEED))), np.uint8)
+        bits = np.unpackbits(hashes).reshape(-1, 64)
+        votes, n_shingles = votes + bits.sum(axis=0, dtype=np.uint32), n_shingles + len(bits)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int, piece_bytes: int) -> Iterator[Iterable[bytes]]:
+    """For one piece of a text after another, the shingles that end in it."""
+    words, n_words, start = [], 0, 0
+    while start < len(text):
+        stop = _WORD_END.search(text, start + piece_bytes).start()
+        fresh = text[start:stop].lower().split()
+        words = words[max(0, len(words) - shingle_words + 1) :] + fresh
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        n_words, start = n_words + len(fresh), stop
+    if n_words < shingle_words:
+        yield [b" ".join(words)] if words else []
 
 
 def near_duplicate_groups(

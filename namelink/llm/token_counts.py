@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.batches import byte_lengths, chunks, limit_batches, text_udf
+from namelink.llm.batches import limit_batches, text_udf
 from namelink.llm.documents import attach, document_key, store, whole_text
 from namelink.llm.pre_tokens import PreTokenizer
 
@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, n_frequent: int = FREQUEN
     """(doc_id, n_bytes, n_tokens) for each row, counted as the `tokenizers` library does without added tokens.
 
     The string of a special token within a text is one token. A null or empty text has no bytes and no tokens. Rows
-    that share an id are counted separately. Only the machine that starts the job needs `tokenizer_file`.
+    that share an id are counted separately. Only the machine that starts the job needs `tokenizer_file`. A very
+    long text is cut piece by piece, in a few times its size; only a single pre-token is always encoded whole.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         cutter = PreTokenizer(file.read())
@@ -50,7 +51,7 @@ def _vocabulary(docs: DataFrame, cutter: PreTokenizer) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [cutter.cut(batch["text"][rows])[0] for rows in chunks(byte_lengths(batch["text"]))]
+            cut = [pre_tokens for pre_tokens, _ in cutter.cut_in_pieces(batch["text"])]
             pre_tokens, counts = pa.chunked_array(cut, pa.large_string()).value_counts().flatten()
             yield pa.record_batch({"pre_token": pre_tokens.cast(pa.string()), "n": counts})
 
@@ -64,19 +65,19 @@ def _frequencies(docs: DataFrame, cutter: PreTokenizer) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(byte_lengths(batch["text"])):
-                pre_tokens, owners = cutter.cut(batch["text"][part])
+            last_row = -1
+            for pre_tokens, owners in cutter.cut_in_pieces(batch["text"]):
                 coded = pre_tokens.dictionary_encode()
                 cells, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
                 rows = cells >> 32
                 yield (
-                    batch[part]
-                    .select(["doc_id", "content"])
+                    batch.select(["doc_id", "content"])
                     .take(rows)
                     .append_column("pre_token", coded.dictionary.cast(pa.string()).take(cells & 0xFFFFFFFF))
                     .append_column("n", pa.array(counts))
-                    .append_column("is_first", pa.array(np.diff(rows, prepend=-1) > 0))
+                    .append_column("is_first", pa.array(np.diff(rows, prepend=last_row) > 0))
                 )
+                last_row = rows.max(initial=last_row)
 
     keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
     return keyed.mapInArrow(count, "doc_id long, content long, pre_token string, n long, is_first boolean")
