@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namelink.llm.fingerprints import LADDER, add_common_extension, add_fingerprints, add_span_equality, compare_texts
-from namelink.llm.prefix_hashes import _FIELDS
+from namelink.llm.prefix_hashes import FIELDS
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame
 
@@ -79,7 +79,7 @@ def test_an_empty_table(spark):
 
 def plain_fingerprint(text: bytes) -> str:
     def hashed(part: bytes) -> str:
-        high, low = (sum((byte + 1) * pow(base, at, p) for at, byte in enumerate(part)) % p for p, base in _FIELDS)
+        high, low = (sum((byte + 1) * pow(base, at, p) for at, byte in enumerate(part)) % p for p, base in FIELDS)
         return f"{high << 31 | low:016x}"
 
     rungs = [size for size in LADDER if size <= len(text)]
