@@ -4,6 +4,8 @@ Positions count UTF-8 bytes from 1, so that any part of a text is reached in con
 return SQL. Their work is in proportion to the lattice, also for a text in which every position is spanned by a word.
 """
 
+from collections.abc import Callable
+
 from namelink.functions.text import HAN
 
 # How text between the chosen words is cut: Han characters stay together, and so may ASCII letters and digits.
@@ -20,9 +22,14 @@ def longest_words(lattice: str) -> str:
     """
     longest = "filter(every, (m, i) -> NOT m.start <=> get(every, i + 1).start)"
     by_start = _let("every", f"sort_array({lattice})", longest)
-    step = "if(item.start = state OR item.start > state AND NOT item.glued, item.stop, state)"
-    taken = "filter(ordered, (m, i) -> cursors[i + 1] > cursors[i])"
-    return _let("ordered", by_start, _let("cursors", fold_states("ordered", "1", step), taken))
+    fits = "if(item.glued, item.start = {0}, item.start >= {0})".format
+    take = f"if({fits('coalesce(try_element_at(taken, -1).stop, beginning)')}, array_append(taken, item), taken)"
+
+    def chosen(size: str) -> str:
+        none = "array_repeat(get(ordered, 0), 0)"
+        return f"aggregate({_own_items('ordered', size, size)}, {none}, (taken, item) -> {take})"
+
+    return _let("ordered", by_start, _by_stretches("ordered", "1", f"if({fits('state')}, item.stop, state)", chosen))
 
 
 def heaviest_words(lattice: str) -> str:
@@ -53,37 +60,50 @@ def tokens(data: str, words: str, pattern: str) -> str:
     def part(start: str, stop: str) -> str:
         return f"string(substring(bytes, {start}, {stop} - {start}))"
 
-    def after_gap(start: str, stop: str, following: str) -> str:
+    def unknown(start: str, stop: str) -> str:
         pieces = f"regexp_extract_all({part(start, stop)}, r'{pattern}', 0)"
-        unknown = f"transform({pieces}, piece -> named_struct('word', piece, 'value', get(chosen, -1).value))"
-        return f"if({start} = {stop}, {following}, concat({unknown}, {following}))"
-
-    word = f"array(named_struct('word', {part('m.start', 'm.stop')}, 'value', m.value))"
-    body = f"flatten(transform(chosen, (m, i) -> {after_gap('coalesce(get(chosen, i - 1).stop, 1)', 'm.start', word)}))"
-    rest = after_gap("coalesce(try_element_at(chosen, -1).stop, 1)", "length(bytes) + 1", "array()")
+        return f"transform({pieces}, piece -> named_struct('word', piece, 'value', get(chosen, -1).value))"
+
+    word = f"named_struct('word', {part('m.start', 'm.stop')}, 'value', m.value)"
+    gap = "coalesce(get(chosen, i - 1).stop, 1)"
+    up_to_word = f"if({gap} = m.start, array({word}), array_append({unknown(gap, 'm.start')}, {word}))"
+    end, last_gap = "length(bytes) + 1", "coalesce(try_element_at(chosen, -1).stop, 1)"
+    rest = f"if({last_gap} = {end}, array(), {unknown(last_gap, end)})"
+    every = f"flatten(array_append(transform(chosen, (m, i) -> {up_to_word}), {rest}))"
     # Reading a binary column copies all of it, so it is read only once.
-    return _let("bytes", data, _let("chosen", words, f"concat({body}, {rest})"))
+    return _let("bytes", data, _let("chosen", words, every))
 
 
 def fold_states(items: str, initial: str, step: str) -> str:
-    """Every state of a fold over an array: the `initial` one, and what `step` makes of each `state` and `item`.
+    """Every state of a fold over an array: the `initial` one, and what `step` makes of each `state` and `item`."""
+    note = f"(seen, item) -> concat(seen, transform(array(element_at(seen, -1)), state -> {step}))"
 
-    Adding to an array copies it. So the array is split into short stretches: a first fold notes only the state at the
-    beginning of each, and then each stretch lists its own.
-    """
+    def states(size: str) -> str:
+        return f"aggregate({_own_items(items, size, f'{size} - 1')}, array(beginning), {note})"
+
+    return _by_stretches(items, initial, step, states)
 
-    def stretch(first: str, count: str) -> str:
-        # The built-in `slice` takes time in proportion to the whole array.
-        return f"transform(array_repeat({first}, {count}), (offset, place) -> {items}[offset + place])"
 
+def _by_stretches(items: str, initial: str, step: str, results: Callable[[str], str]) -> str:
+    """The arrays that `results` makes, given their size, of each stretch `number` of a fold and its `beginning` state.
+
+    Adding to an array copies it. So the array is split into short stretches: a first fold notes only the state at the
+    beginning of each, and then each stretch lists its own results.
+    """
     size = f"greatest({_MIN_STRETCH}, int(cbrt(size({items}))))"
-    whole = stretch(f"(size(firsts) - 1) * {size}", size)
+    whole = _stretch(items, f"(size(firsts) - 1) * {size}", size)
     skip = f"array_append(firsts, aggregate({whole}, element_at(firsts, -1), (state, item) -> {step}))"
     firsts = f"aggregate(array_repeat(0, int(size({items}) DIV {size})), array({initial}), (firsts, unused) -> {skip})"
-    note = f"(seen, item) -> concat(seen, transform(array(element_at(seen, -1)), state -> {step}))"
-    own = stretch(f"number * {size}", f"least({size} - 1, size({items}) - number * {size})")
-    within = f"aggregate({own}, array(beginning), {note})"
-    return f"flatten(transform({firsts}, (beginning, number) -> {within}))"
+    return f"flatten(transform({firsts}, (beginning, number) -> {results(size)}))"
+
+
+def _own_items(items: str, size: str, most: str) -> str:
+    return _stretch(items, f"number * {size}", f"least({most}, size({items}) - number * {size})")
+
+
+def _stretch(items: str, first: str, count: str) -> str:
+    # The built-in `slice` takes time in proportion to the whole array.
+    return f"transform(array_repeat({first}, {count}), (offset, place) -> {items}[offset + place])"
 
 
 def _let(name: str, value: str, body: str) -> str:
