@@ -139,7 +139,7 @@ def _divide_blocks(
     for name in wildcards:
         keys = F.when(F.col(name) == "", F.lit(if_empty)).otherwise(F.expr(f"array('=' || {name}, '{if_filled}')"))
         divided = divided.withColumn(f"_{name}", F.explode_outer(F.when(F.col("_crowded"), keys)))
-    extended = F.to_json(F.array("block", *(f"_{name}" for name in wildcards)))
+    extended = F.struct("block", *(f"_{name}" for name in wildcards))
     return divided.withColumn("block", extended).select(*side.columns)
 
 
