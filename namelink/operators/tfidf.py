@@ -81,7 +81,7 @@ def numbered_vectors(left: DataFrame, right: DataFrame) -> list[DataFrame]:
     """
     require_one_model(left, right)
     sides = left, right
-    if all("term_id" in side.schema["vector"].dataType.elementType.names for side in sides):
+    if all(map(has_term_ids, sides)):
         vector = F.expr("CAST(arrays_zip(vector.term_id, vector.weight) AS array<struct<term: long, weight: double>>)")
         return [side.withColumn("vector", vector) for side in sides]
 
@@ -93,6 +93,11 @@ def numbered_vectors(left: DataFrame, right: DataFrame) -> list[DataFrame]:
     return materialize_all([new.select(*side.columns) for side, new in zip(sides, joined)], "vectors")
 
 
+def has_term_ids(table: DataFrame) -> bool:
+    """Whether a table's vectors hold the ids of a term model, and so list their terms from the rarest on."""
+    return "term_id" in table.schema["vector"].dataType.elementType.names
+
+
 def model_version(table: DataFrame) -> str | None:
     """The version of a saved model, or of the model that made a table's vectors; None for one that was never saved."""
     return table.schema["vector" if "vector" in table.columns else "idf"].metadata.get(MODEL_VERSION)

@@ -1,17 +1,17 @@
 """Feature tables in the catalog: the library's own, which are bucketed by core, and those of other programs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namelink.functions.compare import COMPOSITION, composition_from_json, vector_length
+from namelink.functions.compare import COMPOSITION, DEFAULT_THRESHOLD, composition_from_json, vector_length
 from namelink.operators import skew
 from namelink.operators.features import FEATURE_SCHEMA, NUMBERED_FEATURE_SCHEMA
-from namelink.operators.postings import SLACK
-from namelink.operators.tfidf import MODEL_VERSION, model_version
+from namelink.operators.postings import SLACK, term_postings
+from namelink.operators.tfidf import MODEL_VERSION, has_term_ids, model_version, require_one_model
 from namelink.sources import catalog
 from namelink.sources.storage import materialize
 from namelink.sources.tables import require_columns
@@ -32,6 +32,24 @@ _BLOCK_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class TermIndex:
+    """Features, once for each `term` under which a name with a cosine above the `threshold` must find them."""
+
+    rows: DataFrame
+    location: str
+    n_buckets: int
+    threshold: float
+
+    def partners_of(self, names: DataFrame) -> DataFrame:
+        """Distinct rows that include all that are similar to the features `names`, read from their terms' buckets."""
+        require_one_model(names, self.rows)
+        terms = materialize(_filed_by_term(names, self.threshold).select("term").distinct(), "terms")
+        wanted = terms.select(_bucket("term", self.n_buckets)).distinct().collect()
+        filed = _read_buckets(names.sparkSession, self, (bucket for (bucket,) in wanted))
+        return skew.lookup_join(filed, terms, "term", "left_semi").drop("term").distinct()
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """One row of features per name. A table of `store_features` also has its buckets and its `crowded_cores`."""
@@ -41,19 +59,24 @@ class FeatureTable:
     n_buckets: int | None = None
     crowded_cores: Mapping[str, int] | None = None
 
-    def partners_of(self, names: DataFrame) -> DataFrame:
-        """Rows that include all that the features `names` can be linked to. Only the files of their buckets are read.
+    def partners_of(self, names: DataFrame, index: TermIndex | None = None) -> DataFrame:
+        """Distinct rows that include all that the features `names` can be linked to, read from their buckets alone.
 
-        Those are the buckets of the names' cores and of the empty core. A name without a core needs them all.
+        Those are the buckets of the names' cores and of the empty core. A name without a core finds its partners in
+        an `index` of this table, down to the threshold of that index. Without one it needs every bucket.
         """
         if not self.n_buckets:
             return self.rows
         cores = names.where("size(vector) > 0").selectExpr("core = '' AS anywhere", "explode(array(core, '')) AS core")
-        wanted = cores.selectExpr("anywhere", f"pmod(hash(core), {self.n_buckets})").distinct().collect()
-        if any(anywhere for anywhere, _ in wanted):
+        wanted = cores.select("anywhere", _bucket("core", self.n_buckets)).distinct().collect()
+        buckets = sorted({bucket for _, bucket in wanted})
+        by_core = _read_buckets(names.sparkSession, self, buckets)
+        if not any(anywhere for anywhere, _ in wanted):
+            return by_core
+        if index is None:
             return self.rows
-        files = f"*_{{{','.join(f'{bucket:05}' for _, bucket in wanted)}}}.c*"
-        return names.sparkSession.read.schema(self.rows.schema).orc(self.location, pathGlobFilter=files)
+        elsewhere = index.partners_of(names.where("core = ''")).where(~_bucket("core", self.n_buckets).isin(buckets))
+        return by_core.unionByName(materialize(elsewhere, "partners"))
 
 
 def store_features(
@@ -63,6 +86,7 @@ def store_features(
 
     Names are bucketed and sorted by core, by default into the session's number of shuffle partitions. Two tables with
     equally many buckets are thus linked without a shuffle, but for the crowded cores, whose sizes are stored as well.
+    Vectors without term ids, such as the `checked_features` of another program, are stored without them.
     """
 
     def summarize(written: DataFrame) -> dict:
@@ -71,11 +95,29 @@ def store_features(
         return {"n_buckets": n_buckets, "crowded_cores": dict(counts)}
 
     n_buckets = n_buckets or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    declared = StructType([*StructType.fromDDL(NUMBERED_FEATURE_SCHEMA), *(features.schema[name] for name in carried)])
+    schema = NUMBERED_FEATURE_SCHEMA if has_term_ids(features) else FEATURE_SCHEMA
+    declared = StructType([*StructType.fromDDL(schema), *(features.schema[name] for name in carried)])
     properties = {MODEL_PROPERTY: model_version(features) or ""}
     return catalog.overwrite_table(features.to(declared), table, "orc", (n_buckets, "core"), properties, summarize)
 
 
+def store_term_index(features: FeatureTable, table: str, threshold: float = DEFAULT_THRESHOLD) -> TermIndex:
+    """The index of a table of `store_features`: an ORC table with as many buckets, divided and sorted by term.
+
+    It is written only if it is missing or incomplete, or was made from another content or for another threshold.
+    """
+    if not features.n_buckets:
+        raise ValueError("Only features that are stored in buckets can be indexed")
+    spark, version = features.rows.sparkSession, model_version(features.rows)
+    summary = {"features": features.location, "threshold": threshold}
+    found = catalog.find_table(spark, table)
+    if found is None or found.summary != summary:
+        filed = _filed_by_term(features.rows, threshold)
+        catalog.overwrite_table(filed, table, "orc", (features.n_buckets, "term"), summarize=lambda _: summary)
+        found = catalog.open_table(spark, table)
+    return TermIndex(_with_version(found.rows, version), found.location, features.n_buckets, threshold)
+
+
 def open_features(spark: SparkSession, table: str) -> FeatureTable:
     """Any complete catalog table or view with the columns of `FEATURE_SCHEMA`, in any format and place.
 
@@ -84,14 +126,13 @@ def open_features(spark: SparkSession, table: str) -> FeatureTable:
     found = catalog.open_table(spark, table)
     version = found.properties.get(MODEL_PROPERTY)
     if found.summary:
-        rows = found.rows.withMetadata("vector", {MODEL_VERSION: version} if version else {})
-        return FeatureTable(rows, found.location, **found.summary)
+        return FeatureTable(_with_version(found.rows, version), found.location, **found.summary)
     names = ", ".join(f"{name} string" for name in ("company_name", *COMPOSITION))
     rows = require_columns(found.rows, names, f"feature table {table}")
     version = version or model_version(rows.select("vector"))
     vector = F.expr("transform(vector, entry -> struct(string(entry.term) AS term, double(entry.weight) AS weight))")
     plain = rows.withColumn("vector", vector).select(*StructType.fromDDL(FEATURE_SCHEMA).names)
-    return FeatureTable(checked_features(plain).withMetadata("vector", {MODEL_VERSION: version} if version else {}))
+    return FeatureTable(_with_version(checked_features(plain), version))
 
 
 def open_feature_blocks(spark: SparkSession, table: str) -> DataFrame:
@@ -139,5 +180,24 @@ def checked_features(features: DataFrame) -> DataFrame:
     return materialize(unique.withColumn("vector", _provided(valid, F.col("vector"), problem)), "features")
 
 
+def _filed_by_term(features: DataFrame, threshold: float) -> DataFrame:
+    """The features once for each leading `term`. Vectors that no model has put in order are filed under every term."""
+    postings = term_postings(features, threshold if has_term_ids(features) else 0.0)
+    return postings.select(*features.columns, F.col("block").alias("term"))
+
+
+def _bucket(column: str, n_buckets: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(n_buckets))
+
+
+def _read_buckets(spark: SparkSession, table: FeatureTable | TermIndex, buckets: Iterable[int]) -> DataFrame:
+    files = f"*_{{{','.join(f'{bucket:05}' for bucket in buckets)}}}.c*"
+    return spark.read.schema(table.rows.schema).orc(table.location, pathGlobFilter=files)
+
+
+def _with_version(features: DataFrame, version: str | None) -> DataFrame:
+    return features.withMetadata("vector", {MODEL_VERSION: version} if version else {})
+
+
 def _provided(condition: Column, value: Column, problem: Column) -> Column:
     return F.when(condition, value).otherwise(F.raise_error(problem))

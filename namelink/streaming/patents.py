@@ -19,7 +19,7 @@ from namelink.operators.resolution import best_link_contenders, best_links
 from namelink.operators.skew import lookup_join
 from namelink.operators.tfidf import model_version, require_one_model
 from namelink.sources import catalog
-from namelink.sources.feature_tables import FeatureTable, open_features, store_features
+from namelink.sources.feature_tables import FeatureTable, TermIndex, open_features, store_features, store_term_index
 from namelink.sources.state import BatchId, UpsertTable
 from namelink.sources.storage import materialize
 from namelink.sources.tables import PATENTS
@@ -33,7 +33,8 @@ class ResolvedNames:
 
     Most arriving names have been seen before, and are looked up here instead of being linked again. That holds the
     registry, the model and the dictionaries fixed for the life of the table; a change of model is refused. The
-    registry's features are stored beside the table too, bucketed by core, so new names read only their own buckets.
+    registry's features are stored beside the table too, bucketed by core and once more by term, so new names read only
+    their own buckets even if they have no core.
     """
 
     def __init__(self, table: UpsertTable, registry: DataFrame, featurizer: Featurizer):
@@ -41,7 +42,7 @@ class ResolvedNames:
         path = f"{table.folder.path}/resolved_names"
         self._known = UpsertTable(table.spark, path, ["patent_company"], _BEST_LINK, table.n_buckets)
         self._known.require_model(model_version(featurizer.model))
-        self._contenders = _stored_contenders(registry, f"{table.folder.path}/registry")
+        self._contenders, self._index = _stored_contenders(registry, f"{table.folder.path}/registry")
         self._featurizer = featurizer
 
     def resolve(self, batch: DataFrame) -> DataFrame:
@@ -51,22 +52,24 @@ class ResolvedNames:
         if new.isEmpty():
             return known
         features = materialize(self._featurizer.featurize(new.toDF("company_name")), "features")
-        partners = self._contenders.partners_of(features)
+        partners = self._contenders.partners_of(features, self._index)
         best = best_links(link(features, partners), partners)
         resolved = materialize(new.join(best, "patent_company", "left"), "resolved")
         self._known.upsert(resolved)
         return known.unionByName(resolved)
 
 
-def _stored_contenders(registry: DataFrame, folder: str) -> FeatureTable:
-    """The registry names that can be a best link, as the first stream on a table stored them in `folder`."""
+def _stored_contenders(registry: DataFrame, folder: str) -> tuple[FeatureTable, TermIndex]:
+    """The registry names that can be a best link, and their index, as a table's first stream left them in `folder`."""
     spark, database = registry.sparkSession, f"namelink_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     catalog.create_database(spark, database, folder)
-    if catalog.find_table(spark, table := f"{database}.contenders") is None:
+    found = catalog.find_table(spark, table := f"{database}.contenders")
+    if found is None or found.summary is None:
         if "company_id" not in registry.columns:
             registry = registry.withColumn("company_id", F.lit(None).cast("bigint"))
         store_features(best_link_contenders(registry), table, carried=["company_id"])
-    return open_features(spark, table)
+    contenders = open_features(spark, table)
+    return contenders, store_term_index(contenders, f"{table}_by_term")
 
 
 def link_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:

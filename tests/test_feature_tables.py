@@ -14,9 +14,15 @@ from namelink.operators import skew
 from namelink.operators.features import FEATURE_SCHEMA, NUMBERED_FEATURE_SCHEMA
 from namelink.operators.linking import MATCH_COLUMNS, link
 from namelink.plans import linkage
-from namelink.sources.feature_tables import MODEL_PROPERTY, open_feature_blocks, open_features, store_features
+from namelink.sources.feature_tables import (
+    MODEL_PROPERTY,
+    open_feature_blocks,
+    open_features,
+    store_features,
+    store_term_index,
+)
 from tests.support import assert_same_rows, frame
-from tests.test_similarity import IDF, LEFT, RIGHT, all_pairs, ranked, with_ids
+from tests.test_similarity import IDF, LEFT, RIGHT, all_pairs, ranked, unit_vector, with_ids
 
 BLOCK_SCHEMA = (
     "company_names array<string>, compositions array<string>, features array<float>, indices array<int>, "
@@ -124,3 +130,37 @@ def test_a_batch_reads_only_the_buckets_that_it_can_link_to(spark, stored, cores
     partners = open_features(spark, stored[1]).partners_of(batch)
     assert len(partners.inputFiles()) == n_files
     assert_same_rows(link(batch, partners).select(*MATCH_COLUMNS), all_pairs(arriving, RIGHT, 0.3, verified=True))
+
+
+def test_names_without_a_core_find_their_partners_in_the_buckets_of_their_terms(spark, stored, either_size):
+    registry = open_features(spark, stored[1])
+    index = store_term_index(registry, "own_right_by_term")
+    arriving = [("no core", unit_vector({"t00": 9, "t08": 5, "t14": 1.5}), "", "", "", "")]
+    by_term = index.partners_of(frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(arriving)))
+    files = set(index.rows.inputFiles())
+    assert 0 < len(files.intersection(by_term.inputFiles())) <= 2 < len(files) and by_term.count() < len(RIGHT) / 3
+
+    arriving += [row for row in LEFT if row[-1] in ("b", "")]
+    batch = frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(arriving))
+    links = link(batch, registry.partners_of(batch, index)).select(*MATCH_COLUMNS)
+    assert_same_rows(links, all_pairs(arriving, RIGHT, 0.3, verified=True))
+
+
+def test_an_index_is_kept_until_its_features_or_its_threshold_change(spark):
+    def index(threshold: float = 0.3):
+        return store_term_index(open_features(spark, "changing"), "changing_by_term", threshold)
+
+    store_features(frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(RIGHT)), "changing")
+    first = index()
+    assert index().location == first.location and first.rows.count() > index(0.8).rows.count()
+    store_features(frame(spark, NUMBERED_FEATURE_SCHEMA, []), "changing")
+    assert index(0.8).partners_of(frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(LEFT))).isEmpty()
+
+
+def test_features_without_term_ids_are_stored_and_indexed_without_losing_links(spark):
+    backwards = [(name, vector[::-1], *parts) for name, vector, *parts in RIGHT]
+    store_features(frame(spark, FEATURE_SCHEMA, backwards), "unnumbered", n_buckets=16)
+    registry, arriving = open_features(spark, "unnumbered"), [row for row in LEFT if row[-1] in ("b", "")]
+    batch = frame(spark, NUMBERED_FEATURE_SCHEMA, with_ids(arriving))
+    partners = registry.partners_of(batch, store_term_index(registry, "unnumbered_by_term"))
+    assert_same_rows(link(batch, partners).select(*MATCH_COLUMNS), all_pairs(arriving, RIGHT, 0.3, verified=True))
