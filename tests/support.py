@@ -2,6 +2,8 @@
 
 import functools
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -53,6 +55,33 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"unpaired rows: {(found[len(wanted) :] or wanted[len(found) :])[:3]}"
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `rows` and `bytes` that the enclosed work shuffles or writes. The counts are there once it is done."""
+    context, totals, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+        totals["rows"] += stage.shuffleWriteRecords() + stage.outputRecords()
+        totals["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the enclosed work."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 class PlainSql:
     """The plain SQL definitions, evaluated on one data folder."""
 
