@@ -5,7 +5,7 @@ import pytest
 
 from namelink.session import build_session
 from tests import odd_tables
-from tests.support import PlainSql, large_input_paths
+from tests.support import PlainSql, large_input_paths, setting
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +57,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def nothing_broadcast(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     if request.param == "large":
