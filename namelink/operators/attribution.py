@@ -18,7 +18,7 @@ from namelink.sources.storage import materialize
 def attribute_patents(patents: DataFrame, resolved: DataFrame) -> DataFrame:
     """One row per patent and company, with the year of first publication, the best `sim` and an equal `credit`."""
     holdings = (
-        lookup_join(mentions(patents, "patent_id").distinct(), resolved, "patent_company")
+        lookup_join(mentions(patents, "patent_id"), resolved, "patent_company")
         .groupBy("patent_id", "company_id")
         .agg(F.max("sim").alias("sim"))
     )

@@ -11,8 +11,9 @@ from namelink.functions.text import normalize_name
 from namelink.operators.features import Featurizer, attach_features, paired_names
 from namelink.operators.parsing import NameParser
 from namelink.operators.postings import exception_postings, term_postings
+from namelink.operators.sieve import Sieve
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
-from namelink.operators.sizing import compute_once, fits_broadcast, settle
+from namelink.operators.sizing import compute_once, fits_broadcast, input_bytes, settle
 from namelink.operators.skew import block_join
 from namelink.operators.tfidf import numbered_vectors
 from namelink.session import concurrently
@@ -118,6 +119,8 @@ def _met_on_core(left: DataFrame, right: DataFrame, crowded_cores: Sequence[str]
     """Joins of `l` and `r` that together hold the pairs with equal cores and compatible places."""
     sides = _filed_by_core(left, right), _filed_by_core(right, left)
     if crowded_cores is None:
+        if not fits_broadcast(left) and not fits_broadcast(right):
+            sides = _sifted(*sides)
         return [block_join(*sides, wildcards=PLACES)]
     is_crowded = F.col("core").isin(crowded_cores)
     ours, theirs = (side.where(~is_crowded) for side in sides)
@@ -155,5 +158,12 @@ def _filed_by_core(features: DataFrame, others: DataFrame) -> DataFrame:
     return features.where("core != '' AND size(vector) > 0").selectExpr("*", "core AS block", "bigint(NULL) AS term")
 
 
+def _sifted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of two large tables, the larger loses most of the names whose core the other lacks before it is shuffled."""
+    if input_bytes(left) <= input_bytes(right):
+        return left, Sieve(left, "core").sift(right)
+    return Sieve(right, "core").sift(left), right
+
+
 def _filed_by_term(features: DataFrame, threshold: float) -> DataFrame:
     return term_postings(features, threshold).selectExpr(*features.columns, "block", "block AS term")

@@ -34,8 +34,7 @@ def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataF
     if ROW_KEY[0] in rows.columns:
         return work(rows)
     plain = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, _HASHED_TYPES)]
-    drawn, n_tasks = rows.withColumn(LOT, F.xxhash64(F.spark_partition_id(), *plain)), n_tasks_for(rows, _EFFORT)
-    dealt = drawn.repartition(n_tasks, LOT) if n_tasks else drawn.repartition(LOT)
+    dealt = by_lot(rows.withColumn(LOT, F.xxhash64(F.spark_partition_id(), *plain)), rows)
     return work(dealt.withColumn("_row", F.monotonically_increasing_id())).drop(*ROW_KEY)
 
 
