@@ -83,12 +83,24 @@ def numbered_vectors(left: DataFrame, right: DataFrame) -> list[DataFrame]:
         vector = F.expr("CAST(arrays_zip(vector.term_id, vector.weight) AS array<struct<term: long, weight: double>>)")
         return [side.withColumn("vector", vector) for side in sides]
 
-    entries = [side.selectExpr("company_name", "inline(vector)").drop("term_id") for side in sides]
-    ids = with_term_ids(DataFrame.union(*entries).groupBy("term").agg(F.count("*").alias("df"))).drop("df")
-    vector = F.expr("sort_array(collect_list(struct(term_id AS term, weight))) AS vector")
-    vectors = (lookup_join(terms, ids, "term").groupBy("company_name").agg(vector) for terms in entries)
-    joined = (side.drop("vector").join(new.hint("merge"), "company_name") for side, new in zip(sides, vectors))
-    return materialize_all([new.select(*side.columns) for side, new in zip(sides, joined)], "vectors")
+    terms = DataFrame.union(*(side.selectExpr("explode(vector.term) AS term") for side in sides))
+    ids = with_term_ids(terms.groupBy("term").agg(F.count("*").alias("df"))).drop("df")
+    return materialize_all([renumbered(side.where("size(vector) > 0"), ids) for side in sides], "vectors")
+
+
+def renumbered(rows: DataFrame, ids: DataFrame, number: str = "term_id") -> DataFrame:
+    """Turn each `vector` into sorted (term, weight) with the `number` of each term, which `ids` has beside its id."""
+    by_term = "sort_array(transform(vector, e -> struct(e.term, e.weight)))"
+    vector = F.expr(f"sort_array(zip_with(_entries, {by_term}, (id, e) -> struct(id.{number} AS term, e.weight)))")
+    term_type = rows.schema["vector"].dataType.elementType["term"].dataType.simpleString()
+    entry = f"struct(CAST(term AS {term_type}), {number})"
+
+    def work(keyed: DataFrame) -> DataFrame:
+        cut = keyed.withColumn("_terms", F.col("vector.term"))
+        found = with_term_entries(cut, ids, entry, F.desc("term_id"), COMMON_TERMS)
+        return found.withColumn("vector", vector).select(*rows.columns)
+
+    return row_by_row(rows, work)
 
 
 def has_term_ids(table: DataFrame) -> bool:
