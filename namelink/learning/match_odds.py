@@ -24,12 +24,12 @@ class MatchOdds:
     match_chances: np.ndarray
     other_chances: np.ndarray
 
-    def probability(self) -> Column:
-        """The match probability of a pair with the structs `patent` and `industry`."""
+    def probability(self, pattern: str | None = None) -> Column:
+        """The match probability of a pair with the structs `patent` and `industry`, or with a `pattern` column."""
 
         def joint(prior: float, chances: np.ndarray) -> str:
             factors = (
-                f"array({', '.join(f'{chance}D' for chance in by_outcome)})[{_outcome(field)}]"
+                f"array({', '.join(f'{chance}D' for chance in by_outcome)})[{_outcome(field, pattern)}]"
                 for field, by_outcome in zip(COMPARED_FIELDS, chances)
             )
             return " * ".join([f"{prior}D", *factors])
@@ -48,13 +48,19 @@ class MatchOdds:
         return spark.createDataFrame(pa.table(columns)).withColumn("match_share", F.lit(self.share)).coalesce(1)
 
 
-def fit_match_odds(pairs: DataFrame, iterations: int = 20) -> MatchOdds:
-    """Fit the model to pairs with the structs `patent` and `industry`.
+def outcome_pattern() -> Column:
+    """All that the model needs of the structs `patent` and `industry`: a number with one digit per field's outcome."""
+    digits = (f"{_outcome(field)} * {len(OUTCOMES) ** place}" for place, field in enumerate(COMPARED_FIELDS))
+    return F.expr(" + ".join(digits))
+
+
+def fit_match_odds(pairs: DataFrame, iterations: int = 20, pattern: str | None = None) -> MatchOdds:
+    """Fit the model to pairs with the structs `patent` and `industry`, or with their `outcome_pattern` as `pattern`.
 
     Pairs with equal outcomes are interchangeable, so one pass counts the at most 3^5 patterns of outcomes, and the
     iterations work on those counts.
     """
-    outcomes = [F.expr(f"{_outcome(field)} AS {field}") for field in COMPARED_FIELDS]
+    outcomes = [F.expr(f"{_outcome(field, pattern)} AS {field}") for field in COMPARED_FIELDS]
     patterns = sorted(pairs.groupBy(*outcomes).count().collect())
     counted = np.array(patterns, dtype=np.int64).reshape(-1, len(outcomes) + 1)
     shown, counts = np.eye(len(OUTCOMES))[counted[:, :-1]], counted[:, -1]
@@ -74,7 +80,9 @@ def fit_match_odds(pairs: DataFrame, iterations: int = 20) -> MatchOdds:
     return odds
 
 
-def _outcome(field: str) -> str:
+def _outcome(field: str, pattern: str | None = None) -> str:
     """SQL for the position in OUTCOMES of a field's outcome."""
+    if pattern:
+        return f"int({pattern} DIV {len(OUTCOMES) ** COMPARED_FIELDS.index(field)} % {len(OUTCOMES)})"
     ours, theirs = f"patent.{field}", f"industry.{field}"
     return f"CASE WHEN {ours} = '' OR {theirs} = '' THEN 2 WHEN {ours} = {theirs} THEN 0 ELSE 1 END"
