@@ -9,7 +9,7 @@ from namelink.functions.compare import DEFAULT_THRESHOLD, exceeds, first_conflic
 from namelink.operators.features import attach_features
 from namelink.operators.linking import MATCH_COLUMNS, PAIR
 from namelink.operators.segmentation import Segmenter
-from namelink.operators.similarity import nearest_pairs
+from namelink.operators.similarity import names_with_similar
 from namelink.sources.storage import materialize
 
 THRESHOLD_PERCENTS = (30, 40, 50, 60, 70, 80, 90)
@@ -68,12 +68,13 @@ def unmatched_assignees(
     linked = links.selectExpr("patent_company AS company_name").distinct()
     unmatched = assignees.select("company_name", "vector", "n_patents").join(linked, "company_name", "left_anti")
     unmatched = materialize(unmatched, "unmatched")
+    similar = names_with_similar(unmatched, registry, threshold).withColumn("found", F.lit(True))
     reason = """CASE WHEN size(vector) = 0 THEN 'no_known_term'
-                     WHEN sim IS NULL THEN 'no_similar_name'
+                     WHEN found IS NULL THEN 'no_similar_name'
                      ELSE 'all_conflict' END"""
     return (
         unmatched.withColumnRenamed("company_name", "patent_company")
-        .join(nearest_pairs(unmatched, registry, 1, threshold), "patent_company", "left")
+        .join(similar, "patent_company", "left")
         .selectExpr("patent_company", f"{reason} AS reason", "n_patents")
     )
 

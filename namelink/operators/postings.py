@@ -12,12 +12,20 @@ Euclidean bounds of Anastasiu and Karypis, "L2AP" (2014). It never loses a pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.operators.sizing import settle
+from namelink.operators.sieve import Sieve
+from namelink.operators.sizing import fits_broadcast, settle
 from namelink.operators.skew import lookup_join
+from namelink.sources.storage import materialize
 
 # Bounds are loosened by this much, which covers weights of 32 bits and the decimals to which scores are compared.
 SLACK = 1e-5
 
+# The reach of this many blocks at most is broadcast.
+MAX_BOUNDED_BLOCKS = 100_000
+
+_TAIL = "slice(vector, cut + 1, size(vector))"
+_SQUARED_REACH = f"aggregate({_TAIL}.weight, head * head, (total, w) -> total + w * w)"
+
 Sides = tuple[DataFrame, DataFrame]
 
 
@@ -34,10 +42,20 @@ def term_postings(vectors: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def within_reach(postings: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Drop most `term_postings` that no posting of a much smaller opposite side can lift above the threshold."""
+    reach = F.expr(f"sqrt({_SQUARED_REACH})")
+    blocks = others.groupBy(F.col("block").alias("_term")).agg(F.max(reach).alias("_reach"), F.count("*").alias("_n"))
+    same, reaches = F.col("block") == F.col("_term"), reach * F.col("_reach") > threshold - SLACK
+    if fits_broadcast(others):
+        return postings.join(F.broadcast(blocks), same & reaches, "left_semi")
+    largest = materialize(blocks.orderBy(F.desc("_n"), "_term").limit(MAX_BOUNDED_BLOCKS), "blocks")
+    return Sieve(others, "block").sift(postings).join(F.broadcast(largest), same & ~reaches, "left_anti")
+
+
 def next_terms(threshold: float) -> str:
     """SQL for the entries after a posting's cut that can be the next term it shares with a similar name."""
-    tail = "slice(vector, cut + 1, size(vector))"
-    return _leading(tail, f"aggregate({tail}.weight, head * head, (total, w) -> total + w * w)", threshold)
+    return _leading(_TAIL, _SQUARED_REACH, threshold)
 
 
 def split_postings(postings: DataFrame, threshold: float) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import DEFAULT_THRESHOLD, SIM_DECIMALS, compatible, reported_sim
 from namelink.operators.posting_search import TILE_ROWS, oversized_blocks, search_postings
-from namelink.operators.postings import Sides, next_terms, split_postings, term_postings
-from namelink.operators.sizing import fits_broadcast, settle
+from namelink.operators.postings import SLACK, Sides, next_terms, split_postings, term_postings, within_reach
+from namelink.operators.sizing import fits_broadcast, input_bytes, settle
 from namelink.operators.skew import lookup_join, top_per_key
-from namelink.operators.tfidf import numbered_vectors
+from namelink.operators.tfidf import COMMON_TERMS, numbered_vectors, require_one_model
 from namelink.sources.storage import materialize
 
 DEFAULT_CANDIDATES = 10
@@ -26,6 +26,9 @@ DEFAULT_CANDIDATES = 10
 # A term is crowded once both sides have more postings than this under it. Within one tile, a task splits by itself.
 CROWDED_POSTINGS = TILE_ROWS
 
+# A registry is cut down to what the assignees can reach if it is this many times their size.
+_LOPSIDED = 4
+
 # After a split, a pair is looked at once for each further term it shares. If the average pair of a block shares more
 # than this many, splitting would only multiply the work, and the block is searched as it is, tile by tile.
 _MAX_GROWTH = 4
@@ -64,6 +67,22 @@ def nearest_pairs(
     return ranked.withColumnRenamed("rank", "candidate_rank")
 
 
+def names_with_similar(assignees: DataFrame, registry: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The distinct `patent_company` of the `similar_pairs`.
+
+    For most names, one common term and its highest weight in the registry are proof enough. The rest is searched.
+    """
+    require_one_model(assignees, registry)
+    heavy = registry.selectExpr("inline(vector)").where(F.col("weight") > threshold).groupBy("term")
+    counted = heavy.agg(F.max("weight").alias("heaviest"), F.count("*").alias("n")).where("n > 1")
+    heaviest = F.broadcast(materialize(counted.orderBy(F.desc("n"), "term").limit(COMMON_TERMS), "terms"))
+    entries = assignees.selectExpr("company_name", "inline(vector)").join(heaviest, "term")
+    proven = entries.where(F.col("weight") * F.col("heaviest") > threshold + SLACK).select("company_name").distinct()
+    proven = materialize(proven, "names")
+    others = materialize(assignees.join(proven, "company_name", "left_anti"), "features")
+    return nearest_pairs(others, registry, 1, threshold).select("patent_company").union(proven)
+
+
 def _search(
     assignees: DataFrame,
     registry: DataFrame,
@@ -77,9 +96,9 @@ def _search(
     sides = (side.withColumns(carried).select("company_name", "vector", *carried) for side in (assignees, registry))
     assignees, registry = numbered_vectors(*sides)
     left, right = term_postings(assignees, reach), term_postings(registry, reach)
-    if fits_broadcast(assignees) and not fits_broadcast(registry):
-        # A sample or a small batch needs only the registry's postings under its own terms.
-        right = right.join(F.broadcast(left.select("block").distinct()), "block", "left_semi").select(*left.columns)
+    few = fits_broadcast(assignees) or _LOPSIDED * input_bytes(assignees) < input_bytes(registry)
+    if few and not fits_broadcast(registry):
+        right = within_reach(right, left, threshold)
     sizes = oversized_blocks(left, right)
     crowded = sizes and _crowded(sizes)
     if crowded is not None:
