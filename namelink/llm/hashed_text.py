@@ -93,7 +93,9 @@ class HashedText:
             np.append(stops, starts[stemmed] + np.take(_STEM_BYTES, kinds)),
         )
         buckets = (hashes % np.uint64(self.n_features - N_FORM_FEATURES)).astype(np.int64) + N_FORM_FEATURES
-        return (rows, hashes[: len(rows)], shapes), np.append(rows, rows[stemmed]) << 31 | buckets
+        # Trailing zero bytes leave a hash as it is, so a token is told apart by its length too.
+        identities = hashes[: len(rows)] + (stops - starts).astype(np.uint64)
+        return (rows, identities, shapes), np.append(rows, rows[stemmed]) << 31 | buckets
 
 
 class _Tally:

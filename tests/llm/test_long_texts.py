@@ -137,3 +137,10 @@ def test_a_very_long_text_needs_a_small_multiple_of_its_size(work, gap):
     finally:
         tracemalloc.stop()
     assert peak < 5 * texts.nbytes
+
+
+def test_a_token_with_a_trailing_zero_byte_is_no_echo_of_the_token_without():
+    # A text made up for the test.
+    text = "'\0a'll"
+    _, features, _ = HashedText(N_FEATURES)(pa.array([text]))
+    assert features.tolist() == sorted(plain_features(text, SpanHasher()))
