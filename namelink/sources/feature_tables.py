@@ -1,6 +1,6 @@
 """Feature tables in the catalog: the library's own, which are bucketed by core, and those of other programs."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,11 +59,12 @@ class FeatureTable:
     n_buckets: int | None = None
     crowded_cores: Mapping[str, int] | None = None
 
-    def partners_of(self, names: DataFrame, index: TermIndex | None = None) -> DataFrame:
+    def partners_of(self, names: DataFrame, index: TermIndex | Callable[[], TermIndex] | None = None) -> DataFrame:
         """Distinct rows that include all that the features `names` can be linked to, read from their buckets alone.
 
         Those are the buckets of the names' cores and of the empty core. A name without a core finds its partners in
-        an `index` of this table, down to the threshold of that index. Without one it needs every bucket.
+        an `index` of this table, down to the threshold of that index. Without one it needs every bucket. Every bucket
+        is also read if the cores ask for most of them, so an index given as a function may never have to be made.
         """
         if not self.n_buckets:
             return self.rows
@@ -73,8 +74,9 @@ class FeatureTable:
         by_core = _read_buckets(names.sparkSession, self, buckets)
         if not any(anywhere for anywhere, _ in wanted):
             return by_core
-        if index is None:
+        if index is None or 2 * len(buckets) > self.n_buckets:
             return self.rows
+        index = index() if callable(index) else index
         elsewhere = index.partners_of(names.where("core = ''")).where(~_bucket("core", self.n_buckets).isin(buckets))
         return by_core.unionByName(materialize(elsewhere, "partners"))
 

@@ -5,6 +5,8 @@ cluster, use the RocksDB state store.
 """
 
 import uuid
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ class ResolvedNames:
 
     Most arriving names have been seen before, and are looked up here instead of being linked again. That holds the
     registry, the model and the dictionaries fixed for the life of the table; a change of model is refused. The
-    registry's features are stored beside the table too, bucketed by core and once more by term, so new names read only
-    their own buckets even if they have no core.
+    registry's features are stored beside the table too, bucketed by core, so new names read only their own buckets. An
+    index by term, which is several times as large, is added when a small batch first brings a name without a core.
     """
 
     def __init__(self, table: UpsertTable, registry: DataFrame, featurizer: Featurizer):
@@ -59,8 +61,8 @@ class ResolvedNames:
         return known.unionByName(resolved)
 
 
-def _stored_contenders(registry: DataFrame, folder: str) -> tuple[FeatureTable, TermIndex]:
-    """The registry names that can be a best link, and their index, as a table's first stream left them in `folder`."""
+def _stored_contenders(registry: DataFrame, folder: str) -> tuple[FeatureTable, Callable[[], TermIndex]]:
+    """The registry names that can be a best link, as the first stream left them in `folder`, and how to index them."""
     spark, database = registry.sparkSession, f"namelink_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     catalog.create_database(spark, database, folder)
     found = catalog.find_table(spark, table := f"{database}.contenders")
@@ -69,7 +71,7 @@ def _stored_contenders(registry: DataFrame, folder: str) -> tuple[FeatureTable,
             registry = registry.withColumn("company_id", F.lit(None).cast("bigint"))
         store_features(best_link_contenders(registry), table, carried=["company_id"])
     contenders = open_features(spark, table)
-    return contenders, store_term_index(contenders, f"{table}_by_term")
+    return contenders, cache(partial(store_term_index, contenders, f"{table}_by_term"))
 
 
 def link_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> UpsertTable:
