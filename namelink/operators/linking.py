@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION, DEFAULT_THRESHOLD, PLACES, compatible, cosine, exceeds, reported_sim
 from namelink.functions.text import normalize_name
+from namelink.operators import skew
 from namelink.operators.features import Featurizer, attach_features, paired_names
 from namelink.operators.parsing import NameParser
-from namelink.operators.postings import exception_postings, term_postings
+from namelink.operators.postings import FLOOR, SLACK, exception_postings, term_postings
 from namelink.operators.sieve import Sieve
 from namelink.operators.similarity import DEFAULT_CANDIDATES, nearest_pairs
 from namelink.operators.sizing import compute_once, fits_broadcast, input_bytes, settle
-from namelink.operators.skew import block_join
+from namelink.operators.skew import block_join, frequent_values, lookup_join
 from namelink.operators.tfidf import numbered_vectors
 from namelink.session import concurrently
 from namelink.sources.storage import materialize, materialize_all
@@ -22,6 +23,11 @@ from namelink.sources.storage import materialize, materialize_all
 PAIR = ["patent_company", "industry_company"]
 MATCH_COLUMNS = [*PAIR, "sim"]
 
+_FEATURES = ("company_name", "vector", *COMPOSITION)
+
+# A numbered vector in the form that says so, which keeps later steps from numbering it again.
+_BY_ID = "array<struct<term_id: long, weight: double>>"
+
 
 def link(
     assignees: DataFrame,
@@ -47,8 +53,16 @@ def link_lines(assignees: DataFrame, registry: DataFrame, threshold: float = DEF
 def link_nearest(
     assignees: DataFrame, registry: DataFrame, n: int = DEFAULT_CANDIDATES, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The links among each assignee's `n` nearest names. A conflicting name uses up its place and is not replaced."""
-    candidates = nearest_pairs(assignees, registry, n, threshold, compared=COMPOSITION)
+    """The links among each assignee's `n` nearest names. A conflicting name uses up its place and is not replaced.
+
+    Only a name that scores at least as high as a link can take its place. So a large registry is searched just for the
+    assignees that have links, and down to the weakest of them, which keeps most names out of the common terms' blocks.
+    """
+    if floored := not fits_broadcast(registry):
+        sides = numbered_vectors(assignees.select(*_FEATURES), registry.select(*_FEATURES))
+        assignees, registry = (side.withColumn("vector", F.col("vector").cast(_BY_ID)) for side in sides)
+        assignees = _with_floors(assignees, registry, threshold)
+    candidates = nearest_pairs(assignees, registry, n, threshold, compared=COMPOSITION, floored=floored)
     return candidates.where("compatible").select(*MATCH_COLUMNS)
 
 
@@ -84,6 +98,29 @@ def score_pairs(pairs: DataFrame, featurizer: Featurizer, threshold: float = DEF
     return scored.withColumn("linked", F.col("compatible") & exceeds("cosine", threshold))
 
 
+def _with_floors(assignees: DataFrame, registry: DataFrame, threshold: float) -> DataFrame:
+    """The assignees that may have a link, each with a `FLOOR` that none of its links falls below.
+
+    A name whose core is missing or crowded could have too many links to list, so its floor is the threshold.
+    """
+    crowded = frequent_values(registry, "core", skew.TILE_ROWS)
+    marked = assignees.withColumn(FLOOR, F.lit(float(threshold)))
+    unbounded = F.expr("nvl(core, '') = ''")
+    if crowded is not None:
+        if not crowded.where("core = ''").isEmpty():
+            return marked
+        marked = lookup_join(marked, crowded.withColumn("_crowded", F.lit(True)), "core", "left")
+        unbounded |= F.isnotnull("_crowded")
+    linked = (
+        _link(marked.where(~unbounded), registry, max(threshold - SLACK, 0.0), carried=["vector", *PLACES])
+        .selectExpr("patent_company AS company_name", "patent.*", "cosine")
+        .withColumn("vector", F.col("vector").cast(_BY_ID))
+        .groupBy(*_FEATURES)
+        .agg(F.min("cosine").alias(FLOOR))
+    )
+    return materialize(linked.union(marked.where(unbounded).select(*linked.columns)), "floors")
+
+
 def _link(
     assignees: DataFrame,
     registry: DataFrame,
@@ -97,11 +134,11 @@ def _link(
     Linked names have equal cores unless one has none. So names meet on their core, and only pairs with a name that
     lacks one meet on their rarest shared term.
     """
-    sides = (side.select("company_name", "vector", *COMPOSITION, *carried) for side in (assignees, registry))
+    sides = (side.select(*dict.fromkeys([*_FEATURES, *carried])) for side in (assignees, registry))
     left, right = numbered_vectors(*sides)
     meetings = partial(_met_on_core, left, right, crowded_cores), partial(_met_on_term, left, right, threshold)
     by_core, by_term = concurrently(left.sparkSession, *meetings)
-    fields = ("company_name", "vector", "core", "term", *carried)
+    fields = dict.fromkeys(["company_name", "vector", "core", "term", *carried])
     both = [f"struct({', '.join(f'{side}.{field}' for field in fields)}) AS {side}" for side in "lr"]
     candidates = reduce(DataFrame.union, (pairs.where(condition).selectExpr(*both) for pairs in by_core + by_term))
     kept = [

@@ -16,7 +16,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from namelink.functions.compare import SIM_DECIMALS, THRESHOLD_DECIMALS
-from namelink.operators.postings import SLACK
+from namelink.operators.postings import FLOOR, SLACK
 from namelink.operators.sizing import n_bounded_parts, spread_widely
 from namelink.operators.skew import cut_into_tiles, large_blocks
 
@@ -52,10 +52,10 @@ def search_postings(
     """(patent_company, industry_company, cosine) above the threshold, and `carried` columns as left_* and right_*.
 
     `sizes` holds the `oversized_blocks`. With a `limit`, pairs that cannot be among that many best of their left
-    name may be left out. `n_scored` counts the pairs that are multiplied out.
+    name may be left out, and so may those below its `FLOOR`. `n_scored` counts the pairs that are multiplied out.
     """
     left, right = cut_into_tiles(left, right, sizes)
-    columns = ["block", "tile", "company_name", "n_keys", "head", "cut", *carried]
+    columns = ["block", "tile", "company_name", "n_keys", "head", "cut", *carried, *{FLOOR}.intersection(left.columns)]
     columns += ["vector.term AS terms", "vector.weight AS weights"]
     postings = left.selectExpr("true AS is_left", *columns).union(right.selectExpr("false", *columns))
     schema = postings.selectExpr(
@@ -128,6 +128,7 @@ class _TileSearch:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.terms = batch["terms"].flatten().dictionary_encode().indices.to_numpy()
         self.weights = batch["weights"].flatten().to_numpy()
+        self.floors = (batch[FLOOR].to_numpy() if FLOOR in batch.schema.names else np.zeros(len(batch))) - SLACK
         self.n_scored = 0
 
     def pairs(self, threshold: float) -> Iterator[_Pairs]:
@@ -145,6 +146,7 @@ class _TileSearch:
             return lefts[kept], rights[kept], scores[kept]
 
         best, thresholds = (names[:0], names[:0], self.weights[:0]), np.full(len(names) + 1, float(threshold))
+        thresholds[names[self.is_left]] = np.maximum(self.floors[self.is_left], threshold)
         for probes in self._cheapest_probes(threshold):
             n_partners = limit
             while len((probes := probes.above(thresholds[names[probes.rows]])).rows):
@@ -153,7 +155,7 @@ class _TileSearch:
                 askers, starts, counts = np.unique(names[best[0]], return_index=True, return_counts=True)
                 full = counts == limit
                 # A pair that only ties in the reported decimals can still win by its name.
-                thresholds[askers[full]] = np.maximum(best[2][starts[full] + limit - 1] - SLACK, threshold)
+                np.maximum.at(thresholds, askers[full], best[2][starts[full] + limit - 1] - SLACK)
         return best
 
     def _cheapest_probes(self, threshold: float) -> list[_Probes]:
@@ -207,6 +209,7 @@ class _TileSearch:
         scores = np.bincount(pairs, np.abs(products))
         belongs_here = np.bincount(pairs[products < 0], minlength=len(lefts)) == self.n_keys[lefts]
         kept = belongs_here & (_scaled(scores, THRESHOLD_DECIMALS) / 10**THRESHOLD_DECIMALS > threshold)
+        kept &= scores > self.floors[lefts]
         return lefts[kept], rights[kept], scores[kept]
 
 

@@ -9,7 +9,7 @@ This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Simi
 Euclidean bounds of Anastasiu and Karypis, "L2AP" (2014). It never loses a pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.operators.sieve import Sieve
@@ -23,6 +23,9 @@ SLACK = 1e-5
 # The reach of this many blocks at most is broadcast.
 MAX_BOUNDED_BLOCKS = 100_000
 
+# The optional column of a name's own threshold: its pairs with a cosine below that are not wanted.
+FLOOR = "min_cosine"
+
 _TAIL = "slice(vector, cut + 1, size(vector))"
 _SQUARED_REACH = f"aggregate({_TAIL}.weight, head * head, (total, w) -> total + w * w)"
 
@@ -42,11 +45,17 @@ def term_postings(vectors: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def within_reach(postings: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Drop most `term_postings` that no posting of a much smaller opposite side can lift above the threshold."""
+def above_floor(postings: DataFrame) -> DataFrame:
+    """The postings that can still reach their name's `FLOOR`."""
+    return postings.where(f"sqrt({_SQUARED_REACH}) > {FLOOR} - {SLACK}D")
+
+
+def within_reach(postings: DataFrame, others: DataFrame, threshold: Column | float) -> DataFrame:
+    """Drop most `term_postings` that no posting of a much smaller opposite side can lift above its threshold."""
     reach = F.expr(f"sqrt({_SQUARED_REACH})")
-    blocks = others.groupBy(F.col("block").alias("_term")).agg(F.max(reach).alias("_reach"), F.count("*").alias("_n"))
-    same, reaches = F.col("block") == F.col("_term"), reach * F.col("_reach") > threshold - SLACK
+    needed = F.min(F.try_divide(F.lit(threshold) - SLACK, reach)).alias("_needed")
+    blocks = others.groupBy(F.col("block").alias("_term")).agg(needed, F.count("*").alias("_n"))
+    same, reaches = F.col("block") == F.col("_term"), reach > F.col("_needed")
     if fits_broadcast(others):
         return postings.join(F.broadcast(blocks), same & reaches, "left_semi")
     largest = materialize(blocks.orderBy(F.desc("_n"), "_term").limit(MAX_BOUNDED_BLOCKS), "blocks")

@@ -77,6 +77,12 @@ def large_blocks(left: DataFrame, right: DataFrame, tile_rows: int, exact: bool
     )
 
 
+def frequent_values(rows: DataFrame, column: str, min_rows: int) -> DataFrame | None:
+    """The values of a column that have more than `min_rows` rows, if any, going by a sample."""
+    sample, rate = _sample_for(rows.select(column), min_rows)
+    return settle(sample.groupBy(column).agg(F.count("*").alias("_n")).where(F.col("_n") > rate * min_rows).drop("_n"))
+
+
 def crowded_blocks(sizes: DataFrame | None, min_rows: int) -> DataFrame | None:
     """Those of the `large_blocks` that have more than `min_rows` rows on both sides, if any."""
     if sizes is None:
