@@ -61,7 +61,7 @@ def with_vector(names: DataFrame, text: Column, segmenter: Segmenter, model: Dat
     vector = F.expr(f"if(_length = 0, array(), {scaled})").alias("vector", metadata=model.schema["idf"].metadata)
 
     def vectorize(keyed: DataFrame) -> DataFrame:
-        cut = segmenter.with_terms(keyed, text, "_terms")
+        cut = segmenter.with_terms(keyed, text, "_terms").withColumn("_terms", F.array_join("_terms", " "))
         return (
             with_term_entries(cut, statistics, entry, F.desc("term_id"), COMMON_TERMS)
             .withColumn("_length", vector_length("_entries"))
@@ -126,12 +126,15 @@ def with_term_entries(
 
     An entry may use the `term_count` and the `table`'s columns, of which the last is null only for an unknown term.
     The `n_common` commonest terms are looked up where the rows lie. Only rare ones, which cannot be hot, are shuffled
-    to meet a large table, and each row travels once, whole, to meet the answers.
+    to meet a large table, and each row travels once, whole, to meet the answers. Terms may come as one text with spaces
+    between them, which is smaller on the way than an array.
     """
     others, values = cut.drop("_terms", *ROW_KEY).columns, table.drop("term").columns
     entries = F.expr(f"sort_array(collect_list(nvl2(term, {entry}, NULL))) AS _entries")
 
     def looked_up(rows: DataFrame, terms: DataFrame) -> DataFrame:
+        if dict(rows.dtypes)["_terms"] == "string":
+            rows = rows.withColumn("_terms", F.expr("array_remove(split(_terms, ' '), '')"))
         each = rows.selectExpr("*", "posexplode_outer(array_distinct(_terms)) AS (_place, term)")
         counted = each.withColumn("term_count", F.expr("size(_terms) - size(array_remove(_terms, term))"))
         return counted.join(F.broadcast(terms), "term", "left")
