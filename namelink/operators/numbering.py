@@ -14,6 +14,9 @@ from namelink.sources.storage import materialize
 LOT = "_lot"
 ROW_KEY = ("_row", LOT)
 
+# The lot goes wherever a row or a part of it does, and cannot be compressed. So it has no more bits than dealing needs.
+_LOT_BITS = 24
+
 _HASHED_TYPES = StringType, NumericType
 _EFFORT = 3
 
@@ -34,7 +37,8 @@ def row_by_row(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataF
     if ROW_KEY[0] in rows.columns:
         return work(rows)
     plain = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, _HASHED_TYPES)]
-    dealt = by_lot(rows.withColumn(LOT, F.xxhash64(F.spark_partition_id(), *plain)), rows)
+    lot = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), *plain), 64 - _LOT_BITS).cast("int")
+    dealt = by_lot(rows.withColumn(LOT, lot), rows)
     return work(dealt.withColumn("_row", F.monotonically_increasing_id())).drop(*ROW_KEY)
 
 
