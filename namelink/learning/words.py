@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.functions.text import HAN, character_grams, characters
+from namelink.operators.numbering import ROW_KEY, row_by_row
 from namelink.operators.segmentation import Segmenter, WordTable, with_heaviest_cut
+from namelink.operators.sieve import sparse_join
 from namelink.operators.sizing import spread
 from namelink.operators.skew import lookup_join
 from namelink.sources.state import StateFolder
@@ -96,15 +98,19 @@ class LearnedSegmenter(Segmenter):
         self.model_path = f"{folder.path}/model-of-{saved['pieces']}"
 
     def with_tokens(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        plain = materialize(self.with_lexicon_tokens(rows, text, output), "words")
+        return row_by_row(rows, lambda keyed: self._cut_further(self.with_lexicon_tokens(keyed, text, output), output))
+
+    def _cut_further(self, keyed: DataFrame, output: str) -> DataFrame:
+        """A token asks for its pieces with just its row's number, and only rows with a token to replace are moved."""
+        plain, number = materialize(keyed, "words"), ROW_KEY[0]
         cuts = with_heaviest_cut(_unknown(plain, output), F.col("token"), self._gains).where("size(words) > 1")
         pieces = "transform(words, word -> struct(word, string(NULL) AS tag)) AS pieces"
         cuts = materialize(cuts.selectExpr("token", pieces), "cuts")
-        tokens = plain.select(output).distinct().selectExpr(output, f"explode(array_distinct({output}.word)) AS token")
+        tokens = plain.selectExpr(number, f"explode(array_distinct({output}.word)) AS token")
         patch = F.map_from_entries(F.collect_list(F.struct("token", "pieces"))).alias("_pieces")
-        patches = materialize(lookup_join(tokens, cuts, "token").groupBy(output).agg(patch), "patches")
+        patches = materialize(sparse_join(tokens, cuts, "token").groupBy(number).agg(patch), "patches")
         patched = F.transform(output, lambda token: F.nvl(F.try_element_at("_pieces", token["word"]), F.array(token)))
-        return lookup_join(plain, patches, output, "left").withColumn(output, F.flatten(patched)).select(*plain.columns)
+        return sparse_join(plain, patches, number, "left").withColumn(output, F.flatten(patched)).select(*plain.columns)
 
 
 def _gains(pieces: DataFrame, total: int) -> DataFrame:

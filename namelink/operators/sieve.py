@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.operators.sizing import as_table, fits_broadcast
+from namelink.operators.skew import lookup_join
 from namelink.sources.storage import materialize
 
 # With this many keys to a block, about one absent key in 500 gets through.
@@ -13,6 +15,8 @@ MAX_BLOCKS = 1 << 20
 
 # A key sets one bit in each lane of its block, chosen by six bits of its hash. The other bits choose the block.
 _LANES = {f"_lane_{number}": f"shiftleft(1L, int(shiftright(_hash, {6 * number}) & 63))" for number in range(6)}
+_ALL_SET = " AND ".join(f"({lane} & {bit}) != 0" for lane, bit in _LANES.items())
+_WORKING_COLUMNS = ("_hash", "_block", *_LANES)
 
 
 class Sieve:
@@ -26,9 +30,24 @@ class Sieve:
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """Every row whose key is in the table, and a few others."""
-        all_set = " AND ".join(f"({lane} & {bit}) != 0" for lane, bit in _LANES.items())
-        return self._hashed(rows).join(F.broadcast(self._blocks), "_block").where(all_set).select(*rows.columns)
+        return self._hashed(rows).join(F.broadcast(self._blocks), "_block").where(_ALL_SET).drop(*_WORKING_COLUMNS)
+
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that `sift` drops. None of them has its key in the table."""
+        met = self._hashed(rows).join(F.broadcast(self._blocks), "_block", "left")
+        return met.where(f"NOT nvl({_ALL_SET}, false)").drop(*_WORKING_COLUMNS)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         block = F.expr(f"pmod(shiftright(_hash, {6 * len(_LANES)}), {self._n_blocks})")
         return rows.withColumn("_hash", F.xxhash64(self._key)).withColumn("_block", block)
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `lookup_join` to a stored table in which few of the rows find their key. The others are not shuffled."""
+    if fits_broadcast(table):
+        return lookup_join(rows, table, key, how)
+    sieve, keeps_others = Sieve(table, key), how in ("left", "left_anti")
+    rows = as_table(rows) if keeps_others else rows
+    # Unless the sifted rows are stored, Spark moves a semi or anti join ahead of the sieve.
+    joined = lookup_join(materialize(sieve.sift(rows), "sifted"), table, key, how)
+    return joined.unionByName(sieve.rejects(rows), allowMissingColumns=True) if keeps_others else joined
