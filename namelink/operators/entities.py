@@ -7,8 +7,9 @@ from namelink.operators.graph import connected_components
 from namelink.operators.greedy import unite_without_conflict
 from namelink.operators.names import mentions
 from namelink.operators.parsing import NameParser
+from namelink.operators.sieve import sparse_join
 from namelink.operators.skew import lookup_join
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize, materialize_all
 
 
 def cluster_names(assignee_names: DataFrame, history: DataFrame, links: DataFrame, parser: NameParser) -> DataFrame:
@@ -18,8 +19,10 @@ def cluster_names(assignee_names: DataFrame, history: DataFrame, links: DataFram
     """
     names = assignee_names.select("company_name").union(history.select("company_name")).distinct()
     names = materialize(parser.parse(names, ["city", "core"]), "names")
-    cored = names.where("core != ''").select("company_name")
-    borne = lookup_join(history.select("company_name", "company_id").distinct(), cored, "company_name", "left_semi")
+    renamed = history.groupBy("company_id").count().where("count > 1").drop("count")
+    renamed, coreless = materialize_all([renamed, names.where("core = ''").select("company_name")], "names")
+    borne = sparse_join(history.select("company_name", "company_id"), renamed, "company_id", "left_semi").distinct()
+    borne = materialize(lookup_join(borne, coreless, "company_name", "left_anti"), "names")
     # A company's names are tied to its smallest one, which connects them as well as all their pairs would.
     anchors = borne.groupBy("company_id").agg(F.min("company_name").alias("a"))
     renames = lookup_join(borne, anchors, "company_id").selectExpr("a", "company_name AS b").distinct()

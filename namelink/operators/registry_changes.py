@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import drop_spaces
 from namelink.operators.graph import follow_to_end
-from namelink.operators.sequences import with_neighbours
+from namelink.operators.sequences import Step, along_keys
 
 NAMING_CHANGES = ("register", "rename")
 CLOSING_CHANGES = ("cancel", "merge")
@@ -62,12 +62,7 @@ def name_history(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """
     instants = _last(changed_states(changes), ["company_id", "changed_at"], "change_id", "company_name")
     states = snapshot_states(registry).unionByName(instants).drop("change_id")
-    turns = with_neighbours(states, "company_id", "changed_at", "company_name").where("NOT company_name <=> previous")
-    periods = with_neighbours(turns.select(*states.columns), "company_id", "changed_at", "company_name")
-    named = periods.where("company_name IS NOT NULL").selectExpr(*states.columns, "next_time AS valid_to")
-    return with_neighbours(named, "company_id", "changed_at", "company_name").selectExpr(
-        "company_id", "position AS period_no", "company_name", "changed_at AS valid_from", "valid_to"
-    )
+    return along_keys(states, "company_id", "changed_at", "company_name", _periods)
 
 
 def merger_successors(changes: DataFrame) -> DataFrame:
@@ -84,6 +79,15 @@ def new_name_documents(changes: DataFrame) -> DataFrame:
     return named.selectExpr("change_id AS document_id", "company_name AS text").distinct()
 
 
+def _periods(states: DataFrame, neighbours: Step) -> DataFrame:
+    turns = neighbours(states).where("NOT company_name <=> previous")
+    periods = neighbours(turns.select(*states.columns))
+    named = periods.where("company_name IS NOT NULL").selectExpr(*states.columns, "next_time AS valid_to")
+    return neighbours(named).selectExpr(
+        "company_id", "position AS period_no", "company_name", "changed_at AS valid_from", "valid_to"
+    )
+
+
 def _last(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
     """Each key's greatest `columns`, found by an aggregate so that tasks reduce their rows before the shuffle."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("last")).select(*keys, "last.*")

@@ -1,19 +1,45 @@
 """Looking along each key's rows in time order, without putting all rows of a key in one task."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from namelink.operators import skew
 from namelink.operators.sizing import as_table, is_small
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def with_neighbours(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add each row's `position` from 1, the `previous` row's value and the next row's time as `next_time`.
 
-    Times are zone-less timestamps and unique within a key; a null time comes first. Large inputs are windowed per
-    key and minute, and a summary row per minute carries values across the minutes' borders.
+    Times are zone-less timestamps and unique within a key; a null time comes first.
+    """
+    return along_keys(rows, key, time, value, lambda part, neighbours: neighbours(part))
+
+
+def along_keys(
+    rows: DataFrame, key: str, time: str, value: str, work: Callable[[DataFrame, Step], DataFrame]
+) -> DataFrame:
+    """Apply `work` to all rows of each key. It is also given the step `with_neighbours`, to use as often as it needs.
+
+    Ordinary keys are shuffled once for all those steps. Only keys with too many rows for a task are divided further.
     """
+    whole = partial(_within, keys=[key], time=time, value=value)
     if is_small(rows):
-        return _within(rows, [key], time, value)
+        return work(rows, whole)
+    rows = as_table(rows)
+    busy = skew.frequent_values(rows, key, skew.ROWS_PER_SALT)
+    if busy is None:
+        return work(rows, whole)
+    calm, hot = (skew.lookup_join(rows, busy, key, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return work(calm, whole).union(work(hot, partial(_by_minute, key=key, time=time, value=value)))
+
+
+def _by_minute(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Windows per key and minute. A summary row per minute carries values across the minutes' borders."""
     minute = f"nvl(unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time}), {-(2**62)}L)"
     rows = as_table(rows).withColumn("_minute", F.expr(minute))
     minutes = Window.partitionBy(key).orderBy("_minute")
