@@ -1,12 +1,13 @@
 """Keeping the stored registry and the stored matches current without starting over."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namelink.functions.compare import DEFAULT_THRESHOLD
 from namelink.operators import registry_changes
 from namelink.operators.features import Featurizer
 from namelink.operators.linking import MATCH_COLUMNS, PAIR, link
-from namelink.operators.skew import lookup_join
+from namelink.operators.sieve import sparse_join
 from namelink.operators.tfidf import model_version, require_one_model
 from namelink.sources.state import UpsertTable
 from namelink.sources.storage import materialize
@@ -73,12 +74,13 @@ class StoredMatches:
         Returns every pair from before or after, with the `link_status` 'kept', 'added' or 'removed'.
         """
         self._table.require_model(model_version(self._featurizer.model))
-        names = materialize(registry.selectExpr("company_name AS industry_company").distinct(), "names")
         before = self._table.read()
-        new_names = names.join(before.where("patent_company = ''"), "industry_company", "left_anti")
-        features = materialize(self._featurizer.featurize(new_names.toDF("company_name")), "features")
+        changed = materialize(_changed_names(before, registry), "names")
+        new_names = changed.where("present").select("company_name")
+        gone = materialize(changed.where("NOT present").selectExpr("company_name AS industry_company"), "names")
+        features = materialize(self._featurizer.featurize(new_names), "features")
         added = materialize(_with_markers(link(self._assignees, features, self._threshold), features), "added")
-        removed, kept = (lookup_join(before, names, "industry_company", how) for how in ("left_anti", "left_semi"))
+        removed, kept = (sparse_join(before, gone, "industry_company", how) for how in ("left_semi", "left_anti"))
         self._table.upsert(added, deletes=removed)
         return (
             kept.selectExpr(*MATCH_COLUMNS, "'kept' AS link_status")
@@ -92,5 +94,17 @@ class StoredMatches:
         return self._table.read().where("patent_company != ''")
 
 
+def _changed_names(stored: DataFrame, registry: DataFrame) -> DataFrame:
+    """(company_name, present): the registry's names that were never matched, and the stored ones that it lacks."""
+    return (
+        stored.selectExpr("industry_company AS company_name", "patent_company = '' AS matched", "false AS present")
+        .union(registry.selectExpr("company_name", "false", "true"))
+        .groupBy("company_name")
+        .agg(F.max("matched").alias("matched"), F.max("present").alias("present"))
+        .where("NOT (matched AND present)")
+        .drop("matched")
+    )
+
+
 def _with_markers(links: DataFrame, registry_names: DataFrame) -> DataFrame:
     return links.select(*MATCH_COLUMNS).union(registry_names.selectExpr("''", "company_name", "NULL"))
