@@ -11,6 +11,7 @@ from namelink.operators.features import Featurizer
 from namelink.operators.linking import score_pairs
 from namelink.operators.names import assignee_list, held_by_organisation, mentions
 from namelink.operators.sequences import with_neighbours
+from namelink.operators.sieve import narrowed
 from namelink.operators.skew import block_join, lookup_join, top_per_key
 from namelink.sources.storage import materialize
 
@@ -123,7 +124,8 @@ def co_assignees(patents: DataFrame, resolved: DataFrame) -> DataFrame:
     """(company_a, company_b, n_patents) for companies that are named together in one patent row."""
     joint = patents.where(F.size(assignee_list()) > 1)
     row_key = F.expr("unhex(sha2(patent_id || ';' || chr_assignee, 256))")
-    named = mentions(joint, "patent_id", row_key.alias("block")).distinct()
+    named = mentions(joint, "patent_id", row_key.alias("block"))
+    named, resolved = narrowed(named, resolved, "patent_company")
     holders = lookup_join(named, resolved, "patent_company").select("block", "patent_id", "company_id").distinct()
     holders = materialize(holders, "holders")
     return (

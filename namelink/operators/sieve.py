@@ -42,6 +42,14 @@ class Sieve:
         return rows.withColumn("_hash", F.xxhash64(self._key)).withColumn("_block", block)
 
 
+def narrowed(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup. A table too large to broadcast loses most of the entries that no row asks for."""
+    if fits_broadcast(table):
+        return rows, table
+    rows = as_table(rows)
+    return rows, Sieve(rows, key).sift(table)
+
+
 def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A `lookup_join` to a stored table in which few of the rows find their key. The others are not shuffled."""
     if fits_broadcast(table):
