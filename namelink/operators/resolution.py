@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION
 from namelink.functions.text import drop_spaces, normalize_name
+from namelink.operators.sieve import narrowed
 from namelink.operators.skew import block_join, lookup_join, top_per_key
 from namelink.sources.storage import materialize
 
@@ -117,4 +118,4 @@ def _valid(since: Column, until: Column) -> Column:
 
 def _with_company_id(rows: DataFrame, registry_names: DataFrame) -> DataFrame:
     ids = registry_names.selectExpr("company_name AS industry_company", "company_id")
-    return lookup_join(rows, ids, "industry_company")
+    return lookup_join(*narrowed(rows, ids, "industry_company"), "industry_company")
