@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from namelink.functions.compare import COMPOSITION
 from namelink.functions.text import drop_spaces, normalize_name
-from namelink.operators.sieve import narrowed
+from namelink.operators.sieve import Sieve, narrowed
 from namelink.operators.skew import block_join, lookup_join, top_per_key
-from namelink.sources.storage import materialize
+from namelink.sources.storage import materialize, materialize_all
 
 # Links are preferred in the order of this struct: the highest score first, then the smallest name.
 _PREFERENCE = "-sim AS negated_sim, industry_company"
 
+_PUBLICATION = ("patent_id", "published_at", "patent_company")
+_TIMELESS = "valid_from IS NULL AND valid_to IS NULL"
+
 
 def best_links(links: DataFrame, registry_names: DataFrame) -> DataFrame:
     """(patent_company, industry_company, company_id, sim): the best link of every linked assignee name."""
@@ -79,27 +82,44 @@ def tiered_matches(assignee_names: DataFrame, registry_names: DataFrame, links:
 def resolve_as_of(publications: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
     """Give each distinct (patent_id, published_at, patent_company) the best linked name in use at that time.
 
-    Candidates are weeded out before they meet the publications, first per name and then per name and month: a
-    period that loses to one lasting throughout can never be chosen.
+    Most names' best candidate is in use at all times, and is simply looked up. Only the others depend on the date.
     """
-    publications = publications.withColumn("month", F.expr("trunc(date(published_at), 'month')"))
     periods = history.groupBy(F.col("company_name").alias("block"), "valid_from", "valid_to").agg(
         F.min("company_id").alias("company_id")
     )
     candidates = block_join(links.withColumn("block", F.col("industry_company")), periods).selectExpr(
         "patent_company", "valid_from", "valid_to", f"struct({_PREFERENCE}, company_id) AS candidate"
     )
+    publications, candidates = materialize_all([publications.select(*_PUBLICATION).distinct(), candidates], "dated")
+    leader = F.expr(f"min(struct(candidate AS best, NOT ({_TIMELESS}) AS passing)) AS leader")
+    leaders = candidates.groupBy("patent_company").agg(leader).select("patent_company", "leader.*")
+    leaders = materialize(leaders, "leaders")
+    dated = Sieve(leaders.where("passing"), "patent_company")
+    return (
+        lookup_join(dated.rejects(publications), leaders.where("NOT passing"), "patent_company", "left", stored=True)
+        .select(*_PUBLICATION, "best")
+        .union(_best_at_the_time(dated.sift(publications), dated.sift(candidates)))
+        .selectExpr(*_PUBLICATION, "best.company_id", "best.industry_company", "-best.negated_sim AS sim")
+    )
+
+
+def _best_at_the_time(publications: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each publication's `best` valid candidate.
+
+    Candidates are weeded out before they meet the publications, first per name and then per name and month: a
+    period that loses to one lasting throughout can never be chosen.
+    """
+    publications = publications.withColumn("month", F.expr("trunc(date(published_at), 'month')"))
     slot = ["patent_company", "month"]
     start, end = (F.expr(f"CAST(add_months(month, {months}) AS timestamp_ntz)") for months in (0, 1))
-    candidates = _contenders(candidates, ["patent_company"], F.expr("valid_from IS NULL AND valid_to IS NULL"))
+    candidates = _contenders(candidates, ["patent_company"], F.expr(_TIMELESS))
     monthly = lookup_join(candidates, publications.select(*slot).distinct(), "patent_company")
     contenders = _contenders(monthly.where(_valid(since=end, until=start)), slot, _valid(since=start, until=end))
     moment = F.col("published_at")
     return (
         lookup_join(publications, contenders, slot, "left")
-        .groupBy("patent_id", "published_at", "patent_company")
+        .groupBy(*_PUBLICATION)
         .agg(F.min(F.when(_valid(since=moment, until=moment), F.col("candidate"))).alias("best"))
-        .selectExpr("* EXCEPT (best)", "best.company_id", "best.industry_company", "-best.negated_sim AS sim")
     )
 
 

@@ -24,13 +24,19 @@ _SAMPLED_ROWS = 100
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", bulky: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    bulky: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with one row, or a few, per key.
 
     A table within the broadcast limit is broadcast. Otherwise the rows of each hot key are dealt over several tasks,
     and each task gets a copy of that key's entry. `how` is "inner", "left", "left_semi" or "left_anti". A `bulky`
-    table, such as one of long texts, may be far larger than its files, and is never broadcast.
+    table, such as one of long texts, may be far larger than its files, and is never broadcast. Rows are written
+    out before they are searched for hot keys, unless they are a mere scan or a cheap selection of `stored` ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) and not bulky:
@@ -38,7 +44,7 @@ def lookup_join(
     if is_small(rows):
         # An inner join could broadcast the rows, which Spark underestimates if they were exploded.
         return rows.join(table.hint("merge") if bulky or how == "inner" else table, keys, how)
-    rows = as_table(rows)
+    rows = rows if stored else as_table(rows)
     sample, rate = _sample_for(rows.select(*keys), ROWS_PER_SALT)
     salts = settle(
         sample.groupBy(*keys)
