@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from namelink.functions.compare import COMPOSITION
 from namelink.functions.text import drop_spaces, normalize_name
 from namelink.operators.sieve import Sieve, narrowed
+from namelink.operators.sizing import as_table, fits_broadcast
 from namelink.operators.skew import block_join, lookup_join, top_per_key
 from namelink.sources.storage import materialize, materialize_all
 
@@ -29,9 +30,19 @@ def best_links(links: DataFrame, registry_names: DataFrame) -> DataFrame:
 def best_link_contenders(registry: DataFrame) -> DataFrame:
     """The registry features that can be a best link: of names with equal vectors and compositions, the smallest.
 
-    Such names tie for every assignee, so however many spellings a name has, only one of them need be linked.
+    Such names tie for every assignee, so however many spellings a name has, only one of them need be linked. Of a
+    large registry, only the names whose features have the same hash as another's are brought together and compared.
     """
-    return top_per_key(registry, [*COMPOSITION, "vector"], ["company_name"], 1).drop("rank")
+    features = [*COMPOSITION, "vector"]
+
+    def smallest(names: DataFrame) -> DataFrame:
+        return top_per_key(names, features, ["company_name"], 1).drop("rank")
+
+    if fits_broadcast(registry):
+        return smallest(registry)
+    hashed = as_table(registry).withColumn("_digest", F.xxhash64(*features))
+    repeated = Sieve(materialize(hashed.groupBy("_digest").count().where("count > 1"), "digests"), "_digest")
+    return repeated.rejects(hashed).union(smallest(repeated.sift(hashed))).drop("_digest")
 
 
 def best_matches(assignee_names: DataFrame, registry_names: DataFrame, links: DataFrame) -> DataFrame:
